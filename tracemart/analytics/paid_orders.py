@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.money import percentage
+from tracemart.functions.money import cents, percentage
 from tracemart.operators import distributions
 from tracemart.operators.cleaning import require_values
 from tracemart.operators.reshaping import unpivot_metrics
@@ -56,7 +56,7 @@ def exact_quantiles(fact: DataFrame, percents: Sequence[int] = REPORTED_PERCENTS
 
 def _usual_values(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The frequency table of order values without the outliers, in whole cents so that edges are met exactly."""
-    table = distributions.frequencies(paid(fact), F.rint(100 * F.col("total_paid")), by)
+    table = distributions.frequencies(paid(fact), cents(F.col("total_paid")), by)
     return distributions.below_quantile(materialize(table), OUTLIER_SHARE)
 
 

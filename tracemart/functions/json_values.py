@@ -1,13 +1,14 @@
 """Strict reading of untrusted JSON, on top of Spark's variant type.
 
-``from_json`` is too forgiving here: it accepts single quotes and trailing text, and turns a number
-into a string when it is asked for one.
+Parsing straight into a struct is too forgiving: it ignores trailing text, and turns a number into a
+string when it is asked for one.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STARTS_AS_OBJECT = r"\A[ \t\r\n]*\{"
+_STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def enclose(text: Column) -> Column:
@@ -17,19 +18,18 @@ def enclose(text: Column) -> Column:
     in second place only if the text was exactly one value, which :func:`enclosed_object` tests.
     """
     listed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    return F.when(text.rlike(_STARTS_AS_OBJECT), F.try_parse_json(listed))
+    return F.when(text.rlike(_STARTS_AS_OBJECT), F.from_json(listed, "array<variant>", _STANDARD_JSON_ONLY))
 
 
 def enclosed_object(enclosed: Column, text: Column) -> Column:
     """The object inside ``enclose(text)``; null unless the text is exactly one JSON object."""
-    whole = F.try_variant_get(enclosed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(whole, F.try_variant_get(enclosed, "$[0]", "variant"))
+    return F.when(F.get(enclosed, 1).try_cast("bigint") == F.xxhash64(text), F.get(enclosed, 0))
 
 
 def scalar_member(value: Column, path: str, data_type: str) -> Column:
     """The string, bigint or boolean at the dotted ``path``; null if it is absent or of another type."""
     member = F.try_variant_get(value, f"$.{path}", "variant")
-    return F.when(F.schema_of_variant(member) == data_type.upper(), member.try_cast(data_type))
+    return F.when(F.schema_of_variant(member) == data_type.upper(), F.try_variant_get(value, f"$.{path}", data_type))
 
 
 def list_member(value: Column, path: str) -> Column:

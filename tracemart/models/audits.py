@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.money import exact_sum, to_cents
+from tracemart.functions.money import sum_cents
 from tracemart.models.staging import REQUIRED_KEYS, is_real_payment
 from tracemart.operators.cleaning import count_copies
 from tracemart.operators.reshaping import stack
@@ -66,13 +66,13 @@ def unbalanced_orders(orders: DataFrame, items: DataFrame, payments: DataFrame)
     entries = stack(parts, pad=True)
     balances = entries.groupBy("order_id").agg(
         F.bool_or("is_order").alias("is_order"),
-        exact_sum(F.col("line_total")).alias("due"),
-        exact_sum(F.col("amount")).alias("paid"),
+        sum_cents(F.col("line_total")).alias("due"),
+        sum_cents(F.col("amount")).alias("paid"),
     )
     due, paid = F.col("due"), F.col("paid")
     return balances.where(F.col("is_order") & (paid != due)).select(
         "order_id",
-        to_cents(due).alias("items_total"),
-        to_cents(paid).alias("total_paid"),
-        to_cents(paid - due).alias("difference"),
+        (due / 100).alias("items_total"),
+        (paid / 100).alias("total_paid"),
+        ((paid - due) / 100).alias("difference"),
     )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.money import money_sum
+from tracemart.functions.money import sum_cents, sum_money
 from tracemart.functions.ordering import nulls_last_key
 from tracemart.operators.joins import skew_join
 
@@ -23,9 +23,9 @@ def roll_up_items(items: DataFrame) -> DataFrame:
         F.count("*").alias("item_count"),
         F.count_distinct("product_id").alias("product_count"),
         F.count_distinct("seller_id").alias("seller_count"),
-        money_sum(F.col("price")).alias("subtotal"),
-        money_sum(F.col("freight")).alias("total_freight"),
-        money_sum(F.col("line_total")).alias("items_total"),
+        sum_money(F.col("price")).alias("subtotal"),
+        sum_money(F.col("freight")).alias("total_freight"),
+        (sum_cents(F.col("line_total")) / 100).alias("items_total"),
     )
 
 
@@ -36,7 +36,7 @@ def roll_up_payments(payments: DataFrame) -> DataFrame:
     """
     largest_first = nulls_last_key(-F.col("amount"), F.col("payment_sequential"), F.col("payment_type"))
     return payments.groupBy("order_id").agg(
-        money_sum(F.col("amount")).alias("total_paid"),
+        (sum_cents(F.col("amount")) / 100).alias("total_paid"),
         F.count("*").alias("payment_count"),
         F.max("installments").alias("max_installments"),
         F.min_by("payment_type", largest_first).alias("payment_type"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.money import exact_sum, rounded_ratio, to_cents
+from tracemart.functions.money import rounded_ratio, sum_cents
 from tracemart.functions.times import month_label, month_start
 
 MART_SCHEMA = """month timestamp_ntz, year_month string, order_count bigint, customer_count bigint,
@@ -31,10 +31,10 @@ def order_totals() -> list[Column]:
     return [
         F.count("*").alias("fact_rows"),
         F.count_distinct("order_id").alias("order_count"),
-        exact_sum(F.col("total_paid")).alias("paid"),
-        exact_sum(F.col("total_freight")).alias("freight"),
+        sum_cents(F.col("total_paid")).alias("paid_cents"),
+        sum_cents(F.col("total_freight")).alias("freight_cents"),
         F.sum("item_count").alias("total_items"),
-        F.count("on_time").alias("judged_rows"),
+        F.count("on_time").alias("flagged_rows"),
         F.count_if("on_time").alias("on_time_rows"),
         F.count("delivery_days").alias("timed_rows"),
         F.sum("delivery_days").alias("days"),
@@ -45,22 +45,19 @@ def order_totals() -> list[Column]:
 
 def kpis_of_totals(totals: DataFrame, keys: Sequence[str] = ("month",)) -> DataFrame:
     """The keys, ``year_month`` and eleven KPIs, from :func:`order_totals` and a ``customer_count``."""
-
-    def mean(total: Column, count: str, places: int = 2) -> Column:
-        return rounded_ratio(total, F.col(count), places)
-
+    rows = F.col("fact_rows")
     return totals.select(
         *keys,
         month_label(F.col("month")).alias("year_month"),
         "order_count",
         "customer_count",
-        to_cents(F.col("paid")).alias("revenue"),
-        mean(F.col("paid"), "fact_rows").alias("avg_ticket"),
-        to_cents(F.col("freight")).alias("total_freight"),
+        (F.col("paid_cents") / 100).alias("revenue"),
+        rounded_ratio(F.col("paid_cents"), 100 * rows, 2).alias("avg_ticket"),
+        (F.col("freight_cents") / 100).alias("total_freight"),
         "total_items",
-        mean(F.col("total_items"), "fact_rows").alias("avg_items"),
-        mean(100 * F.col("on_time_rows"), "judged_rows").alias("on_time_pct"),
-        mean(F.col("days"), "timed_rows", places=1).alias("avg_delivery_days"),
+        rounded_ratio(F.col("total_items"), rows, 2).alias("avg_items"),
+        rounded_ratio(100 * F.col("on_time_rows"), F.col("flagged_rows"), 2).alias("on_time_pct"),
+        rounded_ratio(F.col("days"), F.col("timed_rows"), 1).alias("avg_delivery_days"),
         "card_orders",
         "boleto_orders",
     )

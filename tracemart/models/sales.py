@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.money import money_sum
+from tracemart.functions.money import sum_money
 from tracemart.functions.times import month_label
 from tracemart.models.fact import is_on_time
 from tracemart.models.kpis import UNKNOWN, delivered
@@ -20,8 +20,8 @@ def delivered_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
 def _line_totals() -> list[Column]:
     return [
         F.count("*").alias("item_count"),
-        money_sum(F.col("price")).alias("sales"),
-        money_sum(F.col("freight")).alias("freight"),
+        sum_money(F.col("price")).alias("sales"),
+        sum_money(F.col("freight")).alias("freight"),
     ]
 
 

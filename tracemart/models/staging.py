@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.money import exact, to_cents
+from tracemart.functions.money import add_money
 from tracemart.functions.text import strip_padding
 from tracemart.functions.times import days_between
 from tracemart.operators.cleaning import one_per_key, parse_time_columns, require_values
@@ -53,17 +53,15 @@ def stage_customers(raw: DataFrame) -> DataFrame:
 
 def stage_order_items(raw: DataFrame) -> DataFrame:
     """Lines that name an order and a product. An impossible amount becomes null, and the line stays."""
-    price = F.when(F.col("price") > 0, F.col("price"))
-    freight = F.when(F.col("freight_value") >= 0, F.col("freight_value"))
-    return require_values(raw, *REQUIRED_KEYS["order_items"]).select(
+    lines = require_values(raw, *REQUIRED_KEYS["order_items"]).select(
         "order_id",
         "order_item_id",
         "product_id",
         "seller_id",
-        price.alias("price"),
-        freight.alias("freight"),
-        to_cents(exact(price) + exact(freight)).alias("line_total"),
+        F.when(F.col("price") > 0, F.col("price")).alias("price"),
+        F.when(F.col("freight_value") >= 0, F.col("freight_value")).alias("freight"),
     )
+    return lines.withColumn("line_total", add_money(F.col("price"), F.col("freight")))
 
 
 def is_real_payment() -> Column:
@@ -81,7 +79,7 @@ def stage_order_payments(raw: DataFrame) -> DataFrame:
             "payment_sequential",
             "payment_type",
             F.col("payment_installments").alias("installments"),
-            to_cents(F.col("payment_value")).alias("amount"),
+            F.round("payment_value", 2).alias("amount"),
         )
     )
 

@@ -24,9 +24,12 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
-    """Make NaN null. Spark sorts NaN above every number, so it would pass a test such as ``price > 0``."""
+    """Make NaN null. Spark sorts NaN above every number, so it would pass a test such as ``price > 0``.
+
+    Adding 0 also turns -0.0 into 0.0, so that equal numbers are written alike.
+    """
     fractional = [(name, kind) for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: F.nanvl(column(name), F.lit(None).cast(kind)) for name, kind in fractional})
+    return rows.withColumns({name: F.nanvl(column(name) + F.lit(0).cast(kind), F.lit(None).cast(kind)) for name, kind in fractional})
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:

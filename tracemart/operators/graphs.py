@@ -1,32 +1,25 @@
 """Graph algorithms as sequences of joins and aggregations.
 
-A graph is a table of distinct ``source`` and ``target`` pairs. Every step is stored before the next
-begins, so plans stay short and a lost executor repeats part of one step at most. No step gathers a
-node's neighbours or a component in one task, and none of the loops has a depth limit.
+A graph is a table of distinct ``source`` and ``target`` pairs. All algorithms pass values along the
+edges for a *stride* of a few hops, store the outcome and go on from there, so plans stay short and a
+lost executor repeats part of one stride at most. No step gathers a node's neighbours or a component in
+one task, and none of the loops has a depth limit.
 """
 
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.operators.joins import skew_join
 from tracemart.operators.reshaping import stack
 from tracemart.sources.scratch import materialize, materialize_measured
 
-# Per-step results are merged into one stored table whenever this many have piled up.
-_MERGE_EVERY = 24
+_STRIDE = 4
 
-
-def _store(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measures = materialize_measured(rows)
-    return stored, measures["row_count"]
-
-
-def _pile(parts: list[DataFrame], part: DataFrame) -> list[DataFrame]:
-    parts = [*parts, part]
-    return parts if len(parts) < _MERGE_EVERY else [materialize(stack(parts))]
+# The outcomes of the strides are merged into one stored table whenever this many have piled up.
+_MERGE_EVERY = 16
 
 
 def reverse(edges: DataFrame) -> DataFrame:
@@ -44,71 +37,87 @@ def without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target"))
 
 
-def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """The edges whose ends are both among the (node, label) rows, with ``source_label`` and ``target_label``."""
-    for end in ("source", "target"):
-        edges = skew_join(edges, labels.toDF(end, f"{end}_label"), end, "inner")
-    return edges
+def _store(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
+    """The rows once stored, and how many there are, or how many of them meet a condition."""
+    stored, measures = materialize_measured(rows, size=F.count("*") if counted is None else F.count_if(counted))
+    return stored, measures["size"]
+
+
+def _pile(parts: list[DataFrame], part: DataFrame) -> list[DataFrame]:
+    parts = [*parts, part]
+    return parts if len(parts) < _MERGE_EVERY else [materialize(stack(parts))]
 
 
-def _continuing(edges: DataFrame, others: DataFrame, end: str, other_end: str) -> DataFrame:
-    """The edges whose ``end`` is the ``other_end`` of one of the others."""
-    return edges.join(others.select(F.col(other_end).alias(end)), end, "left_semi").select("source", "target")
+def _moves(edges: DataFrame) -> DataFrame:
+    """Where a value can go from a ``node`` in one hop: along an edge, of ``length`` 1, or nowhere, of length 0."""
+    along = without_loops(edges).select(F.col("source").alias("node"), "target", F.lit(1).alias("length"))
+    return stack([along, nodes(edges).withColumns({"target": F.col("node"), "length": F.lit(0)})])
 
 
-def _breadth_first(edges: DataFrame, origins: DataFrame, once_per: Sequence[str]) -> DataFrame:
-    """Walk outwards from the origins one edge per step, visiting each value of ``once_per`` only once."""
-    frontier, size = _store(origins.select("node", F.col("node").alias("origin")).distinct())
-    visited = [frontier.withColumn("hops", F.lit(0).cast("bigint"))]
-    hops = 0
+def _stride(values: DataFrame, moves: DataFrame, best: Column, keys: Sequence[str] = ()) -> DataFrame:
+    """Pass each node's ``value`` on for a few hops. At every hop, the aggregate ``best`` picks one per node and keys."""
+    on = [name for name in values.columns if name in moves.columns]
+    for _ in range(_STRIDE):
+        moved = skew_join(values, moves, on, "inner")
+        values = moved.groupBy(F.col("target").alias("node"), *keys).agg(best.alias("value"))
+    return values
+
+
+def _breadth_first(edges: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Walk outwards from the seeds, and keep the first arrival per node and keys. Only the frontier moves on."""
+    moves = materialize(_moves(edges))
+    hops, origin = F.col("value.hops"), F.col("value.origin")
+    nearest = F.min(F.struct((hops + F.col("length")).alias("hops"), origin))
+    frontier = seeds.withColumn("value", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("origin")))
+    frontier, size = _store(frontier.distinct())
+    visited = [frontier]
+    distance = 0
     while size:
-        hops += 1
-        reached = frontier.join(edges, F.col("node") == F.col("source"))
-        arrivals = reached.select(F.col("target").alias("node"), "origin")
-        if "origin" in once_per:
-            arrivals = arrivals.distinct()
-        else:
-            arrivals = arrivals.groupBy("node").agg(F.min("origin").alias("origin"))
-        frontier, size = _store(arrivals.join(stack(visited), list(once_per), "left_anti"))
-        visited = _pile(visited, frontier.withColumn("hops", F.lit(hops).cast("bigint")))
-    return stack(visited)
+        distance += _STRIDE
+        reached = _stride(frontier, moves, nearest, keys)
+        arrivals, size = _store(reached.join(stack(visited), ["node", *keys], "left_anti"), hops == distance)
+        frontier = arrivals.where(hops == distance)
+        visited = _pile(visited, arrivals)
+    return stack(visited).select("node", origin, hops)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``origin`` and the fewest ``hops`` for each origin and each node it reaches, itself included."""
-    return _breadth_first(edges, origins, ["node", "origin"])
+    return _breadth_first(edges, origins.select("node", F.col("node").alias("walk")), ["walk"])
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that any origin reaches, its nearest ``origin`` (the lowest of several) and the ``hops``."""
-    return _breadth_first(edges, origins, ["node"])
+    return _breadth_first(edges, origins.select("node"), [])
 
 
 def longest_path_depths(edges: DataFrame) -> DataFrame:
     """Per ``node``: its ``parent_count``, and its ``depth``, the most edges on any path that ends in it.
 
-    The depth is null on and below a cycle. Edges from a node to itself are ignored. Each step peels off
-    the edges that leave a node without parents, so a node's depth is the number of steps it takes to
-    lose all its incoming edges.
+    The depth is null on and below a cycle. Edges from a node to itself are ignored. After n hops, a
+    node's value is its depth or n, whichever is less. Nodes below n are settled and drop out, and when
+    a stride settles none, those that remain never will be.
     """
+    moves = materialize(_moves(edges))
+    depth = F.col("value")
+    parents = moves.groupBy(F.col("target").alias("node")).agg(F.sum("length").alias("parent_count"))
+    unsettled = moves.where(F.col("length") == 0).select("node", F.lit(0).cast("bigint").alias("value"))
+    settled: list[DataFrame] = []
+    for hops in count(_STRIDE, _STRIDE):
+        deepened = _stride(unsettled, moves, F.max(depth + F.col("length")))
+        depths, measures = materialize_measured(deepened, unsettled=F.count_if(depth == hops))
+        settled = _pile(settled, depths.where(depth < hops))
+        unsettled = depths.where(depth == hops)
+        if measures["unsettled"] in (0, measures["row_count"]):
+            break
+    return parents.join(stack(settled).toDF("node", "depth"), "node", "left")
 
-    def sighting(rows: DataFrame, end: str, depth: int, parents: int = 0) -> DataFrame:
-        return rows.select(F.col(end).alias("node"), F.lit(depth).alias("depth"), F.lit(parents).alias("parents"))
 
-    remaining, size = _store(without_loops(edges))
-    sightings = [sighting(edges, "source", 0), sighting(remaining, "target", 1, parents=1)]
-    for depth in count(2):
-        previous_size = size
-        remaining, size = _store(_continuing(remaining, remaining, "source", "target"))
-        sightings = _pile(sightings, sighting(remaining, "target", depth))
-        if size in (0, previous_size):
-            break
-    deepest = F.max("depth").cast("bigint")
-    return (
-        stack(sightings)
-        .groupBy("node")
-        .agg(F.sum("parents").alias("parent_count"), F.when(deepest < depth, deepest).alias("depth"))
-    )
+def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges whose ends are both among the (node, label) rows, with ``source_label`` and ``target_label``."""
+    for end in ("source", "target"):
+        edges = skew_join(edges, labels.toDF(end, f"{end}_label"), end, "inner")
+    return edges
 
 
 def _name_groups(members: DataFrame) -> DataFrame:
@@ -120,16 +129,17 @@ def _name_groups(members: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node``: the lowest node linked to it in either direction as ``group``, and ``group_size``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with
-    the lowest hash. The graph shrinks by a constant share per step, so even a long chain takes only a
-    logarithmic number of steps.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node nearby with
+    the lowest hash. The graph shrinks by a constant share each time, so even a long chain takes only a
+    logarithmic number of strides.
     """
     merges = []
-    for step in count():
-        links = stack([edges, reverse(edges)])
-        lots = [F.struct(F.xxhash64(end, F.lit(step)).alias("lot"), F.col(end).alias("node")) for end in links.columns]
-        chosen = F.min(F.least(*lots))["node"]
-        merges.append(materialize(links.groupBy(F.col("source").alias("node")).agg(chosen.alias("label"))))
+    for seed in count():
+        lot = F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node")
+        moves = materialize(_moves(stack([edges, reverse(edges)])))
+        lots = moves.where(F.col("length") == 0).select("node", lot.alias("value"))
+        winners = _stride(lots, moves, F.min("value"))
+        merges.append(materialize(winners.select("node", F.col("value.node").alias("label"))))
         ends = ("source_label", "target_label")
         merged = _label_ends(edges, merges[-1]).select(F.least(*ends), F.greatest(*ends))
         edges, size = _store(without_loops(merged.toDF("source", "target")).distinct())
@@ -142,40 +152,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _name_groups(materialize(members))
 
 
+def _fed_by_long_path(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    """The candidate edges whose source is the end of a path of a whole stride of edges."""
+    ends = edges
+    for _ in range(_STRIDE - 1):
+        ends = skew_join(edges, reverse(ends).select("source").distinct(), "source", "left_semi")
+    return skew_join(candidates, reverse(ends).select("source").distinct(), "source", "left_semi")
+
+
 def _cyclic_core(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Peel off edges that start or end a path until only those on or between cycles remain."""
+    """Peel off the edges near the start or end of all their paths, until only those on or between cycles remain."""
     size = None
     while True:
         previous_size = size
-        inner = _continuing(_continuing(edges, edges, "source", "target"), edges, "target", "source")
-        edges, size = _store(inner)
+        fed = _fed_by_long_path(edges, edges)
+        edges, size = _store(reverse(_fed_by_long_path(reverse(fed), reverse(edges))))
         if size in (0, previous_size):
             return edges, size
 
 
 def _lowest_relatives(edges: DataFrame) -> DataFrame:
     """Per ``node``: the lowest ``ancestor`` that reaches it and ``descendant`` it reaches, itself included."""
-    arcs = stack([edges.withColumn("forward", F.lit(True)), reverse(edges).withColumn("forward", F.lit(False))])
-    labels = nodes(edges).select(
-        "node", F.explode(F.lit([True, False])).alias("forward"), F.col("node").alias("label")
-    )
-    lowered = labels
-    while True:
-        sent = arcs.join(lowered.withColumnRenamed("node", "source"), ["source", "forward"])
-        offers = sent.select(F.col("target").alias("node"), "forward", "label")
-        held = labels.select("node", "forward", "label", F.col("label").alias("held"))
-        updated = (
-            held.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node", "forward")
-            .agg(F.min("label").alias("label"), (F.min("label") < F.min("held")).alias("lowered"))
-        )
-        labels, measures = materialize_measured(updated, lowered=F.count_if("lowered"))
-        if not measures["lowered"]:
+    directions = ((True, edges), (False, reverse(edges)))
+    moves = materialize(stack(_moves(graph).withColumn("forward", F.lit(forward)) for forward, graph in directions))
+    label, hops = F.col("value.label"), F.col("value.hops")
+    lowest = F.min(F.struct(label, (hops + F.col("length")).alias("hops")))
+    own = F.struct(F.col("node").alias("label"), F.lit(0).alias("hops"))
+    labels = moves.where(F.col("length") == 0).select("node", "forward", own.alias("value"))
+    # Labels are still spreading as long as one of them has arrived with the very last hop.
+    for distance in count(_STRIDE, _STRIDE):
+        labels, spreading = _store(_stride(labels, moves, lowest, ["forward"]), hops == distance)
+        if not spreading:
             break
-        lowered = labels.where("lowered")
     return labels.groupBy("node").agg(
-        F.min(F.when(F.col("forward"), F.col("label"))).alias("ancestor"),
-        F.min(F.when(~F.col("forward"), F.col("label"))).alias("descendant"),
+        F.min(F.when(F.col("forward"), label)).alias("ancestor"),
+        F.min(F.when(~F.col("forward"), label)).alias("descendant"),
     )
 
 
@@ -189,7 +200,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     edges, size = _cyclic_core(without_loops(edges))
     found = [edges.toDF("node", "label").limit(0)]
     while size:
-        relatives = materialize(_lowest_relatives(edges))
+        relatives = _lowest_relatives(edges)
         settled = F.col("ancestor") == F.col("descendant")
         found = _pile(found, relatives.where(settled).select("node", F.col("ancestor").alias("label")))
         unsettled = relatives.where(~settled).select("node", F.struct("ancestor", "descendant"))

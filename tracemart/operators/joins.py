@@ -1,19 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
 
-def skew_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join on ``key`` so that adaptive execution can split a hot key of ``rows`` over many tasks.
+def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join on equal columns so that adaptive execution can split a hot key over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing later
     relies on the join's partitioning. That rules out the usual case, a ``table`` just aggregated by the
     same key. Adding the key's hash as a second join column gives the join a partitioning of its own,
     which meets both conditions. A table that Spark finds small is still broadcast.
     """
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(key)) for side in (rows, table))
-    added = [name for name in table.columns if name != key]
-    return left.join(right, [_KEY_HASH, key], how).select(*rows.columns, *added)
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    added = [name for name in table.columns if name not in keys]
+    return left.join(right, [_KEY_HASH, *keys], how).select(*rows.columns, *added)

@@ -76,9 +76,9 @@ def parse_documents(rows: DataFrame, name: str) -> DataFrame:
     """
     # JSON allows a member to occur twice, and the last one counts. Spark's default is to refuse the text.
     set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    parsed = rows.withColumn("_enclosed", enclose(F.col(name))).withColumn(
-        "_document", enclosed_object(F.col("_enclosed"), F.col(name))
-    )
+    # Exploding a list of one keeps the optimizer from copying the parse into every filter and column.
+    enclosed = rows.withColumn("_enclosed", F.explode(F.array(enclose(F.col(name)))))
+    parsed = enclosed.withColumn("_document", F.explode(F.array(enclosed_object(F.col("_enclosed"), F.col(name)))))
     document = F.col("_document")
 
     def text(path: str, within: Column = document) -> Column:

@@ -1,59 +1,92 @@
 """Telling the new rows of a stream from repeats, however long after the first a repeat arrives.
 
-``dropDuplicates`` on a stream shuffles every copy of a row to the same task. An aggregation merges the
-copies before the shuffle, so these operators group by the whole row and remember the times of the first
-and last micro-batch that brought it. A row is new while the two are the same.
+``dropDuplicates`` would keep whole rows as state, and shuffle every copy of a row to the same task.
+Here the state is an aggregation, which merges copies before the shuffle, and it holds only a SHA-256
+digest per row with the times of the first and last micro-batch that brought it. The rows themselves
+pass by the state, together with a *notice* for each digest that an earlier batch has already seen.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.text import column
 from tracemart.operators.cleaning import nan_to_null
-from tracemart.sources.scratch import materialize
+from tracemart.operators.reshaping import stack
+from tracemart.sources.scratch import materialize, materialize_measured
 from tracemart.streaming.sinks import BatchFolders
 
+_FULL_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-def _sightings(stream: DataFrame) -> DataFrame:
-    stamped = nan_to_null(stream).withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
-    first, last = F.min("_batch_time"), F.max("_batch_time")
-    return stamped.groupBy(*map(column, stream.columns)).agg(first.alias("_first_seen"), (first == last).alias("_is_new"))
 
+def _digest(value: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(value, _FULL_TIMES), 256))
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode: each distinct row once, in the batch that first brings it. NaN counts as null."""
-    return _sightings(stream).where("_is_new").drop("_first_seen", "_is_new")
+
+def _key_digest(key: str) -> Column:
+    value = F.col("row")[key]
+    return F.when(value.isNotNull(), _digest(F.array(value)))
+
+
+def with_notices(stream: DataFrame, key: str | None = None) -> DataFrame:
+    """A stream for update mode: each ``row`` with its ``digest``, and notices of ``digest`` and ``first_seen``.
+
+    With a ``key``, there are also notices for the values of that column. NaN counts as null.
+    """
+    rows = nan_to_null(stream).select(F.struct(*map(column, stream.columns)).alias("row"))
+    rows = rows.withColumns({"digest": _digest(F.col("row")), "batch_time": F.unix_micros(F.current_timestamp())})
+    tracked = F.array("digest", _key_digest(key)) if key else F.array("digest")
+    notices = (
+        rows.select(F.explode(tracked).alias("digest"), "batch_time")
+        .where(F.col("digest").isNotNull())
+        .groupBy("digest")
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .where(F.col("first_seen") != F.col("last_seen"))
+    )
+    return stack([rows, notices.drop("last_seen")], pad=True)
+
+
+def _without_repeats(batch: DataFrame) -> DataFrame:
+    """The new rows and the notices about keys. A row and the notice about it cancel each other."""
+    merged = batch.groupBy("digest").agg(
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("row", "batch_time", "first_seen"))
+    )
+    return merged.where(F.col("row").isNull() | F.col("first_seen").isNull())
+
+
+def new_rows(batch: DataFrame) -> DataFrame:
+    """The distinct rows in one micro-batch of :func:`with_notices` that no earlier batch has brought."""
+    return _without_repeats(batch).where(F.col("first_seen").isNull()).select("row.*")
 
 
 class RowHistory:
     """The distinct rows of a stream, stored so that a new row can be put together with earlier ones of its key.
 
-    The stream's state also knows when each key was first seen. A batch of only new keys therefore reads
-    no history at all, and any other reads it only as far back as its oldest key.
+    A batch whose new rows all have new keys reads no history at all. Any other reads it only as far
+    back as the oldest of those keys.
     """
 
     def __init__(self, stream: DataFrame, key: str, folder: str) -> None:
         self._key = key
-        self._columns = stream.columns
-        is_row = F.col("_is_row")
-        blanked = {name: F.when(is_row, column(name)) for name in stream.columns if name != key}
-        rows_and_keys = (
-            stream.withColumn("_is_row", F.explode(F.lit([True, False])))
-            .where(is_row | column(key).isNotNull())
-            .withColumns(blanked)
-        )
-        # Rows matter when they are new, and keys when they are not.
-        self.updates = _sightings(rows_and_keys).where(is_row == F.col("_is_new"))
+        self.updates = with_notices(stream, key)
         self._stored = BatchFolders(stream.sparkSession, folder, self.updates.schema)
 
     def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-        """Store a batch of ``updates``. Returns its new rows, and the earlier rows of its keys if there are any."""
-        is_row, first_seen = F.col("_is_row"), F.col("_first_seen")
-        since = self._stored.write(batch_id, batch, since=F.min(F.when(~is_row, first_seen)))["since"]
+        """Store a batch of ``updates``. Returns its new rows, and the earlier rows of their keys if there are any."""
+        is_notice = F.col("first_seen").isNotNull()
+        kept = _without_repeats(batch).withColumn("digest", F.when(is_notice, F.col("digest")))
+        has_known_keys = self._stored.write(batch_id, kept, notices=F.count_if(is_notice))["notices"] > 0
         stored = self._stored.read([batch_id])
-        new = stored.where(is_row).select(*map(column, self._columns))
-        if since is None:
-            return new, None
-        recent = self._stored.read(self._stored.batch_ids(before=batch_id)).where(is_row & (first_seen >= since))
-        earlier = recent.join(stored.where(~is_row).select(self._key), self._key, "left_semi")
-        return new, materialize(earlier.select(*map(column, self._columns)))
+        new = stored.where(~is_notice)
+        earlier = self._earlier_rows(new, stored.where(is_notice), batch_id) if has_known_keys else None
+        return new.select("row.*"), earlier
+
+    def _earlier_rows(self, new: DataFrame, notices: DataFrame, batch_id: int) -> DataFrame | None:
+        keys = new.select(F.col("row")[self._key].alias(self._key), _key_digest(self._key).alias("digest")).distinct()
+        known, measures = materialize_measured(
+            keys.join(notices, "digest").select(self._key, "first_seen"), since=F.min("first_seen")
+        )
+        if not measures["row_count"]:
+            return None
+        history = self._stored.read(self._stored.batch_ids(before=batch_id))
+        recent = history.where(F.col("batch_time") >= measures["since"]).select("row.*")
+        return materialize(recent.join(known, self._key, "left_semi"))

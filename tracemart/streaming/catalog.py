@@ -12,7 +12,7 @@ from tracemart.streaming.collector import EventCollector, count_posts
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.lineage_tables import track_days, track_edges, track_jobs
 from tracemart.streaming.monthly_mart import MonthlyMart
-from tracemart.streaming.raw_tables import RunningChecks, ingest_stream
+from tracemart.streaming.raw_tables import RunningChecks, RunningIngest
 
 JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "collect-events": (EventCollector, ["lineage_posts"]),
@@ -20,7 +20,7 @@ JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "daily-events": (track_days, ["lineage_events"]),
     "edges": (track_edges, ["lineage_events"]),
     "job-states": (track_jobs, ["lineage_events"]),
-    "ingest-items": (ingest_stream, ["order_items"]),
+    "ingest-items": (RunningIngest, ["order_items"]),
     "order-checks": (partial(RunningChecks, checks=SUITES["orders"]), ["orders"]),
     "monthly-kpis": (MonthlyMart, ["orders", "order_items", "order_payments"]),
 }

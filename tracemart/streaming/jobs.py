@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemart.session import set_defaults
-from tracemart.streaming.sinks import BatchFolders, KeyedTable
+from tracemart.streaming.sinks import KeyedTable
 
 # No row is ever too late for these jobs, so their state has no watermark and must not live on the heap.
 _STATE_SETTINGS = {
@@ -15,6 +15,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -56,20 +57,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-class AppendJob(StreamJob):
-    """Appends every update to a stored table."""
-
-    def __init__(self, updates: DataFrame, location: str) -> None:
-        super().__init__(updates, location)
-        self.table = BatchFolders(self.spark, f"{location}/table", updates.schema)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-
 class UpsertJob(StreamJob):
     """Keeps a stored table equal to a streaming aggregation that is grouped by ``keys``."""
 

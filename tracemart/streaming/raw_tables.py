@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame
 
 from tracemart.operators.checks import Check, Unique, count_checks, with_verdict
 from tracemart.operators.cleaning import parse_time_columns
-from tracemart.streaming.arrivals import RowHistory, first_arrivals
-from tracemart.streaming.jobs import AppendJob, StreamJob
+from tracemart.streaming.arrivals import RowHistory, new_rows, with_notices
+from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders
 from tracemart.streaming.totals import add_up, changes_in
 
 
-def ingest_stream(rows: DataFrame, location: str) -> StreamJob:
-    """A job that appends each row to a raw table the first time it arrives, with its times parsed."""
-    return AppendJob(parse_time_columns(first_arrivals(rows)), location)
+class RunningIngest(StreamJob):
+    """Appends each row to a raw table the first time it arrives, with its times parsed."""
+
+    def __init__(self, rows: DataFrame, location: str) -> None:
+        super().__init__(with_notices(rows), location)
+        self.table = BatchFolders(self.spark, f"{location}/table", parse_time_columns(rows).schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.write(batch_id, parse_time_columns(new_rows(batch)))
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class RunningChecks(StreamJob):
