@@ -1,59 +1,67 @@
 """The chance that a new order arrives late, learned from past deliveries by logistic regression."""
 
+import math
 from datetime import date
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.times import days_between
 from tracemart.operators.cleaning import require_values
+from tracemart.operators.joins import skew_join
 from tracemart.sources.scratch import materialize_measured
 
-# A longer promise is almost surely a typing error, and must not outweigh the real ones.
+# Greater values are almost surely typing errors, and must not outweigh the real ones.
 _LONGEST_PROMISE_DAYS = 90
+_HIGHEST_FREIGHT = 10_000
 
-# The features that are categories, with their numbers of levels. States are hashed into theirs, which
-# gives the model a fixed size however many spellings of a state the data holds.
-_LEVELS = {"state": 2**14, "season": 12}
-_NUMBERS = ("promised_weeks", "item_count", "seller_count", "total_freight")
+# A state or season starts out as this many average orders, which keeps a rare one near the average.
+_PRIOR_ORDERS = 30
+
+_CATEGORIES = ("customer_state", "season")
+_FEATURES = ("customer_state_odds", "season_odds", "promised_days", "items", "sellers", "freight")
 
 
 def _known_at_purchase(fact: DataFrame) -> DataFrame:
-    """Each order's id, purchase time and outcome, then its features, with numbers scaled to vary by about 1."""
-    promised_days = days_between(F.col("purchased_at"), F.col("estimated_delivery_at"))
-    promised_days = F.least(F.greatest(promised_days, F.lit(0)), F.lit(_LONGEST_PROMISE_DAYS))
+    """Each order's id, purchase time and outcome, then what the model may see of it."""
+    promised_days = F.greatest(days_between(F.col("purchased_at"), F.col("estimated_delivery_at")), F.lit(0))
     return require_values(fact, "purchased_at", "estimated_delivery_at").select(
         "order_id",
         "purchased_at",
         (~F.col("on_time")).alias("late"),
-        F.pmod(F.xxhash64("customer_state"), _LEVELS["state"]).alias("state"),
-        (F.month("purchased_at") - 1).alias("season"),
-        (promised_days / 7).alias("promised_weeks"),
-        *(F.log1p(name).alias(name) for name in ("item_count", "seller_count", "total_freight")),
+        "customer_state",
+        F.month("purchased_at").alias("season"),
+        F.least(promised_days, F.lit(_LONGEST_PROMISE_DAYS)).alias("promised_days"),
+        F.log1p("item_count").alias("items"),
+        F.log1p("seller_count").alias("sellers"),
+        F.log1p(F.least("total_freight", F.lit(_HIGHEST_FREIGHT))).alias("freight"),
     )
 
 
-def _learn_log_odds(examples: DataFrame, count: int) -> Column:
+def _with_past_odds(orders: DataFrame, examples: DataFrame, late_share: float) -> DataFrame:
+    """Add the log odds of being late among the examples of the same state, and of the same season.
+
+    One number per category keeps the model's size fixed, however many spellings of a state the data holds.
+    """
+    late = F.count_if("late") + _PRIOR_ORDERS * late_share
+    punctual = F.count_if(~F.col("late")) + _PRIOR_ORDERS * (1 - late_share)
+    for name in _CATEGORIES:
+        odds = examples.groupBy(name).agg(F.log(late / punctual).alias(f"{name}_odds"))
+        orders = skew_join(orders, odds, name).fillna({f"{name}_odds": math.log(late_share / (1 - late_share))})
+    return orders
+
+
+def _learn_risk(examples: DataFrame, count: int) -> Column:
     """Fit the model, and return it as an expression over the features that Spark can compile."""
-    for name, levels in _LEVELS.items():
-        examples = examples.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": levels}})
-    flags = [f"{name}_flags" for name in _LEVELS]
-    encoder = OneHotEncoder(inputCols=list(_LEVELS), outputCols=flags, dropLast=False).fit(examples)
-    assembler = VectorAssembler(inputCols=[*flags, *_NUMBERS], outputCol="features")
-    labelled = assembler.transform(encoder.transform(examples)).withColumn("label", F.col("late").cast("double"))
-    # This penalty is a standard normal prior on each weight, which keeps rare states near the average.
-    model = LogisticRegression(regParam=1 / count, standardization=False, tol=1e-4).fit(labelled)
-
-    *per_category, per_number = np.split(model.coefficients.toArray(), np.cumsum(list(_LEVELS.values())))
-    terms = [F.col(name) * weight for name, weight in zip(_NUMBERS, per_number.tolist())]
-    for name, weights in zip(_LEVELS, per_category):
-        seen = np.flatnonzero(weights)
-        by_level = F.map_from_arrays(F.lit(seen), F.lit(weights[seen]))
-        terms.append(F.coalesce(by_level[F.col(name)], F.lit(0.0)))
-    return sum(terms, F.lit(model.intercept))
+    labelled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
+        examples.withColumn("label", F.col("late").cast("double"))
+    )
+    # The slight penalty keeps the weights finite even where a short history is perfectly separable.
+    model = LogisticRegression(regParam=1 / count, tol=1e-4).fit(labelled)
+    terms = (F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def score_new_orders(fact: DataFrame, cutoff: date) -> DataFrame:
@@ -67,8 +75,9 @@ def score_new_orders(fact: DataFrame, cutoff: date) -> DataFrame:
     orders, counts = materialize_measured(
         _known_at_purchase(fact), examples=F.count_if(is_example), late=F.count_if(is_example & F.col("late"))
     )
-    if counts["late"] in (0, counts["examples"]):
-        risk = F.lit((counts["late"] + 1) / (counts["examples"] + 2))
-    else:
-        risk = 1 / (1 + F.exp(-_learn_log_odds(orders.where(is_example), counts["examples"])))
+    late_share = (counts["late"] + 1) / (counts["examples"] + 2)
+    risk = F.lit(late_share)
+    if 0 < counts["late"] < counts["examples"]:
+        orders = _with_past_odds(orders, orders.where(is_example), late_share)
+        risk = _learn_risk(orders.where(is_example), counts["examples"])
     return orders.where(is_new).select("order_id", "purchased_at", "late", risk.alias("risk"))

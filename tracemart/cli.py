@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracemart.analytics import queries as analytics_queries
 from tracemart.lineage import diagnosis
 from tracemart.lineage import queries as lineage_queries
-from tracemart.lineage.delivery import deliver, http_sender
+from tracemart.lineage.delivery import deliver
 from tracemart.models import queries as model_queries
 from tracemart.operators.sequences import preview
 from tracemart.plans.dashboard import refresh_dashboard
@@ -23,6 +23,7 @@ from tracemart.plans.profile import profile_tables
 from tracemart.plans.validation import validate_tables
 from tracemart.quality import queries as quality_queries
 from tracemart.session import build_session
+from tracemart.sources.collector_client import http_sender
 from tracemart.sources.event_documents import DEFAULT_NAMESPACE
 from tracemart.sources.event_log import read_events
 from tracemart.sources.extracts import EXTRACT_SCHEMAS
@@ -41,7 +42,8 @@ REPORTS = {
 _ARGUMENTS = {
     "landing": {"help": "folder with the CSV files"},
     "warehouse": {"help": "location of the warehouse"},
-    "output": {"help": "folder that the result replaces"},
+    "output": {"help": "new folder for the result"},
+    "reports": {"help": "location of the report tables"},
     "events": {"help": "folder of JSON events, such as <warehouse>/events"},
     "data": {"help": "folder with the source tables as Parquet"},
     "table": {"help": "name of a table in the warehouse"},
@@ -53,6 +55,7 @@ _ARGUMENTS = {
     "location": {"help": "folder for the job's tables and progress; use the same one to resume"},
     "--name": {"default": "wh", "help": "the warehouse's name in lineage events"},
     "--namespace": {"default": DEFAULT_NAMESPACE, "help": "the namespace of its jobs and datasets"},
+    "--collector": {"metavar": "URL", "help": "also post each event to this lineage collector as it happens"},
     "--file": {
         "nargs": 2,
         "action": "append",
@@ -72,11 +75,12 @@ _ARGUMENTS = {
     "--every": {"metavar": "INTERVAL", "help": "keep running, and look for input this often, e.g. '1 minute'"},
     "--batch-bytes": {"type": int, "help": "most bytes of input per micro-batch"},
 }
-_WAREHOUSE = ("warehouse", "--name", "--namespace")
+_WAREHOUSE = ("warehouse", "--name", "--namespace", "--collector")
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.name, options.namespace)
+    send = http_sender(options.collector) if options.collector else None
+    return Warehouse(spark, options.warehouse, options.name, options.namespace, send)
 
 
 def _run(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -112,23 +116,23 @@ def _model(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 def _profile(spark: SparkSession, options: Options) -> list[DataFrame]:
     """List the warehouse's tables with their tier and size."""
-    return [profile_tables(_warehouse(spark, options))]
+    return [profile_tables(Warehouse(spark, options.warehouse))]
 
 
 def _preview(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Show the first five rows of a table."""
-    return [preview(_warehouse(spark, options).read(options.table), options.by, options.descending)]
+    return [preview(Warehouse(spark, options.warehouse).read(options.table), options.by, options.descending)]
 
 
 def _dashboard(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Refresh the report tables behind the dashboard."""
-    reports = Warehouse(spark, options.output)
-    return [refresh_dashboard(_warehouse(spark, options), reports, first=options.first, last=options.last)]
+    warehouse, reports = Warehouse(spark, options.warehouse), Warehouse(spark, options.reports)
+    return [refresh_dashboard(warehouse, reports, first=options.first, last=options.last)]
 
 
 def _export(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Export the monthly KPIs of a period as CSV."""
-    return [export_kpis(_warehouse(spark, options), options.output, options.first, options.last)]
+    return [export_kpis(Warehouse(spark, options.warehouse), options.output, options.first, options.last)]
 
 
 def _diagnose(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -167,10 +171,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], list[DataFrame]], S
     "validate": (_validate, [*_WAREHOUSE, "--tables"]),
     "models": (_models, _WAREHOUSE),
     "model": (_model, [*_WAREHOUSE, "table", "sql_file", "inputs"]),
-    "profile": (_profile, _WAREHOUSE),
-    "preview": (_preview, [*_WAREHOUSE, "table", "--by", "--descending"]),
-    "dashboard": (_dashboard, [*_WAREHOUSE, "output", "--first", "--last"]),
-    "export": (_export, [*_WAREHOUSE, "output", "--first", "--last"]),
+    "profile": (_profile, ["warehouse"]),
+    "preview": (_preview, ["warehouse", "table", "--by", "--descending"]),
+    "dashboard": (_dashboard, ["warehouse", "reports", "--first", "--last"]),
+    "export": (_export, ["warehouse", "output", "--first", "--last"]),
     "diagnose": (_diagnose, ["events", "--one-per-file"]),
     "deliver": (_deliver, ["events", "collector", "output", "--one-per-file", "--senders"]),
     "report": (_report, ["report", "data", "--save"]),

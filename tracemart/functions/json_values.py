@@ -6,32 +6,54 @@ string when it is asked for one.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STARTS_AS_OBJECT = r"\A[ \t\r\n]*\{"
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def enclose(text: Column) -> Column:
-    """Parse the text as the first entry of a JSON list whose second entry is a hash of the text.
+def parse_object(text: Column) -> Column:
+    """The text as a variant; null unless it is exactly one JSON object.
 
-    The parser stops at the end of the first value and ignores whatever follows it. The hash is found
-    in second place only if the text was exactly one value, which :func:`enclosed_object` tests.
+    The parser stops at the end of the first value and ignores whatever follows it. So the text is parsed
+    as the start of a list that goes on with the text's hash, which comes second only if nothing followed.
     """
-    listed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    return F.when(text.rlike(_STARTS_AS_OBJECT), F.from_json(listed, "array<variant>", _STANDARD_JSON_ONLY))
+    seal = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    entries = F.when(text.rlike(_STARTS_AS_OBJECT), F.from_json(listed, "array<variant>", _STANDARD_JSON_ONLY))
 
+    def first_if_alone(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1).try_cast("bigint") == seal, parsed[0])
 
-def enclosed_object(enclosed: Column, text: Column) -> Column:
-    """The object inside ``enclose(text)``; null unless the text is exactly one JSON object."""
-    return F.when(F.get(enclosed, 1).try_cast("bigint") == F.xxhash64(text), F.get(enclosed, 0))
+    # Passing the entries through a list of one parses the text once, although they are used twice.
+    return F.transform(F.array(entries), first_if_alone)[0]
 
 
-def scalar_member(value: Column, path: str, data_type: str) -> Column:
-    """The string, bigint or boolean at the dotted ``path``; null if it is absent or of another type."""
-    member = F.try_variant_get(value, f"$.{path}", "variant")
-    return F.when(F.schema_of_variant(member) == data_type.upper(), F.try_variant_get(value, f"$.{path}", data_type))
+def _with_binary_for_strings(data_type: DataType) -> str | None:
+    """The DDL of a type that holds only strings, with binary in their place; None for any other type."""
+    if isinstance(data_type, StringType):
+        return "binary"
+    if isinstance(data_type, ArrayType):
+        entry = _with_binary_for_strings(data_type.elementType)
+        return f"array<{entry}>" if entry else None
+    if isinstance(data_type, StructType):
+        members = {field.name: _with_binary_for_strings(field.dataType) for field in data_type}
+        if all(members.values()):
+            return f"struct<{', '.join(map(' '.join, members.items()))}>"
+    return None
 
 
-def list_member(value: Column, path: str) -> Column:
-    """The entries of the list at the dotted ``path``; null if it is absent or not a list."""
-    return F.try_variant_get(value, f"$.{path}", "array<variant>")
+def read_as(value: Column, data_type: DataType, path: str = "$") -> Column:
+    """A variant, or its member at ``path``, as the type. Every part that is absent or of another JSON type is null.
+
+    The type is a bigint, a boolean, any nesting of strings in structs and lists, or a struct of these.
+    """
+    # Every JSON value converts to a string, but only a real string converts to binary.
+    if binary_type := _with_binary_for_strings(data_type):
+        return F.try_variant_get(value, path, binary_type).cast(data_type.simpleString())
+    if isinstance(data_type, StructType):
+        members = (read_as(value, field.dataType, f"{path}.{field.name}").alias(field.name) for field in data_type)
+        return F.struct(*members)
+    wanted = data_type.simpleString()
+    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(found == wanted.upper(), F.try_variant_get(value, path, wanted))

@@ -5,40 +5,15 @@ shipped by value and this package need not be installed there.
 """
 
 import signal
-import urllib.error
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.sources import storage
+from tracemart.sources.collector_client import STORED_STATUSES, TIME_LIMIT_SECONDS, Sender
 from tracemart.sources.event_documents import to_document
 
-# Takes one JSON event and the seconds it may spend on it, and returns the collector's HTTP status.
-Sender = Callable[[str, float], int]
-
-# The collector's interface: where events are posted, the answers that mean "stored", the time allowed.
-COLLECTOR_PATH = "/api/v1/lineage"
-STORED_STATUSES = (200, 201)
-TIME_LIMIT_SECONDS = 5.0
-
-
-def http_sender(collector_url: str) -> Sender:
-    """A sender that posts each event to the collector at this base URL."""
-    address = collector_url.rstrip("/") + COLLECTOR_PATH
-
-    def send(document: str, timeout: float) -> int:
-        request = urllib.request.Request(address, document.encode(), {"Content-Type": "application/json"})
-        try:
-            with urllib.request.urlopen(request, timeout=timeout) as response:
-                return response.status
-        except urllib.error.HTTPError as refusal:
-            return refusal.code
-
-    return send
-
 
 def _sending(send: Sender, timeout: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     class OutOfTime(BaseException):
@@ -79,14 +54,14 @@ def deliver(
     """Send every event, and return per ``event_id`` the ``status_code`` and whether it was ``delivered``.
 
     An error in the sender, or overrunning ``timeout``, costs only that event, whose status is null. The
-    outcomes replace ``outcomes_folder`` and are read from there, so using them sends nothing again. A
-    retried task does resend its events: delivery is at least once. ``senders`` sets the number of
-    sending tasks, by default one per partition of the events.
+    outcomes are stored in the new ``outcomes_folder`` and read from there, so using them sends nothing
+    again. A retried task does resend its events: delivery is at least once. ``senders`` sets the number
+    of sending tasks, by default one per partition of the events.
     """
     documents = events.select("event_id", to_document().alias("document"))
     if senders:
         documents = documents.repartition(senders, "event_id")
     answers = documents.mapInArrow(_sending(send, timeout), "event_id bigint, status_code bigint")
     outcomes = answers.withColumn("delivered", F.coalesce(F.col("status_code").isin(*STORED_STATUSES), F.lit(False)))
-    storage.replacing(outcomes).parquet(outcomes_folder)
+    outcomes.write.parquet(outcomes_folder)
     return events.sparkSession.read.schema(outcomes.schema).parquet(outcomes_folder)

@@ -71,6 +71,16 @@ def output_size_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def _differences() -> Column:
+    """Generator: for each ``side`` and kind of ``change``, the ``names`` that differ from the ``previous`` run."""
+    entries = []
+    for side, label in SIDES.items():
+        now, before = F.col(side), F.col("previous")[side]
+        for change, names in (("added", F.array_except(now, before)), ("removed", F.array_except(before, now))):
+            entries.append(F.struct(F.lit(label).alias("side"), F.lit(change).alias("change"), names.alias("names")))
+    return F.inline(F.array(*entries))
+
+
 def dataset_changes(events: DataFrame) -> DataFrame:
     """Each dataset that a full completion names on one side and the job's one before does not, or the reverse."""
     runs = (
@@ -78,14 +88,9 @@ def dataset_changes(events: DataFrame) -> DataFrame:
         .where(is_full_completion())
         .select("event_id", job_name(), sort_time(), *(dataset_set(side).alias(side) for side in SIDES))
     )
-    differences = []
-    for side, label in SIDES.items():
-        now, before = F.col(side), F.col("previous")[side]
-        for change, names in (("added", F.array_except(now, before)), ("removed", F.array_except(before, now))):
-            differences.append(F.struct(F.lit(label).alias("side"), F.lit(change).alias("change"), names.alias("names")))
     return (
         with_previous(runs, F.struct("event_id", *SIDES), _LOG_ORDER, ["job_name"])
-        .select("event_id", "job_name", F.col("previous.event_id").alias("previous_event_id"), F.inline(F.array(*differences)))
+        .select("event_id", "job_name", F.col("previous.event_id").alias("previous_event_id"), _differences())
         .select("event_id", "side", F.explode("names").alias("dataset"), "job_name", "previous_event_id", "change")
     )
 

@@ -28,8 +28,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
     Adding 0 also turns -0.0 into 0.0, so that equal numbers are written alike.
     """
-    fractional = [(name, kind) for name, kind in rows.dtypes if kind in ("double", "float")]
-    return rows.withColumns({name: F.nanvl(column(name) + F.lit(0).cast(kind), F.lit(None).cast(kind)) for name, kind in fractional})
+    cleaned = {
+        name: F.nanvl(column(name) + F.lit(0).cast(kind), F.lit(None).cast(kind))
+        for name, kind in rows.dtypes
+        if kind in ("double", "float")
+    }
+    return rows.withColumns(cleaned)
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from tracemart.plans.concurrency import side_by_side
 from tracemart.plans.kpi_export import find_mart
 from tracemart.plans.modelling import FACT_TABLE
 from tracemart.quality import verdicts
-from tracemart.sources.check_results import read_check_results
 from tracemart.sources.local_rows import local_table
 from tracemart.sources.scratch import materialize
 from tracemart.sources.warehouse import Warehouse
@@ -35,7 +34,7 @@ def refresh_dashboard(
     fact = warehouse.read(FACT_TABLE)
     mart = find_mart(warehouse)
     period = monthly.in_period(mart, first, last)
-    results = read_check_results(spark, warehouse.check_results_folder)
+    results = warehouse.check_results()
 
     reports: dict[str, Callable[[], DataFrame]] = {
         "lineage_edges": lambda: graph.edges(events).drop("received_at"),
@@ -56,6 +55,6 @@ def refresh_dashboard(
     }
 
     def publish(report: str) -> dict[str, Any]:
-        return {"report": report} | dashboard.replace(report, reports[report]())
+        return {"report": report, "row_count": dashboard.replace(report, reports[report]())}
 
     return local_table(spark, side_by_side(spark, publish, reports), "report string, row_count bigint")

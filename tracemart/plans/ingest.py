@@ -52,8 +52,11 @@ def store_raw(warehouse: Warehouse, table: str, rows: DataFrame) -> Metrics:
     """
     counted = parse_time_columns(count_copies(normalize_columns(rows), "_copies"))
     observed, observation = storage.measured(counted, repeats=F.sum(F.col("_copies") - 1))
-    stored = warehouse.replace(f"raw_{table}", observed.drop("_copies"))
-    return stored | {"column_count": len(rows.columns), "duplicates_removed": observation.get["repeats"] or 0}
+    return {
+        "row_count": warehouse.replace(f"raw_{table}", observed.drop("_copies")),
+        "column_count": len(rows.columns),
+        "duplicates_removed": observation.get["repeats"] or 0,
+    }
 
 
 def ingest_file(warehouse: Warehouse, landing: str, file: LandingFile) -> Metrics:

@@ -24,7 +24,7 @@ def find_mart(warehouse: Warehouse) -> DataFrame:
 
 
 def export_kpis(warehouse: Warehouse, folder: str, first: str | None = None, last: str | None = None) -> DataFrame:
-    """Replace the folder by the months from ``first`` to ``last`` in order, by default all of them.
+    """Write the months from ``first`` to ``last``, by default all of them, in order to a new folder.
 
     Returns the rows as read back from the file, each with its ``position`` from 0.
     """

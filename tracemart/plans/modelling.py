@@ -34,6 +34,7 @@ class Model:
     name: str
     inputs: Sequence[str]
     definition: Callable[..., DataFrame]
+    partition_by: Sequence[str] = ()
 
     @classmethod
     def from_sql(cls, name: str, inputs: Sequence[str], query: str) -> "Model":
@@ -50,8 +51,13 @@ def build_model(warehouse: Warehouse, model: Model) -> dict[str, Any]:
         if model.name in model.inputs:
             raise ValueError(f"{model.name} cannot be replaced while it is being read")
         rows = model.definition(*side_by_side(warehouse.spark, warehouse.read, model.inputs))
-        metrics |= warehouse.replace(model.name, rows)
-    return {"table_name": model.name, "inputs": ",".join(sorted(model.inputs)), "column_count": len(rows.columns)} | metrics
+        metrics["row_count"] = warehouse.replace(model.name, rows, model.partition_by)
+    return {
+        "table_name": model.name,
+        "inputs": ",".join(sorted(model.inputs)),
+        "row_count": metrics["row_count"],
+        "column_count": len(rows.columns),
+    }
 
 
 def staging_model(warehouse: Warehouse, table: str) -> Model:

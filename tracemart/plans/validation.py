@@ -76,7 +76,7 @@ def validate_table(warehouse: Warehouse, table: str, checks: Sequence[Check] = (
         with warehouse.record(f"validate_{table}", [source], target) as metrics:
             raw = warehouse.read(source)
             outcome, results = _check(raw, table, checks)
-            validation = Validation(target, outcome, warehouse.replace(target, raw)["row_count"], results)
+            validation = Validation(target, outcome, warehouse.replace(target, raw), results)
             metrics |= validation.metrics
     except Exception:
         logger.exception("%s could not be published", target)
@@ -91,7 +91,7 @@ def validate_tables(
     spark = warehouse.spark
     validations = side_by_side(spark, lambda table: validate_table(warehouse, table, suites.get(table, ())), tables)
     results = [result for validation in validations for result in validation.results]
-    write_check_results(local_table(spark, results, RESULT_SCHEMA), warehouse.check_results_folder)
+    write_check_results(local_table(spark, results, RESULT_SCHEMA), warehouse.location)
     filled = [validation for validation in validations if validation.row_count]
     logger.info("%d of %d validated tables are not empty", len(filled), len(validations))
     return local_table(spark, (validation.report for validation in validations), REPORT_SCHEMA)

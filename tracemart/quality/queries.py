@@ -8,7 +8,7 @@ from tracemart.operators.reshaping import stack
 from tracemart.operators.sequences import preview
 from tracemart.quality import offenders, verdicts
 from tracemart.quality.suites import SUITES, Suites, checks_of_kind, of_table, run_suite
-from tracemart.sources.check_results import read_check_results, write_check_results
+from tracemart.sources.check_results import read_check_results, results_folder, write_check_results
 from tracemart.sources.extracts import EXTRACT_SCHEMAS, read_source
 from tracemart.sources.scratch import scratch_folder
 
@@ -28,12 +28,12 @@ def _results(spark: SparkSession, data_folder: str, suites: Suites = SUITES) ->
 
 
 def check_results(
-    spark: SparkSession, data_folder: str, suites: Suites = SUITES, results_folder: str | None = None
+    spark: SparkSession, data_folder: str, suites: Suites = SUITES, location: str | None = None
 ) -> DataFrame:
     """Run the suites, store the results as JSON in place of earlier ones, and return what is stored."""
-    results_folder = results_folder or scratch_folder(spark)
-    write_check_results(_results(spark, data_folder, suites), results_folder)
-    return read_check_results(spark, results_folder)
+    location = location or scratch_folder(spark)
+    write_check_results(_results(spark, data_folder, suites), location)
+    return read_check_results(spark, results_folder(location))
 
 
 def pass_rate_by_table(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -8,11 +8,16 @@ RESULT_SCHEMA = """table_name string, column_name string, expectation string, ev
     unexpected_count bigint, passed boolean"""
 
 
-def write_check_results(results: DataFrame, folder: str) -> None:
-    """Replace the folder by one JSON Lines file with a line per check."""
-    storage.replacing(results.repartition(1)).json(folder)
+def results_folder(location: str) -> str:
+    """Where a warehouse or another location keeps its check results."""
+    return f"{location}/check_results"
+
+
+def write_check_results(results: DataFrame, location: str) -> None:
+    """Replace the location's results by one JSON Lines file with a line per check."""
+    storage.replace_table(results.repartition(1), results_folder(location), "json")
 
 
 def read_check_results(spark: SparkSession, path: str, as_array: bool = False) -> DataFrame:
-    """The stored results. With ``as_array``, each file is one JSON list instead of JSON Lines."""
+    """The results in a file or folder. With ``as_array``, each file is one JSON list instead of JSON Lines."""
     return spark.read.json(path, RESULT_SCHEMA, multiLine=as_array, mode="FAILFAST")

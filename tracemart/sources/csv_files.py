@@ -4,14 +4,16 @@ A path names one file or a folder of files with the same header.
 """
 
 import csv
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from tracemart.functions.text import column
 from tracemart.operators.cleaning import normalize_name
-from tracemart.sources import storage
+
+logger = logging.getLogger(__name__)
 
 # Besides the empty field, the texts that spreadsheets and statistics tools write for a missing value.
 MISSING_MARKERS = (
@@ -41,35 +43,52 @@ INFERRED_TYPES = {"integer": LongType(), "float": DoubleType(), "text": StringTy
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
+# Files above this size are worth a look at whether several tasks can share them.
+SPLIT_BYTES = 32 * 2**20
+
+# A line that closes every quote it opens, and so is a whole row.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",][^,]*+)?+'
+_WHOLE_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    line = spark.read.text(path, lineSep="\n").first()
+def _header_line(spark: SparkSession, path: str) -> str:
+    line = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
     if line is None:
         raise ValueError(f"{path} has no header")
     return line.value
 
 
-def read_fields(spark: SparkSession, path: str) -> DataFrame:
+def _can_split(spark: SparkSession, path: str, is_large: Column) -> bool:
+    """Whether there are large files and each of their lines is a whole row. Small files are not even opened."""
+    lines = spark.read.text(path).where(is_large)
+    if lines.isEmpty():
+        return False
+    if lines.where(lines.value.contains('"') & ~lines.value.rlike(_WHOLE_ROW)).isEmpty():
+        return True
+    logger.warning("%s has line breaks within fields, so each file is one task; export it as smaller files", path)
+    return False
+
+
+def read_fields(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every field as text, under the header's own names, with missing values as null.
 
     Reading fails on a row with the wrong number of fields and on a file whose header differs.
+
+    A file with line breaks in its fields can only be parsed from its start. Files above ``split_bytes``
+    are searched for such fields first, and if there are none, they are read by many tasks each.
     """
-    header = _first_line(spark, path)
+    header = _header_line(spark, path)
     names = next(csv.reader([header]))
-    schema = StructType()
-    for name in names:
-        schema.add(name, StringType())
-    fields = spark.read.csv(
-        path,
-        schema,
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=True,
-        mode="FAILFAST",
-        # Left to detect CRLF row endings by itself, the parser also rewrites a CRLF inside quotes.
-        lineSep="\r\n" if header.endswith("\r") else None,
-    )
+    schema = StructType([StructField(name, StringType()) for name in names])
+
+    def scan(**options: str | bool | None) -> DataFrame:
+        return spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', mode="FAILFAST", **options)
+
+    # Left to detect CRLF row endings by itself, the parser also rewrites a CRLF inside quotes.
+    fields = scan(multiLine=True, lineSep="\r\n" if header.endswith("\r") else None)
+    is_large = F.col("_metadata.file_size") > split_bytes
+    if _can_split(spark, path, is_large):
+        fields = fields.where(~is_large).union(scan().where(is_large))
     return fields.select(*(F.when(~column(name).isin(*MISSING_MARKERS), column(name)).alias(name) for name in names))
 
 
@@ -124,11 +143,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = N
 
 
 def write_csv(rows: DataFrame, folder: str, **options: str) -> None:
-    """Replace the folder by the rows, one file with a header per partition. Outer spaces are kept."""
-    storage.replacing(rows).options(**options).csv(
-        folder,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    """Write the rows to a new folder, one file with a header per partition. Outer spaces are kept."""
+    rows.write.options(**options).csv(
+        folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )

@@ -6,9 +6,10 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracemart.functions.events import metric
-from tracemart.functions.json_values import enclose, enclosed_object, list_member, scalar_member
+from tracemart.functions.json_values import parse_object, read_as
 from tracemart.session import set_defaults
 
 PRODUCER = "urn:tracemart"
@@ -31,8 +32,17 @@ METRIC_MEMBERS = {
     "status": ("status", "string"),
 }
 
+_METRICS = ", ".join(f"{member} {data_type}" for member, data_type in METRIC_MEMBERS.values())
+_FACETS = f"struct<{METRICS_FACET} struct<{_METRICS}>, {ERROR_FACET} struct<message string>>"
+_NAMED = "struct<namespace string, name string>"
+DOCUMENT_SCHEMA = f"""eventType string, eventTime string, run struct<runId string, facets {_FACETS}>, job {_NAMED},
+    inputs array<{_NAMED}>, outputs array<{_NAMED}>, producer string, schemaURL string"""
+
 Metrics = dict[str, int | bool | str]
 
+# A dataset is given by a bare name, or by a mapping of ``namespace`` and ``name``.
+Dataset = str | Mapping[str, str]
+
 
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -74,49 +84,45 @@ def parse_documents(rows: DataFrame, name: str) -> DataFrame:
     The added ``accepted`` tells whether the text is exactly one JSON object. A member that is null or
     of the wrong JSON type reads as absent, and no text can fail the job.
     """
-    # JSON allows a member to occur twice, and the last one counts. Spark's default is to refuse the text.
+    # JSON allows a member to occur twice, and the last one counts. Spark's variants refuse that by default.
     set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     # Exploding a list of one keeps the optimizer from copying the parse into every filter and column.
-    enclosed = rows.withColumn("_enclosed", F.explode(F.array(enclose(F.col(name)))))
-    parsed = enclosed.withColumn("_document", F.explode(F.array(enclosed_object(F.col("_enclosed"), F.col(name)))))
-    document = F.col("_document")
-
-    def text(path: str, within: Column = document) -> Column:
-        return scalar_member(within, path, "string")
+    parsed = rows.withColumn("_json", F.explode(F.array(parse_object(F.col(name)))))
+    typed = parsed.withColumn("_document", read_as(F.col("_json"), StructType.fromDDL(DOCUMENT_SCHEMA)))
 
-    def datasets(side: str) -> Column:
-        entries = list_member(document, side)
-        return F.transform(entries, lambda entry: _struct(namespace=text("namespace", entry), name=text("name", entry)))
+    def member(path: str) -> Column:
+        return F.col(f"_document.{path}")
 
-    metrics = {
-        field: scalar_member(document, f"run.facets.{METRICS_FACET}.{member}", data_type)
-        for field, (member, data_type) in METRIC_MEMBERS.items()
-    }
-    facets = _struct(metrics=_struct(**metrics), error_message=text(f"run.facets.{ERROR_FACET}.message"))
+    metrics = {field: member(f"run.facets.{METRICS_FACET}.{key}") for field, (key, _) in METRIC_MEMBERS.items()}
+    facets = _struct(metrics=_struct(**metrics), error_message=member(f"run.facets.{ERROR_FACET}.message"))
     event = {
-        "accepted": document.isNotNull(),
-        "event_type": text("eventType"),
-        "event_time": text("eventTime"),
-        "run": _struct(run_id=text("run.runId"), facets=facets),
-        "job": _struct(namespace=text("job.namespace"), name=text("job.name")),
-        "inputs": datasets("inputs"),
-        "outputs": datasets("outputs"),
-        "producer": text("producer"),
-        "schema_url": text("schemaURL"),
+        "accepted": F.col("_json").isNotNull(),
+        "event_type": member("eventType"),
+        "event_time": member("eventTime"),
+        "run": _struct(run_id=member("run.runId"), facets=facets),
+        "job": member("job"),
+        "inputs": member("inputs"),
+        "outputs": member("outputs"),
+        "producer": member("producer"),
+        "schema_url": member("schemaURL"),
     }
-    return parsed.withColumns(event).drop("_enclosed", "_document")
+    return typed.withColumns(event).drop("_json", "_document")
 
 
 def new_document(
     event_type: str,
     run_id: str,
     job: str,
-    sides: Mapping[str, Sequence[str]],
+    sides: Mapping[str, Sequence[Dataset]],
     namespace: str,
     metrics: Metrics | None = None,
     error_message: str | None = None,
 ) -> str:
     """The JSON of one event that happens now, for a running job to report without starting a Spark job."""
+
+    def named(dataset: Dataset) -> dict[str, str]:
+        return {"namespace": namespace, "name": dataset} if isinstance(dataset, str) else dict(dataset)
+
     facets = {}
     if metrics:
         members = {METRIC_MEMBERS[name][0]: value for name, value in metrics.items()}
@@ -127,8 +133,8 @@ def new_document(
         "eventType": event_type,
         "eventTime": datetime.now(UTC).isoformat(timespec="microseconds"),
         "run": {"runId": run_id, "facets": facets},
-        "job": {"namespace": namespace, "name": job},
-        **{side: [{"namespace": namespace, "name": name} for name in names] for side, names in sides.items()},
+        "job": named(job),
+        **{side: list(map(named, datasets)) for side, datasets in sides.items()},
         "producer": PRODUCER,
         "schemaURL": EVENT_SCHEMA_URL,
     }

@@ -1,5 +1,6 @@
 """Stored lineage events."""
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,7 +11,19 @@ from pyspark.sql import functions as F
 
 from tracemart.functions.events import COMPLETE, FAIL, START
 from tracemart.sources import storage
-from tracemart.sources.event_documents import DEFAULT_NAMESPACE, Metrics, new_document, parse_documents, to_document
+from tracemart.sources.collector_client import STORED_STATUSES, TIME_LIMIT_SECONDS, Sender
+from tracemart.sources.event_documents import (
+    DEFAULT_NAMESPACE,
+    Dataset,
+    Metrics,
+    new_document,
+    parse_documents,
+    to_document,
+)
+from tracemart.sources.extracts import SCHEMAS
+from tracemart.sources.local_rows import local_table
+
+logger = logging.getLogger(__name__)
 
 
 def read_events(spark: SparkSession, folder: str, one_per_file: bool = False) -> DataFrame:
@@ -22,44 +35,64 @@ def read_events(spark: SparkSession, folder: str, one_per_file: bool = False) ->
     texts = spark.read.text(folder, wholetext=one_per_file, recursiveFileLookup=True)
     written = F.unix_micros("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    received = texts.withColumn("received_at", F.timestamp_add("microsecond", written, epoch))
-    events = parse_documents(received, "value").where("accepted").drop("value", "accepted")
-    return events.select(F.monotonically_increasing_id().alias("event_id"), "*")
+    numbered = texts.select(
+        F.monotonically_increasing_id().alias("event_id"),
+        F.timestamp_add("microsecond", written, epoch).alias("received_at"),
+        "value",
+    )
+    return parse_documents(numbered, "value").where("accepted").drop("value", "accepted")
 
 
 @dataclass(frozen=True)
 class EventLog:
-    """A folder of JSON Lines files to which jobs append their lineage events."""
+    """JSON Lines files to which jobs append their lineage events.
+
+    The files lie in numbered *volumes* under the folder, and the log is the highest volume. Emptying the
+    log opens the next one, so earlier events stay on storage as an archive.
+
+    With ``send``, each event of :meth:`record` is also passed to a collector as it happens.
+    """
 
     spark: SparkSession
     folder: str
     namespace: str = DEFAULT_NAMESPACE
+    send: Sender | None = None
+
+    def _volume(self, ahead: int = 0) -> str:
+        numbers = [int(name.removeprefix("volume-")) for name in storage.matching(self.spark, self.folder, "volume-*")]
+        return f"{self.folder}/volume-{max(numbers, default=0) + ahead}"
 
     def reset(self) -> None:
-        """Set up an empty log, in place of any that is there."""
-        storage.replacing(self.spark.range(0).select(F.lit(""))).text(self.folder)
+        """Go on with an empty log."""
+        storage.make_folder(self.spark, self._volume(ahead=1))
 
     def append(self, events: DataFrame) -> None:
         """Add the rows of an event table."""
-        events.select(to_document()).write.mode("append").text(self.folder)
+        events.select(to_document()).write.mode("append").text(self._volume())
 
     def read(self) -> DataFrame:
         """The log as an event table."""
-        return read_events(self.spark, self.folder)
+        volume = self._volume()
+        if not storage.exists(self.spark, volume):
+            return local_table(self.spark, [], SCHEMAS["lineage_events"])
+        return read_events(self.spark, volume)
 
     @contextmanager
-    def record(self, job: str, inputs: Sequence[str], outputs: Sequence[str]) -> Iterator[Metrics]:
+    def record(self, job: str, inputs: Sequence[Dataset], outputs: Sequence[Dataset]) -> Iterator[Metrics]:
         """Record the enclosed block as one run of a job.
 
         START is stored before the block. COMPLETE follows with whatever metrics the block put into
         the yielded dictionary, or FAIL with the message of the error, which is raised on.
         """
-        run_id = str(uuid.uuid4())
+        if not (inputs and outputs):
+            logger.warning("%s lacks inputs or outputs, and will leave a hole in the lineage graph", job)
+        volume, run_id = self._volume(), str(uuid.uuid4())
         sides = {"inputs": inputs, "outputs": outputs}
 
         def report(event_type: str, **outcome: Metrics | str) -> None:
             document = new_document(event_type, run_id, job, sides, self.namespace, **outcome)
-            storage.write_text(self.spark, self.folder, f"{run_id}-{event_type.lower()}.json", document + "\n")
+            storage.write_text(self.spark, volume, f"{run_id}-{event_type.lower()}.json", document + "\n")
+            self._forward(document)
 
         metrics: Metrics = {}
         report(START)
@@ -69,3 +102,15 @@ class EventLog:
             report(FAIL, error_message=str(error) or type(error).__name__)
             raise
         report(COMPLETE, metrics=metrics)
+
+    def _forward(self, document: str) -> None:
+        """A collector's trouble never fails a job: the event is stored, and can be delivered later."""
+        if self.send is None:
+            return
+        try:
+            status = self.send(document, TIME_LIMIT_SECONDS)
+        except Exception as error:
+            logger.warning("an event did not reach the collector: %s", error)
+            return
+        if status not in STORED_STATUSES:
+            logger.warning("the collector refused an event with status %s", status)

@@ -1,8 +1,9 @@
 """File operations on any storage that Spark can reach, through Hadoop's file system interface."""
 
+import re
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # The marker that Spark leaves in a folder once a write has finished.
@@ -11,7 +12,7 @@ _FINISHED = "_SUCCESS"
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds the path, and the path as its JVM object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,6 +22,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder and its parents, unless they exist."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The sorted names of the parent's entries that a glob pattern, such as ``*/x``, leads through."""
+    file_system, wanted = resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/" + pattern)
+    depth = pattern.count("/") + 1
+    return sorted(found.getPath().toString().split("/")[-depth] for found in file_system.globStatus(wanted) or [])
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a write that ran to its end."""
     return exists(spark, f"{folder}/{_FINISHED}")
@@ -28,8 +42,7 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the parent's folders that hold a finished write."""
-    file_system, markers = resolve(spark, f"{parent}/*/{_FINISHED}")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
+    return matching(spark, parent, f"*/{_FINISHED}")
 
 
 def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
@@ -44,15 +57,6 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"could not publish {folder}/{name}")
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces the whole of its folder and marks it finished, whatever the cluster's defaults."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
-
-
 def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """The rows, set up to yield ``row_count`` and further aggregates as a by-product of being written.
 
@@ -61,3 +65,12 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in {"row_count": F.count("*"), **measures}.items()]
     return rows.observe(observation, *aggregates), observation
+
+
+def replace_table(rows: DataFrame, folder: str, file_format: str = "parquet", *partition_by: str) -> None:
+    """Store the rows in place of the table in the folder, and mark it finished, whatever the cluster's defaults.
+
+    This is only for folders that the library lays out within a location, never for the location itself.
+    """
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.partitionBy(*partition_by).save(folder, file_format, "overwrite", **options)

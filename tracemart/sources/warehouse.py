@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tracemart.sources import storage
+from tracemart.sources.check_results import read_check_results, results_folder
+from tracemart.sources.collector_client import Sender
 from tracemart.sources.event_documents import DEFAULT_NAMESPACE, Metrics
 from tracemart.sources.event_log import EventLog
 
@@ -21,22 +22,23 @@ class Warehouse:
     """The tables under ``location``. In lineage events, table T is the dataset ``table://<name>/T``.
 
     A table exists once its write has finished, so one left behind by a crashed job is never read.
+    With ``send``, the events of its jobs also go to a lineage collector as they happen.
     """
 
     spark: SparkSession
     location: str
     name: str = "wh"
     namespace: str = DEFAULT_NAMESPACE
+    send: Sender | None = None
 
     @property
     def events(self) -> EventLog:
         """The log in which the warehouse's jobs record their runs."""
-        return EventLog(self.spark, f"{self.location}/events", self.namespace)
+        return EventLog(self.spark, f"{self.location}/events", self.namespace, self.send)
 
-    @property
-    def check_results_folder(self) -> str:
-        """Where the results of the latest validation are kept."""
-        return f"{self.location}/check_results"
+    def check_results(self) -> DataFrame:
+        """The results of the latest validation."""
+        return read_check_results(self.spark, results_folder(self.location))
 
     def folder(self, table: str) -> str:
         """Where the table's files are kept."""
@@ -66,13 +68,11 @@ class Warehouse:
             raise MissingTableError(f"there is no table {table} in {self.location}")
         return self.spark.read.parquet(self.folder(table))
 
-    def replace(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column
-    ) -> dict[str, Any]:
-        """Store the rows as the table, in place of any before. Returns ``row_count`` and the measures."""
-        observed, observation = storage.measured(rows, **measures)
-        storage.replacing(observed).partitionBy(*partition_by).parquet(self.folder(table))
-        return observation.get
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Store the rows as the table, in place of any before, and return how many there are."""
+        observed, observation = storage.measured(rows)
+        storage.replace_table(observed, self.folder(table), "parquet", *partition_by)
+        return observation.get["row_count"]
 
     def record(self, job: str, inputs: Iterable[str], output: str) -> AbstractContextManager[Metrics]:
         """:meth:`EventLog.record` for a job that reads and writes tables of this warehouse."""

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tracemart.quality.suites import SUITES
 from tracemart.sources.extracts import stream_source
 from tracemart.sources.scratch import scratch_folder
-from tracemart.streaming.collector import EventCollector, count_posts
+from tracemart.streaming.collector import EventCollector, PostCounter
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.lineage_tables import track_days, track_edges, track_jobs
 from tracemart.streaming.monthly_mart import MonthlyMart
@@ -16,7 +16,7 @@ from tracemart.streaming.raw_tables import RunningChecks, RunningIngest
 
 JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
     "collect-events": (EventCollector, ["lineage_posts"]),
-    "count-events": (count_posts, ["lineage_posts"]),
+    "count-events": (PostCounter, ["lineage_posts"]),
     "daily-events": (track_days, ["lineage_events"]),
     "edges": (track_edges, ["lineage_events"]),
     "job-states": (track_jobs, ["lineage_events"]),

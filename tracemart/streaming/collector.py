@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemart.functions.events import COMPLETE, entry_count, has_both_sides, job_name, or_unnamed
 from tracemart.sources.event_documents import parse_documents
-from tracemart.streaming.jobs import StreamJob, UpsertJob
+from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders
 
 
@@ -49,9 +49,18 @@ class EventCollector(StreamJob):
         return self.receipts.read()
 
 
-def count_posts(posts: DataFrame, location: str) -> StreamJob:
-    """A job that publishes one row after each batch: how many posts were accepted and rejected so far."""
-    counts = parse_documents(posts, "body").agg(
-        F.count_if("accepted").alias("accepted_count"), F.count_if(~F.col("accepted")).alias("rejected_count")
-    )
-    return UpsertJob(counts, location, keys=[])
+class PostCounter(StreamJob):
+    """Publishes one row after each batch: how many posts were accepted and rejected so far."""
+
+    def __init__(self, posts: DataFrame, location: str) -> None:
+        counts = parse_documents(posts, "body").agg(
+            F.count_if("accepted").alias("accepted_count"), F.count_if(~F.col("accepted")).alias("rejected_count")
+        )
+        super().__init__(counts, location)
+        self.counts = BatchFolders(self.spark, f"{location}/counts", counts.schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.counts.supersede(batch_id, batch)
+
+    def result(self) -> DataFrame:
+        return self.counts.latest()

@@ -48,7 +48,7 @@ class MonthlyMart(StreamJob):
         ]
         if self.totals.batch_ids(before=batch_id):
             parts.append(self.totals.latest(before=batch_id).drop("changes"))
-        self.totals.write(batch_id, add_up(parts, ["month"]))
+        self.totals.supersede(batch_id, add_up(parts, ["month"]))
         self.mart.upsert(batch_id, kpis_of_totals(self.totals.read([batch_id]).where(F.col("changes") > 0)))
 
     def result(self) -> DataFrame:

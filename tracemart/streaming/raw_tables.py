@@ -52,7 +52,7 @@ class RunningChecks(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         changes = changes_in(self._count, self._IDENTITY, *self.history.add(batch, batch_id))
         before = self.results.latest(before=batch_id).drop("passed")
-        self.results.write(batch_id, with_verdict(add_up([before, changes], self._IDENTITY)))
+        self.results.supersede(batch_id, with_verdict(add_up([before, changes], self._IDENTITY)))
 
     def result(self) -> DataFrame:
         return self.results.latest().drop("mostly")

@@ -5,7 +5,6 @@ to a folder named after that id, so a replay replaces its own output and nothing
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,37 +15,55 @@ from tracemart.sources import storage
 from tracemart.sources.local_rows import local_table
 
 
-@dataclass(frozen=True)
 class BatchFolders:
-    """An append-only table with one subfolder per micro-batch. Only finished batches are ever read.
+    """A table with one subfolder per micro-batch. Only finished batches are ever read.
 
     Without a ``schema`` it is taken from the files, and the table cannot be read before it has a batch.
     """
 
-    spark: SparkSession
-    folder: str
-    schema: StructType | str | None = None
-    file_format: str = "parquet"
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, file_format: str = "parquet"
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+        self._format = file_format
+        self._written_here: set[int] = set()
+
+    def _path(self, batch_id: int) -> str:
+        return f"{self._folder}/batch={batch_id}"
 
     def write(self, batch_id: int, rows: DataFrame, **measures: Column) -> dict[str, Any]:
         """Store one batch's rows. Returns ``row_count`` and the measures."""
         observed, observation = storage.measured(rows, **measures)
-        storage.replacing(observed).format(self.file_format).save(f"{self.folder}/batch={batch_id}")
+        storage.replace_table(observed, self._path(batch_id), self._format)
+        self._written_here.add(batch_id)
         return observation.get
 
+    def supersede(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a new version of the whole table. The one before stays, for a replay and for current readers."""
+        self.write(batch_id, rows)
+        self.discard(before=max(self.batch_ids(before=batch_id), default=0))
+
+    def discard(self, before: int) -> None:
+        """Remove the batches ``before`` one, as far as this very run wrote them."""
+        for batch_id in [batch_id for batch_id in self._written_here if batch_id < before]:
+            file_system, location = storage.resolve(self._spark, self._path(batch_id))
+            file_system.delete(location, True)
+            self._written_here.remove(batch_id)
+
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The ids of the stored batches in order, all of them or those ``before`` one."""
-        stored = sorted(int(name.removeprefix("batch=")) for name in storage.finished_folders(self.spark, self.folder))
-        return [batch_id for batch_id in stored if before is None or batch_id < before]
+        stored = (int(name.removeprefix("batch=")) for name in storage.finished_folders(self._spark, self._folder))
+        return sorted(batch_id for batch_id in stored if before is None or batch_id < before)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all."""
         if batch_ids is None:
             batch_ids = self.batch_ids()
         if not batch_ids:
-            return local_table(self.spark, [], self.schema)
-        folders = [f"{self.folder}/batch={batch_id}" for batch_id in batch_ids]
-        return self.spark.read.load(folders, self.file_format, self.schema)
+            return local_table(self._spark, [], self._schema)
+        return self._spark.read.load(list(map(self._path, batch_ids)), self._format, self._schema)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one ``before`` another."""
@@ -61,40 +78,40 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], merge_every: int = 16
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], merge_every: int = 32
     ) -> None:
-        stamped = StructType([*schema.fields]).add("_batch_id", "long")
-        self._snapshots = BatchFolders(spark, f"{folder}/snapshots", stamped)
-        self._changes = BatchFolders(spark, f"{folder}/changes", stamped)
-        self._keys = keys
+        self._snapshots = BatchFolders(spark, f"{folder}/snapshots", schema)
+        self._changes = BatchFolders(spark, f"{folder}/changes", StructType([*schema.fields]).add("_batch_id", "long"))
+        self._key = F.struct(*keys).alias("_key")
         self._merge_every = merge_every
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
+    def _live_batches(self, before: int | None = None) -> tuple[list[int], list[int]]:
         """The id of the last snapshot, if any, and those of the changes since."""
         snapshot = self._snapshots.batch_ids(before)[-1:]
         merged_up_to = max(snapshot, default=-1)
         return snapshot, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > merged_up_to]
 
-    def _newest_per_key(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*versions.columns), "_batch_id").alias("row")
-        return versions.groupBy(*self._keys).agg(newest).select("row.*")
+    def _merged(self, snapshot: Sequence[int], changes: Sequence[int]) -> DataFrame:
+        """The snapshot with the changes applied. Only the changes are shuffled, as long as they are few."""
+        rows = self._snapshots.read(snapshot)
+        if not changes:
+            return rows
+        versions = self._changes.read(changes)
+        newest = versions.groupBy(self._key).agg(F.max_by(F.struct(*rows.columns), "_batch_id").alias("row"))
+        unchanged = rows.select(self._key, "*").join(newest, "_key", "left_anti").drop("_key")
+        return unchanged.unionByName(newest.select("row.*"))
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Insert the rows of new keys and replace those of known ones."""
-        stamped = rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
         snapshot, changes = self._live_batches(before=batch_id)
         if not snapshot:
-            self._snapshots.write(batch_id, stamped)
+            self._snapshots.write(batch_id, rows)
             return
-        self._changes.write(batch_id, stamped)
+        self._changes.write(batch_id, rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
         if len(changes) + 1 >= self._merge_every:
-            versions = self._snapshots.read(snapshot).unionByName(self._changes.read([*changes, batch_id]))
-            self._snapshots.write(batch_id, self._newest_per_key(versions))
+            self._snapshots.supersede(batch_id, self._merged(snapshot, [*changes, batch_id]))
+            self._changes.discard(before=snapshot[0] + 1)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot, changes = self._live_batches(before=None)
-        rows = self._snapshots.read(snapshot)
-        if changes:
-            rows = self._newest_per_key(rows.unionByName(self._changes.read(changes)))
-        return rows.drop("_batch_id")
+        return self._merged(*self._live_batches())
