@@ -45,3 +45,8 @@ def month_label(time: Column) -> Column:
 def days_between(start: Column, end: Column) -> Column:
     """Midnights crossed from ``start`` to ``end``: 23:00 to 01:00 is one day. May be negative."""
     return F.datediff(end.cast("date"), start.cast("date")).cast("bigint")
+
+
+def microseconds_between(start: Column, end: Column) -> Column:
+    """The time from ``start`` to ``end``. Spark's ``timestamp_diff`` would apply the session's daylight saving."""
+    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")

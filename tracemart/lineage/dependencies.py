@@ -7,7 +7,17 @@ here, because the shared placeholder would tie unrelated datasets together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.events import COMPLETE, FAIL, SIDES, UNNAMED, dataset_set, has_type, job_name, log_order
+from tracemart.functions.events import (
+    COMPLETE,
+    FAIL,
+    SIDES,
+    UNNAMED,
+    dataset_set,
+    has_type,
+    job_name,
+    log_order,
+    metric,
+)
 from tracemart.functions.times import parse_utc_time
 from tracemart.lineage.graph import LAYERS, layer_of
 from tracemart.lineage.jobs import of_named_jobs
@@ -81,8 +91,14 @@ def source_files_of_marts(events: DataFrame) -> DataFrame:
     return paths.select(F.col("origin").alias("mart"), F.col("node").alias("source_file"), "hops")
 
 
+def downstream_of(events: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The datasets in a one-column table and all they feed, with the nearest of them as ``cause``."""
+    reached = graphs.nearest_origins(dependency_graph(events), datasets.toDF("node"))
+    return reached.select(F.col("node").alias("dataset"), "hops", F.col("origin").alias("cause"))
+
+
 def downstream_of_failures(events: DataFrame) -> DataFrame:
-    """The outputs of jobs whose last run failed and all they feed, with the nearest of them as ``cause``."""
+    """The outputs of jobs whose last run failed, and all they feed."""
     failed_outputs = F.when(has_type(FAIL), _named("outputs"))
     last_runs = (
         of_named_jobs(events)
@@ -90,8 +106,22 @@ def downstream_of_failures(events: DataFrame) -> DataFrame:
         .groupBy("job.name")
         .agg(F.max_by(failed_outputs, log_order()).alias("broken"))
     )
-    reached = graphs.nearest_origins(dependency_graph(events), last_runs.select(F.explode("broken").alias("node")))
-    return reached.select(F.col("node").alias("dataset"), "hops", F.col("origin").alias("cause"))
+    return downstream_of(events, last_runs.select(F.explode("broken")))
+
+
+def downstream_of_bad_checks(events: DataFrame) -> DataFrame:
+    """The datasets last written with a failed check or with checks that could not run, and all they feed.
+
+    Validation publishes a table whatever its verdicts, so this is how far doubtful data can have spread.
+    """
+    is_doubtful = metric("fallback") | (metric("checks_passed") < metric("checks_total"))
+    last_writes = (
+        events.where(has_type(COMPLETE))
+        .withColumn("dataset", F.explode(_named("outputs")))
+        .groupBy("dataset")
+        .agg(F.max_by(is_doubtful, log_order()).alias("is_doubtful"))
+    )
+    return downstream_of(events, last_writes.where("is_doubtful").select("dataset"))
 
 
 def rebuild_waves(events: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemart.functions.events import (
     COMPLETE,
+    SIDES,
     entry_count,
     has_both_sides,
     has_type,
@@ -40,6 +41,13 @@ def completions(events: DataFrame) -> DataFrame:
     )
 
 
+def entries_by_job(events: DataFrame) -> DataFrame:
+    """Per job and ``side``: its completions and the entries that they list in all, ready for a bar chart."""
+    totals = (F.sum(f"{label}_count").alias(label) for label in SIDES.values())
+    per_job = completions(events).groupBy("job_name").agg(F.count("*").alias("complete_count"), *totals)
+    return per_job.unpivot(["job_name", "complete_count"], list(SIDES.values()), "side", "entry_count")
+
+
 def jobs_with_holes(events: DataFrame) -> DataFrame:
     """The jobs that completed without inputs or outputs, and how often. No rows means an intact graph."""
     per_job = (

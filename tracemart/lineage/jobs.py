@@ -19,7 +19,7 @@ from tracemart.functions.events import (
     metric,
     sort_time,
 )
-from tracemart.functions.times import parse_utc_time
+from tracemart.functions.times import microseconds_between, parse_utc_time
 from tracemart.operators.sequences import with_previous
 
 _LOG_ORDER = ["sort_time", "event_id"]
@@ -71,6 +71,41 @@ def output_size_changes(events: DataFrame) -> DataFrame:
     )
 
 
+def row_flow(events: DataFrame) -> DataFrame:
+    """Each completion from one ``source`` to one ``target``, with the rows it wrote and the rows it was given.
+
+    Jobs count only their output, so ``rows_in`` is the count of the last completion before that wrote the
+    source alone. It is null if there was none.
+    """
+
+    def only(side: str) -> Column:
+        return F.when(F.array_size(dataset_set(side)) == 1, dataset_set(side)[0])
+
+    reports = events.where(has_type(COMPLETE) & metric("row_count").isNotNull() & only("outputs").isNotNull())
+    accesses = reports.select(
+        "event_id",
+        job_name(),
+        sort_time(),
+        only("outputs").alias("target"),
+        metric("row_count"),
+        F.posexplode(F.array(only("inputs"), only("outputs"))).alias("step", "dataset"),
+    ).where(F.col("dataset").isNotNull())
+    is_write = F.col("step") == 1
+    return (
+        with_previous(accesses, F.when(is_write, F.col("row_count")), [*_LOG_ORDER, "step"], ["dataset"])
+        .where(~is_write)
+        .select(
+            "event_id",
+            "job_name",
+            F.col("dataset").alias("source"),
+            "target",
+            F.col("previous").alias("rows_in"),
+            F.col("row_count").alias("rows_out"),
+            (F.col("previous") - F.col("row_count")).alias("rows_lost"),
+        )
+    )
+
+
 def _differences() -> Column:
     """Generator: for each ``side`` and kind of ``change``, the ``names`` that differ from the ``previous`` run."""
     entries = []
@@ -116,6 +151,6 @@ def durations(events: DataFrame) -> DataFrame:
             "job_name",
             F.col("event_type").alias("outcome"),
             F.col("previous.event_id").alias("start_event_id"),
-            F.timestamp_diff("microsecond", "previous.time", "time").alias("duration_us"),
+            microseconds_between(F.col("previous.time"), F.col("time")).alias("duration_us"),
         )
     )

@@ -83,6 +83,11 @@ def current_job_io(spark: SparkSession, data_folder: str) -> DataFrame:
     return graph.job_datasets(_events(spark, data_folder), latest=True)
 
 
+def job_io_counts(spark: SparkSession, data_folder: str) -> DataFrame:
+    """How many inputs and outputs each job's completions declared in all."""
+    return diagnosis.entries_by_job(_events(spark, data_folder))
+
+
 def lineage_integrity(spark: SparkSession, data_folder: str) -> DataFrame:
     """Whether each completed run declared at least one input and one output."""
     return diagnosis.completions(_events(spark, data_folder))
@@ -108,6 +113,11 @@ def row_count_changes(spark: SparkSession, data_folder: str) -> DataFrame:
     return jobs.output_size_changes(_events(spark, data_folder))
 
 
+def job_row_flow(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Rows in and rows out of each run that turns one dataset into another, to see where rows get lost."""
+    return jobs.row_flow(_events(spark, data_folder))
+
+
 def job_io_changes(spark: SparkSession, data_folder: str) -> DataFrame:
     """When a job began or ceased to read or write a dataset."""
     return jobs.dataset_changes(_events(spark, data_folder))
@@ -138,6 +148,11 @@ def failure_impact(spark: SparkSession, data_folder: str) -> DataFrame:
     return dependencies.downstream_of_failures(_events(spark, data_folder))
 
 
+def quality_impact(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every dataset downstream of one that was last published with failed or skipped checks."""
+    return dependencies.downstream_of_bad_checks(_events(spark, data_folder))
+
+
 def rebuild_order(spark: SparkSession, data_folder: str) -> DataFrame:
     """All datasets in waves, so that each can be rebuilt after everything it depends on."""
     return dependencies.rebuild_waves(_events(spark, data_folder))

@@ -42,6 +42,22 @@ def rows_outside_range(raw: DataFrame, check: Between, key: str) -> DataFrame:
     )
 
 
+def orphans(raw: DataFrame, name: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row: the rows with a value in the column, and how many rows and values the parent's key lacks.
+
+    Both sides are reduced to one row per value first, so a frequent value costs no more than a rare one.
+    """
+    used = require_values(raw, name).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+    known = parent.select(F.col(parent_key).alias("known")).distinct()
+    is_orphan = F.col("known").isNull()
+    return used.join(known, F.col("value") == F.col("known"), "left").agg(
+        F.lit(name).alias("column_name"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("evaluated_count"),
+        F.coalesce(F.sum(F.when(is_orphan, F.col("rows"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_values"),
+    )
+
+
 def results_by_month(raw: DataFrame, checks: Sequence[Check], time: str) -> DataFrame:
     """The checks run within each ``year_month`` of a time column. Rows without a time form ``unknown``."""
     months = raw.withColumn("year_month", F.coalesce(month_label(F.col(time)), F.lit(UNKNOWN)))

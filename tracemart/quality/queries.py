@@ -1,6 +1,7 @@
 """Quality reports on the extracts in a data folder. Rows that are exact repeats count once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracemart.operators.checks import Between, InSet
 from tracemart.operators.cleaning import nan_to_null, raw_table
@@ -18,6 +19,16 @@ UNIQUE_KEYS = {"orders": "order_id", "customers": "customer_id", "products": "pr
 # The column by which someone would look up a suspicious row of each table.
 LOOKUP_KEYS = UNIQUE_KEYS | {"order_payments": "order_id"}
 
+# Columns that point into another table, apart from those that the order fact joins on.
+FOREIGN_KEYS = {
+    ("order_items", "product_id"): ("products", "product_id"),
+    ("order_items", "seller_id"): ("sellers", "seller_id"),
+    ("order_reviews", "order_id"): ("orders", "order_id"),
+    ("products", "product_category_name"): ("product_category_translation", "product_category_name"),
+    ("customers", "customer_zip_code_prefix"): ("geolocation", "geolocation_zip_code_prefix"),
+    ("sellers", "seller_zip_code_prefix"): ("geolocation", "geolocation_zip_code_prefix"),
+}
+
 
 def _raw(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
     return raw_table(read_source(spark, data_folder, table))
@@ -82,6 +93,15 @@ def out_of_range_rows(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def orphan_rows(spark: SparkSession, data_folder: str) -> DataFrame:
+    """For each column that points into another table, the rows that point at nothing."""
+    counts = []
+    for (table, name), (parent, key) in FOREIGN_KEYS.items():
+        found = offenders.orphans(_raw(spark, data_folder, table), name, read_source(spark, data_folder, parent), key)
+        counts.append(of_table(found, table).withColumn("parent_table", F.lit(parent)))
+    return stack(counts)
+
+
 def checks_by_month(spark: SparkSession, data_folder: str) -> DataFrame:
     """The order checks for each purchase month, to find when the data went bad."""
     orders = _raw(spark, data_folder, "orders")

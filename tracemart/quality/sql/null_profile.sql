@@ -8,7 +8,8 @@ WITH documents(table_name, document) AS (
     UNION ALL SELECT 'sellers', to_json(t) FROM (SELECT DISTINCT * FROM src_sellers) t
     UNION ALL SELECT 'order_reviews', to_json(t) FROM (SELECT DISTINCT * FROM src_order_reviews) t
     UNION ALL SELECT 'geolocation', to_json(t) FROM (
-        SELECT DISTINCT COLUMNS('prefix|city|state'), if(isnan(COLUMNS('_lat|_lng')), NULL, COLUMNS('_lat|_lng')) FROM src_geolocation
+        SELECT DISTINCT COLUMNS('prefix|city|state'), if(isnan(COLUMNS('_lat|_lng')), NULL, COLUMNS('_lat|_lng'))
+        FROM src_geolocation
     ) t
     UNION ALL SELECT 'product_category_translation', to_json(t)
     FROM (SELECT DISTINCT * FROM src_product_category_translation) t

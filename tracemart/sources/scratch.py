@@ -11,7 +11,8 @@ from tracemart.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data. Only a local session falls back on its own."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -24,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """The path of a new folder under the cluster's shared folder. It goes when the application ends."""
-    folder = f"{_shared_folder(spark)}/tracemart-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tracemart-{uuid.uuid4().hex}"
     file_system, location = storage.resolve(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
