@@ -8,6 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tracemart.sources.extracts import SCHEMAS, stored_name
+from tracemart.sql_statements import statement
 
 # Unrounded results, whose last digits depend on the order of operations. All others must match exactly.
 UNROUNDED = {
@@ -38,6 +39,12 @@ def rows_of(result: DataFrame, *names: str) -> list[tuple]:
     return ordered((result.select(*names) if names else result).collect())
 
 
+def sql_rows(name: str, data_folder: str, *names: str) -> list[tuple]:
+    """The named columns of a named SQL statement's rows, in order."""
+    with connect(data_folder) as database:
+        return ordered(database.sql(statement(name)).select(*names).fetchall())
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_folder: str) -> None:
     """Assert the same columns, types and rows, in any row order."""
     with connect(data_folder) as database:
