@@ -18,8 +18,9 @@ from tracemart.plans.concurrency import side_by_side
 from tracemart.plans.ingest import LandingFile, ingest_file, ingest_files, store_raw
 from tracemart.plans.modelling import Model, build_model, staging_model
 from tracemart.plans.validation import validate_tables
+from tracemart.sources import storage
 from tracemart.sources.check_results import read_check_results
-from tracemart.sources.scratch import shared_folder
+from tracemart.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from tracemart.sources.warehouse import MissingTableError
 
 
@@ -142,6 +143,14 @@ def test_work_side_by_side_is_finished_before_an_error_is_raised(spark):
     assert sorted(done) == [2, 4]
 
 
+def test_a_scratch_scope_removes_only_its_own_folders(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope(spark):
+        inside = scratch_folder(spark)
+        assert storage.exists(spark, inside)
+    assert [storage.exists(spark, folder) for folder in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"

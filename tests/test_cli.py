@@ -28,6 +28,8 @@ def test_the_steps_of_a_load_run_one_by_one(run, tmp_path):
     assert "|late|2|NULL|1|1|NULL|" in run("profile", warehouse)
     assert "|2018-03|" in run("export", warehouse, tmp_path / "kpis", "--first", "2018-02")
     assert "|36|18|18|0|" in run("diagnose", warehouse / "events")
+    assert "|model_late|COMPLETE|table://wh/fact_orders|table://wh/late|1|" in run("--show", 1, "log", warehouse)
+    assert "|table://wh/late|3|" in run("impact", warehouse / "events", "table://wh/raw_customers")
 
 
 def test_a_report_is_shown_or_saved(spark, run, awkward, tmp_path):

@@ -88,8 +88,8 @@ def test_a_sample_below_its_cap_holds_all_paid_orders(spark, data):
     assert rows_of(sample) == sql_rows("paid_orders", data, *sample.columns)
 
 
-def test_a_capped_sample_uses_no_row_twice(fact):
-    capped = Counter(rows_of(paid_orders.extract(fact, limit=40)))
+def test_a_capped_sample_has_whole_fact_rows_and_uses_none_twice(spark, awkward, fact):
+    capped = Counter(rows_of(analytics.paid_orders_sample(spark, awkward, limit=40)))
     assert capped.total() == 40
     assert capped <= Counter(rows_of(paid_orders.extract(fact)))
 

@@ -43,11 +43,14 @@ def test_running_totals_restart_in_each_group(spark, history):
     for group, step, _ in history:
         totals[group] += step
         expected.append((group, step, totals[group]))
-    result = sequences.with_running_total(table_of(spark, history), "step", ["step"], ["g"])
-    assert rows_of(result.drop("v")) == ordered((*row, totals[row[0]]) for row in expected)
+    result = sequences.with_running_total(sequences.in_slices(table_of(spark, history), ["step"]), "step", ["g"])
+    found = rows_of(result, "g", "step", "running_total", "group_total")
+    assert found == ordered((*row, totals[row[0]]) for row in expected)
 
 
-def test_the_previous_value_is_carried_over_slices_without_one(spark, history):
+@pytest.mark.parametrize("partitions", ["1", "8", "40"], ids=["no group hot", "one group hot", "all groups hot"])
+def test_the_previous_value_is_carried_over_slices_without_one(spark, configure, history, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions})
     last, expected = {}, []
     for group, step, value in history:
         expected.append((step, last.get(group)))
@@ -57,6 +60,12 @@ def test_the_previous_value_is_carried_over_slices_without_one(spark, history):
     assert rows_of(result, "step", "previous") == expected
 
 
+def test_a_hot_group_is_shared_by_several_tasks(spark, history):
+    result = sequences.with_previous(table_of(spark, history), F.col("v"), ["step"], ["g"])
+    rows = result.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows if row.g == "hot"}) >= 4
+
+
 def test_a_preview_shows_distinct_rows_with_nulls_last(spark):
     rows = spark.createDataFrame([(2, "b"), (2, "b"), (2, None), (2, "a"), (None, "a"), (1, "a")], "n int, t string")
     shown = sequences.preview(rows, "n", descending=True)

@@ -68,7 +68,7 @@ def test_lines_and_payments_may_come_before_or_after_their_orders(spark, awkward
 def test_the_collector_stores_every_accepted_event_whole(spark, tmp_path):
     for part in range(3):
         data = deliver_third(tmp_path / "data", ["lineage_posts"], part)
-    job = open_job(spark, "collect-events", data, str(tmp_path / "job"), maxFilesPerTrigger=1)
+    job = open_job(spark, "collect-events", data, str(tmp_path / "job"), batch_bytes=1)
     accepted = {receipt.post_id for receipt in job.catch_up().where("accepted").collect()}
     posted = [post["body"] for post in TABLES["lineage_posts"].to_pylist() if post["post_id"] in accepted]
     stored = [line.value for line in job.log.read().collect()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tracemart.functions.times import days_between
 from tracemart.operators.cleaning import require_values
 from tracemart.operators.joins import skew_join
-from tracemart.sources.scratch import materialize_measured
+from tracemart.sources.scratch import materialize, materialize_measured
 
 # Greater values are almost surely typing errors, and must not outweigh the real ones.
 _LONGEST_PROMISE_DAYS = 90
@@ -55,9 +55,9 @@ def _with_past_odds(orders: DataFrame, examples: DataFrame, late_share: float) -
 
 def _learn_risk(examples: DataFrame, count: int) -> Column:
     """Fit the model, and return it as an expression over the features that Spark can compile."""
-    labelled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
-        examples.withColumn("label", F.col("late").cast("double"))
-    )
+    # Fitting plans its input several times over, which would repeat the joins behind it.
+    stored = materialize(examples.select(*_FEATURES, F.col("late").cast("double").alias("label")))
+    labelled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(stored)
     # The slight penalty keeps the weights finite even where a short history is perfectly separable.
     model = LogisticRegression(regParam=1 / count, tol=1e-4).fit(labelled)
     terms = (F.col(name) * weight for name, weight in zip(_FEATURES, model.coefficients.toArray().tolist()))

@@ -13,20 +13,22 @@ from tracemart.operators import distributions
 from tracemart.operators.cleaning import require_values
 from tracemart.operators.reshaping import unpivot_metrics
 from tracemart.operators.sequences import with_position
-from tracemart.sources.scratch import materialize
 
 # Values from this quantile up are outliers, which would squeeze all others into a corner of a chart.
 OUTLIER_SHARE = 0.99
 REPORTED_PERCENTS = (25, 50, 75, 90, 99)
 
+# As many rows as an interactive chart can take.
+EXTRACT_ROWS = 50_000
+
 
 def paid(fact: DataFrame) -> DataFrame:
     """The fact rows for which any money was paid."""
     return fact.where(F.col("total_paid") > 0)
 
 
-def extract(fact: DataFrame, limit: int = 50_000) -> DataFrame:
-    """At most ``limit`` paid orders, whichever come first, few enough for an interactive chart."""
+def extract(fact: DataFrame, limit: int = EXTRACT_ROWS) -> DataFrame:
+    """At most ``limit`` paid orders, whichever come first, with the columns that the charts show."""
     columns = ("order_id", "total_paid", "delivery_days", "item_count", "on_time", "payment_type", "customer_state")
     return paid(fact).select(*columns).limit(limit)
 
@@ -44,7 +46,8 @@ def exact_quantiles(fact: DataFrame, percents: Sequence[int] = REPORTED_PERCENTS
     """The quantiles of order value and of delivery days. A metric without values has null quantiles."""
     metrics = ["total_paid", "delivery_days"]
     table = distributions.frequencies(unpivot_metrics(paid(fact), [], metrics, "value"), F.col("value"), ["metric"])
-    found = distributions.quantiles(table, [percent / 100 for percent in percents], ["metric"])
+    shares = [percent / 100 for percent in percents]
+    found = distributions.quantiles(distributions.sorted_by_value(table), shares, ["metric"])
     wanted = fact.sparkSession.range(1).select(F.explode(F.lit(metrics)).alias("metric"))
     return (
         wanted.join(found, "metric", "left")
@@ -57,7 +60,7 @@ def exact_quantiles(fact: DataFrame, percents: Sequence[int] = REPORTED_PERCENTS
 def _usual_values(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The frequency table of order values without the outliers, in whole cents so that edges are met exactly."""
     table = distributions.frequencies(paid(fact), cents(F.col("total_paid")), by)
-    return distributions.below_quantile(materialize(table), OUTLIER_SHARE)
+    return distributions.below_quantile(distributions.sorted_by_value(table), OUTLIER_SHARE)
 
 
 def _from_cents(rows: DataFrame, *names: str) -> DataFrame:

@@ -9,9 +9,11 @@ from tracemart.analytics import estimates, late_risk, monthly, paid_orders
 from tracemart.models import queries as models
 from tracemart.models.fact import with_customer_place, with_measures
 from tracemart.models.kpis import kpis_by_month
-from tracemart.models.staging import stage_orders
+from tracemart.models.staging import stage_customers, stage_order_items, stage_orders
 from tracemart.operators import distributions
+from tracemart.operators.cleaning import distinct_rows
 from tracemart.sources.extracts import read_source
+from tracemart.sources.scratch import materialize
 
 
 def _orders_with_payments(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -51,9 +53,16 @@ def seller_sales_trends(spark: SparkSession, data_folder: str) -> DataFrame:
     return monthly.seller_trend_lines(models.seller_monthly_sales(spark, data_folder))
 
 
-def paid_orders_sample(spark: SparkSession, data_folder: str) -> DataFrame:
-    """A capped extract of paid orders for interactive charts."""
-    return paid_orders.extract(models.fact_orders(spark, data_folder))
+def paid_orders_sample(spark: SparkSession, data_folder: str, limit: int = paid_orders.EXTRACT_ROWS) -> DataFrame:
+    """A capped extract of paid orders for interactive charts.
+
+    The orders are chosen first, so that only their own lines and customers have to be staged.
+    """
+    chosen = materialize(paid_orders.paid(_orders_with_payments(spark, data_folder)).limit(limit))
+    lines = read_source(spark, data_folder, "order_items").join(chosen, "order_id", "left_semi")
+    customers = read_source(spark, data_folder, "customers").join(chosen, "customer_id", "left_semi")
+    placed = with_customer_place(chosen, stage_customers(customers))
+    return paid_orders.extract(with_measures(placed, stage_order_items(distinct_rows(lines))), limit)
 
 
 def paid_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -63,7 +72,7 @@ def paid_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, data_folder: str) -> DataFrame:
     """The priced order lines without the most expensive hundredth, and the exact price of the cut."""
-    lines = models.stg_order_items(spark, data_folder).drop("freight", "line_total")
+    lines = materialize(models.stg_order_items(spark, data_folder).drop("freight", "line_total"))
     return distributions.trim_outliers(lines, "price", paid_orders.OUTLIER_SHARE)
 
 

@@ -12,6 +12,7 @@ from tracemart.analytics import queries as analytics_queries
 from tracemart.lineage import diagnosis
 from tracemart.lineage import queries as lineage_queries
 from tracemart.lineage.delivery import deliver
+from tracemart.lineage.dependencies import downstream_of
 from tracemart.models import queries as model_queries
 from tracemart.operators.sequences import preview
 from tracemart.plans.dashboard import refresh_dashboard
@@ -26,12 +27,15 @@ from tracemart.session import build_session
 from tracemart.sources.collector_client import http_sender
 from tracemart.sources.event_documents import DEFAULT_NAMESPACE
 from tracemart.sources.event_log import read_events
-from tracemart.sources.extracts import EXTRACT_SCHEMAS
-from tracemart.sources.warehouse import Warehouse
+from tracemart.sources.extracts import BATCH_BYTES, EXTRACT_SCHEMAS
+from tracemart.sources.local_rows import local_table
+from tracemart.sources.warehouse import DEFAULT_NAME, Warehouse
 from tracemart.streaming.catalog import JOBS, open_job
 
 Options = argparse.Namespace
+Action = Callable[[SparkSession, Options], list[DataFrame]]
 
+# Every public function of a ``queries`` module is a report.
 REPORTS = {
     name: function
     for module in (model_queries, quality_queries, analytics_queries, lineage_queries)
@@ -39,44 +43,6 @@ REPORTS = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_ARGUMENTS = {
-    "landing": {"help": "folder with the CSV files"},
-    "warehouse": {"help": "location of the warehouse"},
-    "output": {"help": "new folder for the result"},
-    "reports": {"help": "location of the report tables"},
-    "events": {"help": "folder of JSON events, such as <warehouse>/events"},
-    "data": {"help": "folder with the source tables as Parquet"},
-    "table": {"help": "name of a table in the warehouse"},
-    "sql_file": {"help": "file with a Spark SQL query that names each input in braces"},
-    "inputs": {"nargs": "+", "help": "the tables that the query reads"},
-    "collector": {"help": "base URL of the lineage collector"},
-    "report": {"choices": sorted(REPORTS), "metavar": "report", "help": "one of: %(choices)s"},
-    "job": {"choices": sorted(JOBS), "metavar": "job", "help": "one of: %(choices)s"},
-    "location": {"help": "folder for the job's tables and progress; use the same one to resume"},
-    "--name": {"default": "wh", "help": "the warehouse's name in lineage events"},
-    "--namespace": {"default": DEFAULT_NAMESPACE, "help": "the namespace of its jobs and datasets"},
-    "--collector": {"metavar": "URL", "help": "also post each event to this lineage collector as it happens"},
-    "--file": {
-        "nargs": 2,
-        "action": "append",
-        "default": [],
-        "metavar": ("TABLE", "FILE"),
-        "help": "load TABLE from FILE instead of TABLE.csv, or add a table; may be repeated",
-    },
-    "--reset-log": {"action": "store_true", "help": "empty the event log first"},
-    "--tables": {"nargs": "+", "default": list(EXTRACT_SCHEMAS), "help": "the tables to validate, without raw_"},
-    "--first": {"metavar": "YYYY-MM", "help": "first month of the period"},
-    "--last": {"metavar": "YYYY-MM", "help": "last month of the period"},
-    "--by": {"help": "column to sort by; the first by default"},
-    "--descending": {"action": "store_true", "help": "show the greatest values"},
-    "--one-per-file": {"action": "store_true", "help": "each file is one event instead of JSON Lines"},
-    "--senders": {"type": int, "help": "number of tasks that send"},
-    "--save": {"metavar": "FOLDER", "help": "write all rows as Parquet to this new folder"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running, and look for input this often, e.g. '1 minute'"},
-    "--batch-bytes": {"type": int, "help": "most bytes of input per micro-batch"},
-}
-_WAREHOUSE = ("warehouse", "--name", "--namespace", "--collector")
-
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     send = http_sender(options.collector) if options.collector else None
@@ -99,7 +65,8 @@ def _ingest(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 def _validate(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Check the raw tables and publish them as validated tables."""
-    return [validate_tables(_warehouse(spark, options), options.tables)]
+    warehouse = _warehouse(spark, options)
+    return [validate_tables(warehouse, options.tables), warehouse.check_results()]
 
 
 def _models(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -124,6 +91,12 @@ def _preview(spark: SparkSession, options: Options) -> list[DataFrame]:
     return [preview(Warehouse(spark, options.warehouse).read(options.table), options.by, options.descending)]
 
 
+def _log(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Show what the warehouse's jobs read, wrote and counted, newest first."""
+    events = Warehouse(spark, options.warehouse).events.read()
+    return [diagnosis.run_report(events.orderBy("event_time", ascending=False))]
+
+
 def _dashboard(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Refresh the report tables behind the dashboard."""
     warehouse, reports = Warehouse(spark, options.warehouse), Warehouse(spark, options.reports)
@@ -136,11 +109,18 @@ def _export(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 
 def _diagnose(spark: SparkSession, options: Options) -> list[DataFrame]:
-    """Summarise an event log, and name the jobs that completed without inputs or outputs."""
+    """Summarise stored events, and name the jobs that completed without inputs or outputs."""
     events = read_events(spark, options.events, options.one_per_file)
     return [diagnosis.summary(events), diagnosis.jobs_with_holes(events)]
 
 
+def _impact(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """List everything that some datasets feed, nearest first."""
+    events = read_events(spark, options.events, options.one_per_file)
+    origins = local_table(spark, ({"dataset": name} for name in options.datasets), "dataset string")
+    return [downstream_of(events, origins).orderBy("hops", "dataset")]
+
+
 def _deliver(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Post stored events to a lineage collector, and store what became of each."""
     events = read_events(spark, options.events, options.one_per_file)
@@ -159,38 +139,102 @@ def _report(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 def _stream(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Run a streaming job until it has caught up, or continuously."""
-    limits = {"maxBytesPerTrigger": options.batch_bytes} if options.batch_bytes else {}
-    job = open_job(spark, options.job, options.data, options.location, **limits)
+    job = open_job(spark, options.job, options.data, options.location, options.batch_bytes)
     job.start(options.every).awaitTermination()
     return [job.result()]
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], list[DataFrame]], Sequence[str]]] = {
-    "run": (_run, ["landing", *_WAREHOUSE, "--file", "--reset-log"]),
-    "ingest": (_ingest, ["landing", *_WAREHOUSE, "--file"]),
-    "validate": (_validate, [*_WAREHOUSE, "--tables"]),
-    "models": (_models, _WAREHOUSE),
-    "model": (_model, [*_WAREHOUSE, "table", "sql_file", "inputs"]),
-    "profile": (_profile, ["warehouse"]),
-    "preview": (_preview, ["warehouse", "table", "--by", "--descending"]),
-    "dashboard": (_dashboard, ["warehouse", "reports", "--first", "--last"]),
-    "export": (_export, ["warehouse", "output", "--first", "--last"]),
-    "diagnose": (_diagnose, ["events", "--one-per-file"]),
-    "deliver": (_deliver, ["events", "collector", "output", "--one-per-file", "--senders"]),
-    "report": (_report, ["report", "data", "--save"]),
-    "stream": (_stream, ["job", "data", "location", "--every", "--batch-bytes"]),
-}
+def _shared(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    """A group of arguments that several commands have in common."""
+    return argparse.ArgumentParser(add_help=False, parents=parents)
+
+
+def _add_loading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    warehouse = _shared()
+    warehouse.add_argument("warehouse", help="location of the warehouse")
+    warehouse.add_argument("--name", default=DEFAULT_NAME, help="the warehouse's name in lineage events")
+    warehouse.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the namespace of its jobs and datasets")
+    warehouse.add_argument("--collector", metavar="URL", help="also post each event to this lineage collector")
+    landing = _shared()
+    landing.add_argument("landing", help="folder with the CSV files")
+    landing.add_argument(
+        "--file",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "FILE"),
+        help="load TABLE from FILE instead of TABLE.csv, or add a table; may be repeated",
+    )
+
+    run = add("run", _run, landing, warehouse)
+    run.add_argument("--reset-log", action="store_true", help="archive the event log and start an empty one")
+    add("ingest", _ingest, landing, warehouse)
+    validate = add("validate", _validate, warehouse)
+    validate.add_argument("--tables", nargs="+", default=list(EXTRACT_SCHEMAS), help="the tables, without raw_")
+    add("models", _models, warehouse)
+    model = add("model", _model, warehouse)
+    model.add_argument("table", help="name of the table to build")
+    model.add_argument("sql_file", help="file with a Spark SQL query that names each input in braces")
+    model.add_argument("inputs", nargs="+", help="the tables that the query reads")
+
+
+def _add_reading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    warehouse = _shared()
+    warehouse.add_argument("warehouse", help="location of the warehouse")
+    period = _shared(warehouse)
+    period.add_argument("--first", metavar="YYYY-MM", help="first month of the period")
+    period.add_argument("--last", metavar="YYYY-MM", help="last month of the period")
+
+    add("profile", _profile, warehouse)
+    table = add("preview", _preview, warehouse)
+    table.add_argument("table", help="name of a table in the warehouse")
+    table.add_argument("--by", help="column to sort by; the first by default")
+    table.add_argument("--descending", action="store_true", help="show the greatest values")
+    add("log", _log, warehouse)
+    add("dashboard", _dashboard, period).add_argument("reports", help="location of the report tables")
+    add("export", _export, period).add_argument("output", help="new folder for the CSV file")
+
+
+def _add_event_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    events = _shared()
+    events.add_argument("events", help="folder with JSON events at any depth, such as <warehouse>/events")
+    events.add_argument("--one-per-file", action="store_true", help="each file is one event instead of JSON Lines")
+
+    add("diagnose", _diagnose, events)
+    add("impact", _impact, events).add_argument("datasets", nargs="+", help="names such as table://wh/raw_orders")
+    delivery = add("deliver", _deliver, events)
+    delivery.add_argument("collector", help="base URL of the lineage collector")
+    delivery.add_argument("output", help="new folder for the outcomes")
+    delivery.add_argument("--senders", type=int, help="number of tasks that send")
+
+
+def _add_source_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
+    report = add("report", _report)
+    report.add_argument("report", choices=sorted(REPORTS), metavar="report", help="one of: %(choices)s")
+    report.add_argument("data", help="folder with the source tables as Parquet")
+    report.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet to this new folder")
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of: %(choices)s")
+    stream.add_argument("data", help="folder with the source tables as Parquet")
+    stream.add_argument("location", help="folder for the job's tables and progress; use the same one to resume")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, and look for input this often: '1 minute'")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most bytes per table and micro-batch")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracemart", description="A traceable order warehouse on Spark.")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="most rows to print per result")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, (action, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+
+    def add(name: str, action: Action, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+        return command
+
+    _add_loading_commands(add)
+    _add_reading_commands(add)
+    _add_event_commands(add)
+    _add_source_commands(add)
     return parser
 
 

@@ -12,7 +12,11 @@ def strip_padding(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name, even if the name holds dots or backticks."""
-    escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
+    return F.col(quoted(name))

@@ -1,16 +1,18 @@
 """Diagnosis of an event log: its order, its size, and completions that leave holes in the graph."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.events import (
     COMPLETE,
     SIDES,
+    dataset_names,
     entry_count,
     has_both_sides,
     has_type,
     is_full_completion,
     job_name,
+    metric,
     sort_time,
 )
 from tracemart.lineage.graph import datasets
@@ -30,6 +32,18 @@ def timeline(events: DataFrame) -> DataFrame:
     )
 
 
+def run_report(events: DataFrame) -> DataFrame:
+    """Every event on one line: what its job read and wrote, as sorted lists of names, and what it counted."""
+
+    def listed(side: str) -> Column:
+        return F.concat_ws(",", F.sort_array(dataset_names(side)))
+
+    counts = map(metric, ("row_count", "column_count", "duplicates_removed", "checks_total", "checks_passed"))
+    return events.select(
+        job_name(), "event_type", listed("inputs").alias("inputs"), listed("outputs").alias("output"), *counts
+    )
+
+
 def completions(events: DataFrame) -> DataFrame:
     """Every completion with its numbers of inputs and outputs; it is ``ok`` if it has both."""
     return events.where(has_type(COMPLETE)).select(

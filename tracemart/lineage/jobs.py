@@ -1,6 +1,6 @@
 """The history of each job: its outcomes, and what changed from one run to the next.
 
-One job may hold most of the log, so nothing here uses a window per job.
+One job may hold most of the log, so runs are compared through ``with_previous``, which splits such a job.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -133,14 +133,14 @@ def dataset_changes(events: DataFrame) -> DataFrame:
 def durations(events: DataFrame) -> DataFrame:
     """Each completion or failure with the job's latest start at or before it, and the microseconds between.
 
-    Some producers give every event a new run id, so runs are paired by time instead.
+    Some producers give every event a new run id, so runs are paired by time instead. Events without a
+    valid time are neither starts nor ends.
     """
     timed = (
         of_named_jobs(events)
         .where(has_type(START, COMPLETE, FAIL))
         .select("event_id", job_name(), "event_type", parse_utc_time(F.col("event_time")).alias("time"))
-        .where(F.col("time").isNotNull())
-        .withColumn("is_end", ~has_type(START))
+        .withColumn("is_end", F.when(F.col("time").isNotNull(), ~has_type(START)))
     )
     start = F.when(~F.col("is_end"), F.struct("event_id", "time"))
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.operators.joins import skew_join
-from tracemart.operators.sequences import with_running_total
+from tracemart.operators.sequences import in_slices, is_sliced, with_running_total
 
 # How many interquartile ranges a box plot's fences lie beyond the quartiles.
 FENCE_DISTANCE = 1.5
@@ -24,6 +24,16 @@ def frequencies(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> DataF
     return counted.agg(F.count("*").alias("frequency"))
 
 
+def sorted_by_value(table: DataFrame) -> DataFrame:
+    """The frequency table, stored in slices of ascending values.
+
+    Quantiles do this by themselves. Doing it beforehand lets several of them, even after a filter, share one sort.
+    """
+    if is_sliced(table):
+        return table
+    return in_slices(table, ["value", *table.drop("value", "frequency").columns])
+
+
 def _interpolated(share: float) -> Column:
     """Aggregate over running totals: the value at zero-based place ``share * (n - 1)``."""
     place = (F.col("group_total") - 1) * F.lit(Decimal(str(share)))
@@ -37,7 +47,7 @@ def quantiles(table: DataFrame, shares: Sequence[float], by: Sequence[str] = ())
     if not all(0 <= share <= 1 for share in shares):
         raise ValueError(f"quantile shares must lie from 0 to 1, got {shares}")
     return (
-        with_running_total(table, "frequency", ["value"], by)
+        with_running_total(sorted_by_value(table), "frequency", by)
         .groupBy(*by)
         .agg(
             F.coalesce(F.sum("frequency"), F.lit(0)).alias("value_count"),
@@ -48,8 +58,7 @@ def quantiles(table: DataFrame, shares: Sequence[float], by: Sequence[str] = ())
 
 def overall_quantile(table: DataFrame, share: float) -> Column:
     """One quantile over all groups of a frequency table, as a literal that filters can push down."""
-    pooled = table.groupBy("value").agg(F.sum("frequency").alias("frequency"))
-    return F.lit(quantiles(pooled, [share]).first()["quantiles"][0]).cast("double")
+    return F.lit(quantiles(table, [share]).first()["quantiles"][0]).cast("double")
 
 
 def below_quantile(table: DataFrame, share: float) -> DataFrame:
@@ -58,7 +67,7 @@ def below_quantile(table: DataFrame, share: float) -> DataFrame:
 
 
 def trim_outliers(rows: DataFrame, name: str, share: float) -> DataFrame:
-    """The rows whose column lies strictly below its quantile, which is added as ``cut``."""
+    """The rows whose column lies strictly below its quantile, which is added as ``cut``. Reads them twice."""
     cut = overall_quantile(frequencies(rows, F.col(name)), share)
     return rows.where(F.col(name) < cut).withColumn("cut", cut)
 

@@ -55,7 +55,7 @@ def _moves(edges: DataFrame) -> DataFrame:
 
 
 def _stride(values: DataFrame, moves: DataFrame, best: Column, keys: Sequence[str] = ()) -> DataFrame:
-    """Pass each node's ``value`` on for a few hops. At every hop, the aggregate ``best`` picks one per node and keys."""
+    """Pass each node's ``value`` on for a few hops. At each, the aggregate ``best`` picks one per node and keys."""
     on = [name for name in values.columns if name in moves.columns]
     for _ in range(_STRIDE):
         moved = skew_join(values, moves, on, "inner")

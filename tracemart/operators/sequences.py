@@ -1,8 +1,9 @@
 """Order-dependent operators for tables and groups of any size.
 
-A window function gives a whole group to one task. These operators instead cut the sorted table into
-*slices* of about equal size, however the rows are spread over groups. Each slice is worked on by
-itself, and a summary of every slice carries the running state across the cuts.
+A window function gives a whole group to one task. Where a group is too large for that, these operators
+cut the sorted rows into *slices* of about equal size instead. Each slice is worked on by itself, and a
+summary of every slice carries the running state across the cuts. There are at most as many slices as
+shuffle partitions, so those summaries are safe to broadcast.
 
 The ``order`` columns sort ascending and must tell the rows of a group apart.
 """
@@ -16,15 +17,18 @@ from tracemart.functions.text import column
 from tracemart.sources.scratch import materialize
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows with their ``_slice`` and a ``_row`` number that counts up by one within it.
 
     The cuts come from a sample, so the result is stored: every later reader must see the same ones.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(
-        ranges.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    return materialize(ranges.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+
+
+def is_sliced(rows: DataFrame) -> bool:
+    """Whether the rows come from :func:`in_slices`."""
+    return "_slice" in rows.columns
 
 
 def _before(window: WindowSpec) -> WindowSpec:
@@ -37,7 +41,7 @@ def _sum_before(name: str, window: WindowSpec) -> Column:
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``position``, the row's place in the sorted table from 1, and ``last_position``."""
-    sliced = _sliced(rows, order)
+    sliced = in_slices(rows, order)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_size"), F.min("_row").alias("_first_row"))
     one_per_slice = sizes.select(
         "_slice",
@@ -50,13 +54,16 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def with_running_total(rows: DataFrame, weight: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Add ``running_total``, the sum of ``weight`` in the group up to and with this row, and ``group_total``."""
+def with_running_total(sliced: DataFrame, weight: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``running_total``, the sum of ``weight`` in the group up to and with this row, and ``group_total``.
+
+    Takes all or some rows of :func:`in_slices`, so a table that is sorted once can be summed in several ways.
+    """
     # Structs are equal even where their fields are null, so a null group finds its offset too.
-    sliced = _sliced(rows, [*by, *order]).withColumn("_part", F.struct(*by, "_slice"))
+    parts = sliced.withColumn("_part", F.struct(*by, "_slice"))
     group = Window.partitionBy(*(f"_part.{name}" for name in by))
     offsets = (
-        sliced.groupBy("_part")
+        parts.groupBy("_part")
         .agg(F.sum(weight).alias("_weight"))
         .select(
             "_part",
@@ -66,20 +73,23 @@ def with_running_total(rows: DataFrame, weight: str, order: Sequence[str], by: S
     )
     so_far = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     running_total = F.col("_offset") + F.sum(weight).over(so_far)
-    return sliced.join(offsets, "_part").select(*rows.columns, running_total.alias("running_total"), "group_total")
+    return parts.join(offsets, "_part").select(*sliced.columns, running_total.alias("running_total"), "group_total")
 
 
-def with_previous(rows: DataFrame, value: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Add ``previous``: the last non-null ``value`` among the earlier rows of the same group.
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values with more rows than an even share per shuffle partition. There are fewer of them than partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(value.alias("value")).count()
+    even_share = sizes.agg(F.sum("count") / partitions).scalar()
+    return [size.value for size in sizes.where(F.col("count") > even_share).collect()]
 
-    With a value on every row this is ``lag``; with a value on only some rows it is an as-of join.
-    """
-    sliced = _sliced(rows, [*by, *order])
+
+def _with_previous_across_slices(rows: DataFrame, value: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    sliced = in_slices(rows, [*by, *order])
     group = F.struct(*by)
-    tail = F.max_by(F.struct(group.alias("group"), value.alias("value")), "_row")
+    tail = F.max_by(F.struct(group.alias("group"), value.alias("value")), F.when(value.isNotNull(), F.col("_row")))
     one_per_slice = (
-        sliced.withColumn("_row", F.when(value.isNotNull(), F.col("_row")))
-        .groupBy("_slice")
+        sliced.groupBy("_slice")
         .agg(tail.alias("_tail"))
         .select("_slice", F.last("_tail", True).over(_before(Window.orderBy("_slice"))).alias("_carried"))
     )
@@ -92,6 +102,22 @@ def with_previous(rows: DataFrame, value: Column, order: Sequence[str], by: Sequ
     )
 
 
+def with_previous(rows: DataFrame, value: Column, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the last non-null ``value`` among the earlier rows of the same group.
+
+    With a value on every row this is ``lag``; with a value on only some rows it is an as-of join. The
+    groups are counted first, and only those that would overload a task are cut into slices.
+    """
+    group = F.xxhash64(*by)
+    hot_groups = _hot_values(rows, group)
+    previous = F.last(value, True).over(_before(Window.partitionBy(*by).orderBy(*order)))
+    if not hot_groups:
+        return rows.withColumn("previous", previous)
+    is_hot = group.isin(hot_groups)
+    ordinary = rows.where(~is_hot).withColumn("previous", previous)
+    return ordinary.unionByName(_with_previous_across_slices(rows.where(is_hot), value, order, by))
+
+
 def preview(rows: DataFrame, by: str | None = None, descending: bool = False, limit: int = 5) -> DataFrame:
     """The first ``limit`` distinct rows by one column (the first by default), with their ``position``.
 

@@ -5,15 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemart.functions.text import column
 from tracemart.functions.times import month_label
 from tracemart.models.kpis import UNKNOWN
-from tracemart.operators.checks import Between, Check, InSet, NotNull, run_checks
+from tracemart.operators.checks import Between, Check, InSet, run_checks, with_verdict
 from tracemart.operators.cleaning import require_values
 
 
 def missing_values(raw: DataFrame, mostly: float = 0.9) -> DataFrame:
     """Per column: the rows, how many are null, and whether at least the share ``mostly`` has a value."""
-    results = run_checks(raw, [NotNull(name, mostly=mostly) for name in raw.columns])
+    per_column = (F.count(column(name)).alias(name) for name in raw.columns)
+    filled = raw.agg(F.count("*").alias("evaluated_count"), *per_column)
+    counts = filled.unpivot("evaluated_count", None, "column_name", "filled").withColumns(
+        {"unexpected_count": F.col("evaluated_count") - F.col("filled"), "mostly": F.lit(mostly)}
+    )
+    results = with_verdict(counts)
     return results.select("column_name", "evaluated_count", F.col("unexpected_count").alias("null_count"), "passed")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
-from tracemart.functions.text import column
+from tracemart.functions.text import column, quoted
 from tracemart.operators.cleaning import normalize_name
 
 logger = logging.getLogger(__name__)
@@ -89,13 +89,16 @@ def read_fields(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES)
     is_large = F.col("_metadata.file_size") > split_bytes
     if _can_split(spark, path, is_large):
         fields = fields.where(~is_large).union(scan().where(is_large))
-    return fields.select(*(F.when(~column(name).isin(*MISSING_MARKERS), column(name)).alias(name) for name in names))
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return fields.selectExpr(*(f"if({name} IN ({markers}), NULL, {name}) AS {name}" for name in map(quoted, names)))
 
 
-def _type_rank(text: Column) -> Column:
-    """The place in ``INFERRED_TYPES`` of the narrowest type that holds the text; null if it is missing."""
-    whole = text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
-    return F.when(~text.rlike(_DECIMAL), 2).when(whole, 0).when(text.isNotNull(), 1)
+def _widest_type(text: Column) -> Column:
+    """Aggregate: the place in ``INFERRED_TYPES`` of the narrowest type that holds all texts; the last if none."""
+    integer, real, other = range(len(INFERRED_TYPES))
+    is_whole = text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()
+    own_type = F.when(~text.rlike(_DECIMAL), other).when(is_whole, integer).when(text.isNotNull(), real)
+    return F.coalesce(F.max(own_type), F.lit(other))
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
@@ -103,18 +106,19 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
     Every row is judged, so a single odd field decides. A column without any value is text.
     """
-
-    def verdict(position: int, name: str) -> Column:
-        widest = F.coalesce(F.max(_type_rank(column(name))), F.lit(len(INFERRED_TYPES) - 1))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).cast("bigint").alias("position"),
-            F.lit(list(INFERRED_TYPES))[widest].alias("inferred_type"),
-            F.count_if(column(name).isNull()).alias("missing_count"),
-        )
-
-    verdicts = [verdict(position, name) for position, name in enumerate(fields.columns, start=1)]
-    return fields.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+    texts = list(map(column, fields.columns))
+    totals = fields.agg(
+        F.count("*").alias("rows"),
+        F.array(*map(_widest_type, texts)).alias("types"),
+        F.array(*map(F.count, texts)).alias("filled"),
+    )
+    index = F.col("index")
+    return totals.select("*", F.posexplode(F.lit(fields.columns)).alias("index", "column_name")).select(
+        "column_name",
+        (index + 1).cast("bigint").alias("position"),
+        F.lit(list(INFERRED_TYPES))[F.col("types")[index]].alias("inferred_type"),
+        (F.col("rows") - F.col("filled")[index]).alias("missing_count"),
+    )
 
 
 def _converted(name: str, data_type: DataType) -> Column:

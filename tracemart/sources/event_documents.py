@@ -78,25 +78,15 @@ def to_document() -> Column:
     return F.to_json(document, {"ignoreNullFields": "true"})
 
 
-def parse_documents(rows: DataFrame, name: str) -> DataFrame:
-    """Add the columns of an event table, read from the JSON text in column ``name``.
-
-    The added ``accepted`` tells whether the text is exactly one JSON object. A member that is null or
-    of the wrong JSON type reads as absent, and no text can fail the job.
-    """
-    # JSON allows a member to occur twice, and the last one counts. Spark's variants refuse that by default.
-    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    # Exploding a list of one keeps the optimizer from copying the parse into every filter and column.
-    parsed = rows.withColumn("_json", F.explode(F.array(parse_object(F.col(name)))))
-    typed = parsed.withColumn("_document", read_as(F.col("_json"), StructType.fromDDL(DOCUMENT_SCHEMA)))
+def event_columns(prefix: str = "") -> dict[str, Column]:
+    """The columns of an event table, from the members of ``DOCUMENT_SCHEMA`` under a prefix such as ``'event.'``."""
 
     def member(path: str) -> Column:
-        return F.col(f"_document.{path}")
+        return F.col(prefix + path)
 
     metrics = {field: member(f"run.facets.{METRICS_FACET}.{key}") for field, (key, _) in METRIC_MEMBERS.items()}
     facets = _struct(metrics=_struct(**metrics), error_message=member(f"run.facets.{ERROR_FACET}.message"))
-    event = {
-        "accepted": F.col("_json").isNotNull(),
+    return {
         "event_type": member("eventType"),
         "event_time": member("eventTime"),
         "run": _struct(run_id=member("run.runId"), facets=facets),
@@ -106,7 +96,23 @@ def parse_documents(rows: DataFrame, name: str) -> DataFrame:
         "producer": member("producer"),
         "schema_url": member("schemaURL"),
     }
-    return typed.withColumns(event).drop("_json", "_document")
+
+
+def parse_documents(rows: DataFrame, name: str) -> DataFrame:
+    """Add the columns of an event table, read from the untrusted JSON text in column ``name``.
+
+    The added ``accepted`` tells whether the text is exactly one JSON object. A member that is null or
+    of the wrong JSON type reads as absent, and no text can fail the job.
+    """
+    # JSON allows a member to occur twice, and the last one counts. Spark's variants refuse that by default.
+    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    # Exploding a list of one keeps the optimizer from copying the parse into every filter and column.
+    return (
+        rows.withColumn("_json", F.explode(F.array(parse_object(F.col(name)))))
+        .withColumn("_document", read_as(F.col("_json"), StructType.fromDDL(DOCUMENT_SCHEMA)))
+        .withColumns({"accepted": F.col("_json").isNotNull(), **event_columns("_document.")})
+        .drop("_json", "_document")
+    )
 
 
 def new_document(

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemart.functions.events import COMPLETE, FAIL, START
@@ -14,8 +14,10 @@ from tracemart.sources import storage
 from tracemart.sources.collector_client import STORED_STATUSES, TIME_LIMIT_SECONDS, Sender
 from tracemart.sources.event_documents import (
     DEFAULT_NAMESPACE,
+    DOCUMENT_SCHEMA,
     Dataset,
     Metrics,
+    event_columns,
     new_document,
     parse_documents,
     to_document,
@@ -26,21 +28,24 @@ from tracemart.sources.local_rows import local_table
 logger = logging.getLogger(__name__)
 
 
+def _arrival_columns() -> list[Column]:
+    """An ``event_id`` that tells the events of one read apart, and the file's time as ``received_at``."""
+    written = F.unix_micros("_metadata.file_modification_time")
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return [
+        F.monotonically_increasing_id().alias("event_id"),
+        F.timestamp_add("microsecond", written, epoch).alias("received_at"),
+    ]
+
+
 def read_events(spark: SparkSession, folder: str, one_per_file: bool = False) -> DataFrame:
-    """The JSON events anywhere under the folder as an event table, skipping text that is no JSON object.
+    """Any producer's JSON events anywhere under the folder as an event table, skipping what is no JSON object.
 
     Files hold one event per line, or with ``one_per_file`` a single event of any number of lines.
-    ``received_at`` is when the file was written, and ``event_id`` tells the events of this read apart.
     """
     texts = spark.read.text(folder, wholetext=one_per_file, recursiveFileLookup=True)
-    written = F.unix_micros("_metadata.file_modification_time")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    numbered = texts.select(
-        F.monotonically_increasing_id().alias("event_id"),
-        F.timestamp_add("microsecond", written, epoch).alias("received_at"),
-        "value",
-    )
-    return parse_documents(numbered, "value").where("accepted").drop("value", "accepted")
+    events = parse_documents(texts.select(*_arrival_columns(), "value"), "value")
+    return events.where("accepted").drop("value", "accepted")
 
 
 @dataclass(frozen=True)
@@ -71,11 +76,12 @@ class EventLog:
         events.select(to_document()).write.mode("append").text(self._volume())
 
     def read(self) -> DataFrame:
-        """The log as an event table."""
+        """The log as an event table. Only this class writes to it, so Spark's faster, lenient JSON reader will do."""
         volume = self._volume()
         if not storage.exists(self.spark, volume):
             return local_table(self.spark, [], SCHEMAS["lineage_events"])
-        return read_events(self.spark, volume)
+        documents = self.spark.read.json(volume, DOCUMENT_SCHEMA, mode="FAILFAST")
+        return documents.select(*_arrival_columns(), *(value.alias(name) for name, value in event_columns().items()))
 
     @contextmanager
     def record(self, job: str, inputs: Sequence[Dataset], outputs: Sequence[Dataset]) -> Iterator[Metrics]:

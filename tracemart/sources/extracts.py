@@ -43,6 +43,9 @@ LINEAGE_SCHEMAS = {
 
 SCHEMAS = EXTRACT_SCHEMAS | LINEAGE_SCHEMAS
 
+# A stream works off a backlog in steps of this size, so that a stop does not lose all its progress.
+BATCH_BYTES = 2**39
+
 
 def stored_name(table: str) -> str:
     """The name under which a data folder keeps the table."""
@@ -54,8 +57,8 @@ def read_source(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_folder}/{stored_name(table)}.parquet")
 
 
-def stream_source(spark: SparkSession, data_folder: str, table: str, **options: str | int) -> DataFrame:
-    """The table as a stream of its files. Options such as ``maxBytesPerTrigger`` size the batches."""
+def stream_source(spark: SparkSession, data_folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The table as a stream of its files. A micro-batch takes up to ``batch_bytes`` of them, and at least one."""
     # A stream takes a plain path for a folder. Written as a pattern, it may also be a single file.
     pattern = f"{data_folder}/{{{stored_name(table)}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -12,6 +12,8 @@ from tracemart.sources.collector_client import Sender
 from tracemart.sources.event_documents import DEFAULT_NAMESPACE, Metrics
 from tracemart.sources.event_log import EventLog
 
+DEFAULT_NAME = "wh"
+
 
 class MissingTableError(LookupError):
     """The warehouse has no finished table of the requested name."""
@@ -27,7 +29,7 @@ class Warehouse:
 
     spark: SparkSession
     location: str
-    name: str = "wh"
+    name: str = DEFAULT_NAME
     namespace: str = DEFAULT_NAMESPACE
     send: Sender | None = None
 

@@ -18,75 +18,62 @@ from tracemart.streaming.sinks import BatchFolders
 _FULL_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _digest(value: Column) -> Column:
-    return F.unhex(F.sha2(F.to_json(value, _FULL_TIMES), 256))
-
-
 def _key_digest(key: str) -> Column:
-    value = F.col("row")[key]
-    return F.when(value.isNotNull(), _digest(F.array(value)))
-
-
-def with_notices(stream: DataFrame, key: str | None = None) -> DataFrame:
-    """A stream for update mode: each ``row`` with its ``digest``, and notices of ``digest`` and ``first_seen``.
-
-    With a ``key``, there are also notices for the values of that column. NaN counts as null.
-    """
-    rows = nan_to_null(stream).select(F.struct(*map(column, stream.columns)).alias("row"))
-    rows = rows.withColumns({"digest": _digest(F.col("row")), "batch_time": F.unix_micros(F.current_timestamp())})
-    tracked = F.array("digest", _key_digest(key)) if key else F.array("digest")
-    notices = (
-        rows.select(F.explode(tracked).alias("digest"), "batch_time")
-        .where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-        .where(F.col("first_seen") != F.col("last_seen"))
+    """A short hash is enough for a key: a collision would only cause a needless look into the history."""
+    return F.when(F.col(key).isNotNull(), F.unhex(F.hex(F.xxhash64(key))))
+
+
+def _notices(rows: DataFrame, digests: Column) -> DataFrame:
+    """A stream of those digests in a micro-batch that an earlier one had too, with when they were first seen."""
+    return (
+        rows.select(F.explode(digests).alias("_digest"), "_batch_time")
+        .where(F.col("_digest").isNotNull())
+        .groupBy("_digest")
+        .agg(F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
+        .where(F.col("_first_seen") != F.col("_last_seen"))
+        .drop("_last_seen")
     )
-    return stack([rows, notices.drop("last_seen")], pad=True)
-
-
-def _without_repeats(batch: DataFrame) -> DataFrame:
-    """The new rows and the notices about keys. A row and the notice about it cancel each other."""
-    merged = batch.groupBy("digest").agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in ("row", "batch_time", "first_seen"))
-    )
-    return merged.where(F.col("row").isNull() | F.col("first_seen").isNull())
-
-
-def new_rows(batch: DataFrame) -> DataFrame:
-    """The distinct rows in one micro-batch of :func:`with_notices` that no earlier batch has brought."""
-    return _without_repeats(batch).where(F.col("first_seen").isNull()).select("row.*")
 
 
-class RowHistory:
-    """The distinct rows of a stream, stored so that a new row can be put together with earlier ones of its key.
+class Arrivals:
+    """Finds the new rows in each micro-batch of ``updates``, a stream for update mode. NaN counts as null.
 
-    A batch whose new rows all have new keys reads no history at all. Any other reads it only as far
-    back as the oldest of those keys.
+    With a ``key``, all batches stay in the folder, so that new rows can be put together with earlier ones
+    of their key. The state then also remembers when each key was first seen: a batch reads the history only
+    as far back as the oldest key among its new rows, and not at all if their keys are new too.
     """
 
-    def __init__(self, stream: DataFrame, key: str, folder: str) -> None:
+    def __init__(self, stream: DataFrame, folder: str, key: str | None = None) -> None:
         self._key = key
-        self.updates = with_notices(stream, key)
-        self._stored = BatchFolders(stream.sparkSession, folder, self.updates.schema)
+        self._columns = list(map(column, stream.columns))
+        self._row_digest = F.unhex(F.sha2(F.to_json(F.struct(*self._columns), _FULL_TIMES), 256))
+        # In a stream, the current time is that of the micro-batch, and a replay sees the same one again.
+        rows = nan_to_null(stream).withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
+        digests = F.array(self._row_digest, _key_digest(key)) if key else F.array(self._row_digest)
+        self.updates = stack([rows, _notices(rows, digests)], pad=True)
+        self._batches = BatchFolders(stream.sparkSession, folder, self.updates.schema)
 
     def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-        """Store a batch of ``updates``. Returns its new rows, and the earlier rows of their keys if there are any."""
-        is_notice = F.col("first_seen").isNotNull()
-        kept = _without_repeats(batch).withColumn("digest", F.when(is_notice, F.col("digest")))
-        has_known_keys = self._stored.write(batch_id, kept, notices=F.count_if(is_notice))["notices"] > 0
-        stored = self._stored.read([batch_id])
-        new = stored.where(~is_notice)
-        earlier = self._earlier_rows(new, stored.where(is_notice), batch_id) if has_known_keys else None
-        return new.select("row.*"), earlier
+        """The batch's distinct new rows, and the distinct earlier rows of their keys if there are any."""
+        if not self._key:
+            self._batches.discard(before=batch_id)
+        notice_count = self._batches.write(batch_id, batch, notices=F.count("_digest"))["notices"]
+        stored = self._batches.read([batch_id])
+        rows = stored.where(F.col("_digest").isNull()).select(*self._columns).distinct()
+        if not notice_count:
+            return rows, None
+        notices = stored.where(F.col("_digest").isNotNull()).select("_digest", "_first_seen")
+        new = rows.withColumn("_digest", self._row_digest).join(notices, "_digest", "left_anti").drop("_digest")
+        if not self._key:
+            return new, None
+        new = materialize(new)
+        return new, self._earlier_rows(new, notices, batch_id)
 
     def _earlier_rows(self, new: DataFrame, notices: DataFrame, batch_id: int) -> DataFrame | None:
-        keys = new.select(F.col("row")[self._key].alias(self._key), _key_digest(self._key).alias("digest")).distinct()
-        known, measures = materialize_measured(
-            keys.join(notices, "digest").select(self._key, "first_seen"), since=F.min("first_seen")
-        )
+        keys = new.select(self._key, _key_digest(self._key).alias("_digest")).distinct()
+        known, measures = materialize_measured(keys.join(notices, "_digest"), since=F.min("_first_seen"))
         if not measures["row_count"]:
             return None
-        history = self._stored.read(self._stored.batch_ids(before=batch_id))
-        recent = history.where(F.col("batch_time") >= measures["since"]).select("row.*")
-        return materialize(recent.join(known, self._key, "left_semi"))
+        history = self._batches.read(self._batches.batch_ids(before=batch_id))
+        recent = history.where(F.col("_batch_time") >= measures["since"]).select(*self._columns)
+        return materialize(recent.join(known, self._key, "left_semi").distinct())

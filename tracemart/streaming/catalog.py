@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tracemart.quality.suites import SUITES
-from tracemart.sources.extracts import stream_source
+from tracemart.sources.extracts import BATCH_BYTES, stream_source
 from tracemart.sources.scratch import scratch_folder
 from tracemart.streaming.collector import EventCollector, PostCounter
 from tracemart.streaming.jobs import StreamJob
@@ -27,7 +27,7 @@ JOBS: dict[str, tuple[Callable[..., StreamJob], Sequence[str]]] = {
 
 
 def open_job(
-    spark: SparkSession, name: str, data_folder: str, location: str | None = None, **source_options: str | int
+    spark: SparkSession, name: str, data_folder: str, location: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamJob:
     """The named job over the tables of a data folder, not yet started.
 
@@ -35,5 +35,5 @@ def open_job(
     starts afresh in a scratch folder.
     """
     make, tables = JOBS[name]
-    streams = [stream_source(spark, data_folder, table, **source_options) for table in tables]
+    streams = [stream_source(spark, data_folder, table, batch_bytes) for table in tables]
     return make(*streams, location or scratch_folder(spark))

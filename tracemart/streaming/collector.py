@@ -3,26 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.events import COMPLETE, entry_count, has_both_sides, job_name, or_unnamed
+from tracemart.functions.events import COMPLETE, entry_count, has_type, job_name, or_unnamed
 from tracemart.sources.event_documents import parse_documents
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders
 
 
 def _receipts(posts: DataFrame) -> DataFrame:
-    event_type = or_unnamed(F.col("event_type"))
     details = {
+        # In valid JSON a line break can only be white space, so this changes nothing but the layout.
+        "line": F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" ")),
         "job_name": job_name(),
-        "event_type": event_type,
+        "event_type": or_unnamed(F.col("event_type")),
         "input_count": entry_count("inputs"),
         "output_count": entry_count("outputs"),
-        "incomplete": (event_type == COMPLETE) & ~has_both_sides(),
-        # In valid JSON a line break can only be white space, so this changes nothing but the layout.
-        "line": F.regexp_replace("body", r"[\r\n]", " "),
     }
-    return parse_documents(posts, "body").select(
+    receipts = parse_documents(posts, "body").select(
         "post_id", "accepted", *(F.when(F.col("accepted"), value).alias(name) for name, value in details.items())
     )
+    return receipts.withColumn("incomplete", has_type(COMPLETE) & (F.least("input_count", "output_count") == 0))
 
 
 class EventCollector(StreamJob):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemart.session import set_defaults
+from tracemart.sources.scratch import scratch_scope
 from tracemart.streaming.sinks import KeyedTable
 
 # No row is ever too late for these jobs, so their state has no watermark and must not live on the heap.
@@ -39,6 +40,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def _store_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(batch, batch_id)
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``'1 minute'``, or without one take what is there and stop."""
         set_defaults(self.spark, _STATE_SETTINGS)
@@ -46,7 +51,7 @@ class StreamJob(ABC):
         return (
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy_up)
             .trigger(**trigger)
             .start()
         )

@@ -8,7 +8,7 @@ from tracemart.models.fact import with_measures
 from tracemart.models.kpis import MART_SCHEMA, delivered, kpis_of_totals, order_totals
 from tracemart.models.staging import STAGES, stage_orders
 from tracemart.operators.reshaping import stack
-from tracemart.streaming.arrivals import RowHistory
+from tracemart.streaming.arrivals import Arrivals
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders, KeyedTable
 from tracemart.streaming.totals import add_up, changes_in
@@ -34,13 +34,13 @@ class MonthlyMart(StreamJob):
         buyers = delivered(stage_orders(orders)).select("month", "customer_id")
         streams = zip((*_TABLES, _BUYERS), (orders, items, payments, buyers))
         tagged = (stream.withColumn("_table", F.lit(table)) for table, stream in streams)
-        self.history = RowHistory(stack(tagged, pad=True), "order_id", f"{location}/rows")
-        super().__init__(self.history.updates, location)
+        self.arrivals = Arrivals(stack(tagged, pad=True), f"{location}/arrivals", "order_id")
+        super().__init__(self.arrivals.updates, location)
         self.totals = BatchFolders(self.spark, f"{location}/totals")
         self.mart = KeyedTable(self.spark, f"{location}/mart", StructType.fromDDL(MART_SCHEMA), ["month"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new, earlier = self.history.add(batch, batch_id)
+        new, earlier = self.arrivals.add(batch, batch_id)
         buyers = new.where(F.col("_table") == _BUYERS)
         parts = [
             changes_in(_monthly_totals, ["month"], new, earlier).withColumn("changes", F.lit(1)),

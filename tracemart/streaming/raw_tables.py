@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tracemart.operators.checks import Check, Unique, count_checks, with_verdict
 from tracemart.operators.cleaning import parse_time_columns
-from tracemart.streaming.arrivals import RowHistory, new_rows, with_notices
+from tracemart.streaming.arrivals import Arrivals
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders
 from tracemart.streaming.totals import add_up, changes_in
@@ -16,11 +16,13 @@ class RunningIngest(StreamJob):
     """Appends each row to a raw table the first time it arrives, with its times parsed."""
 
     def __init__(self, rows: DataFrame, location: str) -> None:
-        super().__init__(with_notices(rows), location)
+        self.arrivals = Arrivals(rows, f"{location}/arrivals")
+        super().__init__(self.arrivals.updates, location)
         self.table = BatchFolders(self.spark, f"{location}/table", parse_time_columns(rows).schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch_id, parse_time_columns(new_rows(batch)))
+        new, _ = self.arrivals.add(batch, batch_id)
+        self.table.write(batch_id, parse_time_columns(new))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -42,15 +44,15 @@ class RunningChecks(StreamJob):
         if len(keys) != 1:
             raise ValueError(f"a running suite needs exactly one uniqueness check, got {len(keys)}")
         self.checks = checks
-        self.history = RowHistory(rows, keys[0], f"{location}/rows")
-        super().__init__(self.history.updates, location)
+        self.arrivals = Arrivals(rows, f"{location}/arrivals", keys[0])
+        super().__init__(self.arrivals.updates, location)
         self.results = BatchFolders(self.spark, f"{location}/results", self._SCHEMA)
 
     def _count(self, rows: DataFrame) -> DataFrame:
         return count_checks(parse_time_columns(rows), self.checks)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changes = changes_in(self._count, self._IDENTITY, *self.history.add(batch, batch_id))
+        changes = changes_in(self._count, self._IDENTITY, *self.arrivals.add(batch, batch_id))
         before = self.results.latest(before=batch_id).drop("passed")
         self.results.supersede(batch_id, with_verdict(add_up([before, changes], self._IDENTITY)))
 
