@@ -21,7 +21,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 def connect(data_folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table of the data folder."""
-    database = duckdb.connect()
+    # Parquet statistics leave NaN out, and DuckDB would conclude from them that a column has none.
+    database = duckdb.connect(config={"disabled_optimizers": "statistics_propagation"})
     for name in map(stored_name, SCHEMAS):
         path = Path(data_folder, f"{name}.parquet")
         if path.exists():

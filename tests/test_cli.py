@@ -30,6 +30,8 @@ def test_the_steps_of_a_load_run_one_by_one(run, tmp_path):
     assert "|36|18|18|0|" in run("diagnose", warehouse / "events")
     assert "|model_late|COMPLETE|table://wh/fact_orders|table://wh/late|1|" in run("--show", 1, "log", warehouse)
     assert "|table://wh/late|3|" in run("impact", warehouse / "events", "table://wh/raw_customers")
+    run("tabulate", warehouse / "events", tmp_path / "data")
+    assert "|table://wh/stg_customers|4|2|2|" in run("report", "job_row_flow", tmp_path / "data")
 
 
 def test_a_report_is_shown_or_saved(spark, run, awkward, tmp_path):

@@ -12,6 +12,7 @@ from tracemart.models.kpis import kpis_by_month
 from tracemart.models.staging import stage_customers, stage_order_items, stage_orders
 from tracemart.operators import distributions
 from tracemart.operators.cleaning import distinct_rows
+from tracemart.operators.joins import skew_join
 from tracemart.sources.extracts import read_source
 from tracemart.sources.scratch import materialize
 
@@ -59,10 +60,13 @@ def paid_orders_sample(spark: SparkSession, data_folder: str, limit: int = paid_
     The orders are chosen first, so that only their own lines and customers have to be staged.
     """
     chosen = materialize(paid_orders.paid(_orders_with_payments(spark, data_folder)).limit(limit))
-    lines = read_source(spark, data_folder, "order_items").join(chosen, "order_id", "left_semi")
-    customers = read_source(spark, data_folder, "customers").join(chosen, "customer_id", "left_semi")
-    placed = with_customer_place(chosen, stage_customers(customers))
-    return paid_orders.extract(with_measures(placed, stage_order_items(distinct_rows(lines))), limit)
+
+    def of_chosen(table: str, key: str) -> DataFrame:
+        return skew_join(read_source(spark, data_folder, table), chosen.select(key), key, "left_semi")
+
+    placed = with_customer_place(chosen, stage_customers(of_chosen("customers", "customer_id")))
+    lines = stage_order_items(distinct_rows(of_chosen("order_items", "order_id")))
+    return paid_orders.extract(with_measures(placed, lines), limit)
 
 
 def paid_quantiles(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from tracemart.session import build_session
 from tracemart.sources.collector_client import http_sender
 from tracemart.sources.event_documents import DEFAULT_NAMESPACE
 from tracemart.sources.event_log import read_events
-from tracemart.sources.extracts import BATCH_BYTES, EXTRACT_SCHEMAS
+from tracemart.sources.extracts import BATCH_BYTES, EXTRACT_SCHEMAS, source_path
 from tracemart.sources.local_rows import local_table
 from tracemart.sources.warehouse import DEFAULT_NAME, Warehouse
 from tracemart.streaming.catalog import JOBS, open_job
@@ -121,6 +121,13 @@ def _impact(spark: SparkSession, options: Options) -> list[DataFrame]:
     return [downstream_of(events, origins).orderBy("hops", "dataset")]
 
 
+def _tabulate(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Store JSON events as the event table of a data folder, on which all lineage reports run."""
+    events = read_events(spark, options.events, options.one_per_file)
+    events.write.parquet(source_path(options.data, "lineage_events"))
+    return []
+
+
 def _deliver(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Post stored events to a lineage collector, and store what became of each."""
     events = read_events(spark, options.events, options.one_per_file)
@@ -202,6 +209,7 @@ def _add_event_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
 
     add("diagnose", _diagnose, events)
     add("impact", _impact, events).add_argument("datasets", nargs="+", help="names such as table://wh/raw_orders")
+    add("tabulate", _tabulate, events).add_argument("data", help="data folder that has no event table yet")
     delivery = add("deliver", _deliver, events)
     delivery.add_argument("collector", help="base URL of the lineage collector")
     delivery.add_argument("output", help="new folder for the outcomes")

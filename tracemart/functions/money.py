@@ -2,7 +2,7 @@
 
 A sum of doubles depends on the order of its terms, so the same data could round to different cents on
 different clusters. Whole numbers do add exactly, so amounts are added in cents. The rare amount that is
-finer than a cent also has *dust*: the rest of the decimal it is written as, again as a whole number.
+finer than a cent also has *dust*: the rest of its first ten decimals, again as a whole number.
 
 This is about twice as fast as summing wide decimals, and cannot overflow. It is exact for totals up to
 about 10**13, close to where a double ceases to hold cents at all. Halves round up.

@@ -38,7 +38,10 @@ class Model:
 
     @classmethod
     def from_sql(cls, name: str, inputs: Sequence[str], query: str) -> "Model":
-        """A model defined by a Spark SQL query, which names each input in braces: ``FROM {stg_orders}``."""
+        """A model defined by a Spark SQL query, which names each input in braces: ``FROM {stg_orders}``.
+
+        Any other brace in the query must be doubled.
+        """
         return cls(name, inputs, lambda *tables: tables[0].sparkSession.sql(query, **dict(zip(inputs, tables))))
 
 

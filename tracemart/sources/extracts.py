@@ -52,9 +52,14 @@ def stored_name(table: str) -> str:
     return f"src_{table}" if table in EXTRACT_SCHEMAS else table
 
 
+def source_path(data_folder: str, table: str) -> str:
+    """Where a data folder keeps the table."""
+    return f"{data_folder}/{stored_name(table)}.parquet"
+
+
 def read_source(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
     """The table as it was exported, before any cleaning."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_folder}/{stored_name(table)}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(source_path(data_folder, table))
 
 
 def stream_source(spark: SparkSession, data_folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracemart.functions.text import column
 from tracemart.operators.cleaning import nan_to_null
+from tracemart.operators.joins import skew_join
 from tracemart.operators.reshaping import stack
 from tracemart.sources.scratch import materialize, materialize_measured
 from tracemart.streaming.sinks import BatchFolders
@@ -76,4 +77,4 @@ class Arrivals:
             return None
         history = self._batches.read(self._batches.batch_ids(before=batch_id))
         recent = history.where(F.col("_batch_time") >= measures["since"]).select(*self._columns)
-        return materialize(recent.join(known, self._key, "left_semi").distinct())
+        return materialize(skew_join(recent, known.select(self._key), self._key, "left_semi").distinct())
