@@ -36,11 +36,11 @@ def documents(log):
 def test_a_run_is_a_start_and_a_completion_with_one_id(log):
     with log.record("load", ["bare", {"namespace": "other", "name": "given"}], ["out"]) as metrics:
         assert [document["eventType"] for document in documents(log)] == ["START"]
-        metrics |= {"row_count": 3, "fallback": True}
+        metrics |= {"row_count": 3, "fallback": True, "own": "x"}
     start, end = documents(log)
     assert (end["eventType"], end["run"]["runId"]) == ("COMPLETE", start["run"]["runId"])
     assert end["inputs"] == [{"namespace": "shop", "name": "bare"}, {"namespace": "other", "name": "given"}]
-    assert end["run"]["facets"]["dataQualityMetrics"].items() >= {"rowCount": 3, "fallback": True}.items()
+    assert end["run"]["facets"]["dataQualityMetrics"].items() >= {"rowCount": 3, "fallback": True, "own": "x"}.items()
     assert start["run"]["facets"] == {}
 
 

@@ -9,6 +9,7 @@ from tracemart.analytics import queries as analytics
 from tracemart.lineage import queries as lineage
 from tracemart.models import queries as models
 from tracemart.operators.joins import skew_join
+from tracemart.operators.partitioning import spread
 from tracemart.quality import queries as quality
 
 
@@ -63,6 +64,12 @@ def test_a_hot_key_is_split_even_against_a_table_aggregated_by_that_key(spark, c
     assert max(sizes) < 10_000
 
 
+def test_only_a_small_scan_is_shuffled_to_spread_it(spark, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 99, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    assert "Exchange" not in plan_of(spread(spark.range(0, 99, numPartitions=cores + 1), "id"))
+
+
 def test_required_keys_are_pushed_into_the_scan(spark, sample_data, plan_of):
     plan = plan_of(models.stg_order_items(spark, sample_data))
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(product_id)]" in plan

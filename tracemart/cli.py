@@ -17,7 +17,7 @@ from tracemart.models import queries as model_queries
 from tracemart.operators.sequences import preview
 from tracemart.plans.dashboard import refresh_dashboard
 from tracemart.plans.full_run import load_warehouse
-from tracemart.plans.ingest import ingest_files, manifest_with
+from tracemart.plans.ingest import FILE_PATTERN, ingest_files, manifest_with
 from tracemart.plans.kpi_export import export_kpis
 from tracemart.plans.modelling import Model, build_model, build_standard_models
 from tracemart.plans.profile import profile_tables
@@ -54,13 +54,14 @@ def _run(spark: SparkSession, options: Options) -> list[DataFrame]:
     warehouse = _warehouse(spark, options)
     if options.reset_log:
         warehouse.events.reset()
-    report = load_warehouse(warehouse, options.landing, manifest_with(dict(options.file)))
+    report = load_warehouse(warehouse, options.landing, manifest_with(dict(options.file), options.pattern))
     return [report.ingested, report.validated, report.modelled]
 
 
 def _ingest(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Load the CSV files into raw tables."""
-    return [ingest_files(_warehouse(spark, options), options.landing, manifest_with(dict(options.file)))]
+    manifest = manifest_with(dict(options.file), options.pattern)
+    return [ingest_files(_warehouse(spark, options), options.landing, manifest)]
 
 
 def _validate(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -164,6 +165,7 @@ def _add_loading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     warehouse.add_argument("--collector", metavar="URL", help="also post each event to this lineage collector")
     landing = _shared()
     landing.add_argument("landing", help="folder with the CSV files")
+    landing.add_argument("--pattern", default=FILE_PATTERN, help="how the files are named; %(default)s by default")
     landing.add_argument(
         "--file",
         nargs=2,

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemart.operators.partitioning import spread
 from tracemart.sources.collector_client import STORED_STATUSES, TIME_LIMIT_SECONDS, Sender
 from tracemart.sources.event_documents import to_document
 
@@ -56,11 +57,10 @@ def deliver(
     An error in the sender, or overrunning ``timeout``, costs only that event, whose status is null. The
     outcomes are stored in the new ``outcomes_folder`` and read from there, so using them sends nothing
     again. A retried task does resend its events: delivery is at least once. ``senders`` sets the number
-    of sending tasks, by default one per partition of the events.
+    of sending tasks, to go easy on a collector. By default every core sends.
     """
-    documents = events.select("event_id", to_document().alias("document"))
-    if senders:
-        documents = documents.repartition(senders, "event_id")
+    shared_out = events.repartition(senders, "event_id") if senders else spread(events, "event_id")
+    documents = shared_out.select("event_id", to_document().alias("document"))
     answers = documents.mapInArrow(_sending(send, timeout), "event_id bigint, status_code bigint")
     outcomes = answers.withColumn("delivered", F.coalesce(F.col("status_code").isin(*STORED_STATUSES), F.lit(False)))
     outcomes.write.parquet(outcomes_folder)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemart.functions.events import SIDES, dataset_names, metric
 from tracemart.lineage import dependencies, diagnosis, graph, jobs, runs
+from tracemart.operators.partitioning import spread
 from tracemart.sources.event_documents import ERROR_FACET, METRICS_FACET, has_metrics, parse_documents
 from tracemart.sources.event_log import EventLog
 from tracemart.sources.extracts import read_source
@@ -19,7 +20,7 @@ def emit_run_events(spark: SparkSession, data_folder: str, log_folder: str | Non
     """Store the recorded runs as a fresh log of START, COMPLETE and FAIL events, and list what is stored."""
     log = EventLog(spark, log_folder or scratch_folder(spark))
     log.reset()
-    runs.log_runs(read_source(spark, data_folder, "job_runs"), log)
+    runs.log_runs(spread(read_source(spark, data_folder, "job_runs"), "run_id"), log)
 
     def listed(side: str) -> Column:
         entries = F.transform(side, lambda entry: F.concat_ws("|", entry["namespace"], entry["name"]))
@@ -40,7 +41,8 @@ def emit_run_events(spark: SparkSession, data_folder: str, log_folder: str | Non
 
 def event_scan(spark: SparkSession, data_folder: str) -> DataFrame:
     """The posted JSON documents as a flat, typed table. Those that are no JSON object are skipped."""
-    events = parse_documents(read_source(spark, data_folder, "lineage_posts"), "body").where("accepted")
+    posts = spread(read_source(spark, data_folder, "lineage_posts"), "post_id")
+    events = parse_documents(posts, "body").where("accepted")
     return events.select(
         "post_id",
         "event_type",

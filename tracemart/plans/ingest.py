@@ -18,6 +18,7 @@ from tracemart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+FILE_PATTERN = "{table}.csv"
 REPORT_SCHEMA = "table_name string, status string, row_count bigint, column_count bigint, duplicates_removed bigint"
 
 
@@ -30,9 +31,9 @@ class LandingFile:
     schema: str | None = None
 
 
-def manifest_with(file_names: Mapping[str, str]) -> tuple[LandingFile, ...]:
-    """The nine extracts as ``<table>.csv``, with other file names or further tables as given."""
-    names = {table: f"{table}.csv" for table in EXTRACT_SCHEMAS} | dict(file_names)
+def manifest_with(file_names: Mapping[str, str], pattern: str = FILE_PATTERN) -> tuple[LandingFile, ...]:
+    """The nine extracts in files named by the pattern, with other file names or further tables as given."""
+    names = {table: pattern.format(table=table) for table in EXTRACT_SCHEMAS} | dict(file_names)
     return tuple(LandingFile(table, name, EXTRACT_SCHEMAS.get(table)) for table, name in names.items())
 
 

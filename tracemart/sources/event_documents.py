@@ -131,7 +131,8 @@ def new_document(
 
     facets = {}
     if metrics:
-        members = {METRIC_MEMBERS[name][0]: value for name, value in metrics.items()}
+        renamed = {name: member for name, (member, _) in METRIC_MEMBERS.items()}
+        members = {renamed.get(name, name): value for name, value in metrics.items()}
         facets[METRICS_FACET] = {"_producer": PRODUCER, "_schemaURL": METRICS_SCHEMA_URL} | members
     if error_message is not None:
         facets[ERROR_FACET] = {"_producer": PRODUCER, "message": error_message}

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.events import COMPLETE, entry_count, has_type, job_name, or_unnamed
+from tracemart.operators.partitioning import spread
 from tracemart.sources.event_documents import parse_documents
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders
+from tracemart.streaming.totals import add_up
+
+
+def _parsed(posts: DataFrame) -> DataFrame:
+    return parse_documents(spread(posts, "post_id"), "body")
 
 
 def _receipts(posts: DataFrame) -> DataFrame:
@@ -18,7 +24,7 @@ def _receipts(posts: DataFrame) -> DataFrame:
         "input_count": entry_count("inputs"),
         "output_count": entry_count("outputs"),
     }
-    receipts = parse_documents(posts, "body").select(
+    receipts = _parsed(posts).select(
         "post_id", "accepted", *(F.when(F.col("accepted"), value).alias(name) for name, value in details.items())
     )
     return receipts.withColumn("incomplete", has_type(COMPLETE) & (F.least("input_count", "output_count") == 0))
@@ -31,18 +37,21 @@ class EventCollector(StreamJob):
     inputs and outputs, and whether it is a completion that lacks either.
     """
 
+    _RECEIPT_SCHEMA = """post_id bigint, accepted boolean, job_name string, event_type string, input_count bigint,
+        output_count bigint, incomplete boolean"""
+
     def __init__(self, posts: DataFrame, location: str) -> None:
-        super().__init__(_receipts(posts), location)
+        super().__init__(posts.select("post_id", "body"), location)
         self.log = BatchFolders(self.spark, f"{location}/events", "value string", "text")
-        self.receipts = BatchFolders(self.spark, f"{location}/receipts", self.updates.drop("line").schema)
+        self.receipts = BatchFolders(self.spark, f"{location}/receipts", self._RECEIPT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        receipts = _receipts(batch).persist()
         try:
-            self.log.write(batch_id, batch.where("accepted").select("line"))
-            self.receipts.write(batch_id, batch.drop("line"))
+            self.log.write(batch_id, receipts.where("accepted").select("line"))
+            self.receipts.write(batch_id, receipts.drop("line"))
         finally:
-            batch.unpersist()
+            receipts.unpersist()
 
     def result(self) -> DataFrame:
         return self.receipts.read()
@@ -52,14 +61,14 @@ class PostCounter(StreamJob):
     """Publishes one row after each batch: how many posts were accepted and rejected so far."""
 
     def __init__(self, posts: DataFrame, location: str) -> None:
-        counts = parse_documents(posts, "body").agg(
-            F.count_if("accepted").alias("accepted_count"), F.count_if(~F.col("accepted")).alias("rejected_count")
-        )
-        super().__init__(counts, location)
-        self.counts = BatchFolders(self.spark, f"{location}/counts", counts.schema)
+        super().__init__(posts.select("post_id", "body"), location)
+        self.counts = BatchFolders(self.spark, f"{location}/counts", "accepted_count bigint, rejected_count bigint")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.supersede(batch_id, batch)
+        added = _parsed(batch).agg(
+            F.count_if("accepted").alias("accepted_count"), F.count_if(~F.col("accepted")).alias("rejected_count")
+        )
+        self.counts.supersede(batch_id, add_up([added, self.counts.latest(before=batch_id)], keys=[]))
 
     def result(self) -> DataFrame:
         return self.counts.latest()
