@@ -99,15 +99,15 @@ def test_delivery_reports_every_event_and_sends_nothing_twice(events, tmp_path):
     assert calls.read_text().split() == ["5.0"] * events.count()
 
 
-def test_a_sender_that_hangs_costs_only_its_own_event(events, tmp_path):
-    pauses = [60, 0]
-
+@pytest.mark.parametrize("senders", [None, 1])
+def test_a_sender_that_hangs_costs_only_its_own_event(events, tmp_path, senders):
     def send(document, timeout):
-        time.sleep(pauses.pop(0))
+        time.sleep(60 if json.loads(document)["eventType"] == "FAIL" else 0)
         return 200
 
-    outcomes = deliver(events.limit(2), send, str(tmp_path / "outcomes"), timeout=0.5)
-    assert rows_of(outcomes, "status_code") == [(200,), (None,)]
+    hanging, following = (events.where(events.event_type == kind).limit(1) for kind in ("FAIL", "START"))
+    outcomes = deliver(hanging.union(following), send, str(tmp_path / "outcomes"), timeout=0.5, senders=senders)
+    assert rows_of(outcomes.join(events, "event_id"), "event_type", "status_code") == [("FAIL", None), ("START", 200)]
 
 
 def test_the_http_sender_posts_json_and_returns_any_status(monkeypatch):

@@ -5,8 +5,8 @@ work on a distributed *frequency table* instead: the group columns, a distinct `
 ``frequency``, as made by :func:`frequencies`.
 """
 
+import math
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from tracemart.operators.sequences import in_slices, is_sliced, with_running_tot
 # How many interquartile ranges a box plot's fences lie beyond the quartiles.
 FENCE_DISTANCE = 1.5
 
+_MILLION = 10**6
+
 
 def frequencies(rows: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
     """The frequency table of the non-null values."""
@@ -35,17 +37,21 @@ def sorted_by_value(table: DataFrame) -> DataFrame:
 
 
 def _interpolated(share: float) -> Column:
-    """Aggregate over running totals: the value at zero-based place ``share * (n - 1)``."""
-    place = (F.col("group_total") - 1) * F.lit(Decimal(str(share)))
-    below = F.min(F.when(F.col("running_total") > F.floor(place), F.col("value")))
-    above = F.min(F.when(F.col("running_total") > F.ceil(place), F.col("value")))
-    return F.when(below == above, below).otherwise(below + F.max(place % 1).cast("double") * (above - below))
+    """Aggregate over running totals: the value at zero-based place ``share * (n - 1)``.
+
+    Places are counted in whole millionths, so that one which falls on a value is never missed by rounding.
+    """
+    place = (F.col("group_total") - 1) * round(share * _MILLION)
+    last_place_of_value = (F.col("running_total") - 1) * _MILLION
+    below = F.min(F.when(last_place_of_value > place - _MILLION, F.col("value")))
+    above = F.min(F.when(last_place_of_value >= place, F.col("value")))
+    return F.when(below == above, below).otherwise(below + F.max(place % _MILLION) / _MILLION * (above - below))
 
 
 def quantiles(table: DataFrame, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Per group of a frequency table: ``value_count`` and ``quantiles``, one per share, interpolated."""
-    if not all(0 <= share <= 1 for share in shares):
-        raise ValueError(f"quantile shares must lie from 0 to 1, got {shares}")
+    if not all(0 <= share <= 1 and math.isclose(share, round(share, 6), rel_tol=1e-12) for share in shares):
+        raise ValueError(f"quantile shares must lie from 0 to 1 and have at most six decimals, got {shares}")
     return (
         with_running_total(sorted_by_value(table), "frequency", by)
         .groupBy(*by)

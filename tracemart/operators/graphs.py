@@ -1,9 +1,9 @@
 """Graph algorithms as sequences of joins and aggregations.
 
-A graph is a table of distinct ``source`` and ``target`` pairs. All algorithms pass values along the
-edges for a *stride* of a few hops, store the outcome and go on from there, so plans stay short and a
-lost executor repeats part of one stride at most. No step gathers a node's neighbours or a component in
-one task, and none of the loops has a depth limit.
+A graph is given as a stored table of distinct ``source`` and ``target`` pairs. All algorithms pass values
+along the edges for a *stride* of a few hops, store the outcome and go on from there, so plans stay short
+and a lost executor repeats part of one stride at most. No step gathers a node's neighbours or a component
+in one task, and none of the loops has a depth limit.
 """
 
 from collections.abc import Sequence
@@ -24,17 +24,15 @@ _MERGE_EVERY = 16
 
 def reverse(edges: DataFrame) -> DataFrame:
     """The graph with every edge turned around."""
-    return edges.select(F.col("target").alias("source"), F.col("source").alias("target"))
+    return edges.selectExpr("target AS source", "source AS target")
 
 
-def nodes(edges: DataFrame) -> DataFrame:
-    """Every ``node`` at either end of an edge, once."""
+def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def without_loops(edges: DataFrame) -> DataFrame:
-    """The edges between two different nodes."""
-    return edges.where(F.col("source") != F.col("target"))
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where("source != target")
 
 
 def _store(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, int]:
@@ -50,8 +48,8 @@ def _pile(parts: list[DataFrame], part: DataFrame) -> list[DataFrame]:
 
 def _moves(edges: DataFrame) -> DataFrame:
     """Where a value can go from a ``node`` in one hop: along an edge, of ``length`` 1, or nowhere, of length 0."""
-    along = without_loops(edges).select(F.col("source").alias("node"), "target", F.lit(1).alias("length"))
-    return stack([along, nodes(edges).withColumns({"target": F.col("node"), "length": F.lit(0)})])
+    along = _without_loops(edges).selectExpr("source AS node", "target", "1 AS length")
+    return along.union(_nodes(edges).selectExpr("node", "node AS target", "0 AS length"))
 
 
 def _stride(values: DataFrame, moves: DataFrame, best: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -63,32 +61,35 @@ def _stride(values: DataFrame, moves: DataFrame, best: Column, keys: Sequence[st
     return values
 
 
-def _breadth_first(edges: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _breadth_first(edges: DataFrame, seeds: DataFrame, best: Column, hops: Column, keys: Sequence[str]) -> DataFrame:
     """Walk outwards from the seeds, and keep the first arrival per node and keys. Only the frontier moves on."""
     moves = materialize(_moves(edges))
-    hops, origin = F.col("value.hops"), F.col("value.origin")
-    nearest = F.min(F.struct((hops + F.col("length")).alias("hops"), origin))
-    frontier = seeds.withColumn("value", F.struct(F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("origin")))
-    frontier, size = _store(frontier.distinct())
-    visited = [frontier]
-    distance = 0
-    while size:
-        distance += _STRIDE
-        reached = _stride(frontier, moves, nearest, keys)
-        arrivals, size = _store(reached.join(stack(visited), ["node", *keys], "left_anti"), hops == distance)
-        frontier = arrivals.where(hops == distance)
-        visited = _pile(visited, arrivals)
-    return stack(visited).select("node", origin, hops)
+    frontier, visited = seeds, []
+    for distance in count(_STRIDE, _STRIDE):
+        reached = _stride(frontier, moves, best, keys)
+        if visited:
+            reached = reached.join(stack(visited), ["node", *keys], "left_anti")
+        arrivals, frontier_size = _store(reached, hops == distance)
+        frontier, visited = arrivals.where(hops == distance), _pile(visited, arrivals)
+        if not frontier_size:
+            break
+    # A seed that the graph does not have was lost on the first hop.
+    return stack([seeds, stack(visited).where(hops > 0)])
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``origin`` and the fewest ``hops`` for each origin and each node it reaches, itself included."""
-    return _breadth_first(edges, origins.select("node", F.col("node").alias("walk")), ["walk"])
+    seeds, hops = origins.distinct().selectExpr("node", "node AS origin", "0L AS value"), F.col("value")
+    fewest = F.min(hops + F.col("length"))
+    return _breadth_first(edges, seeds, fewest, hops, ["origin"]).withColumnRenamed("value", "hops")
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Each ``node`` that any origin reaches, its nearest ``origin`` (the lowest of several) and the ``hops``."""
-    return _breadth_first(edges, origins.select("node"), [])
+    seeds = materialize(origins.distinct().selectExpr("node", "struct(0L AS hops, node AS origin) AS value"))
+    hops = F.col("value.hops")
+    nearest = F.min(F.struct((hops + F.col("length")).alias("hops"), "value.origin"))
+    return _breadth_first(edges, seeds, nearest, hops, []).select("node", "value.origin", hops)
 
 
 def longest_path_depths(edges: DataFrame) -> DataFrame:
@@ -98,18 +99,15 @@ def longest_path_depths(edges: DataFrame) -> DataFrame:
     node's value is its depth or n, whichever is less. Nodes below n are settled and drop out, and when
     a stride settles none, those that remain never will be.
     """
-    moves = materialize(_moves(edges))
-    depth = F.col("value")
-    parents = moves.groupBy(F.col("target").alias("node")).agg(F.sum("length").alias("parent_count"))
-    unsettled = moves.where(F.col("length") == 0).select("node", F.lit(0).cast("bigint").alias("value"))
-    settled: list[DataFrame] = []
+    moves, depth = materialize(_moves(edges)), F.col("value")
+    unsettled, settled = moves.where("length = 0").selectExpr("node", "0L AS value"), []
     for hops in count(_STRIDE, _STRIDE):
         deepened = _stride(unsettled, moves, F.max(depth + F.col("length")))
         depths, measures = materialize_measured(deepened, unsettled=F.count_if(depth == hops))
-        settled = _pile(settled, depths.where(depth < hops))
-        unsettled = depths.where(depth == hops)
+        unsettled, settled = depths.where(depth == hops), _pile(settled, depths.where(depth < hops))
         if measures["unsettled"] in (0, measures["row_count"]):
             break
+    parents = moves.groupBy(F.col("target").alias("node")).agg(F.sum("length").alias("parent_count"))
     return parents.join(stack(settled).toDF("node", "depth"), "node", "left")
 
 
@@ -135,29 +133,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for seed in count():
-        lot = F.struct(F.xxhash64("node", F.lit(seed)).alias("hash"), "node")
-        moves = materialize(_moves(stack([edges, reverse(edges)])))
-        lots = moves.where(F.col("length") == 0).select("node", lot.alias("value"))
-        winners = _stride(lots, moves, F.min("value"))
-        merges.append(materialize(winners.select("node", F.col("value.node").alias("label"))))
-        ends = ("source_label", "target_label")
-        merged = _label_ends(edges, merges[-1]).select(F.least(*ends), F.greatest(*ends))
-        edges, size = _store(without_loops(merged.toDF("source", "target")).distinct())
+        moves = materialize(_moves(edges.union(reverse(edges))))
+        own_names = moves.where("length = 0").selectExpr("node", "node AS value")
+        merges.append(materialize(_stride(own_names, moves, F.min_by("value", F.xxhash64(F.lit(seed), "value")))))
+        merged = _label_ends(edges, merges[-1]).selectExpr("source_label AS source", "target_label AS target")
+        edges, size = _store(_without_loops(merged).distinct())
         if not size:
             break
-    members = merges.pop()
+    members = merges.pop().toDF("node", "label")
     for earlier in reversed(merges):
-        followed = skew_join(earlier, members.toDF("label", "final"), "label")
-        members = followed.select("node", F.coalesce("final", "label").alias("label"))
+        followed = skew_join(earlier, members.toDF("value", "label"), "value")
+        members = followed.select("node", F.coalesce("label", "value").alias("label"))
     return _name_groups(materialize(members))
 
 
-def _fed_by_long_path(candidates: DataFrame, edges: DataFrame) -> DataFrame:
-    """The candidate edges whose source is the end of a path of a whole stride of edges."""
-    ends = edges
-    for _ in range(_STRIDE - 1):
-        ends = skew_join(edges, reverse(ends).select("source").distinct(), "source", "left_semi")
-    return skew_join(candidates, reverse(ends).select("source").distinct(), "source", "left_semi")
+def _after_long_path(edges: DataFrame) -> DataFrame:
+    """The edges that continue a path of a whole stride of edges."""
+    kept = edges
+    for _ in range(_STRIDE):
+        kept = skew_join(edges, kept.selectExpr("target AS source").distinct(), "source", "left_semi")
+    return kept
 
 
 def _cyclic_core(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -165,8 +160,8 @@ def _cyclic_core(edges: DataFrame) -> tuple[DataFrame, int]:
     size = None
     while True:
         previous_size = size
-        fed = _fed_by_long_path(edges, edges)
-        edges, size = _store(reverse(_fed_by_long_path(reverse(fed), reverse(edges))))
+        before_long_path = reverse(_after_long_path(reverse(edges)))
+        edges, size = _store(_after_long_path(edges).join(before_long_path, ["source", "target"], "left_semi"))
         if size in (0, previous_size):
             return edges, size
 
@@ -177,8 +172,7 @@ def _lowest_relatives(edges: DataFrame) -> DataFrame:
     moves = materialize(stack(_moves(graph).withColumn("forward", F.lit(forward)) for forward, graph in directions))
     label, hops = F.col("value.label"), F.col("value.hops")
     lowest = F.min(F.struct(label, (hops + F.col("length")).alias("hops")))
-    own = F.struct(F.col("node").alias("label"), F.lit(0).alias("hops"))
-    labels = moves.where(F.col("length") == 0).select("node", "forward", own.alias("value"))
+    labels = moves.where("length = 0").selectExpr("node", "forward", "struct(node AS label, 0 AS hops) AS value")
     # Labels are still spreading as long as one of them has arrived with the very last hop.
     for distance in count(_STRIDE, _STRIDE):
         labels, spreading = _store(_stride(labels, moves, lowest, ["forward"]), hops == distance)
@@ -197,13 +191,13 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     two are the same node, the group is complete. Elsewhere, edges between nodes that disagree lie on no
     cycle, and the search goes on without them.
     """
-    edges, size = _cyclic_core(without_loops(edges))
+    edges, size = _cyclic_core(_without_loops(edges))
     found = [edges.toDF("node", "label").limit(0)]
     while size:
         relatives = _lowest_relatives(edges)
         settled = F.col("ancestor") == F.col("descendant")
         found = _pile(found, relatives.where(settled).select("node", F.col("ancestor").alias("label")))
         unsettled = relatives.where(~settled).select("node", F.struct("ancestor", "descendant"))
-        agreeing = _label_ends(edges, unsettled).where(F.col("source_label") == F.col("target_label"))
+        agreeing = _label_ends(edges, unsettled).where("source_label = target_label")
         edges, size = _store(agreeing.select("source", "target"))
     return _name_groups(stack(found)).where(F.col("group_size") > 1)

@@ -58,9 +58,9 @@ class Arrivals:
         """The batch's distinct new rows, and the distinct earlier rows of their keys if there are any."""
         if not self._key:
             self._batches.discard(before=batch_id)
-        notice_count = self._batches.write(batch_id, batch, notices=F.count("_digest"))["notices"]
+        notice_count = self._batches.write(batch_id, batch.distinct(), notices=F.count("_digest"))["notices"]
         stored = self._batches.read([batch_id])
-        rows = stored.where(F.col("_digest").isNull()).select(*self._columns).distinct()
+        rows = stored.where(F.col("_digest").isNull()).select(*self._columns)
         if not notice_count:
             return rows, None
         notices = stored.where(F.col("_digest").isNotNull()).select("_digest", "_first_seen")
