@@ -8,9 +8,11 @@ from pyspark.sql.types import StructType
 
 from tests import awkward_data
 from tests.comparison import assert_matches_sql, ordered, rows_of
+from tracemart.operators.checks import NotNull, Unique
 from tracemart.sources.event_log import read_events
 from tracemart.sql_statements import statement
 from tracemart.streaming.catalog import JOBS, open_job
+from tracemart.streaming.raw_tables import RunningChecks
 from tracemart.streaming.sinks import BatchFolders, KeyedTable
 
 STATEMENTS = {
@@ -45,15 +47,13 @@ def crash_after_storing(job):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_stops_and_a_replayed_batch_lose_and_double_nothing(spark, tmp_path, name):
+def test_stops_and_a_replayed_batch_lose_and_double_nothing(spark, awkward, tmp_path, name):
     def job_after(part):
         return open_job(spark, name, deliver_third(tmp_path / "data", JOBS[name][1], part), str(tmp_path / "job"))
 
     job_after(0).catch_up()
     crash_after_storing(job_after(1))
-    job = job_after(2)
-    awkward_data.write_folder(tmp_path / "whole", TABLES)
-    assert_matches_sql(job.catch_up(), statement(STATEMENTS[name]), str(tmp_path / "whole"))
+    assert_matches_sql(job_after(2).catch_up(), statement(STATEMENTS[name]), awkward)
 
 
 def test_lines_and_payments_may_come_before_or_after_their_orders(spark, awkward, tmp_path):
@@ -65,6 +65,26 @@ def test_lines_and_payments_may_come_before_or_after_their_orders(spark, awkward
     assert_matches_sql(mart, statement("monthly_kpis"), awkward)
 
 
+def test_a_key_that_repeats_in_a_later_batch_makes_its_first_row_unexpected_too(spark, tmp_path):
+    schema, files = "id string, state string", str(tmp_path / "rows")
+    found = []
+    for rows in ([("a", "new"), ("b", "new")], [("a", "new"), ("a", "paid")], [("a", None), ("b", "new")]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(files)
+        stream = spark.readStream.schema(schema).parquet(files)
+        results = RunningChecks(stream, str(tmp_path / "job"), [Unique("id"), NotNull("state")]).catch_up()
+        found.append([row[1:] for row in rows_of(results, "column_name", "evaluated_count", "unexpected_count")])
+    assert found == [[(2, 0), (2, 0)], [(3, 2), (3, 0)], [(4, 3), (4, 1)]]
+
+
+@pytest.mark.parametrize("name", ["ingest-items", "order-checks"])
+def test_one_run_over_several_batches_keeps_only_the_last_of_its_arrivals(spark, awkward, tmp_path, name):
+    for part in range(3):
+        data = deliver_third(tmp_path / "data", JOBS[name][1], part)
+    result = open_job(spark, name, data, str(tmp_path / "job"), batch_bytes=1).catch_up()
+    assert_matches_sql(result, statement(STATEMENTS[name]), awkward)
+    assert [path.name for path in (tmp_path / "job" / "arrivals").iterdir()] == ["batch=2"]
+
+
 def test_the_collector_stores_every_accepted_event_whole(spark, tmp_path):
     for part in range(3):
         data = deliver_third(tmp_path / "data", ["lineage_posts"], part)

@@ -6,7 +6,15 @@ Only completions that declare both inputs and outputs take part, and a missing n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.events import SIDES, dataset_names, is_full_completion, job_name, log_order, short_label
+from tracemart.functions.events import (
+    SIDES,
+    UNNAMED,
+    dataset_names,
+    is_full_completion,
+    job_name,
+    log_order,
+    short_label,
+)
 from tracemart.operators.joins import skew_join
 from tracemart.operators.sequences import with_position
 
@@ -33,21 +41,22 @@ def edges(events: DataFrame, once_per_event: bool = False) -> DataFrame:
 
     Reruns repeat their edges. So does an entry repeated in a list, unless ``once_per_event`` is set.
     """
-    inputs, outputs = (dataset_names(side) for side in SIDES)
-    if once_per_event:
-        inputs, outputs = F.array_distinct(inputs), F.array_distinct(outputs)
+    inputs, outputs = (
+        F.array_distinct(dataset_names(side)) if once_per_event else F.col(f"{side}.name") for side in SIDES
+    )
     return (
         events.where(is_full_completion())
         .select("event_id", "received_at", inputs.alias("source"), job_name(), outputs.alias("target"))
         .withColumn("source", F.explode_outer("source"))
         .withColumn("target", F.explode_outer("target"))
+        .fillna(UNNAMED, ["source", "target"])
     )
 
 
 def datasets(events: DataFrame) -> DataFrame:
     """Each ``dataset`` of the graph once, taken from the lists without forming the edges."""
-    names = F.concat(*(dataset_names(side) for side in SIDES))
-    return events.where(is_full_completion()).select(F.explode(names).alias("dataset")).distinct()
+    names = F.explode_outer(F.concat("inputs.name", "outputs.name"))
+    return events.where(is_full_completion()).select(names.alias("dataset")).fillna(UNNAMED).distinct()
 
 
 def layout(events: DataFrame) -> DataFrame:

@@ -39,9 +39,8 @@ def _notices(rows: DataFrame, digests: Column) -> DataFrame:
 class Arrivals:
     """Finds the new rows in each micro-batch of ``updates``, a stream for update mode. NaN counts as null.
 
-    With a ``key``, all batches stay in the folder, so that new rows can be put together with earlier ones
-    of their key. The state then also remembers when each key was first seen: a batch reads the history only
-    as far back as the oldest key among its new rows, and not at all if their keys are new too.
+    With a ``key``, the state also remembers when each value of that column was first seen. Every batch
+    stays in the folder until it is forgotten.
     """
 
     def __init__(self, stream: DataFrame, folder: str, key: str | None = None) -> None:
@@ -55,9 +54,7 @@ class Arrivals:
         self._batches = BatchFolders(stream.sparkSession, folder, self.updates.schema)
 
     def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-        """The batch's distinct new rows, and the distinct earlier rows of their keys if there are any."""
-        if not self._key:
-            self._batches.discard(before=batch_id)
+        """The batch's distinct new rows, and those of their keys that earlier rows have too, if there are any."""
         notice_count = self._batches.write(batch_id, batch.distinct(), notices=F.count("_digest"))["notices"]
         stored = self._batches.read([batch_id])
         rows = stored.where(F.col("_digest").isNull()).select(*self._columns)
@@ -68,13 +65,17 @@ class Arrivals:
         if not self._key:
             return new, None
         new = materialize(new)
-        return new, self._earlier_rows(new, notices, batch_id)
-
-    def _earlier_rows(self, new: DataFrame, notices: DataFrame, batch_id: int) -> DataFrame | None:
         keys = new.select(self._key, _key_digest(self._key).alias("_digest")).distinct()
-        known, measures = materialize_measured(keys.join(notices, "_digest"), since=F.min("_first_seen"))
-        if not measures["row_count"]:
-            return None
+        known, measures = materialize_measured(keys.join(notices, "_digest").drop("_digest"))
+        return new, known if measures["row_count"] else None
+
+    def earlier_rows(self, known: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct rows that the known keys of :meth:`add` had before. Reads back only as far as the oldest key."""
+        (since,) = known.agg(F.min("_first_seen")).first()
         history = self._batches.read(self._batches.batch_ids(before=batch_id))
-        recent = history.where(F.col("_batch_time") >= measures["since"]).select(*self._columns)
+        recent = history.where(F.col("_batch_time") >= since).select(*self._columns)
         return materialize(skew_join(recent, known.select(self._key), self._key, "left_semi").distinct())
+
+    def forget(self, before: int) -> None:
+        """Free the space of earlier batches, for a job that never asks for earlier rows."""
+        self._batches.discard(before)

@@ -40,7 +40,8 @@ class MonthlyMart(StreamJob):
         self.mart = KeyedTable(self.spark, f"{location}/mart", StructType.fromDDL(MART_SCHEMA), ["month"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new, earlier = self.arrivals.add(batch, batch_id)
+        new, known = self.arrivals.add(batch, batch_id)
+        earlier = None if known is None else self.arrivals.earlier_rows(known, batch_id)
         buyers = new.where(F.col("_table") == _BUYERS)
         parts = [
             changes_in(_monthly_totals, ["month"], new, earlier).withColumn("changes", F.lit(1)),

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from tracemart.operators.checks import Check, Unique, count_checks, with_verdict
 from tracemart.operators.cleaning import parse_time_columns
+from tracemart.operators.reshaping import stack
+from tracemart.quality.offenders import repeated_values
+from tracemart.sources.scratch import materialize
 from tracemart.streaming.arrivals import Arrivals
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders
@@ -23,6 +26,7 @@ class RunningIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         new, _ = self.arrivals.add(batch, batch_id)
         self.table.write(batch_id, parse_time_columns(new))
+        self.arrivals.forget(before=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -31,8 +35,8 @@ class RunningIngest(StreamJob):
 class RunningChecks(StreamJob):
     """Keeps a suite's results equal to those over all distinct rows so far. A failed check stops nothing.
 
-    The suite has one uniqueness check, on the table's key. All counts add up over separate keys, so each
-    batch recounts only the keys that it touches.
+    The suite has one uniqueness check, on the table's key. Of the earlier rows, that check needs to know only
+    whether a key had none, one or several. So no row is ever read again; only the repeated keys are kept.
     """
 
     _IDENTITY = ("column_name", "expectation", "mostly")
@@ -43,18 +47,31 @@ class RunningChecks(StreamJob):
         keys = [check.column_name for check in checks if isinstance(check, Unique)]
         if len(keys) != 1:
             raise ValueError(f"a running suite needs exactly one uniqueness check, got {len(keys)}")
-        self.checks = checks
-        self.arrivals = Arrivals(rows, f"{location}/arrivals", keys[0])
+        self.checks, self.key = checks, keys[0]
+        self.arrivals = Arrivals(rows, f"{location}/arrivals", self.key)
         super().__init__(self.arrivals.updates, location)
+        self.repeated_keys = BatchFolders(self.spark, f"{location}/repeated_keys", rows.select(self.key).schema)
         self.results = BatchFolders(self.spark, f"{location}/results", self._SCHEMA)
 
     def _count(self, rows: DataFrame) -> DataFrame:
         return count_checks(parse_time_columns(rows), self.checks)
 
+    def _stand_ins(self, new: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+        """For the earlier rows of each known key: one row that holds only the key, or two if it is repeated."""
+        repeated = self.repeated_keys.read(self.repeated_keys.batch_ids(before=batch_id))
+        once, again = known.select(self.key), repeated.join(known, self.key, "left_semi").distinct()
+        return materialize(stack([new.limit(0), once, again], pad=True))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        changes = changes_in(self._count, self._IDENTITY, *self.arrivals.add(batch, batch_id))
+        new, known = self.arrivals.add(batch, batch_id)
+        stand_ins = None if known is None else self._stand_ins(new, known, batch_id)
+        touched = new if stand_ins is None else new.unionByName(stand_ins)
+        self.repeated_keys.write(batch_id, repeated_values(touched, self.key).select("key_value").toDF(self.key))
+
         before = self.results.latest(before=batch_id).drop("passed")
+        changes = changes_in(self._count, self._IDENTITY, new, stand_ins)
         self.results.supersede(batch_id, with_verdict(add_up([before, changes], self._IDENTITY)))
+        self.arrivals.forget(before=batch_id)
 
     def result(self) -> DataFrame:
         return self.results.latest().drop("mostly")
