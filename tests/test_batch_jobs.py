@@ -15,7 +15,7 @@ from tests.comparison import rows_of
 from tests.small_shop import land
 from tracemart.operators.checks import NotNull
 from tracemart.plans.concurrency import side_by_side
-from tracemart.plans.ingest import LandingFile, ingest_file, ingest_files, store_raw
+from tracemart.plans.ingest import LandingFile, ingest_file, ingest_files, manifest_with, store_raw
 from tracemart.plans.modelling import Model, build_model, staging_model
 from tracemart.plans.validation import validate_tables
 from tracemart.sources import storage
@@ -42,6 +42,12 @@ def test_ingest_goes_on_past_missing_and_unreadable_files(warehouse, tmp_path):
     assert outcomes(warehouse) == [("ingest_blank", "FAIL"), ("ingest_orders", "COMPLETE"), ("ingest_torn", "FAIL")]
 
 
+def test_a_manifest_follows_a_name_pattern_except_where_a_file_is_named():
+    files = {file.table: file for file in manifest_with({"sellers": "s.csv", "returns": "r.csv"}, "x_{table}.csv")}
+    assert [files[table].name for table in ("orders", "sellers", "returns")] == ["x_orders.csv", "s.csv", "r.csv"]
+    assert [table for table, file in files.items() if file.schema is None] == ["returns"]
+
+
 def test_an_unreadable_file_leaves_the_earlier_table_in_place(warehouse, tmp_path):
     file = LandingFile("stock", "stock.csv", "units bigint")
     (tmp_path / file.name).write_text("units\n5\n")

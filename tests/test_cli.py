@@ -46,6 +46,12 @@ def test_a_stream_resumes_from_its_location(run, awkward, tmp_path):
     assert run("stream", "count-events", awkward, tmp_path) == first
 
 
+def test_delivery_to_an_unusable_address_reports_every_event_and_does_not_fail(run, tmp_path):
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "log.json").write_text("{}\n{}\n")
+    assert "|false|NULL|2|" in run("deliver", tmp_path / "events", "no-address", tmp_path / "outcomes")
+
+
 def test_an_unknown_report_is_refused(run, awkward):
     with pytest.raises(SystemExit):
         run("report", "horoscope", awkward)

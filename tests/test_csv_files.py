@@ -56,10 +56,13 @@ def test_a_large_file_is_shared_by_many_tasks(spark, configure, tmp_path):
     assert rows_of(fields) == ordered(large + small)
 
 
-def test_a_large_file_is_not_cut_within_a_field(spark, configure, tmp_path):
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_not_cut_within_a_field(spark, configure, tmp_path, line_break):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    rows = [(str(number), text) for number, text in enumerate([*ONE_LINE_TEXTS * 100, "1,row\n" * 900])]
-    path = csv_file(tmp_path / "large.csv", [("n", "text"), *rows])
+    rows = [(str(number), text) for number, text in enumerate([*ONE_LINE_TEXTS * 100, f"1,row{line_break}" * 900])]
+    rows.append(("only a break", f"a{line_break}b"))
+    path = str(tmp_path / "large")
+    write_csv(spark.createDataFrame(rows, "n string, text string").coalesce(1), path)
     assert rows_of(read_fields(spark, path, split_bytes=2000)) == ordered(rows)
 
 

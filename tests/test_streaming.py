@@ -97,6 +97,24 @@ def test_the_collector_stores_every_accepted_event_whole(spark, tmp_path):
     assert read_events(spark, str(tmp_path / "job" / "events")).count() == len(accepted)
 
 
+def test_a_job_that_keeps_running_takes_up_files_as_they_arrive(spark, awkward, tmp_path):
+    data = deliver_third(tmp_path / "data", ["lineage_events"], 0)
+    job = open_job(spark, "job-states", data, str(tmp_path / "job"))
+    running = job.start(every="100 milliseconds")
+    try:
+        for part in (1, 2):
+            running.processAllAvailable()
+            deliver_third(tmp_path / "upload", ["lineage_events"], part)
+            name = f"lineage_events.parquet/part-{part}.parquet"
+            (tmp_path / "data" / name).hardlink_to(tmp_path / "upload" / name)
+        # The first call may return on a look at the folder that began before the last file was there.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.result(), statement("job_states"), awkward)
+
+
 def test_a_keyed_table_merges_its_changes_and_drops_what_it_outgrew(spark, tmp_path):
     schema = StructType.fromDDL("key string, value int")
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_every=2), {}

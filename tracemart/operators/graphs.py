@@ -42,6 +42,7 @@ def _store(rows: DataFrame, counted: Column | None = None) -> tuple[DataFrame, i
 
 
 def _pile(parts: list[DataFrame], part: DataFrame) -> list[DataFrame]:
+    """The parts and one more, merged into one table if they have become too many for a short plan."""
     parts = [*parts, part]
     return parts if len(parts) < _MERGE_EVERY else [materialize(stack(parts))]
 
@@ -147,12 +148,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _name_groups(materialize(members))
 
 
-def _after_long_path(edges: DataFrame) -> DataFrame:
-    """The edges that continue a path of a whole stride of edges."""
-    kept = edges
-    for _ in range(_STRIDE):
-        kept = skew_join(edges, kept.selectExpr("target AS source").distinct(), "source", "left_semi")
-    return kept
+def _after_long_path(candidates: DataFrame, edges: DataFrame) -> DataFrame:
+    """The candidate edges that continue a path of a whole stride of edges."""
+    last_edges = edges
+    for following in [*[edges] * (_STRIDE - 1), candidates]:
+        last_edges = skew_join(following, last_edges.selectExpr("target AS source").distinct(), "source", "left_semi")
+    return last_edges
 
 
 def _cyclic_core(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -160,8 +161,8 @@ def _cyclic_core(edges: DataFrame) -> tuple[DataFrame, int]:
     size = None
     while True:
         previous_size = size
-        before_long_path = reverse(_after_long_path(reverse(edges)))
-        edges, size = _store(_after_long_path(edges).join(before_long_path, ["source", "target"], "left_semi"))
+        far_from_start = _after_long_path(edges, edges)
+        edges, size = _store(reverse(_after_long_path(reverse(far_from_start), reverse(edges))))
         if size in (0, previous_size):
             return edges, size
 
