@@ -8,3 +8,10 @@ Unless an operator says otherwise, these rules hold:
 - Rows that share a ``doc_id`` are taken for repeats of one document. Each gets a result row.
 - Further columns are ignored, whatever their names, and an empty table gives an empty result.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks get this package's code along with their work, so it need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -14,7 +14,6 @@ Only what is known per word is broadcast, and the vocabulary bounds that.
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -49,21 +48,14 @@ _LOW_COUNTS = ("ones", "twos", "threes", "fours")
 _LOAD_SAMPLE = 0.01
 
 
-@dataclass
+@dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, most frequent first, and how many trusted words share the id for unknown ones."""
+    """A broadcast index of the known words' hashes, the number of ids, and how many trusted words were left out."""
 
-    hashes: np.ndarray
+    index: Broadcast
+    size: int
     left_out: int
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
-
-    @property
-    def size(self) -> int:
-        return _FIRST_WORD + len(self.hashes)
-
     def trigrams(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The trigrams of the texts that have words, and how many each has.
 
@@ -71,7 +63,7 @@ class Vocabulary:
         """
         words = words_of(block)
         offsets, lengths = np.unique(words.offsets), np.diff(words.offsets)
-        ids, places = spaced(self._index.get_indexer(words.hashes.view(np.int64)) + _FIRST_WORD, offsets, 4)
+        ids, places = spaced(self.index.value.get_indexer(words.hashes.view(np.int64)) + _FIRST_WORD, offsets, 4)
         ids[places[offsets[1:] - 1] + 1] = _END
         first, second, third = ids[1:-5], ids[2:-4], ids[3:-3]
         within_text = (first != _END) & (second != _END)
@@ -93,7 +85,7 @@ class TrigramModel:
 
     shards: DataFrame
     shard_count: int
-    vocabulary: Broadcast
+    vocabulary: Vocabulary
     word_tables: Broadcast
 
 
@@ -136,14 +128,15 @@ def _learn_vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, int
     counted = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     words = store(counted, running=F.sum("count"))
     known = words.rows.orderBy(F.desc("count"), "word").limit(min(max_words, words.row_count)).select("word").toArrow()
-    return Vocabulary(known["word"].to_numpy(), words.row_count - len(known)), words.measures["running"] or 0
+    index = texts.sparkSession.sparkContext.broadcast(pd.Index(known["word"].to_numpy()))
+    return Vocabulary(index, _FIRST_WORD + len(known), words.row_count - len(known)), words.measures["running"] or 0
 
 
-def _count_trigrams(texts: DataFrame, vocabulary: Broadcast, shard_count: int) -> Stored:
+def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int) -> Stored:
     """One parcel of trigrams and counts per shard of contexts, with the numbers of low counts as measures."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (vocabulary.value.trigrams(block)[:1] for _, block in text_blocks(batches))
+        pieces = (vocabulary.trigrams(block)[:1] for _, block in text_blocks(batches))
         for (trigrams,) in parcels.gathered(pieces, _WORDS_PER_SENDING):
             counted = _tally(trigrams[trigrams & _ID_MASK != _START])
             yield parcels.parcel_batch(parcels.addressed(_shard_of(counted[0] >> _ID_BITS, shard_count), counted))
@@ -225,11 +218,12 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
     """
     if not 0 < max_words <= 2**_ID_BITS - _FIRST_WORD:
         raise ValueError(f"max_words must be from 1 to {2**_ID_BITS - _FIRST_WORD}")
-    texts, context = texts_of(trusted), trusted.sparkSession.sparkContext
-    known, running_words = _learn_vocabulary(texts, max_words)
-    vocabulary, shard_count = context.broadcast(known), running_words // words_per_shard + 1
+    texts, spark = texts_of(trusted), trusted.sparkSession
+    vocabulary, running_words = _learn_vocabulary(texts, max_words)
+    shard_count = running_words // words_per_shard + 1
     shards = _estimate_trigrams(_count_trigrams(texts, vocabulary, shard_count), shard_count)
-    return TrigramModel(shards, shard_count, vocabulary, context.broadcast(_estimate_lower_orders(shards, known)))
+    word_tables = spark.sparkContext.broadcast(tuple(_estimate_lower_orders(shards, vocabulary)))
+    return TrigramModel(shards, shard_count, vocabulary, word_tables)
 
 
 def _answer(
@@ -256,7 +250,7 @@ def _copies_of_shards(texts: DataFrame, model: TrigramModel, words_per_task: int
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
-            pairs = _by_last_two(vocabulary.value.trigrams(block)[0]) >> _ID_BITS
+            pairs = _by_last_two(vocabulary.trigrams(block)[0]) >> _ID_BITS
             yield pa.record_batch(_tally(_shard_of(pairs, shard_count)), ["shard", "words"])
 
     sampled = texts.sample(fraction=_LOAD_SAMPLE, seed=0).mapInArrow(loads, "shard long, words long")
@@ -269,7 +263,7 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
     vocabulary, word_tables, shard_count = model.vocabulary, model.word_tables, model.shard_count
 
     def wanted(ids: np.ndarray, block: TextBlock) -> parcels.Columns:
-        trigrams, counts = vocabulary.value.trigrams(block)
+        trigrams, counts = vocabulary.trigrams(block)
         trigrams = _by_last_two(trigrams)
         shard = _shard_of(trigrams >> _ID_BITS, shard_count)
         chosen = np.flatnonzero((shards.start <= shard) & (shard < shards.stop))
@@ -287,7 +281,7 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
         nothing = [np.empty(0, np.int64), np.empty(0, np.float32)]
         _, shard = next(parcels.opened(stored.to_batches()), (None, nothing * 2))
         asked = (columns for _, columns in parcels.opened(requests.to_batches()))
-        answers = _answer(shard, asked, word_tables.value, vocabulary.value.left_out)
+        answers = _answer(shard, asked, _WordTables(*word_tables.value), vocabulary.left_out)
         return pa.table(parcels.joined([nothing[:1] * 3, *answers]), ["doc_id", "log_units", "n_words"])
 
     count = F.coalesce("copies", F.lit(1))
