@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracemart.operators.joins import skew_join
 from tracemart.operators.reshaping import stack
-from tracemart.sources.scratch import materialize, materialize_measured
+from tracemart.sources.scratch import materialize, materialize_measured, materialize_outcome
 
 _STRIDE = 4
 
@@ -125,13 +125,7 @@ def _name_groups(members: DataFrame) -> DataFrame:
     return skew_join(members, groups, "label", "inner").drop("label")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Per ``node``: the lowest node linked to it in either direction as ``group``, and ``group_size``.
-
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node nearby with
-    the lowest hash. The graph shrinks by a constant share each time, so even a long chain takes only a
-    logarithmic number of strides.
-    """
+def _contract(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         moves = materialize(_moves(edges.union(reverse(edges))))
@@ -145,7 +139,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         followed = skew_join(earlier, members.toDF("value", "label"), "value")
         members = followed.select("node", F.coalesce("label", "value").alias("label"))
-    return _name_groups(materialize(members))
+    return members
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per ``node``: the lowest node linked to it in either direction as ``group``, and ``group_size``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the node nearby with
+    the lowest hash. The graph shrinks by a constant share each time, so even a long chain takes only a
+    logarithmic number of strides.
+    """
+    return _name_groups(materialize_outcome(edges.sparkSession, lambda: _contract(edges)))
 
 
 def _after_long_path(candidates: DataFrame, edges: DataFrame) -> DataFrame:
@@ -185,13 +189,7 @@ def _lowest_relatives(edges: DataFrame) -> DataFrame:
     )
 
 
-def cycle_groups(edges: DataFrame) -> DataFrame:
-    """Per ``node`` on a cycle of two or more: the lowest node on a cycle with it as ``group``, ``group_size``.
-
-    Nodes that reach one another share their lowest ancestor and their lowest descendant. Where those
-    two are the same node, the group is complete. Elsewhere, edges between nodes that disagree lie on no
-    cycle, and the search goes on without them.
-    """
+def _label_cycles(edges: DataFrame) -> DataFrame:
     edges, size = _cyclic_core(_without_loops(edges))
     found = [edges.toDF("node", "label").limit(0)]
     while size:
@@ -201,4 +199,15 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         unsettled = relatives.where(~settled).select("node", F.struct("ancestor", "descendant"))
         agreeing = _label_ends(edges, unsettled).where("source_label = target_label")
         edges, size = _store(agreeing.select("source", "target"))
-    return _name_groups(stack(found)).where(F.col("group_size") > 1)
+    return stack(found)
+
+
+def cycle_groups(edges: DataFrame) -> DataFrame:
+    """Per ``node`` on a cycle of two or more: the lowest node on a cycle with it as ``group``, ``group_size``.
+
+    Nodes that reach one another share their lowest ancestor and their lowest descendant. Where those
+    two are the same node, the group is complete. Elsewhere, edges between nodes that disagree lie on no
+    cycle, and the search goes on without them.
+    """
+    members = materialize_outcome(edges.sparkSession, lambda: _label_cycles(edges))
+    return _name_groups(members).where(F.col("group_size") > 1)

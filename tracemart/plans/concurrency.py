@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,9 @@ _MAX_JOBS = 16
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Do the work for all items at once, so that a small table does not leave the cluster idle.
 
-    Every item is seen through to its end. Only then is the first error, if any, raised.
+    Every item is seen through to its end. Only then is the first error, if any, raised. The work belongs to
+    the caller's scratch scope and Spark job group.
     """
     with ThreadPoolExecutor(_MAX_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

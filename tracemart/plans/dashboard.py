@@ -12,31 +12,19 @@ from tracemart.plans.kpi_export import find_mart
 from tracemart.plans.modelling import FACT_TABLE
 from tracemart.quality import verdicts
 from tracemart.sources.local_rows import local_table
-from tracemart.sources.scratch import materialize
+from tracemart.sources.scratch import materialize, scratch_scope
 from tracemart.sources.warehouse import Warehouse
 
 
-def refresh_dashboard(
-    warehouse: Warehouse,
-    dashboard: Warehouse,
-    events: DataFrame | None = None,
-    first: str | None = None,
-    last: str | None = None,
-) -> DataFrame:
-    """Replace the fifteen report tables in ``dashboard``, and return each ``report`` with its ``row_count``.
-
-    The warehouse is only read. The lineage reports describe ``events``, by default the warehouse's own
-    log. The months ``first`` and ``last`` narrow the three KPI reports; the seasons always use all years.
-    """
-    spark = warehouse.spark
-    if events is None:
-        events = materialize(warehouse.events.read())
+def _reports(
+    warehouse: Warehouse, events: DataFrame, first: str | None, last: str | None
+) -> dict[str, Callable[[], DataFrame]]:
     fact = warehouse.read(FACT_TABLE)
     mart = find_mart(warehouse)
     period = monthly.in_period(mart, first, last)
     results = warehouse.check_results()
 
-    reports: dict[str, Callable[[], DataFrame]] = {
+    return {
         "lineage_edges": lambda: graph.edges(events).drop("received_at"),
         "lineage_layout": lambda: graph.layout(events),
         "job_io": lambda: graph.job_datasets(events),
@@ -54,7 +42,24 @@ def refresh_dashboard(
         "on_time_by_state": lambda: paid_orders.punctuality_by_state(fact),
     }
 
+
+def refresh_dashboard(
+    warehouse: Warehouse,
+    dashboard: Warehouse,
+    events: DataFrame | None = None,
+    first: str | None = None,
+    last: str | None = None,
+) -> DataFrame:
+    """Replace the fifteen report tables in ``dashboard``, and return each ``report`` with its ``row_count``.
+
+    The warehouse is only read. The lineage reports describe ``events``, by default the warehouse's own
+    log. The months ``first`` and ``last`` narrow the three KPI reports; the seasons always use all years.
+    """
+    spark = warehouse.spark
+
     def publish(report: str) -> dict[str, Any]:
         return {"report": report, "row_count": dashboard.replace(report, reports[report]())}
 
-    return local_table(spark, side_by_side(spark, publish, reports), "report string, row_count bigint")
+    with scratch_scope(spark):
+        reports = _reports(warehouse, materialize(warehouse.events.read()) if events is None else events, first, last)
+        return local_table(spark, side_by_side(spark, publish, reports), "report string, row_count bigint")
