@@ -42,8 +42,10 @@ def with_signature(
     selected = f"transform(sequence(first, first + {tuple_size - 1}), rank -> ring[rank % size(ring)])"
     place_first = f"kmer -> struct(kmer & {_PLACE} AS place, kmer & {_HASH}L AS hash)"
     entries = f"transform(sequence(1, {tuples}), entry -> {_count_below('ring', f'xxhash64({seed}, entry) & {_HASH}L')})"
+    signature = f"transform({entries}, first -> hash(sort_array(transform({selected}, {place_first})).hash))"
 
     # Spark does not share subexpressions with lambda functions, so each array is made in a projection of its own.
+    # Exploding a list of one keeps a caller's filter from being pushed down, which would merge them all again.
     words = F.array_append(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), ""), "")
     return (
         rows.select(F.struct(*others).alias("others"), words.alias("words"))
@@ -53,10 +55,7 @@ def with_signature(
             "sequence(int(log2(size(words) + 0.5)), 0) AS bits",
         )
         .selectExpr("others", "bits", f"sort_array(transform(kmers, (kmer, rank) -> {numbered})) AS ring")
-        .selectExpr(
-            "others.*",
-            f"transform({entries}, first -> hash(sort_array(transform({selected}, {place_first})).hash)) AS signature",
-        )
+        .selectExpr("others.*", f"explode(array({signature})) AS signature")
     )
 
 
