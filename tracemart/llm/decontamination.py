@@ -76,7 +76,7 @@ def _weighted_items(benchmark: DataFrame) -> Stored:
 
 
 def _candidates(texts: DataFrame, items: Stored, radius: int, blocks: int) -> DataFrame:
-    """Each ``doc_id`` and ``item`` with windows within the radius, and the pair at which the item would ``start``."""
+    """Each ``doc_id`` and ``item`` with windows within the radius: where it would ``start``, at what ``distance``."""
     sizes = F.explode(F.array_distinct(F.array("size", F.least("size", F.lit(_SHORT_WINDOW))))).alias("size")
     item_windows = with_windows(items.rows.select("item", "pairs", sizes, F.lit(1).alias("stride")))
     prints = store(with_simhash(item_windows, "item", "size", "start").withColumnRenamed("start", "offset"))
@@ -86,9 +86,10 @@ def _candidates(texts: DataFrame, items: Stored, radius: int, blocks: int) -> Da
     used = sorted({smaller for size in items.measures["sizes"] for smaller in (size, min(size, _SHORT_WINDOW))})
     windows = with_strided_windows(with_word_pairs(texts), {size: STRIDES[size] for size in used})
     probes = with_simhash(windows, "doc_id", "size", "start").select("*", F.explode(block_keys(blocks)).alias("key"))
-    hits = attach(probes, store(index), "key", "inner").where(F.expr("bit_count(simhash ^ near)") <= radius)
-    placed = attach(hits.selectExpr("doc_id", "size", "start", "near AS simhash"), prints, ["size", "simhash"], "inner")
-    return placed.selectExpr("doc_id", "item", "start - offset AS start").distinct()
+    met = attach(probes, store(index), "key", "inner")
+    hits = met.selectExpr("doc_id", "size", "start", "bit_count(simhash ^ near) AS distance", "near AS simhash")
+    placed = attach(hits.where(F.col("distance") <= radius), prints, ["size", "simhash"], "inner")
+    return placed.groupBy("doc_id", "item", F.expr("start - offset AS start")).agg(F.min("distance").alias("distance"))
 
 
 def _total_weight(weighted: Column) -> Column:
@@ -109,7 +110,7 @@ def find_items(
     if not (2 <= blocks <= 64 and 0 <= radius < 3 * blocks):
         raise ValueError("use 2 to 64 blocks, and a radius below three times their number")
     texts, items = texts_of(docs), _weighted_items(benchmark)
-    places = F.collect_list(F.struct("item", "start")).alias("places")
+    places = F.collect_list(F.struct("item", "start", "distance")).alias("places")
     suspects = store(_candidates(texts, items, radius, blocks).groupBy("doc_id").agg(places))
 
     candidates = with_word_pairs(attach(texts, suspects, "doc_id", "inner"))
@@ -119,10 +120,10 @@ def find_items(
     compared = attach(candidates, items, "item", "inner").withColumn("stretch", F.explode(F.array(stretch)))
     present = F.filter("weighted", lambda shingle: F.array_contains("stretch", shingle["shingle"]))
     similarity = (_total_weight(present) / _total_weight(F.col("weighted"))).alias("similarity")
-    best = F.max(F.struct(similarity, (-F.greatest("start", F.lit(0))).alias("earliness"))).alias("best")
+    best = F.max(F.struct(similarity, -F.col("distance"), (-F.greatest("start", F.lit(0))).alias("earliness")))
     return (
         compared.groupBy("doc_id", "item_id")
-        .agg(best)
+        .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).cast("long").alias("first_word"))
         .where(F.col("similarity") >= min_similarity)
     )
