@@ -2,6 +2,8 @@
 
 import csv
 import gzip
+import io
+import random
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -51,7 +53,7 @@ def test_a_large_file_is_shared_by_many_tasks(spark, configure, tmp_path):
     small = [("small", "two\nlines")]
     csv_file(tmp_path / "large.csv", [("n", "text"), *large], "\r\n")
     csv_file(tmp_path / "small.csv", [("n", "text"), *small], "\r\n")
-    fields = read_fields(spark, str(tmp_path), split_bytes=2000)
+    fields = read_fields(spark, str(tmp_path))
     assert fields.rdd.getNumPartitions() > 5
     assert rows_of(fields) == ordered(large + small)
 
@@ -63,7 +65,64 @@ def test_a_large_file_is_not_cut_within_a_field(spark, configure, tmp_path, line
     rows.append(("only a break", f"a{line_break}b"))
     path = str(tmp_path / "large")
     write_csv(spark.createDataFrame(rows, "n string, text string").coalesce(1), path)
-    assert rows_of(read_fields(spark, path, split_bytes=2000)) == ordered(rows)
+    assert rows_of(read_fields(spark, path)) == ordered(rows)
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "5"])
+@pytest.mark.parametrize(
+    ("files", "rows"),
+    [
+        (["a,b\n1,NA\r\n2,x\r\n"], [("1", None), ("2", "x")]),
+        (["a,b\r\n1,x\n  \n\r\n2"], [("1", "x"), ("2", None)]),
+        (["a\nx\n  \ny\na\n"], [("a",), ("x",), ("y",)]),
+        (
+            ['a,b\n1,"x\r\n\n \ny"\r\na,b\n', 'A,B\r\n2,"x\ny"\r\n\r\n3,5" disk\r\n', "a,b\r\n4\r\n"],
+            [("1", "x\r\n\n \ny"), ("2", "x\ny"), ("3", '5" disk'), ("4", None), ("a", "b")],
+        ),
+    ],
+)
+def test_rows_depend_on_neither_line_endings_nor_splits_nor_other_files(
+    spark, configure, tmp_path, files, rows, split_bytes
+):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    for number, text in enumerate(files):
+        (tmp_path / f"part {number}.csv").write_bytes(text.encode())
+    assert rows_of(read_fields(spark, str(tmp_path))) == rows
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_many_tasks_share_a_file_full_of_quotes_and_line_breaks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "900"})
+    draw = random.Random(1)
+    fields = ["x", "", 'stray"quote', '"a,b"', '""""', '"x"y"', '"\n"', '"\r\n,"', '",\n""\n\n"', '"x""\r"', "\0\x1f"]
+    text = "".join(f"{n},{','.join(draw.choices(fields, k=3))}" + draw.choice(["\n", "\r\n"]) for n in range(1500))
+    (tmp_path / "in.csv").write_bytes(f"n,a,b,c\n{text}".encode())
+    read = read_fields(spark, str(tmp_path))
+    assert rows_of(read) == ordered([value or None for value in row] for row in csv.reader(io.StringIO(text, "")))
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 5
+
+
+def test_a_declaration_of_no_line_breaks_is_checked(spark, tmp_path):
+    plain = csv_file(tmp_path / "plain.csv", [("n", "text"), *enumerate(ONE_LINE_TEXTS)], "\r\n")
+    assert rows_of(read_csv(spark, plain, line_breaks=False)) == list(enumerate(ONE_LINE_TEXTS))
+    with pytest.raises(PySparkException, match="declared to have none"):
+        read_fields(spark, csv_file(tmp_path / "broken.csv", [("text",), ("a\nb",)]), line_breaks=False).collect()
+
+
+@pytest.mark.parametrize(
+    ("files", "complaint"),
+    [(['a\n"x\n'], "ends within quotes"), (["a\rx\ry\r"], "no header"), (['a\n"\n"\n', 'b\n"\n"\n'], "another header")],
+)
+def test_files_without_sound_rows_are_refused(spark, tmp_path, files, complaint):
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with pytest.raises(ValueError, match=complaint):
+        read_fields(spark, str(tmp_path))
+
+
+def test_a_count_may_be_spelled_with_a_point(spark, tmp_path):
+    path = csv_file(tmp_path / "in.csv", [["n"], ["1.0"], [" -9007199254740993.00"], ["2"]])
+    assert rows_of(read_csv(spark, path, "n bigint")) == [(-9007199254740993,), (1,), (2,)]
 
 
 def test_one_odd_field_decides_a_type(spark, tmp_path):
@@ -80,7 +139,10 @@ def test_a_schema_is_matched_by_name_and_other_columns_stay_text(spark, tmp_path
     assert rows_of(read_csv(spark, path, "unit_price double")) == [("01", 2.5)]
 
 
-@pytest.mark.parametrize(("text", "complaint"), [("a,b\n1,2,3\n", "MALFORMED"), ("a,b\nx,2\n", "must be bigint")])
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [("a,b\n1,2,3\n", "more than 2 fields"), ("a,b\nx,2\n", "must be bigint"), ("a,b\n1.5,2\n", "must be bigint")],
+)
 def test_a_row_that_does_not_fit_fails_the_read(spark, tmp_path, text, complaint):
     (tmp_path / "in.csv").write_text(text)
     with pytest.raises((PySparkException, Py4JJavaError), match=complaint):

@@ -1,19 +1,17 @@
 """Reading and writing UTF-8 CSV with a header, where quotes are doubled and fields may span lines.
 
-A path names one file or a folder of files with the same header.
+A path names one file or a folder of files with the same header. What makes a row is laid down in ``csv_rows``.
 """
 
 import csv
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructType
 
 from tracemart.functions.text import column, quoted
 from tracemart.operators.cleaning import normalize_name
-
-logger = logging.getLogger(__name__)
+from tracemart.sources.csv_rows import read_header, read_rows, split_fields
 
 # Besides the empty field, the texts that spreadsheets and statistics tools write for a missing value.
 MISSING_MARKERS = (
@@ -43,54 +41,27 @@ INFERRED_TYPES = {"integer": LongType(), "float": DoubleType(), "text": StringTy
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
-# Files above this size are worth a look at whether several tasks can share them.
-SPLIT_BYTES = 32 * 2**20
-
-# A line that closes every quote it opens, and so is a whole row.
-_FIELD = r'(?:(?:"[^"]*+")++|[^",][^,]*+)?+'
-_WHOLE_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-
-
-def _header_line(spark: SparkSession, path: str) -> str:
-    line = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0).first()
-    if line is None:
-        raise ValueError(f"{path} has no header")
-    return line.value
-
+# This is how tools write the whole numbers of a column that also has missing values.
+_WHOLE_WITH_POINT = r"\A *([+-]?[0-9]+)\.0* *\z"
 
-def _can_split(spark: SparkSession, path: str, is_large: Column) -> bool:
-    """Whether there are large files and each of their lines is a whole row. Small files are not even opened."""
-    lines = spark.read.text(path).where(is_large)
-    if lines.isEmpty():
-        return False
-    if lines.where(lines.value.contains('"') & ~lines.value.rlike(_WHOLE_ROW)).isEmpty():
-        return True
-    logger.warning("%s has line breaks within fields, so each file is one task; export it as smaller files", path)
-    return False
 
-
-def read_fields(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_fields(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Every field as text, under the header's own names, with missing values as null.
 
-    Reading fails on a row with the wrong number of fields and on a file whose header differs.
-
-    A file with line breaks in its fields can only be parsed from its start. Files above ``split_bytes``
-    are searched for such fields first, and if there are none, they are read by many tasks each.
+    A short row is padded with nulls. Reading fails on a row with too many fields and on a file whose header differs.
+    Declaring that no field has ``line_breaks`` saves one pass over the files.
     """
-    header = _header_line(spark, path)
+    header = read_header(spark, path)
     names = next(csv.reader([header]))
-    schema = StructType([StructField(name, StringType()) for name in names])
-
-    def scan(**options: str | bool | None) -> DataFrame:
-        return spark.read.csv(path, schema, header=True, enforceSchema=False, escape='"', mode="FAILFAST", **options)
-
-    # Left to detect CRLF row endings by itself, the parser also rewrites a CRLF inside quotes.
-    fields = scan(multiLine=True, lineSep="\r\n" if header.endswith("\r") else None)
-    is_large = F.col("_metadata.file_size") > split_bytes
-    if _can_split(spark, path, is_large):
-        fields = fields.where(~is_large).union(scan().where(is_large))
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return fields.selectExpr(*(f"if({name} IN ({markers}), NULL, {name}) AS {name}" for name in map(quoted, names)))
+    complaint = f"raise_error('a row has more than {len(names)} fields: ' || left(array_join(fields, ','), 200))"
+    markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
+    values = (f"if(get(fields, {place}) IN ({markers}), NULL, get(fields, {place}))" for place in range(len(names)))
+    return (
+        read_rows(spark, path, header, line_breaks)
+        .select(split_fields(F.col("row")).alias("fields"))
+        .selectExpr(f"if(size(fields) > {len(names)}, {complaint}, fields) AS fields")
+        .selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(values, names)))
+    )
 
 
 def _widest_type(text: Column) -> Column:
@@ -127,16 +98,20 @@ def _converted(name: str, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
         return text
     complaint = F.concat(F.lit(f"column {name!r} must be {data_type.simpleString()} but holds "), text)
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), F.raise_error(complaint))).alias(name)
+    spellings = [text, F.regexp_extract(text, _WHOLE_WITH_POINT, 1)] if isinstance(data_type, IntegralType) else [text]
+    value = F.coalesce(*(spelling.try_cast(data_type) for spelling in spellings), F.raise_error(complaint))
+    return F.when(text.isNotNull(), value).alias(name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str | StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """The rows with the declared types, or without a schema with types inferred in a first pass.
 
     Declared columns are matched to the header by normalised name, in any order. Columns that the
     schema does not mention are kept as text.
     """
-    fields = read_fields(spark, path)
+    fields = read_fields(spark, path, line_breaks)
     if schema is None:
         types = {found.column_name: INFERRED_TYPES[found.inferred_type] for found in infer_types(fields).collect()}
     else:
