@@ -13,10 +13,6 @@ from tracemart.operators.cleaning import require_values
 from tracemart.operators.joins import skew_join
 from tracemart.sources.scratch import materialize, materialize_measured
 
-# Greater values are almost surely typing errors, and must not outweigh the real ones.
-_LONGEST_PROMISE_DAYS = 90
-_HIGHEST_FREIGHT = 10_000
-
 # A state or season starts out as this many average orders, which keeps a rare one near the average.
 _PRIOR_ORDERS = 30
 
@@ -25,18 +21,18 @@ _FEATURES = ("customer_state_odds", "season_odds", "promised_days", "items", "se
 
 
 def _known_at_purchase(fact: DataFrame) -> DataFrame:
-    """Each order's id, purchase time and outcome, then what the model may see of it."""
-    promised_days = F.greatest(days_between(F.col("purchased_at"), F.col("estimated_delivery_at")), F.lit(0))
+    """Each order's id, purchase time and outcome, then what the model may see of it, on scales that tame outliers."""
+    promised_days = days_between(F.col("purchased_at"), F.col("estimated_delivery_at"))
     return require_values(fact, "purchased_at", "estimated_delivery_at").select(
         "order_id",
         "purchased_at",
         (~F.col("on_time")).alias("late"),
         "customer_state",
         F.month("purchased_at").alias("season"),
-        F.least(promised_days, F.lit(_LONGEST_PROMISE_DAYS)).alias("promised_days"),
+        (F.signum(promised_days) * F.log1p(F.abs(promised_days))).alias("promised_days"),
         F.log1p("item_count").alias("items"),
         F.log1p("seller_count").alias("sellers"),
-        F.log1p(F.least("total_freight", F.lit(_HIGHEST_FREIGHT))).alias("freight"),
+        F.log1p("total_freight").alias("freight"),
     )
 
 

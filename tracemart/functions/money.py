@@ -2,16 +2,19 @@
 
 A sum of doubles depends on the order of its terms, so the same data could round to different cents on
 different clusters. Whole numbers do add exactly, so amounts are added in cents. The rare amount that is
-finer than a cent also has *dust*: the rest of its first ten decimals, again as a whole number.
+finer than a cent also has *dust*: the rest, as a decimal of 24 places. That is every digit of any amount
+from a millionth of a cent up.
 
 This is about twice as fast as summing wide decimals, and cannot overflow. It is exact for totals up to
 about 10**13, close to where a double ceases to hold cents at all. Halves round up.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DUST_PER_CENT = 10**8
+_EXACT, DUST_TYPE = "decimal(37,24)", "decimal(34,24)"
 
 
 def cents(amount: Column) -> Column:
@@ -19,18 +22,22 @@ def cents(amount: Column) -> Column:
     return F.rint(amount * 100)
 
 
-def _dust(amount: Column) -> Column:
-    rest = amount.try_cast("decimal(24,10)") * 100 - cents(amount).try_cast("decimal(17,0)")
-    return F.coalesce(F.when(cents(amount) / 100 != amount, (rest * _DUST_PER_CENT).cast("double")), F.lit(0.0))
+def dust(amount: Column) -> Column:
+    """What the amount has more or less than its :func:`cents`; null if nothing, which costs a sum no time."""
+    rounded = cents(amount) / 100
+    return F.when(rounded != amount, (amount.try_cast(_EXACT) - rounded.try_cast(_EXACT)).cast(DUST_TYPE))
 
 
-def _rounded(whole_cents: Column, dust: Column) -> Column:
-    return (whole_cents + F.floor((dust + _DUST_PER_CENT / 2) / _DUST_PER_CENT)) / 100
+def settled_cents(whole_cents: Column, total_dust: Column) -> Column:
+    """A sum of :func:`cents` and a sum of :func:`dust`, rounded once to whole cents."""
+    carried = F.floor(total_dust.cast(DUST_TYPE) + Decimal("0.005"), 2) * 100
+    return whole_cents + F.coalesce(carried.cast("double"), F.lit(0.0))
 
 
 def add_money(first: Column, second: Column) -> Column:
     """The sum of two amounts to two places; null if either is."""
-    return _rounded(cents(first) + cents(second), _dust(first) + _dust(second))
+    one, other = dust(first), dust(second)
+    return settled_cents(cents(first) + cents(second), F.coalesce(one + other, one, other)) / 100
 
 
 def sum_cents(amount: Column) -> Column:
@@ -40,7 +47,7 @@ def sum_cents(amount: Column) -> Column:
 
 def sum_money(amount: Column) -> Column:
     """Aggregate: the sum of amounts of any precision to two places, 0 if there are none."""
-    return F.coalesce(_rounded(F.sum(cents(amount)), F.sum(_dust(amount))), F.lit(0.0))
+    return F.coalesce(settled_cents(F.sum(cents(amount)), F.sum(dust(amount))) / 100, F.lit(0.0))
 
 
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
