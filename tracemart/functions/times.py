@@ -4,6 +4,9 @@ Times are ``timestamp_ntz`` and never pass through a zoned type, so no result de
 time zone.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,10 +16,30 @@ _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _LOCAL_TIME = rf"\A{_DAY}(?: {_CLOCK})?\z"
 _UTC_TIME = rf"\A{_DAY}T{_CLOCK}(?:\.[0-9]{{6}})?\+00:00\z"
 
+# What each directive of a time format matches.
+_DIRECTIVES = {"Y": "(?!0000)[0-9]{4}", "f": "[0-9]{1,6}"} | dict.fromkeys("mdHMS", "[0-9]{2}")
+
+
+def _parse_as(text: Column, time_format: str) -> Column:
+    """Respell a text that fits the format in the ISO way, and let the cast judge whether such a time exists."""
+    pieces = re.split("%(.)", time_format)
+    used = pieces[1::2]
+    if len(set(used)) < len(used) or not set("Ymd") <= set(used) <= _DIRECTIVES.keys():
+        raise ValueError(f"a time format has %Y, %m and %d, and may have %H, %M, %S and %f, once each: {time_format!r}")
+    pieces[::2], pieces[1::2] = map(re.escape, pieces[::2]), (f"(?<{name}>{_DIRECTIVES[name]})" for name in used)
+    pattern = rf"\A{''.join(pieces)}\z"
+    iso = "{Y}-{m}-{d} {H}:{M}:{S}.{f}".format_map({name: f"${{{name}}}" if name in used else "0" for name in _DIRECTIVES})
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso).try_cast("timestamp_ntz"))
+
+
+def parse_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A real ``YYYY-MM-DD HH:MM:SS`` or ``YYYY-MM-DD`` (midnight) as a time; null for any other text.
 
-def parse_time(text: Column) -> Column:
-    """A real ``YYYY-MM-DD HH:MM:SS`` or ``YYYY-MM-DD`` (midnight) as a time; null for any other text."""
-    return F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz"))
+    Further ``formats`` are written like ``%d/%m/%Y %H:%M:%S.%f``, and must fit exactly: four digits for the year,
+    one to six for a fraction of a second, two for all else. The first that gives a real time counts.
+    """
+    standard = F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz"))
+    return F.coalesce(standard, *(_parse_as(text, time_format) for time_format in formats)) if formats else standard
 
 
 def parse_utc_time(text: Column) -> Column:

@@ -46,15 +46,20 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return nan_to_null(rows).groupBy(*map(column, rows.columns)).agg(F.count("*").alias(name))
 
 
-def parse_time_columns(rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
+def unparsed_time_columns(rows: DataFrame, names: Iterable[str] | None = None) -> list[str]:
+    """Those of the named columns that are still text. By default, the columns whose name marks them as times."""
+    kinds = dict(rows.dtypes)
+    if names is None:
+        names = [name for name in kinds if any(marker in name for marker in TIME_NAME_MARKERS)]
+    return [name for name in names if kinds[name] == "string"]
+
+
+def parse_time_columns(rows: DataFrame, names: Iterable[str] | None = None, formats: Sequence[str] = ()) -> DataFrame:
     """Parse the named columns, by default those whose name marks them as times. Bad text becomes null.
 
     Columns that are not text stay as they are, so parsing twice is harmless.
     """
-    if names is None:
-        names = [name for name in rows.columns if any(marker in name for marker in TIME_NAME_MARKERS)]
-    kinds = dict(rows.dtypes)
-    return rows.withColumns({name: parse_time(column(name)) for name in names if kinds[name] == "string"})
+    return rows.withColumns({name: parse_time(column(name), formats) for name in unparsed_time_columns(rows, names)})
 
 
 def raw_table(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.operators.cleaning import count_copies, normalize_columns, parse_time_columns
+from tracemart.functions.text import column
+from tracemart.operators.cleaning import count_copies, normalize_columns, parse_time_columns, unparsed_time_columns
 from tracemart.plans.concurrency import side_by_side
 from tracemart.sources import storage
 from tracemart.sources.csv_files import read_csv
@@ -24,11 +25,18 @@ REPORT_SCHEMA = "table_name string, status string, row_count bigint, column_coun
 
 @dataclass(frozen=True)
 class LandingFile:
-    """A CSV file, or folder of them, that is loaded as ``raw_<table>``. Without a schema, types are inferred."""
+    """A CSV file, or folder of them, that is loaded as ``raw_<table>``. Without a schema, types are inferred.
+
+    The ``time_columns`` are by default those whose name marks them, and ``time_formats`` are further spellings to
+    accept in them. Declaring that no field has ``line_breaks`` saves a pass; the load fails if that is untrue.
+    """
 
     table: str
     name: str
     schema: str | None = None
+    time_columns: Sequence[str] | None = None
+    time_formats: Sequence[str] = ()
+    line_breaks: bool = True
 
 
 def manifest_with(file_names: Mapping[str, str], pattern: str = FILE_PATTERN) -> tuple[LandingFile, ...]:
@@ -45,26 +53,44 @@ def landing_dataset(name: str) -> str:
     return f"file://landing/{name}"
 
 
-def store_raw(warehouse: Warehouse, table: str, rows: DataFrame) -> Metrics:
+def store_raw(
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    time_columns: Sequence[str] | None = None,
+    time_formats: Sequence[str] = (),
+) -> Metrics:
     """Replace ``raw_<table>`` by the distinct rows, with tidy names and parsed times, in a single pass.
 
     Repeats are counted per distinct row as it is written. A count taken before the shuffle would be too
-    high whenever Spark has to redo that stage.
+    high whenever Spark has to redo that stage. If there are time columns, ``unparsed_times`` says for each
+    how many stored rows had a value that is no time.
     """
-    counted = parse_time_columns(count_copies(normalize_columns(rows), "_copies"))
-    observed, observation = storage.measured(counted, repeats=F.sum(F.col("_copies") - 1))
-    return {
-        "row_count": warehouse.replace(f"raw_{table}", observed.drop("_copies")),
+    counted = count_copies(normalize_columns(rows), "_copies")
+    times = unparsed_time_columns(counted, time_columns)
+    marks = {name: f"_had_time_{place}" for place, name in enumerate(times)}
+    marked = counted.withColumns({mark: column(name).isNotNull() for name, mark in marks.items()})
+    losses = {mark: F.count_if(F.col(mark) & column(name).isNull()) for name, mark in marks.items()}
+    parsed = parse_time_columns(marked, times, time_formats)
+    observed, observation = storage.measured(parsed, repeats=F.sum(F.col("_copies") - 1), **losses)
+    metrics: Metrics = {
+        "row_count": warehouse.replace(f"raw_{table}", observed.drop("_copies", *losses)),
         "column_count": len(rows.columns),
-        "duplicates_removed": observation.get["repeats"] or 0,
+        "duplicates_removed": (measures := observation.get)["repeats"] or 0,
     }
+    if unparsed := {name: measures[mark] for name, mark in marks.items()}:
+        metrics["unparsed_times"] = unparsed
+    if any(unparsed.values()):
+        logger.info("in raw_%s, values that are no time became null: %s", table, unparsed)
+    return metrics
 
 
 def ingest_file(warehouse: Warehouse, landing: str, file: LandingFile) -> Metrics:
     """Load one file and return its counts. An error is recorded as the job's failure and raised."""
     inputs, outputs = [landing_dataset(file.name)], [warehouse.dataset(f"raw_{file.table}")]
     with warehouse.events.record(f"ingest_{file.table}", inputs, outputs) as metrics:
-        metrics |= store_raw(warehouse, file.table, read_csv(warehouse.spark, f"{landing}/{file.name}", file.schema))
+        rows = read_csv(warehouse.spark, f"{landing}/{file.name}", file.schema, file.line_breaks)
+        metrics |= store_raw(warehouse, file.table, rows, file.time_columns, file.time_formats)
     return metrics
 
 

@@ -38,7 +38,7 @@ _NAMED = "struct<namespace string, name string>"
 DOCUMENT_SCHEMA = f"""eventType string, eventTime string, run struct<runId string, facets {_FACETS}>, job {_NAMED},
     inputs array<{_NAMED}>, outputs array<{_NAMED}>, producer string, schemaURL string"""
 
-Metrics = dict[str, int | bool | str]
+Metrics = dict[str, int | bool | str | dict[str, int]]
 
 # A dataset is given by a bare name, or by a mapping of ``namespace`` and ``name``.
 Dataset = str | Mapping[str, str]
