@@ -7,7 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tracemart.sources.extracts import SCHEMAS, stored_name
 from tracemart.sql_statements import statement
 
 # Unrounded results, whose last digits depend on the order of operations. All others must match exactly.
@@ -23,10 +22,8 @@ def connect(data_folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table of the data folder."""
     # Parquet statistics leave NaN out, and DuckDB would conclude from them that a column has none.
     database = duckdb.connect(config={"disabled_optimizers": "statistics_propagation"})
-    for name in map(stored_name, SCHEMAS):
-        path = Path(data_folder, f"{name}.parquet")
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_folder).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 

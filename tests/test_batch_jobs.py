@@ -4,6 +4,8 @@ The broken files are made up for the tests.
 """
 
 import json
+import logging
+from datetime import datetime
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -58,6 +60,14 @@ def test_an_unreadable_file_leaves_the_earlier_table_in_place(warehouse, tmp_pat
     assert rows_of(warehouse.read("raw_stock")) == [(5,)]
 
 
+def test_values_that_are_no_time_are_counted_per_column(warehouse, tmp_path):
+    (tmp_path / "log.csv").write_text("at,ship_date\n05/01/2023,2023-01-06\nsoon,x\nsoon,x\nNA,\n")
+    by_name = ingest_file(warehouse, str(tmp_path), LandingFile("log", "log.csv"))
+    named = ingest_file(warehouse, str(tmp_path), LandingFile("log", "log.csv", None, ["at"], ["%d/%m/%Y"]))
+    assert (by_name["unparsed_times"], named["unparsed_times"]) == ({"ship_date": 1}, {"at": 1})
+    assert rows_of(warehouse.read("raw_log")) == [(datetime(2023, 1, 5), "2023-01-06"), (None, "x"), (None, None)]
+
+
 def test_counts_stay_exact_when_tasks_are_retried(spark, warehouse):
     def fail_once(batches):
         yield from batches
@@ -69,7 +79,8 @@ def test_counts_stay_exact_when_tasks_are_retried(spark, warehouse):
     assert store_raw(warehouse, "ids", rows) == {"row_count": 60, "column_count": 1, "duplicates_removed": 40}
 
 
-def test_validation_publishes_whatever_it_can(spark, warehouse):
+def test_validation_publishes_whatever_it_can(spark, warehouse, caplog):
+    caplog.set_level(logging.INFO, "tracemart")
     for table in ("sound", "narrow", "unchecked"):
         warehouse.replace(f"raw_{table}", spark.range(3))
     suites = {"sound": [NotNull("id")], "narrow": [NotNull("absent")], "gone": [NotNull("id")]}
@@ -79,6 +90,7 @@ def test_validation_publishes_whatever_it_can(spark, warehouse):
         ("validated_sound", "checked", 3, 1, 1, True, False),
         ("validated_unchecked", "copied", 3, None, None, None, False),
     ]
+    assert "3 of 4 validated tables are not empty" in caplog.messages
     assert outcomes(warehouse)[:2] == [("validate_gone", "FAIL"), ("validate_narrow", "COMPLETE")]
     assert rows_of(warehouse.events.read().where("run.facets.metrics.fallback"), "job.name") == [("validate_narrow",)]
     assert rows_of(warehouse.check_results()) == [("sound", "id", "not_null", 3, 0, True)]
@@ -128,8 +140,20 @@ def test_a_broken_model_fails_before_anything_is_replaced(spark, warehouse):
     assert warehouse.read("ids").count() == 2
 
 
+def test_a_model_that_fails_while_it_is_written_leaves_the_last_good_table(spark, warehouse):
+    model = Model("shares", ["ids"], lambda ids: ids.selectExpr("6 div id AS share"))
+    for first in (1, 2, 3):
+        warehouse.replace("ids", spark.range(first, 4))
+        build_model(warehouse, model)
+    warehouse.replace("ids", spark.range(0, 4))
+    for _ in range(2):
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            build_model(warehouse, model)
+        assert rows_of(warehouse.read("shares")) == [(2,)]
+
+
 def test_a_table_whose_write_did_not_finish_does_not_exist(warehouse):
-    folder = Path(warehouse.folder("torn"))
+    folder = Path(warehouse.folder("torn"), "slot-1")
     folder.mkdir(parents=True)
     (folder / "part-0.parquet").touch()
     assert warehouse.tables() == []

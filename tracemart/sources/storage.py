@@ -28,16 +28,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    """The sorted names of the parent's entries that a glob pattern, such as ``*/x``, leads through."""
+def matching(spark: SparkSession, parent: str, pattern: str, step: int = 0) -> list[str]:
+    """The sorted names that a glob pattern under the parent, such as ``*/x``, leads through at one of its steps."""
     file_system, wanted = resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/" + pattern)
     depth = pattern.count("/") + 1
-    return sorted(found.getPath().toString().split("/")[-depth] for found in file_system.globStatus(wanted) or [])
-
-
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds a write that ran to its end."""
-    return exists(spark, f"{folder}/{_FINISHED}")
+    return sorted({found.getPath().toString().split("/")[step - depth] for found in file_system.globStatus(wanted) or []})
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -14,6 +14,9 @@ from tracemart.sources.event_log import EventLog
 
 DEFAULT_NAME = "wh"
 
+# An empty file of this name and a number publishes the rows beside it as that version of their table.
+_VERSION = "_VERSION-"
+
 
 class MissingTableError(LookupError):
     """The warehouse has no finished table of the requested name."""
@@ -23,7 +26,8 @@ class MissingTableError(LookupError):
 class Warehouse:
     """The tables under ``location``. In lineage events, table T is the dataset ``table://<name>/T``.
 
-    A table exists once its write has finished, so one left behind by a crashed job is never read.
+    A table has two slots. A new version is written to the idle one and published when it is whole, so the
+    table stays readable while it is replaced, and a job that fails leaves it as it was.
     With ``send``, the events of its jobs also go to a lineage collector as they happen.
     """
 
@@ -54,26 +58,37 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The sorted names of all tables."""
-        return storage.finished_folders(self.spark, f"{self.location}/tables")
+        return storage.matching(self.spark, f"{self.location}/tables", f"*/slot-*/{_VERSION}*")
+
+    def version(self, table: str) -> int:
+        """How many times the table has been published."""
+        markers = storage.matching(self.spark, self.folder(table), f"slot-*/{_VERSION}*", step=1)
+        return max((int(marker.removeprefix(_VERSION)) for marker in markers), default=0)
+
+    def _slot(self, table: str, version: int) -> str:
+        return f"{self.folder(table)}/slot-{version % 2}"
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
-        return storage.is_finished(self.spark, self.folder(table))
+        return self.version(table) > 0
 
     def preferred(self, table: str, fallback: str) -> str:
         """The name ``table`` if that table exists, else ``fallback``."""
         return table if self.has(table) else fallback
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows."""
-        if not self.has(table):
-            raise MissingTableError(f"there is no table {table} in {self.location}")
-        return self.spark.read.parquet(self.folder(table))
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The rows of the table's current version, or of the one before, which lasts until the next is begun."""
+        version = version or self.version(table)
+        if not storage.exists(self.spark, f"{self._slot(table, version)}/{_VERSION}{version}"):
+            raise MissingTableError(f"there is no table {table} in {self.location}, or not in that version")
+        return self.spark.read.parquet(self._slot(table, version))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Store the rows as the table, in place of any before, and return how many there are."""
         observed, observation = storage.measured(rows)
-        storage.replace_table(observed, self.folder(table), "parquet", *partition_by)
+        version = self.version(table) + 1
+        storage.replace_table(observed, self._slot(table, version), "parquet", *partition_by)
+        storage.write_text(self.spark, self._slot(table, version), f"{_VERSION}{version}", "")
         return observation.get["row_count"]
 
     def record(self, job: str, inputs: Iterable[str], output: str) -> AbstractContextManager[Metrics]:
