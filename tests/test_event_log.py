@@ -14,7 +14,7 @@ from tracemart.functions.events import metric
 from tracemart.lineage.delivery import deliver
 from tracemart.sources.collector_client import http_sender
 from tracemart.sources.event_documents import METRIC_MEMBERS
-from tracemart.sources.event_log import EventLog, read_events
+from tracemart.sources.event_log import EventLog, PostLog, read_events
 from tracemart.sources.extracts import read_source
 
 
@@ -58,7 +58,40 @@ def test_emptying_the_log_keeps_an_archive(spark, log):
         with log.record(job, ["in"], ["out"]):
             pass
     assert rows_of(log.read(), "job.name") == [("new",)] * 2
-    assert read_events(spark, log.folder).count() == 4
+    assert [read_events(spark, log.folder, archive=archive).count() for archive in (False, True)] == [2, 4]
+
+
+def test_event_ids_survive_appends_and_other_splits(spark, configure, log, events):
+    def identities(rows):
+        return rows_of(rows, "event_id", "event_time", "job.name")
+
+    log.append(events.union(events).coalesce(1))
+    before = identities(log.read())
+    assert len({event_id for event_id, *_ in before}) == len(before)
+    with log.record("later", ["in"], ["out"]):
+        pass
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    assert identities(read_events(spark, log.folder).where("job.name IS DISTINCT FROM 'later'")) == before
+
+
+def test_a_log_of_posts_keeps_them_whole_and_under_their_ids(spark, tmp_path):
+    bodies = {7: ' {\r\n"eventType": "START", "own": {"_eventId":1}}\n', -2: "{ }", 9: '{"eventType": 5}', 11: "[]"}
+    log = PostLog(spark, str(tmp_path / "posts"))
+    assert log.read().isEmpty()
+    log.append_posts(spark.createDataFrame(bodies.items(), "post_id long, body string"))
+    assert rows_of(log.read(), "event_id", "event_type") == [(-2, None), (7, "START"), (9, None)]
+    stored = [json.loads(line.value) for line in spark.read.text(log.folder, recursiveFileLookup=True).collect()]
+    assert all(json.loads(bodies[event.pop("_eventId")]) == event for event in stored)
+
+
+def test_undelivered_events_are_found_again_from_the_stored_outcomes(spark, log, tmp_path):
+    with log.record("first", ["in"], ["out"]):
+        pass
+    outcomes = deliver(log.read(), lambda document, _: 500 if "COMPLETE" in document else 200, str(tmp_path / "sent"))
+    with log.record("second", ["in"], ["out"]):
+        pass
+    undelivered = read_events(spark, log.folder).join(outcomes.where("NOT delivered"), ["event_id", "event_type"])
+    assert rows_of(undelivered.where("run_id = run.run_id"), "job.name", "event_type") == [("first", "COMPLETE")]
 
 
 def test_an_event_table_survives_being_stored_as_json(log, events):
@@ -92,7 +125,7 @@ def test_delivery_reports_every_event_and_sends_nothing_twice(events, tmp_path):
         return {"START": 200, "COMPLETE": 201, "FAIL": 202}[json.loads(document)["eventType"]]
 
     outcomes = deliver(events, send, str(tmp_path / "outcomes"), senders=3)
-    seen = set(rows_of(outcomes.join(events, "event_id"), "event_type", "status_code", "delivered"))
+    seen = set(rows_of(outcomes.join(events, "event_id"), events.event_type, "status_code", "delivered"))
     answered = {("START", 200, True), ("COMPLETE", 201, True), ("FAIL", 202, False)}
     assert seen == answered | {("complete", None, False), (None, None, False)}
     assert outcomes.count() == events.count()
@@ -107,7 +140,8 @@ def test_a_sender_that_hangs_costs_only_its_own_event(events, tmp_path, senders)
 
     hanging, following = (events.where(events.event_type == kind).limit(1) for kind in ("FAIL", "START"))
     outcomes = deliver(hanging.union(following), send, str(tmp_path / "outcomes"), timeout=0.5, senders=senders)
-    assert rows_of(outcomes.join(events, "event_id"), "event_type", "status_code") == [("FAIL", None), ("START", 200)]
+    answers = rows_of(outcomes.join(events, "event_id"), events.event_type, "status_code")
+    assert answers == [("FAIL", None), ("START", 200)]
 
 
 def test_the_http_sender_posts_json_and_returns_any_status(monkeypatch):

@@ -4,6 +4,7 @@ import random
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,21 @@ def test_only_two_spellings_of_a_real_time_parse(spark):
     assert evaluate(spark, times.parse_time, "text string", expected) == expected
 
 
+def test_further_formats_must_fit_exactly_and_name_a_real_time(spark):
+    formats = ["%Y-%m-%dT%H:%M:%S.%f", "%d.%m.%Y", "%d/%m/%Y %H:%M"]
+    expected = {
+        "2023-07-01": datetime(2023, 7, 1),
+        "2023-01-05T10:00:00.25": datetime(2023, 1, 5, 10, 0, 0, 250_000),
+        "29.02.2024": datetime(2024, 2, 29),
+        "10/03/2024 02:30": datetime(2024, 3, 10, 2, 30),
+    }
+    expected |= dict.fromkeys(["2023-01-05T10:00:00", "2023-01-05T10:00:00.1234567", "29.02.2023", "29x02x2024"])
+    expected |= dict.fromkeys(["1.2.2024", "01.02.0000", "10/03/2024 24:00", "29.02.2024\n", None])
+    assert evaluate(spark, lambda text: times.parse_time(text, formats), "text string", expected) == expected
+    with pytest.raises(ValueError, match="time format"):
+        times.parse_time(F.col("text"), ["%d %b %Y"])
+
+
 def test_event_times_need_utc_and_a_full_fraction_or_none(spark):
     expected = {
         "2024-01-02T03:04:05+00:00": datetime(2024, 1, 2, 3, 4, 5),
@@ -58,6 +74,8 @@ def test_days_count_midnights_and_durations_ignore_daylight_saving(spark):
 def test_amounts_add_like_the_decimals_they_are_written_as(spark):
     draw = random.Random(1)
     pairs = [(1.005, 0.0), (2.675, 0.0), (0.0025, 0.0025), (0.004, 0.0009), (123456789.125, 0.01)]
+    pairs += [(10.004999999999999, 0.0), (2.674999999999, 0.0), (0.004999999999999999, 1e-18)]
+    pairs += [(draw.uniform(0, 1000), draw.random()) for _ in range(200)]
     pairs += [(draw.randrange(10**6) / 1000, draw.randrange(10**6) / 10 ** draw.randrange(5)) for _ in range(500)]
     assert evaluate(spark, money.add_money, "a double, b double", pairs) == {pair: to_cents(*pair) for pair in pairs}
 
@@ -95,6 +113,13 @@ def test_a_text_must_be_exactly_one_json_object(spark):
     assert accepted == dict.fromkeys(objects, True) | dict.fromkeys(others, False)
 
 
+def test_large_unknown_members_do_not_matter_up_to_the_stated_limits(spark):
+    members = ['"' + "x" * 21_000_000 + '"', "[" * 2400 + "]" * 2400, "7" * 1200, "[" * 2600 + "]" * 2600]
+    rows = spark.createDataFrame([(f'{{"unknown": {member}}}',) for member in members], "text string")
+    accepted = rows.select(json_values.parse_object(F.col("text")).isNotNull()).collect()
+    assert [row[0] for row in accepted] == [True, True, True, False]
+
+
 def test_members_of_the_wrong_json_type_read_as_null(spark):
     schema = StructType.fromDDL("s string, n bigint, b boolean, l array<struct<s string>>")
     expected = {

@@ -11,6 +11,15 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 _STARTS_AS_OBJECT = r"\A[ \t\r\n]*\{"
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A variant holds at most 128 MiB, is built by recursion, and takes quadratic time over a number's digits.
+# So these limits are raised as far as is safe, and a text beyond them counts as no JSON.
+PARSER_LIMITS = {"maxStringLen": 2**27, "maxNestingDepth": 2_500, "maxNumLen": 100_000}
+
+
+def on_one_line(json_text: Column) -> Column:
+    """In valid JSON a line break can only be white space, so this changes nothing but the layout."""
+    return F.replace(F.replace(json_text, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+
 
 def parse_object(text: Column) -> Column:
     """The text as a variant; null unless it is exactly one JSON object.
@@ -20,7 +29,8 @@ def parse_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text)
     listed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    entries = F.when(text.rlike(_STARTS_AS_OBJECT), F.from_json(listed, "array<variant>", _STANDARD_JSON_ONLY))
+    options = _STANDARD_JSON_ONLY | PARSER_LIMITS
+    entries = F.when(text.rlike(_STARTS_AS_OBJECT), F.from_json(listed, "array<variant>", options))
 
     def first_if_alone(parsed: Column) -> Column:
         return F.when(F.get(parsed, 1).try_cast("bigint") == seal, parsed[0])

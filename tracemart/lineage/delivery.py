@@ -38,7 +38,7 @@ def _sending(send: Sender, timeout: float) -> Callable[[Iterator[pa.RecordBatch]
         try:
             for batch in batches:
                 statuses = pa.array(map(status_of, batch["document"].to_pylist()), pa.int64())
-                yield pa.record_batch({"event_id": batch["event_id"], "status_code": statuses})
+                yield batch.drop_columns("document").append_column("status_code", statuses)
         finally:
             signal.signal(signal.SIGALRM, earlier_handler)
 
@@ -54,14 +54,16 @@ def deliver(
 ) -> DataFrame:
     """Send every event, and return per ``event_id`` the ``status_code`` and whether it was ``delivered``.
 
+    Each outcome also has the event's ``run_id`` and ``event_type``, by which a collector knows it.
     An error in the sender, or overrunning ``timeout``, costs only that event, whose status is null. The
     outcomes are stored in the new ``outcomes_folder`` and read from there, so using them sends nothing
     again. A retried task does resend its events: delivery is at least once. ``senders`` sets the number
     of sending tasks, to go easy on a collector. By default every core sends.
     """
     shared_out = events.repartition(senders, "event_id") if senders else spread(events, "event_id")
-    documents = shared_out.select("event_id", to_document().alias("document"))
-    answers = documents.mapInArrow(_sending(send, timeout), "event_id bigint, status_code bigint")
+    documents = shared_out.select("event_id", "run.run_id", "event_type", to_document().alias("document"))
+    schema = "event_id bigint, run_id string, event_type string, status_code bigint"
+    answers = documents.mapInArrow(_sending(send, timeout), schema)
     outcomes = answers.withColumn("delivered", F.coalesce(F.col("status_code").isin(*STORED_STATUSES), F.lit(False)))
     outcomes.write.parquet(outcomes_folder)
     return events.sparkSession.read.schema(outcomes.schema).parquet(outcomes_folder)

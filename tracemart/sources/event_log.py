@@ -6,10 +6,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemart.functions.events import COMPLETE, FAIL, START
+from tracemart.functions.json_values import on_one_line
 from tracemart.sources import storage
 from tracemart.sources.collector_client import STORED_STATUSES, TIME_LIMIT_SECONDS, Sender
 from tracemart.sources.event_documents import (
@@ -27,25 +28,46 @@ from tracemart.sources.local_rows import local_table
 
 logger = logging.getLogger(__name__)
 
+# The member with which a log of posts ends each event, to keep its id.
+_ID_MEMBER = "_eventId"
+
+
+def _volume_numbers(spark: SparkSession, folder: str) -> list[int]:
+    names = (name.removeprefix("volume-") for name in storage.matching(spark, folder, "volume-*"))
+    return [int(name) for name in names if name.isdecimal()]
 
-def _arrival_columns() -> list[Column]:
-    """An ``event_id`` that tells the events of one read apart, and the file's time as ``received_at``."""
-    written = F.unix_micros("_metadata.file_modification_time")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return [
-        F.monotonically_increasing_id().alias("event_id"),
-        F.timestamp_add("microsecond", written, epoch).alias("received_at"),
-    ]
 
+def _read_texts(spark: SparkSession, folder: str, one_per_file: bool = False) -> DataFrame:
+    """Each text as ``value``, with its file's time as ``received_at`` and an ``event_id`` that later files leave alone.
 
-def read_events(spark: SparkSession, folder: str, one_per_file: bool = False) -> DataFrame:
+    The id is a hash of the file's path plus the line's number. Lines are numbered within Spark's splits of a file,
+    so that a large file needs no single task.
+    """
+    written = F.unix_micros("_metadata.file_modification_time")
+    lines = spark.read.text(folder, wholetext=one_per_file, recursiveFileLookup=True).select(
+        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.timestamp_add("microsecond", written, F.lit("1970-01-01").cast("timestamp_ntz")).alias("received_at"),
+        "value",
+    )
+    earlier = F.sum("count").over(Window.partitionBy("file").orderBy("split")) - F.col("count")
+    splits = lines.groupBy("file", "split").count().select("file", "split", earlier.alias("earlier_lines"))
+    placed = lines.withColumn("place", F.monotonically_increasing_id()).join(splits, ["file", "split"], "left")
+    number = F.col("earlier_lines") + F.row_number().over(Window.partitionBy("file", "split").orderBy("place"))
+    return placed.select((F.col("file") + number).alias("event_id"), "received_at", "value")
+
+
+def read_events(spark: SparkSession, folder: str, one_per_file: bool = False, archive: bool = False) -> DataFrame:
     """Any producer's JSON events anywhere under the folder as an event table, skipping what is no JSON object.
 
-    Files hold one event per line, or with ``one_per_file`` a single event of any number of lines.
+    Files hold one event per line, or with ``one_per_file`` a single event of any number of lines. Of an
+    :class:`EventLog`, only the current volume is read unless the ``archive`` is asked for too.
     """
-    texts = spark.read.text(folder, wholetext=one_per_file, recursiveFileLookup=True)
-    events = parse_documents(texts.select(*_arrival_columns(), "value"), "value")
-    return events.where("accepted").drop("value", "accepted")
+    if not archive and (volumes := _volume_numbers(spark, folder)):
+        folder = f"{folder}/volume-{max(volumes)}"
+    stated_id = F.regexp_extract(F.right("value", F.lit(40)), rf'"{_ID_MEMBER}":(-?[0-9]+)\}}\z', 1).try_cast("bigint")
+    texts = _read_texts(spark, folder, one_per_file).withColumn("event_id", F.coalesce(stated_id, "event_id"))
+    return parse_documents(texts, "value").where("accepted").drop("value", "accepted")
 
 
 @dataclass(frozen=True)
@@ -64,8 +86,7 @@ class EventLog:
     send: Sender | None = None
 
     def _volume(self, ahead: int = 0) -> str:
-        numbers = [int(name.removeprefix("volume-")) for name in storage.matching(self.spark, self.folder, "volume-*")]
-        return f"{self.folder}/volume-{max(numbers, default=0) + ahead}"
+        return f"{self.folder}/volume-{max(_volume_numbers(self.spark, self.folder), default=0) + ahead}"
 
     def reset(self) -> None:
         """Go on with an empty log."""
@@ -80,8 +101,10 @@ class EventLog:
         volume = self._volume()
         if not storage.exists(self.spark, volume):
             return local_table(self.spark, [], SCHEMAS["lineage_events"])
-        documents = self.spark.read.json(volume, DOCUMENT_SCHEMA, mode="FAILFAST")
-        return documents.select(*_arrival_columns(), *(value.alias(name) for name, value in event_columns().items()))
+        document = F.from_json("value", DOCUMENT_SCHEMA, {"mode": "FAILFAST"})
+        # Exploding a list of one keeps the optimizer from copying the parse into every filter.
+        documents = _read_texts(self.spark, volume).select("event_id", "received_at", F.inline(F.array(document)))
+        return documents.select("event_id", "received_at", *(value.alias(n) for n, value in event_columns().items()))
 
     @contextmanager
     def record(self, job: str, inputs: Sequence[Dataset], outputs: Sequence[Dataset]) -> Iterator[Metrics]:
@@ -120,3 +143,18 @@ class EventLog:
             return
         if status not in STORED_STATUSES:
             logger.warning("the collector refused an event with status %s", status)
+
+
+class PostLog(EventLog):
+    """A log that also takes the events of other producers, whole and as they were posted."""
+
+    def append_posts(self, posts: DataFrame) -> None:
+        """Add each ``body`` that is exactly one JSON object. Its ``post_id`` is stored with it as the event's id."""
+        members = F.regexp_replace(on_one_line(F.col("body")), r"\}\s*\z", "")
+        comma = F.when(members.rlike(r"\A\s*\{\s*\z"), "").otherwise(",")
+        line = F.concat(members, comma, F.lit(f'"{_ID_MEMBER}":'), F.col("post_id").cast("string"), F.lit("}"))
+        parse_documents(posts, "body").where("accepted").select(line).write.mode("append").text(self._volume())
+
+    def read(self) -> DataFrame:
+        """The log as an event table. A member of the wrong JSON type reads as absent."""
+        return read_events(self.spark, self.folder) if storage.exists(self.spark, self.folder) else super().read()

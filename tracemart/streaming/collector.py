@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.events import COMPLETE, entry_count, has_type, job_name, or_unnamed
+from tracemart.functions.json_values import on_one_line
 from tracemart.operators.partitioning import spread
 from tracemart.sources.event_documents import parse_documents
 from tracemart.streaming.jobs import StreamJob
@@ -17,15 +18,14 @@ def _parsed(posts: DataFrame) -> DataFrame:
 
 def _receipts(posts: DataFrame) -> DataFrame:
     details = {
-        # In valid JSON a line break can only be white space, so this changes nothing but the layout.
-        "line": F.replace(F.replace("body", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" ")),
         "job_name": job_name(),
         "event_type": or_unnamed(F.col("event_type")),
         "input_count": entry_count("inputs"),
         "output_count": entry_count("outputs"),
     }
     receipts = _parsed(posts).select(
-        "post_id", "accepted", *(F.when(F.col("accepted"), value).alias(name) for name, value in details.items())
+        *("post_id", "body", "accepted"),
+        *(F.when(F.col("accepted"), value).alias(name) for name, value in details.items()),
     )
     return receipts.withColumn("incomplete", has_type(COMPLETE) & (F.least("input_count", "output_count") == 0))
 
@@ -34,7 +34,8 @@ class EventCollector(StreamJob):
     """Appends each body that is exactly one JSON object, whole, to the log in ``<location>/events``.
 
     The result has one receipt per post: whether it was ``accepted``, and if so its job, type, numbers of
-    inputs and outputs, and whether it is a completion that lacks either.
+    inputs and outputs, and whether it is a completion that lacks either. Rejected bodies are kept apart,
+    in ``<location>/rejected``.
     """
 
     _RECEIPT_SCHEMA = """post_id bigint, accepted boolean, job_name string, event_type string, input_count bigint,
@@ -43,13 +44,15 @@ class EventCollector(StreamJob):
     def __init__(self, posts: DataFrame, location: str) -> None:
         super().__init__(posts.select("post_id", "body"), location)
         self.log = BatchFolders(self.spark, f"{location}/events", "value string", "text")
+        self.rejected = BatchFolders(self.spark, f"{location}/rejected", "post_id bigint, body string")
         self.receipts = BatchFolders(self.spark, f"{location}/receipts", self._RECEIPT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         receipts = _receipts(batch).persist()
         try:
-            self.log.write(batch_id, receipts.where("accepted").select("line"))
-            self.receipts.write(batch_id, receipts.drop("line"))
+            self.log.write(batch_id, receipts.where("accepted").select(on_one_line(F.col("body"))))
+            self.rejected.write(batch_id, receipts.where("NOT accepted").select("post_id", "body"))
+            self.receipts.write(batch_id, receipts.drop("body"))
         finally:
             receipts.unpersist()
 
