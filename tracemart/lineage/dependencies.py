@@ -17,10 +17,11 @@ from tracemart.functions.events import (
     job_name,
     log_order,
     metric,
+    sort_time,
 )
 from tracemart.functions.times import parse_utc_time
 from tracemart.lineage.graph import LAYERS, layer_of
-from tracemart.lineage.jobs import of_named_jobs
+from tracemart.lineage.jobs import of_named_jobs, with_last_write
 from tracemart.operators import graphs
 from tracemart.operators.joins import skew_join
 from tracemart.sources.scratch import materialize
@@ -91,6 +92,27 @@ def source_files_of_marts(events: DataFrame) -> DataFrame:
     return paths.select(F.col("origin").alias("mart"), F.col("node").alias("source_file"), "hops")
 
 
+def runs_behind_marts(events: DataFrame) -> DataFrame:
+    """Each ``mart`` with its last write and every completion that this rests on, at the fewest ``hops``.
+
+    A completion rests on the last earlier write of each of its inputs. One that reads a whole folder, ``.../*``,
+    only encloses a load, and is left out.
+    """
+    encloses_load = F.coalesce(F.exists(_named("inputs"), lambda name: name.endswith("/*")), F.lit(False))
+    completions = events.where(has_type(COMPLETE) & ~encloses_load)
+    runs = completions.select("event_id", sort_time(), *(_named(side).alias(side) for side in SIDES))
+    rests_on = with_last_write(runs, F.col("event_id")).selectExpr("event_id AS source", "previous AS target")
+
+    written = runs.select("event_id", "sort_time", F.explode("outputs").alias("mart"))
+    last_write = F.max(F.struct("sort_time", "event_id"))["event_id"].alias("origin")
+    starts = materialize(written.where(layer_of(F.col("mart")) == LAYERS["mart"]).groupBy("mart").agg(last_write))
+    paths = graphs.shortest_paths(materialize(rests_on.dropna().distinct()), starts.selectExpr("origin AS node"))
+
+    reached = skew_join(paths, starts, "origin", "inner").selectExpr("mart", "node AS event_id", "hops")
+    details = completions.select("event_id", job_name(), "event_time", metric("row_count"))
+    return skew_join(reached, details, "event_id", "inner").select("mart", *details.columns, "hops")
+
+
 def downstream_of(events: DataFrame, datasets: DataFrame) -> DataFrame:
     """The datasets in a one-column table and all they feed, with the nearest of them as ``cause``."""
     reached = graphs.nearest_origins(dependency_graph(events), datasets.toDF("node"))

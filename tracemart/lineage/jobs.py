@@ -71,38 +71,42 @@ def output_size_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def row_flow(events: DataFrame) -> DataFrame:
-    """Each completion from one ``source`` to one ``target``, with the rows it wrote and the rows it was given.
+def with_last_write(runs: DataFrame, write: Column) -> DataFrame:
+    """One row per run and input ``dataset``, with as ``previous`` the ``write`` of the last earlier run that wrote it.
 
-    Jobs count only their output, so ``rows_in`` is the count of the last completion before that wrote the
-    source alone. It is null if there was none.
+    The runs have ``sort_time``, ``event_id``, and ``inputs`` and ``outputs`` as sets of names. A run that reads its
+    own output reads it before it writes it.
     """
+    inputs, outputs = (F.coalesce(side, F.array()) for side in SIDES)
+    accesses = runs.select("*", F.posexplode(F.concat(inputs, outputs)).alias("step", "dataset"))
+    is_write = F.col("step") >= F.size(inputs)
+    accesses = accesses.withColumns({"is_write": is_write, "write": F.when(is_write, write)}).drop("step", *SIDES)
+    followed = with_previous(accesses, F.col("write"), [*_LOG_ORDER, "is_write"], ["dataset"])
+    return followed.where("NOT is_write").drop("is_write", "write")
+
 
-    def only(side: str) -> Column:
-        return F.when(F.array_size(dataset_set(side)) == 1, dataset_set(side)[0])
+def row_flow(events: DataFrame) -> DataFrame:
+    """Each completion that names an output, once per ``source`` that it read, with the rows it was given and wrote.
 
-    reports = events.where(has_type(COMPLETE) & metric("row_count").isNotNull() & only("outputs").isNotNull())
-    accesses = reports.select(
+    Jobs count only their output, so ``rows_in`` is the count of the last completion before that wrote the source.
+    It is null if there was none, or if that one has no count or shares it among several outputs. ``target`` lists
+    the outputs by name. ``rows_lost`` has a meaning only from one input to one output, and is null otherwise.
+    """
+    inputs, outputs = map(dataset_set, SIDES)
+    runs = events.where(has_type(COMPLETE) & (F.array_size(outputs) > 0)).select(
+        *("event_id", job_name(), sort_time(), metric("row_count"), inputs.alias("inputs"), outputs.alias("outputs")),
+        F.array_join(F.sort_array(outputs), ",").alias("target"),
+        ((F.array_size(inputs) == 1) & (F.array_size(outputs) == 1)).alias("is_one_to_one"),
+    )
+    write = F.struct(F.when(F.array_size("outputs") == 1, F.col("row_count")).alias("rows"))
+    return with_last_write(runs, write).select(
         "event_id",
-        job_name(),
-        sort_time(),
-        only("outputs").alias("target"),
-        metric("row_count"),
-        F.posexplode(F.array(only("inputs"), only("outputs"))).alias("step", "dataset"),
-    ).where(F.col("dataset").isNotNull())
-    is_write = F.col("step") == 1
-    return (
-        with_previous(accesses, F.when(is_write, F.col("row_count")), [*_LOG_ORDER, "step"], ["dataset"])
-        .where(~is_write)
-        .select(
-            "event_id",
-            "job_name",
-            F.col("dataset").alias("source"),
-            "target",
-            F.col("previous").alias("rows_in"),
-            F.col("row_count").alias("rows_out"),
-            (F.col("previous") - F.col("row_count")).alias("rows_lost"),
-        )
+        "job_name",
+        F.col("dataset").alias("source"),
+        "target",
+        F.col("previous.rows").alias("rows_in"),
+        F.col("row_count").alias("rows_out"),
+        F.when(F.col("is_one_to_one"), F.col("previous.rows") - F.col("row_count")).alias("rows_lost"),
     )
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tracemart.functions.events import SIDES, dataset_names, metric
 from tracemart.lineage import dependencies, diagnosis, graph, jobs, runs
 from tracemart.operators.partitioning import spread
+from tracemart.plans.cataloguing import refresh_catalog
 from tracemart.sources.event_documents import ERROR_FACET, METRICS_FACET, has_metrics, parse_documents
-from tracemart.sources.event_log import EventLog
+from tracemart.sources.event_log import EventLog, PostLog
 from tracemart.sources.extracts import read_source
 from tracemart.sources.scratch import scratch_folder
+from tracemart.sources.warehouse import Warehouse
 
 
 def _events(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -55,6 +57,15 @@ def event_scan(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
+def dataset_catalog(spark: SparkSession, data_folder: str, location: str | None = None) -> DataFrame:
+    """Store the accepted posts as a fresh log, and from that a catalog of each dataset's writers and readers."""
+    location = location or scratch_folder(spark)
+    log = PostLog(spark, f"{location}/posts")
+    log.reset()
+    log.append_posts(spread(read_source(spark, data_folder, "lineage_posts"), "post_id"))
+    return refresh_catalog(log.read(), Warehouse(spark, location))
+
+
 def event_timeline(spark: SparkSession, data_folder: str) -> DataFrame:
     """The whole log in time order, numbered from the oldest and from the newest event."""
     return diagnosis.timeline(_events(spark, data_folder))
@@ -116,7 +127,7 @@ def row_count_changes(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def job_row_flow(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Rows in and rows out of each run that turns one dataset into another, to see where rows get lost."""
+    """The rows that each run wrote beside those that each of its inputs had, to see where rows get lost."""
     return jobs.row_flow(_events(spark, data_folder))
 
 
@@ -140,6 +151,11 @@ def stale_datasets(spark: SparkSession, data_folder: str) -> DataFrame:
     return dependencies.outdated(_events(spark, data_folder))
 
 
+def mart_provenance(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every mart with the very runs that made the data of its last write."""
+    return dependencies.runs_behind_marts(_events(spark, data_folder))
+
+
 def upstream_sources(spark: SparkSession, data_folder: str) -> DataFrame:
     """Every mart with all the source files that its data comes from."""
     return dependencies.source_files_of_marts(_events(spark, data_folder))

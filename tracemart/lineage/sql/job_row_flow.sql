@@ -1,11 +1,12 @@
 -- uses: flat_events
-WITH reports AS (
+WITH runs AS (
     SELECT event_id, job_name, place, metrics.row_count AS row_count,
-        list_distinct(input_names) AS sources, list_distinct(output_names) AS targets
+        list_distinct(input_names) AS sources, list_sort(list_distinct(output_names)) AS targets
     FROM flat_events
-    WHERE event_type = 'COMPLETE' AND metrics.row_count IS NOT NULL AND len(targets) = 1
+    WHERE event_type = 'COMPLETE' AND len(targets) > 0
 )
-SELECT reader.event_id, reader.job_name, reader.sources[1] AS source, reader.targets[1] AS target,
-    writer.row_count AS rows_in, reader.row_count AS rows_out, rows_in - rows_out AS rows_lost
-FROM (FROM reports WHERE len(sources) = 1) reader
-ASOF LEFT JOIN reports writer ON writer.targets[1] = reader.sources[1] AND writer.place < reader.place
+SELECT reader.event_id, reader.job_name, source, array_to_string(reader.targets, ',') AS target,
+    if(len(writer.targets) = 1, writer.row_count, NULL) AS rows_in, reader.row_count AS rows_out,
+    if(len(reader.sources) = 1 AND len(reader.targets) = 1, rows_in - rows_out, NULL) AS rows_lost
+FROM (SELECT *, unnest(sources) AS source FROM runs) reader
+ASOF LEFT JOIN (SELECT *, unnest(targets) AS written FROM runs) writer ON written = source AND writer.place < reader.place
