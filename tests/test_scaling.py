@@ -5,12 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tracemart.analytics import queries as analytics
 from tracemart.lineage import queries as lineage
+from tracemart.models import fact
 from tracemart.models import queries as models
+from tracemart.operators import partitioning
 from tracemart.operators.joins import skew_join
 from tracemart.operators.partitioning import spread
 from tracemart.quality import queries as quality
+from tracemart.sources.extracts import read_source, source_path
+from tracemart.sql_statements import statement
 
 
 @pytest.fixture
@@ -24,12 +29,37 @@ def plan_of(capsys, configure):
     return explain
 
 
+def measures_of_hot_orders(spark, data_folder):
+    staged = (stage(spark, data_folder) for stage in (models.stg_orders, models.stg_order_items, models.stg_order_payments))
+    return fact.with_measures(*staged, together=False)
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize(("query", "exchanges"), [(models.item_rollup, 1), (models.fact_orders, 6), (models.monthly_kpis, 7)])
+def test_the_lines_of_ordinary_orders_are_shuffled_once(spark, sample_data, plan_of, query, exchanges):
+    plan = plan_of(query(spark, sample_data))
+    assert (plan.count("Exchange"), plan.count("src_order_items")) == (exchanges, 1)
+    assert not re.findall(r"Expand.*(?:product_id|total_paid)|Broadcast|Cartesian|Python|Pandas|Arrow", plan)
+
+
+@pytest.mark.parametrize("query", [models.item_rollup, models.fact_orders])
+def test_a_hot_order_is_combined_in_steps_with_the_same_result(spark, sample_data, plan_of, monkeypatch, tmp_path, query):
+    monkeypatch.setattr(partitioning, "HOT_ROWS", 1000)
+    for table in ("orders", "customers", "order_items", "order_payments"):
+        rows = read_source(spark, sample_data, table)
+        if table != "customers":
+            rows = rows.withColumn("order_id", F.expr("if(hash(order_id) % 3 = 0, 'hot', order_id)"))
+        rows.write.parquet(source_path(str(tmp_path), table))
+    result = query(spark, str(tmp_path))
+    assert re.search(r"Not\(EqualTo\(order_id,hot\)\).*Expand.*EqualTo\(order_id,hot\)", plan_of(result), re.DOTALL)
+    assert_matches_sql(result, statement(query.__name__), str(tmp_path))
+
+
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize(
     "query",
     [
-        models.fact_orders,
-        models.monthly_kpis,
+        measures_of_hot_orders,
         models.category_monthly_sales,
         models.on_time_by_seller,
         models.join_coverage,

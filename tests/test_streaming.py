@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
@@ -11,6 +12,7 @@ from tests.comparison import assert_matches_sql, ordered, rows_of
 from tracemart.operators.checks import NotNull, Unique
 from tracemart.sources.event_log import read_events
 from tracemart.sql_statements import statement
+from tracemart.streaming import summaries
 from tracemart.streaming.catalog import JOBS, open_job
 from tracemart.streaming.raw_tables import RunningChecks
 from tracemart.streaming.sinks import BatchFolders, KeyedTable
@@ -26,6 +28,7 @@ STATEMENTS = {
     "monthly-kpis": "monthly_kpis",
 }
 TABLES = awkward_data.tables()
+CUSTOMERS = {"customers": TABLES["customers"]}
 
 
 def deliver_third(folder, tables, part):
@@ -77,12 +80,34 @@ def test_a_key_that_repeats_in_a_later_batch_makes_its_first_row_unexpected_too(
 
 
 @pytest.mark.parametrize("name", ["ingest-items", "order-checks"])
-def test_one_run_over_several_batches_keeps_only_the_last_of_its_arrivals(spark, awkward, tmp_path, name):
+def test_one_run_over_several_batches_keeps_no_copy_of_its_input(spark, awkward, tmp_path, name):
     for part in range(3):
         data = deliver_third(tmp_path / "data", JOBS[name][1], part)
     result = open_job(spark, name, data, str(tmp_path / "job"), batch_bytes=1).catch_up()
     assert_matches_sql(result, statement(STATEMENTS[name]), awkward)
-    assert [path.name for path in (tmp_path / "job" / "arrivals").iterdir()] == ["batch=2"]
+    assert {path.name for path in (tmp_path / "job").iterdir()} <= {"checkpoint", "table", "results", "repeated_keys"}
+
+
+def test_a_late_row_for_the_oldest_order_costs_no_more_as_the_stream_ages(spark, monkeypatch, tmp_path):
+    def table_of(name, rows):
+        return pa.Table.from_pylist(rows, TABLES[name].schema)
+
+    for part in range(5):
+        order = {"order_status": "delivered", "order_purchase_timestamp": f"2024-0{part + 1}-15"}
+        orders = [order | {"order_id": f"{part}-{number}"} for number in range(200)]
+        payments = [{"order_id": "0-0", "payment_type": ("boleto", "credit_card")[part % 2], "payment_value": part + 1}]
+        items = [{"order_id": f"0-{part}", "product_id": "p", "freight_value": 0.004}]
+        rows = {"orders": orders, "order_items": items, "order_payments": payments}
+        data = awkward_data.write_folder(tmp_path / "data", {name: table_of(name, rows[name]) for name in rows}, part)
+
+    monkeypatch.setattr(summaries, "ROWS_PER_BUCKET", 20)
+    job, opened = open_job(spark, "monthly-kpis", data, str(tmp_path / "job"), batch_bytes=1), []
+    find = job.rollups.folders
+    job.rollups.folders = lambda known: opened.append(find(known)) or opened[-1]
+    assert_matches_sql(job.catch_up(), statement("monthly_kpis"), awkward_data.write_folder(tmp_path / "data", CUSTOMERS))
+    rows_read = [spark.read.parquet(*folders).count() for folders in opened]
+    assert len(rows_read) == 4
+    assert max(rows_read) < 50
 
 
 def test_the_collector_stores_every_accepted_event_whole(spark, tmp_path):
@@ -95,6 +120,8 @@ def test_the_collector_stores_every_accepted_event_whole(spark, tmp_path):
     assert job.log.batch_ids() == [0, 1, 2]
     assert sorted(repr(json.loads(text)) for text in stored) == sorted(repr(json.loads(text)) for text in posted)
     assert read_events(spark, str(tmp_path / "job" / "events")).count() == len(accepted)
+    rejected = [(post["post_id"], post["body"]) for post in TABLES["lineage_posts"].to_pylist()]
+    assert rows_of(job.rejected.read()) == ordered(post for post in rejected if post[0] not in accepted)
 
 
 def test_a_job_that_keeps_running_takes_up_files_as_they_arrive(spark, awkward, tmp_path):

@@ -1,45 +1,60 @@
 """The order fact: every staged order with its customer's place and its item and payment measures.
 
 The parts can be combined one by one, so that a report reads only the tables it needs.
+
+There are two plans with the same result. The rows of an ordinary order are shuffled once, to one task, where they
+are deduplicated, rolled up and joined. The rows of a hot order are combined step by step, so that no task gets them all.
 """
 
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.money import sum_cents, sum_money
 from tracemart.functions.ordering import nulls_last_key
+from tracemart.models.staging import STAGES
+from tracemart.operators.cleaning import distinct_rows
 from tracemart.operators.joins import skew_join
+from tracemart.operators.partitioning import hot_keys
+from tracemart.operators.reshaping import stack
 
 # Measures that are 0 for an order without lines or payments. The other payment measures stay null.
 ZERO_WHEN_ABSENT = ("item_count", "product_count", "seller_count", "subtotal", "total_freight", "total_paid")
 
 
-def roll_up_items(items: DataFrame) -> DataFrame:
-    """Per order: its units, distinct products and sellers, goods value, freight and sum of line totals."""
+def roll_up_items(items: DataFrame, together: bool = False) -> DataFrame:
+    """Per order: its units, distinct products and sellers, goods value, freight and sum of line totals.
+
+    If each order's lines are ``together`` in one task already, its distinct values are counted in place.
+    """
+
+    def distinct(name: str) -> Column:
+        return F.size(F.collect_set(name)).cast("bigint") if together else F.count_distinct(name)
+
     return items.groupBy("order_id").agg(
         F.count("*").alias("item_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_distinct("seller_id").alias("seller_count"),
+        distinct("product_id").alias("product_count"),
+        distinct("seller_id").alias("seller_count"),
         sum_money(F.col("price")).alias("subtotal"),
         sum_money(F.col("freight")).alias("total_freight"),
         (sum_cents(F.col("line_total")) / 100).alias("items_total"),
     )
 
 
-def roll_up_payments(payments: DataFrame) -> DataFrame:
-    """Per order: what was paid, in how many payments and instalments, and the largest payment's type.
+def payment_precedence() -> Column:
+    """A key that is lowest for an order's largest payment; among equals the earliest in sequence, then by type."""
+    return nulls_last_key(-F.col("amount"), F.col("payment_sequential"), F.col("payment_type"))
 
-    Among equally large payments the earliest in sequence decides, then the lowest type.
-    """
-    largest_first = nulls_last_key(-F.col("amount"), F.col("payment_sequential"), F.col("payment_type"))
+
+def roll_up_payments(payments: DataFrame) -> DataFrame:
+    """Per order: what was paid, in how many payments and instalments, and the largest payment's type."""
     return payments.groupBy("order_id").agg(
         (sum_cents(F.col("amount")) / 100).alias("total_paid"),
         F.count("*").alias("payment_count"),
         F.max("installments").alias("max_installments"),
-        F.min_by("payment_type", largest_first).alias("payment_type"),
+        F.min_by("payment_type", payment_precedence()).alias("payment_type"),
     )
 
 
@@ -56,20 +71,38 @@ def with_customer_place(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return skew_join(orders, places, "customer_id")
 
 
-def with_measures(orders: DataFrame, items: DataFrame | None = None, payments: DataFrame | None = None) -> DataFrame:
+def with_measures(
+    orders: DataFrame, items: DataFrame | None = None, payments: DataFrame | None = None, together: bool = False
+) -> DataFrame:
     """Add ``on_time`` and the measures of the order's staged items, staged payments or both.
 
-    Both are reduced to one row per order first, so lines never multiply payments. The two rollups come
-    out partitioned alike and are merged in place, which leaves one join for the orders to go through.
+    Both are reduced to one row per order first, so lines never multiply payments. If each order's rows are
+    ``together`` in one task already, nothing is shuffled.
+    """
+    rollups = [] if items is None else [roll_up_items(items, together).drop("items_total")]
+    rollups += [] if payments is None else [roll_up_payments(payments)]
+    measured = orders.withColumn("on_time", is_on_time())
+    for rollup in rollups:
+        measured = measured.join(rollup, "order_id", "left") if together else skew_join(measured, rollup, "order_id")
+    return measured.fillna(0, [name for rollup in rollups for name in rollup.columns if name in ZERO_WHEN_ABSENT])
+
+
+def by_order(build: Callable[..., DataFrame], tables: Mapping[str, DataFrame], staged: bool = True) -> DataFrame:
+    """Apply ``build`` to the tables by the plan that suits each order. It is told which by ``together``.
+
+    Tables that are not ``staged`` yet are the extracts of these names, and are staged on the way.
     """
-    rollups = []
-    if items is not None:
-        rollups.append(roll_up_items(items).drop("items_total"))
-    if payments is not None:
-        rollups.append(roll_up_payments(payments))
-    measures = reduce(lambda left, right: left.join(right, "order_id", "full"), rollups)
-    joined = skew_join(orders.withColumn("on_time", is_on_time()), measures, "order_id")
-    return joined.fillna(0, [name for name in ZERO_WHEN_ABSENT if name in measures.columns])
+
+    def plan(chosen: Column, together: bool) -> DataFrame:
+        parts = {name: rows.where(chosen) for name, rows in tables.items()}
+        parts = {name: rows.repartition("order_id") if together else rows for name, rows in parts.items()}
+        ready = (rows if staged else STAGES[name](distinct_rows(rows)) for name, rows in parts.items())
+        return build(*ready, together=together)
+
+    if not (hot := hot_keys(stack(rows.select("order_id") for rows in tables.values()))):
+        return plan(F.lit(True), together=True)
+    is_hot = F.col("order_id").isin(hot)
+    return plan(~is_hot, together=True).unionByName(plan(is_hot, together=False))
 
 
 def order_fact(
@@ -78,9 +111,16 @@ def order_fact(
     items: DataFrame,
     payments: DataFrame,
     processed_at: datetime | None = None,
+    staged: bool = True,
 ) -> DataFrame:
-    """One row per staged order row of any status, stamped with the UTC time of the run, by default now."""
+    """One row per staged order row of any status, stamped with the UTC time of the run, by default now.
+
+    The customers are always staged. The other tables may be extracts, as in :func:`by_order`.
+    """
     stamp = processed_at or datetime.now(UTC)
     stamp = stamp.astimezone(UTC).replace(tzinfo=None) if stamp.tzinfo else stamp
-    fact = with_measures(with_customer_place(orders, customers), items, payments)
+    measured = by_order(with_measures, {"orders": orders, "order_items": items, "order_payments": payments}, staged)
+    first_measure = measured.columns.index("on_time")
+    own, added = measured.columns[:first_measure], measured.columns[first_measure:]
+    fact = with_customer_place(measured, customers).select(*own, "customer_city", "customer_state", *added)
     return fact.withColumn("processed_at", F.lit(stamp.isoformat()).cast("timestamp_ntz"))

@@ -19,6 +19,9 @@ MART_SCHEMA = """month timestamp_ntz, year_month string, order_count bigint, cus
 # The label of a group whose rows have no value to group by.
 UNKNOWN = "unknown"
 
+# The columns that count orders by their main way of paying.
+PAYMENT_MIX = {"card_orders": "credit_card", "boleto_orders": "boleto"}
+
 
 def delivered(orders: DataFrame) -> DataFrame:
     """The delivered orders that have a purchase time, with its ``month``."""
@@ -26,25 +29,19 @@ def delivered(orders: DataFrame) -> DataFrame:
     return kept.withColumn("month", month_start(F.col("purchased_at")))
 
 
-def order_totals() -> list[Column]:
-    """Aggregates over fact rows, each of which adds up over separate sets of orders."""
+def delivery_totals() -> list[Column]:
+    """The aggregates over fact rows that need neither lines nor payments."""
     return [
         F.count("*").alias("fact_rows"),
-        F.count_distinct("order_id").alias("order_count"),
-        sum_cents(F.col("total_paid")).alias("paid_cents"),
-        sum_cents(F.col("total_freight")).alias("freight_cents"),
-        F.sum("item_count").alias("total_items"),
         F.count("on_time").alias("flagged_rows"),
         F.count_if("on_time").alias("on_time_rows"),
         F.count("delivery_days").alias("timed_rows"),
         F.sum("delivery_days").alias("days"),
-        F.count_if(F.col("payment_type") == "credit_card").alias("card_orders"),
-        F.count_if(F.col("payment_type") == "boleto").alias("boleto_orders"),
     ]
 
 
 def kpis_of_totals(totals: DataFrame, keys: Sequence[str] = ("month",)) -> DataFrame:
-    """The keys, ``year_month`` and eleven KPIs, from :func:`order_totals` and a ``customer_count``."""
+    """The keys, ``year_month`` and eleven KPIs, from the totals of each group."""
     rows = F.col("fact_rows")
     return totals.select(
         *keys,
@@ -64,8 +61,17 @@ def kpis_of_totals(totals: DataFrame, keys: Sequence[str] = ("month",)) -> DataF
 
 
 def _totals(fact: DataFrame, *keys: str) -> DataFrame:
-    customers = F.count_distinct("customer_id").alias("customer_count")
-    return delivered(fact).groupBy(*keys).agg(*order_totals(), customers)
+    """Distinct ids are counted apart from the sums, so that only narrow rows are shuffled for them."""
+    groups = delivered(fact).groupBy(*keys)
+    sums = groups.agg(
+        *delivery_totals(),
+        sum_cents(F.col("total_paid")).alias("paid_cents"),
+        sum_cents(F.col("total_freight")).alias("freight_cents"),
+        F.sum("item_count").alias("total_items"),
+        *(F.count_if(F.col("payment_type") == kind).alias(name) for name, kind in PAYMENT_MIX.items()),
+    )
+    ids = groups.agg(*(F.count_distinct(f"{name}_id").alias(f"{name}_count") for name in ("order", "customer")))
+    return sums.join(ids, list(keys))
 
 
 def kpis_by_month(fact: DataFrame) -> DataFrame:

@@ -13,6 +13,10 @@ from tracemart.sources.extracts import read_source
 SNAPSHOT_TIME = datetime(2025, 7, 1)
 
 
+def _extracts(spark: SparkSession, data_folder: str, *tables: str) -> dict[str, DataFrame]:
+    return {table: read_source(spark, data_folder, table) for table in tables}
+
+
 def _orders_with_repeats(spark: SparkSession, data_folder: str) -> DataFrame:
     """Staged orders for reports that take each id once anyway, which saves removing repeated rows."""
     return staging.stage_orders(read_source(spark, data_folder, "orders"))
@@ -40,7 +44,7 @@ def stg_order_payments(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def item_rollup(spark: SparkSession, data_folder: str) -> DataFrame:
     """Each order's units, products, sellers, goods value, freight and line totals."""
-    return fact.roll_up_items(stg_order_items(spark, data_folder))
+    return fact.by_order(fact.roll_up_items, _extracts(spark, data_folder, "order_items"), staged=False)
 
 
 def payment_rollup(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -50,21 +54,14 @@ def payment_rollup(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, data_folder: str, processed_at: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each order with its customer's place, its punctuality and its item and payment measures."""
-    return fact.order_fact(
-        stg_orders(spark, data_folder),
-        stg_customers(spark, data_folder),
-        stg_order_items(spark, data_folder),
-        stg_order_payments(spark, data_folder),
-        processed_at,
-    )
+    orders, items, payments = _extracts(spark, data_folder, "orders", "order_items", "order_payments").values()
+    return fact.order_fact(orders, stg_customers(spark, data_folder), items, payments, processed_at, staged=False)
 
 
 def monthly_kpis(spark: SparkSession, data_folder: str) -> DataFrame:
     """Orders, customers, revenue, ticket, freight, items, punctuality and payment mix per month."""
-    measured = fact.with_measures(
-        stg_orders(spark, data_folder), stg_order_items(spark, data_folder), stg_order_payments(spark, data_folder)
-    )
-    return kpis.kpis_by_month(measured)
+    extracts = _extracts(spark, data_folder, "orders", "order_items", "order_payments")
+    return kpis.kpis_by_month(fact.by_order(fact.with_measures, extracts, staged=False))
 
 
 def state_monthly_kpis(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -1,6 +1,15 @@
-"""Giving every core a share of work that is heavy per row."""
+"""Giving every core a fair share of the work."""
+
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Fewer rows of one key than this are never too many for a task.
+HOT_ROWS = 100_000
+
+# A key with that many rows is expected so often in the sample, which makes it all but impossible to miss.
+_SAMPLED_HOT_ROWS = 200
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -11,3 +20,16 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores, key)
+
+
+def hot_keys(keys: DataFrame) -> list[Any]:
+    """The values of a one-column table that would overload a task, as a sample shows them.
+
+    Such a value has more than an even share of the rows per shuffle partition, so there are fewer than partitions.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = keys.toDF("key").dropna().sample(fraction=min(_SAMPLED_HOT_ROWS / HOT_ROWS, 1.0), seed=0)
+    frequent = sample.groupBy("key").count().where(F.col("count") >= min(_SAMPLED_HOT_ROWS, HOT_ROWS) / 2)
+    leaders = frequent.orderBy(F.desc("count")).limit(partitions).collect()
+    even_share = sample.count() / partitions if leaders else 0
+    return [key for key, count in leaders if count > even_share]

@@ -6,76 +6,81 @@ digest per row with the times of the first and last micro-batch that brought it.
 pass by the state, together with a *notice* for each digest that an earlier batch has already seen.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.text import column
 from tracemart.operators.cleaning import nan_to_null
-from tracemart.operators.joins import skew_join
 from tracemart.operators.reshaping import stack
 from tracemart.sources.scratch import materialize, materialize_measured
-from tracemart.streaming.sinks import BatchFolders
 
 _FULL_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
+# A key's digest is cut to this length, which tells it from a row's.
+_KEY_DIGEST_BYTES = 16
+
+
+class Arrived(NamedTuple):
+    """A micro-batch's distinct ``new`` rows, and its ``time``, which is None if it is empty.
+
+    ``known`` has the batch's keys that earlier batches had too, each with the time of the latest of those as
+    ``_seen_before``. It is None if there are no such keys.
+    """
+
+    new: DataFrame
+    known: DataFrame | None
+    time: int | None
+
+
+def _digest(*values: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), _FULL_TIMES), 256))
+
 
 def _key_digest(key: str) -> Column:
-    """A short hash is enough for a key: a collision would only cause a needless look into the history."""
-    return F.when(F.col(key).isNotNull(), F.unhex(F.hex(F.xxhash64(key))))
+    return F.substring(F.unhex(F.sha2(column(key).cast("string"), 256)), 1, _KEY_DIGEST_BYTES)
 
 
-def _notices(rows: DataFrame, digests: Column) -> DataFrame:
-    """A stream of those digests in a micro-batch that an earlier one had too, with when they were first seen."""
+def _notices(rows: DataFrame, digests: Column, has_keys: bool) -> DataFrame:
+    """A stream of those digests in a micro-batch that an earlier one had too; for a key's, with when that last was."""
+    time = F.col("_batch_time")
+    key_times = F.collect_set(F.when(F.octet_length("_digest") == _KEY_DIGEST_BYTES, time))
+    seen_before = F.get(F.sort_array(key_times, asc=False), 1) if has_keys else F.lit(None).cast("bigint")
     return (
-        rows.select(F.explode(digests).alias("_digest"), "_batch_time")
+        rows.select(F.explode(digests).alias("_digest"), time)
         .where(F.col("_digest").isNotNull())
         .groupBy("_digest")
-        .agg(F.min("_batch_time").alias("_first_seen"), F.max("_batch_time").alias("_last_seen"))
-        .where(F.col("_first_seen") != F.col("_last_seen"))
-        .drop("_last_seen")
+        .agg((F.min(time) != F.max(time)).alias("_recurs"), seen_before.alias("_seen_before"))
+        .where("_recurs")
+        .drop("_recurs")
     )
 
 
 class Arrivals:
     """Finds the new rows in each micro-batch of ``updates``, a stream for update mode. NaN counts as null.
 
-    With a ``key``, the state also remembers when each value of that column was first seen. Every batch
-    stays in the folder until it is forgotten.
+    With a ``key``, the state also remembers which batches had each value of that column. No row outlasts its batch.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, key: str | None = None) -> None:
+    def __init__(self, stream: DataFrame, key: str | None = None) -> None:
         self._key = key
         self._columns = list(map(column, stream.columns))
-        self._row_digest = F.unhex(F.sha2(F.to_json(F.struct(*self._columns), _FULL_TIMES), 256))
         # In a stream, the current time is that of the micro-batch, and a replay sees the same one again.
         rows = nan_to_null(stream).withColumn("_batch_time", F.unix_micros(F.current_timestamp()))
-        digests = F.array(self._row_digest, _key_digest(key)) if key else F.array(self._row_digest)
-        self.updates = stack([rows, _notices(rows, digests)], pad=True)
-        self._batches = BatchFolders(stream.sparkSession, folder, self.updates.schema)
-
-    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-        """The batch's distinct new rows, and those of their keys that earlier rows have too, if there are any."""
-        notice_count = self._batches.write(batch_id, batch.distinct(), notices=F.count("_digest"))["notices"]
-        stored = self._batches.read([batch_id])
+        digests = F.array(_digest(*self._columns), *([_key_digest(key)] if key else []))
+        self.updates = stack([rows, _notices(rows, digests, bool(key))], pad=True)
+
+    def sort_out(self, batch: DataFrame) -> Arrived:
+        """What is new in one micro-batch of the updates. The tables lie in the batch's scratch folders."""
+        measures = {"notices": F.count("_digest"), "known": F.count("_seen_before"), "time": F.max("_batch_time")}
+        stored, measured = materialize_measured(batch.distinct(), **measures)
         rows = stored.where(F.col("_digest").isNull()).select(*self._columns)
-        if not notice_count:
-            return rows, None
-        notices = stored.where(F.col("_digest").isNotNull()).select("_digest", "_first_seen")
-        new = rows.withColumn("_digest", self._row_digest).join(notices, "_digest", "left_anti").drop("_digest")
-        if not self._key:
-            return new, None
-        new = materialize(new)
-        keys = new.select(self._key, _key_digest(self._key).alias("_digest")).distinct()
-        known, measures = materialize_measured(keys.join(notices, "_digest").drop("_digest"))
-        return new, known if measures["row_count"] else None
-
-    def earlier_rows(self, known: DataFrame, batch_id: int) -> DataFrame:
-        """The distinct rows that the known keys of :meth:`add` had before. Reads back only as far as the oldest key."""
-        (since,) = known.agg(F.min("_first_seen")).first()
-        history = self._batches.read(self._batches.batch_ids(before=batch_id))
-        recent = history.where(F.col("_batch_time") >= since).select(*self._columns)
-        return materialize(skew_join(recent, known.select(self._key), self._key, "left_semi").distinct())
-
-    def forget(self, before: int) -> None:
-        """Free the space of earlier batches, for a job that never asks for earlier rows."""
-        self._batches.discard(before)
+        if not measured["notices"]:
+            return Arrived(rows, None, measured["time"])
+        notices = stored.where(F.col("_digest").isNotNull()).select("_digest", "_seen_before")
+        new = rows.withColumn("_digest", _digest(*self._columns)).join(notices, "_digest", "left_anti").drop("_digest")
+        if not measured["known"]:
+            return Arrived(new, None, measured["time"])
+        keys = rows.select(column(self._key)).distinct().withColumn("_digest", _key_digest(self._key))
+        return Arrived(materialize(new), materialize(keys.join(notices, "_digest").drop("_digest")), measured["time"])

@@ -4,49 +4,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracemart.models.fact import with_measures
-from tracemart.models.kpis import MART_SCHEMA, delivered, kpis_of_totals, order_totals
+from tracemart.functions.money import DUST_TYPE, cents, dust, settled_cents
+from tracemart.models.fact import is_on_time, payment_precedence
+from tracemart.models.kpis import MART_SCHEMA, PAYMENT_MIX, delivered, delivery_totals, kpis_of_totals
 from tracemart.models.staging import STAGES, stage_orders
 from tracemart.operators.reshaping import stack
 from tracemart.streaming.arrivals import Arrivals
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders, KeyedTable
-from tracemart.streaming.totals import add_up, changes_in
+from tracemart.streaming.summaries import KeySummaries
+from tracemart.streaming.totals import add_up, taken_back
 
 _TABLES = ("orders", "order_items", "order_payments")
 _BUYERS = "buyers"
 
 
-def _monthly_totals(rows: DataFrame) -> DataFrame:
-    orders, items, payments = (STAGES[table](rows.where(F.col("_table") == table)) for table in _TABLES)
-    return delivered(with_measures(orders, items, payments)).groupBy("month").agg(*order_totals())
+def _rollups(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Per order: a row for each ``month`` in which it has delivered rows, and one without for its lines and payments."""
+    orders, items, payments = (STAGES[table](new.where(F.col("_table") == table)) for table in _TABLES)
+    freight, main_payment = F.col("freight"), F.struct(payment_precedence().alias("precedence"), "payment_type")
+    parts = [
+        delivered(orders).withColumn("on_time", is_on_time()).groupBy("order_id", "month").agg(*delivery_totals()),
+        items.select("order_id", F.lit(1).alias("items"), cents(freight).alias("freight"), dust(freight).alias("dust")),
+        payments.select("order_id", cents(F.col("amount")).alias("paid"), main_payment.alias("main_payment")),
+    ]
+    rows = stack(parts if earlier is None else [*parts, earlier], pad=True)
+    sums = (F.sum(name).alias(name) for name in rows.drop("order_id", "month", "dust", "main_payment").columns)
+    return rows.groupBy("order_id", "month").agg(
+        *sums, F.sum("dust").cast(DUST_TYPE).alias("dust"), F.min("main_payment").alias("main_payment")
+    )
+
+
+def _monthly_totals(rollups: DataFrame) -> DataFrame:
+    """What the orders add to each month. An order's lines and payments count once for each of its delivered rows."""
+    measures = rollups.where("month IS NULL").select("order_id", "items", "freight", "dust", "paid", "main_payment")
+    months = rollups.where("month IS NOT NULL").drop(*measures.columns[1:])
+    per_row = {
+        "paid_cents": F.col("paid"),
+        "freight_cents": settled_cents(F.col("freight"), F.col("dust")),
+        "total_items": F.col("items"),
+        **{name: (F.col("main_payment.payment_type") == kind).cast("int") for name, kind in PAYMENT_MIX.items()},
+    }
+    return (
+        months.join(measures, "order_id", "left")
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("order_count"),
+            *(F.sum(name).alias(name) for name in months.drop("order_id", "month").columns),
+            *(F.sum(F.coalesce(value, F.lit(0)) * F.col("fact_rows")).alias(name) for name, value in per_row.items()),
+        )
+    )
 
 
 class MonthlyMart(StreamJob):
     """Keeps a stored mart equal to the batch mart over all rows so far, using the same staging and KPI rules.
 
-    A batch works out the facts of the orders it touches, before and after, and applies the difference
-    to the monthly totals. Distinct customers do not add up over orders, so each pair of month and
-    customer travels as a row of its own and is counted when it first arrives.
+    Of the rows, only each order's rollup is kept. A batch looks up those of the orders it touches, adds its
+    rows, and applies the difference to the monthly totals. Distinct customers do not add up over orders, so
+    each pair of month and customer travels as a row of its own and is counted when it first arrives.
     """
 
     def __init__(self, orders: DataFrame, items: DataFrame, payments: DataFrame, location: str) -> None:
         buyers = delivered(stage_orders(orders)).select("month", "customer_id")
         streams = zip((*_TABLES, _BUYERS), (orders, items, payments, buyers))
         tagged = (stream.withColumn("_table", F.lit(table)) for table, stream in streams)
-        self.arrivals = Arrivals(stack(tagged, pad=True), f"{location}/arrivals", "order_id")
+        self.arrivals = Arrivals(stack(tagged, pad=True), "order_id")
         super().__init__(self.arrivals.updates, location)
+        self.rollups = KeySummaries(self.spark, f"{location}/rollups", "order_id")
         self.totals = BatchFolders(self.spark, f"{location}/totals")
         self.mart = KeyedTable(self.spark, f"{location}/mart", StructType.fromDDL(MART_SCHEMA), ["month"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new, known = self.arrivals.add(batch, batch_id)
-        earlier = None if known is None else self.arrivals.earlier_rows(known, batch_id)
-        buyers = new.where(F.col("_table") == _BUYERS)
+        arrived = self.arrivals.sort_out(batch)
+        before = self.rollups.read(arrived)
+        after = self.rollups.write(arrived, _rollups(arrived.new, before))
+        buyers = arrived.new.where(F.col("_table") == _BUYERS)
         parts = [
-            changes_in(_monthly_totals, ["month"], new, earlier).withColumn("changes", F.lit(1)),
+            _monthly_totals(after).withColumn("changes", F.lit(1)),
             buyers.groupBy("month").agg(F.count("customer_id").alias("customer_count")),
         ]
+        if before is not None:
+            parts.append(taken_back(_monthly_totals(before), ["month"]))
         if self.totals.batch_ids(before=batch_id):
             parts.append(self.totals.latest(before=batch_id).drop("changes"))
         self.totals.supersede(batch_id, add_up(parts, ["month"]))

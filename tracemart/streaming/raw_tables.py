@@ -8,10 +8,10 @@ from tracemart.operators.checks import Check, Unique, count_checks, with_verdict
 from tracemart.operators.cleaning import parse_time_columns
 from tracemart.operators.reshaping import stack
 from tracemart.quality.offenders import repeated_values
-from tracemart.sources.scratch import materialize
-from tracemart.streaming.arrivals import Arrivals
+from tracemart.streaming.arrivals import Arrivals, Arrived
 from tracemart.streaming.jobs import StreamJob
 from tracemart.streaming.sinks import BatchFolders
+from tracemart.streaming.summaries import KeySummaries
 from tracemart.streaming.totals import add_up, changes_in
 
 
@@ -19,14 +19,12 @@ class RunningIngest(StreamJob):
     """Appends each row to a raw table the first time it arrives, with its times parsed."""
 
     def __init__(self, rows: DataFrame, location: str) -> None:
-        self.arrivals = Arrivals(rows, f"{location}/arrivals")
+        self.arrivals = Arrivals(rows)
         super().__init__(self.arrivals.updates, location)
         self.table = BatchFolders(self.spark, f"{location}/table", parse_time_columns(rows).schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new, _ = self.arrivals.add(batch, batch_id)
-        self.table.write(batch_id, parse_time_columns(new))
-        self.arrivals.forget(before=batch_id)
+        self.table.write(batch_id, parse_time_columns(self.arrivals.sort_out(batch).new))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -48,30 +46,30 @@ class RunningChecks(StreamJob):
         if len(keys) != 1:
             raise ValueError(f"a running suite needs exactly one uniqueness check, got {len(keys)}")
         self.checks, self.key = checks, keys[0]
-        self.arrivals = Arrivals(rows, f"{location}/arrivals", self.key)
+        self.arrivals = Arrivals(rows, self.key)
         super().__init__(self.arrivals.updates, location)
-        self.repeated_keys = BatchFolders(self.spark, f"{location}/repeated_keys", rows.select(self.key).schema)
+        self.repeated_keys = KeySummaries(self.spark, f"{location}/repeated_keys", self.key)
         self.results = BatchFolders(self.spark, f"{location}/results", self._SCHEMA)
 
     def _count(self, rows: DataFrame) -> DataFrame:
         return count_checks(parse_time_columns(rows), self.checks)
 
-    def _stand_ins(self, new: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+    def _stand_ins(self, arrived: Arrived) -> DataFrame | None:
         """For the earlier rows of each known key: one row that holds only the key, or two if it is repeated."""
-        repeated = self.repeated_keys.read(self.repeated_keys.batch_ids(before=batch_id))
-        once, again = known.select(self.key), repeated.join(known, self.key, "left_semi").distinct()
-        return materialize(stack([new.limit(0), once, again], pad=True))
+        if arrived.known is None:
+            return None
+        once, again = arrived.known.select(self.key), self.repeated_keys.read(arrived)
+        return stack([arrived.new.limit(0), once, *([] if again is None else [again])], pad=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new, known = self.arrivals.add(batch, batch_id)
-        stand_ins = None if known is None else self._stand_ins(new, known, batch_id)
+        arrived = self.arrivals.sort_out(batch)
+        new, stand_ins = arrived.new, self._stand_ins(arrived)
         touched = new if stand_ins is None else new.unionByName(stand_ins)
-        self.repeated_keys.write(batch_id, repeated_values(touched, self.key).select("key_value").toDF(self.key))
+        self.repeated_keys.write(arrived, repeated_values(touched, self.key).select("key_value").toDF(self.key))
 
         before = self.results.latest(before=batch_id).drop("passed")
         changes = changes_in(self._count, self._IDENTITY, new, stand_ins)
         self.results.supersede(batch_id, with_verdict(add_up([before, changes], self._IDENTITY)))
-        self.arrivals.forget(before=batch_id)
 
     def result(self) -> DataFrame:
         return self.results.latest().drop("mostly")

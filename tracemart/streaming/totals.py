@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from tracemart.operators.reshaping import stack
 
 
+def taken_back(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The totals with their signs turned, so that adding them undoes them."""
+    return totals.withColumns({name: -F.col(name) for name in totals.columns if name not in keys})
+
+
 def changes_in(
     totals_of: Callable[[DataFrame], DataFrame], keys: Sequence[str], new: DataFrame, earlier: DataFrame | None
 ) -> DataFrame:
     """Signed totals that take back what the ``earlier`` rows gave alone and add what they give with the ``new``."""
     if earlier is None:
         return totals_of(new)
-    outdated = totals_of(earlier)
-    taken_back = outdated.withColumns({name: -F.col(name) for name in outdated.columns if name not in keys})
-    return totals_of(earlier.unionByName(new)).unionByName(taken_back)
+    return totals_of(earlier.unionByName(new)).unionByName(taken_back(totals_of(earlier), keys))
 
 
 def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
