@@ -15,7 +15,7 @@ def run(spark, capsys):
     return printed
 
 
-def test_the_steps_of_a_load_run_one_by_one(run, tmp_path):
+def test_the_steps_of_a_load_run_one_by_one(spark, run, tmp_path):
     landing, warehouse = land(tmp_path / "landing"), tmp_path / "warehouse"
     (tmp_path / "landing" / "export 7.csv").write_text("Order ID,units\no1,2\n")
     (tmp_path / "late.sql").write_text("SELECT order_id FROM {fact_orders} WHERE NOT on_time")
@@ -30,10 +30,23 @@ def test_the_steps_of_a_load_run_one_by_one(run, tmp_path):
     assert "|36|18|18|0|" in run("diagnose", warehouse / "events")
     assert "|model_late|COMPLETE|table://wh/fact_orders|table://wh/late|1|" in run("--show", 1, "log", warehouse)
     assert "|table://wh/late|3|" in run("impact", warehouse / "events", "table://wh/raw_customers")
+    assert run("impact", warehouse / "events", "table://wh/fact_orders", "--save", tmp_path / "impact") == ""
+    assert spark.read.parquet(str(tmp_path / "impact")).count() == 3
+    assert "|table://wh/fact_orders|4|1|2|1|2|model_fact_orders|" in run("catalog", warehouse / "events", tmp_path)
     run("tabulate", warehouse / "events", tmp_path / "data")
     assert "|table://wh/stg_customers|4|2|2|" in run("report", "job_row_flow", tmp_path / "data")
 
 
+def test_time_formats_and_line_breaks_can_be_declared(run, tmp_path):
+    (tmp_path / "visits.csv").write_text("day\n31.01.2024\n")
+    declared = ("--time-column", "visits", "day", "--time-format", "%d.%m.%Y", "--no-line-breaks", "visits")
+    run("ingest", tmp_path, tmp_path / "warehouse", "--file", "visits", "visits.csv", *declared)
+    assert "|2024-01-3100:00:00|" in run("preview", tmp_path / "warehouse", "raw_visits")
+    (tmp_path / "visits.csv").write_text("day\n31.01.2024\n01.02.2024\n")
+    refreshed = run("refresh", tmp_path, tmp_path / "warehouse", "visits.csv", "--file", "visits", "visits.csv", *declared)
+    assert "|raw_visits|true|1|2|1|0|" in refreshed
+
+
 def test_a_report_is_shown_or_saved(spark, run, awkward, tmp_path):
     assert "|11|" in run("report", "pass_totals", awkward)
     assert run("report", "lineage_edges", awkward, "--save", tmp_path / "edges") == ""

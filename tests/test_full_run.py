@@ -1,5 +1,6 @@
 """A whole load of the small shop, and the jobs that read the warehouse afterwards."""
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -11,8 +12,12 @@ from tracemart.lineage import diagnosis
 from tracemart.plans.dashboard import refresh_dashboard
 from tracemart.plans.full_run import load_warehouse
 from tracemart.plans.kpi_export import export_kpis
+from tracemart.plans.modelling import Model, build_model
 from tracemart.plans.profile import profile_tables
+from tracemart.plans.refresh import refresh_warehouse
 from tracemart.quality import verdicts
+from tracemart.sources import storage
+from tracemart.sources.scratch import shared_folder
 from tracemart.sources.warehouse import MissingTableError, Warehouse
 
 RUN_TIME = datetime(2025, 7, 1)
@@ -25,6 +30,12 @@ def loaded(spark, tmp_path_factory):
     return warehouse
 
 
+@pytest.fixture
+def copied(loaded, warehouse):
+    shutil.copytree(loaded.location, warehouse.location)
+    return warehouse
+
+
 def contents(warehouse):
     return {table: rows_of(warehouse.read(table)) for table in warehouse.tables()}
 
@@ -84,6 +95,39 @@ def test_a_rerun_after_a_stop_gives_the_same_warehouse_as_a_clean_run(loaded, wa
     assert rows_of(failures, "job.name") == [("full_run",), ("model_stg_order_payments",), ("validate_order_payments",)]
 
 
+def test_a_load_on_older_rows_does_not_report_done(copied, tmp_path):
+    landing = land(tmp_path / "landing", FILES.keys() - {"sellers"})
+    (tmp_path / "landing" / "order_payments.csv").write_text("order_id,payment_sequential\no1,first\n")
+    status = "stale: raw_order_payments failed, raw_sellers missing"
+    assert load_warehouse(copied, landing).status == status
+    ends = copied.events.read().where("job.name = 'full_run' AND event_type = 'COMPLETE'")
+    assert rows_of(ends, "run.facets.metrics.status") == [("done",), (status,)]
+
+
+def test_a_refresh_rebuilds_only_what_a_changed_file_feeds(loaded, copied, tmp_path):
+    build_model(copied, Model("unknown_to_the_refresh", ["fact_orders"], lambda fact: fact.select("order_id")))
+    build_model(copied, paid := Model("paid", ["fact_orders"], lambda fact: fact.select("total_paid")))
+    (tmp_path / "order_payments.csv").write_text("\n".join(FILES["order_payments"]).replace(",1,0.00", ",1,9.00"))
+    before = files_of(copied)
+
+    report = refresh_warehouse(copied, str(tmp_path), ["order_payments.csv", "orders.csv"], own_models=[paid])
+    assert report.count() == 26
+    assert rows_of(report.where("rebuilt OR problem IS NOT NULL")) == [
+        ("fact_orders", True, 6, 6, 1, 1, None),
+        ("mart_monthly_kpis", True, 2, 2, 1, 1, None),
+        ("paid", True, 6, 6, 1, 1, None),
+        ("raw_order_payments", True, 6, 6, 1, 1, None),
+        ("raw_orders", False, 7, 7, 0, 0, "orders.csv missing"),
+        ("stg_order_payments", True, 5, 6, 1, 0, None),
+        ("unknown_to_the_refresh", False, 6, 6, 0, 0, "stale"),
+        ("validated_order_payments", True, 6, 6, 1, 1, None),
+    ]
+    written = {path.parts[-3] for path in files_of(copied).keys() - before.keys() if path.suffix == ".parquet"}
+    assert sorted(written) == [table for (table,) in rows_of(report.where("rebuilt"), "table_name")]
+    assert copied.check_results().count() == 11
+    assert rows_of(verdicts.failures(copied.check_results())) == rows_of(verdicts.failures(loaded.check_results()))[1:]
+
+
 def test_the_profile_lists_every_table_and_changes_nothing(loaded):
     before = files_of(loaded)
     profile = rows_of(profile_tables(loaded))
@@ -96,9 +140,10 @@ def test_the_profile_lists_every_table_and_changes_nothing(loaded):
     assert files_of(loaded) == before
 
 
-def test_a_dashboard_refresh_stores_what_it_counts_and_only_reads_the_warehouse(loaded, warehouse):
-    before = files_of(loaded)
+def test_a_dashboard_refresh_stores_what_it_counts_and_only_reads_the_warehouse(spark, loaded, warehouse):
+    before, scratch = files_of(loaded), storage.matching(spark, shared_folder(spark), "*")
     counts = dict(refresh_dashboard(loaded, warehouse, first="2018-02").collect())
+    assert storage.matching(spark, shared_folder(spark), "*") == scratch
     assert counts == {report: len(rows) for report, rows in contents(warehouse).items()}
     assert len(counts) == 15
     assert counts.items() >= {"lineage_edges": 28, "kpi_trend": 7, "seasonality": 2, "failed_checks": 4}.items()

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from tracemart.lineage.delivery import deliver
 from tracemart.lineage.dependencies import downstream_of
 from tracemart.models import queries as model_queries
 from tracemart.operators.sequences import preview
+from tracemart.plans.cataloguing import refresh_catalog
 from tracemart.plans.dashboard import refresh_dashboard
 from tracemart.plans.full_run import load_warehouse
-from tracemart.plans.ingest import FILE_PATTERN, ingest_files, manifest_with
+from tracemart.plans.ingest import FILE_PATTERN, LandingFile, ingest_files, manifest_with
 from tracemart.plans.kpi_export import export_kpis
 from tracemart.plans.modelling import Model, build_model, build_standard_models
 from tracemart.plans.profile import profile_tables
+from tracemart.plans.refresh import refresh_warehouse
 from tracemart.plans.validation import validate_tables
 from tracemart.quality import queries as quality_queries
 from tracemart.session import build_session
@@ -49,19 +52,37 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.name, options.namespace, send)
 
 
+def _manifest(options: Options) -> list[LandingFile]:
+    def as_declared(file: LandingFile) -> LandingFile:
+        times = [name for table, name in options.time_column if table == file.table] or None
+        line_breaks = file.table not in options.no_line_breaks
+        return replace(file, time_columns=times, time_formats=options.time_format, line_breaks=line_breaks)
+
+    return list(map(as_declared, manifest_with(dict(options.file), options.pattern)))
+
+
+def _events(spark: SparkSession, options: Options) -> DataFrame:
+    return read_events(spark, options.events, options.one_per_file, options.archive)
+
+
 def _run(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Load the CSV files through raw, validated, staging and fact tables to the KPI mart."""
     warehouse = _warehouse(spark, options)
     if options.reset_log:
         warehouse.events.reset()
-    report = load_warehouse(warehouse, options.landing, manifest_with(dict(options.file), options.pattern))
+    report = load_warehouse(warehouse, options.landing, _manifest(options))
+    print(f"status: {report.status}")
     return [report.ingested, report.validated, report.modelled]
 
 
+def _refresh(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Take in corrected files, rebuild only the tables that they feed, and report what changed."""
+    return [refresh_warehouse(_warehouse(spark, options), options.landing, options.changed, _manifest(options))]
+
+
 def _ingest(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Load the CSV files into raw tables."""
-    manifest = manifest_with(dict(options.file), options.pattern)
-    return [ingest_files(_warehouse(spark, options), options.landing, manifest)]
+    return [ingest_files(_warehouse(spark, options), options.landing, _manifest(options))]
 
 
 def _validate(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -111,38 +132,36 @@ def _export(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 def _diagnose(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Summarise stored events, and name the jobs that completed without inputs or outputs."""
-    events = read_events(spark, options.events, options.one_per_file)
+    events = _events(spark, options)
     return [diagnosis.summary(events), diagnosis.jobs_with_holes(events)]
 
 
 def _impact(spark: SparkSession, options: Options) -> list[DataFrame]:
     """List everything that some datasets feed, nearest first."""
-    events = read_events(spark, options.events, options.one_per_file)
     origins = local_table(spark, ({"dataset": name} for name in options.datasets), "dataset string")
-    return [downstream_of(events, origins).orderBy("hops", "dataset")]
+    return [downstream_of(_events(spark, options), origins).orderBy("hops", "dataset")]
+
+
+def _catalog(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Store a catalog of every dataset in the events, with its writers, readers and last write."""
+    return [refresh_catalog(_events(spark, options), Warehouse(spark, options.reports))]
 
 
 def _tabulate(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Store JSON events as the event table of a data folder, on which all lineage reports run."""
-    events = read_events(spark, options.events, options.one_per_file)
-    events.write.parquet(source_path(options.data, "lineage_events"))
+    _events(spark, options).write.parquet(source_path(options.data, "lineage_events"))
     return []
 
 
 def _deliver(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Post stored events to a lineage collector, and store what became of each."""
-    events = read_events(spark, options.events, options.one_per_file)
-    outcomes = deliver(events, http_sender(options.collector), options.output, senders=options.senders)
+    outcomes = deliver(_events(spark, options), http_sender(options.collector), options.output, senders=options.senders)
     return [outcomes.groupBy("delivered", "status_code").count()]
 
 
 def _report(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Compute one model or report straight from the source tables."""
-    rows = REPORTS[options.report](spark, options.data)
-    if not options.save:
-        return [rows]
-    rows.write.parquet(options.save)
-    return []
+    return [REPORTS[options.report](spark, options.data)]
 
 
 def _stream(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -157,26 +176,39 @@ def _shared(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return argparse.ArgumentParser(add_help=False, parents=parents)
 
 
+def _saving() -> argparse.ArgumentParser:
+    saving = _shared()
+    saving.add_argument("--save", metavar="FOLDER", help="write all rows of the last result to this new Parquet folder")
+    return saving
+
+
+def _landing() -> argparse.ArgumentParser:
+    landing = _shared()
+    landing.add_argument("landing", help="folder with the CSV files")
+    landing.add_argument("--pattern", default=FILE_PATTERN, help="how the files are named; %(default)s by default")
+    repeatable = {
+        "--file": (("TABLE", "FILE"), "load TABLE from FILE instead of TABLE.csv, or add a table"),
+        "--time-column": (("TABLE", "COLUMN"), "parse the named columns of TABLE as times, and no others"),
+        "--time-format": ("FORMAT", "also accept times like '%%d/%%m/%%Y %%H:%%M:%%S.%%f'"),
+        "--no-line-breaks": ("TABLE", "save a pass over TABLE, and fail if a field has a line break after all"),
+    }
+    for flag, (names, purpose) in repeatable.items():
+        count = None if isinstance(names, str) else len(names)
+        landing.add_argument(flag, nargs=count, action="append", default=[], metavar=names, help=f"{purpose}; repeatable")
+    return landing
+
+
 def _add_loading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     warehouse = _shared()
     warehouse.add_argument("warehouse", help="location of the warehouse")
     warehouse.add_argument("--name", default=DEFAULT_NAME, help="the warehouse's name in lineage events")
     warehouse.add_argument("--namespace", default=DEFAULT_NAMESPACE, help="the namespace of its jobs and datasets")
     warehouse.add_argument("--collector", metavar="URL", help="also post each event to this lineage collector")
-    landing = _shared()
-    landing.add_argument("landing", help="folder with the CSV files")
-    landing.add_argument("--pattern", default=FILE_PATTERN, help="how the files are named; %(default)s by default")
-    landing.add_argument(
-        "--file",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("TABLE", "FILE"),
-        help="load TABLE from FILE instead of TABLE.csv, or add a table; may be repeated",
-    )
+    landing = _landing()
 
     run = add("run", _run, landing, warehouse)
     run.add_argument("--reset-log", action="store_true", help="archive the event log and start an empty one")
+    add("refresh", _refresh, landing, warehouse).add_argument("changed", nargs="+", help="files such as orders.csv")
     add("ingest", _ingest, landing, warehouse)
     validate = add("validate", _validate, warehouse)
     validate.add_argument("--tables", nargs="+", default=list(EXTRACT_SCHEMAS), help="the tables, without raw_")
@@ -199,7 +231,7 @@ def _add_reading_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     table.add_argument("table", help="name of a table in the warehouse")
     table.add_argument("--by", help="column to sort by; the first by default")
     table.add_argument("--descending", action="store_true", help="show the greatest values")
-    add("log", _log, warehouse)
+    add("log", _log, warehouse, _saving())
     add("dashboard", _dashboard, period).add_argument("reports", help="location of the report tables")
     add("export", _export, period).add_argument("output", help="new folder for the CSV file")
 
@@ -208,9 +240,12 @@ def _add_event_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
     events = _shared()
     events.add_argument("events", help="folder with JSON events at any depth, such as <warehouse>/events")
     events.add_argument("--one-per-file", action="store_true", help="each file is one event instead of JSON Lines")
+    events.add_argument("--archive", action="store_true", help="also read the volumes from before a log was reset")
 
-    add("diagnose", _diagnose, events)
-    add("impact", _impact, events).add_argument("datasets", nargs="+", help="names such as table://wh/raw_orders")
+    add("diagnose", _diagnose, events, _saving())
+    impact = add("impact", _impact, events, _saving())
+    impact.add_argument("datasets", nargs="+", help="names such as table://wh/raw_orders")
+    add("catalog", _catalog, events).add_argument("reports", help="location of the report tables")
     add("tabulate", _tabulate, events).add_argument("data", help="data folder that has no event table yet")
     delivery = add("deliver", _deliver, events)
     delivery.add_argument("collector", help="base URL of the lineage collector")
@@ -219,10 +254,9 @@ def _add_event_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
 
 
 def _add_source_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
-    report = add("report", _report)
+    report = add("report", _report, _saving())
     report.add_argument("report", choices=sorted(REPORTS), metavar="report", help="one of: %(choices)s")
     report.add_argument("data", help="folder with the source tables as Parquet")
-    report.add_argument("--save", metavar="FOLDER", help="write all rows as Parquet to this new folder")
     stream = add("stream", _stream)
     stream.add_argument("job", choices=sorted(JOBS), metavar="job", help="one of: %(choices)s")
     stream.add_argument("data", help="folder with the source tables as Parquet")
@@ -234,6 +268,7 @@ def _add_source_commands(add: Callable[..., argparse.ArgumentParser]) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracemart", description="A traceable order warehouse on Spark.")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="most rows to print per result")
+    parser.set_defaults(save=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, action: Action, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -253,5 +288,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracemart").setLevel(logging.INFO)
-    for result in options.action(spark or build_session(), options):
+    results = options.action(spark or build_session(), options)
+    if options.save:
+        results.pop().write.parquet(options.save)
+    for result in results:
         result.show(options.show, truncate=False)

@@ -1,4 +1,4 @@
-"""Changing the shape of tables."""
+"""Changing the shape of tables, and comparing them."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemart.functions.text import column
+
 
 def stack(tables: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """All rows of one or more tables, repeats kept. With ``pad``, a column that a table lacks is null."""
@@ -16,3 +18,17 @@ def unpivot_metrics(rows: DataFrame, ids: Sequence[str], metrics: Sequence[str],
     """One row per input row and metric: the ids, ``metric`` and its ``value`` as a double. Nulls stay."""
     doubles = rows.select(*ids, *(F.col(name).cast("double") for name in metrics))
     return doubles.unpivot(list(ids), list(metrics), "metric", value)
+
+
+def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``rows_before``, ``rows_after``, and the ``rows_added`` and ``rows_removed`` that only one side has.
+
+    Rows compare in every column, null equal to null, and repeated rows match copy for copy.
+    """
+    both = stack([before.withColumn("_is_new", F.lit(False)), after.withColumn("_is_new", F.lit(True))], pad=True)
+    copies = both.groupBy(*map(column, both.drop("_is_new").columns)).agg(
+        F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
+    )
+    old, new = F.col("_old"), F.col("_new")
+    counts = {"rows_before": old, "rows_after": new, "rows_added": new - old, "rows_removed": old - new}
+    return copies.agg(*(F.sum(F.greatest(count, F.lit(0))).alias(name) for name, count in counts.items())).fillna(0)

@@ -21,6 +21,13 @@ class LoadReport:
     validated: DataFrame
     modelled: DataFrame
 
+    @property
+    def status(self) -> str:
+        """``done``, or ``stale`` with the tables that were not replaced, so that the models rest on older rows."""
+        skipped = [f"{row.table_name} {row.status}" for row in self.ingested.collect() if row.status != "loaded"]
+        skipped += [f"{row.table_name} failed" for row in self.validated.collect() if row.outcome == "failed"]
+        return f"stale: {', '.join(skipped)}" if skipped else "done"
+
 
 def load_warehouse(
     warehouse: Warehouse,
@@ -31,8 +38,8 @@ def load_warehouse(
 ) -> LoadReport:
     """Ingest, validate and model, appending the lineage of every step and of the whole to the event log.
 
-    A missing file or failed check stops nothing; a model that cannot be built ends the run with its
-    error. Every step replaces its table, so the way to recover from any failure is to run again.
+    A missing file or failed check stops nothing, though the run's status names the file. A model that cannot
+    be built ends the run with its error. Every step replaces its table, so the way to recover is to run again.
     """
     with warehouse.events.record("full_run", [landing_dataset("*")], [warehouse.dataset(MART_TABLE)]) as metrics:
         report = LoadReport(
@@ -40,5 +47,5 @@ def load_warehouse(
             validate_tables(warehouse, [file.table for file in manifest], suites),
             build_standard_models(warehouse, processed_at),
         )
-        metrics["status"] = "done"
+        metrics["status"] = report.status
     return report

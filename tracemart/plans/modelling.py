@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from graphlib import TopologicalSorter
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -71,14 +72,27 @@ def staging_model(warehouse: Warehouse, table: str) -> Model:
     return Model(f"stg_{table}", [source], STAGES[table])
 
 
-def build_standard_models(warehouse: Warehouse, processed_at: datetime | None = None) -> DataFrame:
-    """Replace the four staging tables, then the fact, then the mart, and report each.
+def standard_models(warehouse: Warehouse, processed_at: datetime | None = None) -> list[Model]:
+    """The four staging tables, the fact and the mart."""
+    staging = [staging_model(warehouse, table) for table in STAGES]
+    fact = Model(FACT_TABLE, [model.name for model in staging], partial(order_fact, processed_at=processed_at))
+    return [*staging, fact, Model(MART_TABLE, [FACT_TABLE], kpis_by_month)]
+
+
+def build_in_order(warehouse: Warehouse, models: Sequence[Model]) -> DataFrame:
+    """Replace each model's table after those of its inputs, independent ones side by side, and report each.
 
     If a model fails, nothing that depends on it is started, and the error is raised.
     """
-    staging = [staging_model(warehouse, table) for table in STAGES]
-    fact = Model(FACT_TABLE, [model.name for model in staging], partial(order_fact, processed_at=processed_at))
-    mart = Model(MART_TABLE, [FACT_TABLE], kpis_by_month)
-    reports = side_by_side(warehouse.spark, partial(build_model, warehouse), staging)
-    reports += [build_model(warehouse, model) for model in (fact, mart)]
+    named = {model.name: model for model in models}
+    waves, reports = TopologicalSorter({model.name: named.keys() & set(model.inputs) for model in models}), []
+    waves.prepare()
+    while ready := waves.get_ready():
+        reports += side_by_side(warehouse.spark, lambda name: build_model(warehouse, named[name]), ready)
+        waves.done(*ready)
     return local_table(warehouse.spark, reports, REPORT_SCHEMA)
+
+
+def build_standard_models(warehouse: Warehouse, processed_at: datetime | None = None) -> DataFrame:
+    """Replace the four staging tables, then the fact, then the mart, and report each."""
+    return build_in_order(warehouse, standard_models(warehouse, processed_at))

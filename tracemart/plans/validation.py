@@ -85,12 +85,15 @@ def validate_table(warehouse: Warehouse, table: str, checks: Sequence[Check] = (
 
 
 def validate_tables(
-    warehouse: Warehouse, tables: Iterable[str] = tuple(EXTRACT_SCHEMAS), suites: Suites = SUITES
+    warehouse: Warehouse,
+    tables: Iterable[str] = tuple(EXTRACT_SCHEMAS),
+    suites: Suites = SUITES,
+    kept_results: Iterable[dict[str, Any]] = (),
 ) -> DataFrame:
-    """Validate the tables, replace the stored check results by those of this run, and report each table."""
+    """Validate the tables, replace the stored check results by this run's and the kept ones, and report each table."""
     spark = warehouse.spark
     validations = side_by_side(spark, lambda table: validate_table(warehouse, table, suites.get(table, ())), tables)
-    results = [result for validation in validations for result in validation.results]
+    results = [*kept_results, *(result for validation in validations for result in validation.results)]
     write_check_results(local_table(spark, results, RESULT_SCHEMA), warehouse.location)
     filled = [validation for validation in validations if validation.row_count]
     logger.info("%d of %d validated tables are not empty", len(filled), len(validations))
