@@ -24,9 +24,9 @@ _WORDS = {
 _ZIPF = list(accumulate(1 / (rank + 3) for rank in range(len(_WORDS["north"]))))
 LANGUAGES = tuple(_SYLLABLES)
 
-# Names that the operators use for columns of their own.
+# Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING_NAMES = """size count words pairs start end key row spans score lang_pred copies copy weight label original
-    found window item signature others text_hash masked turn best _key_hash""".split()
+    found window item signature others text_hash masked turn best _key_hash a.b""".split()
 
 
 def prose(draw: random.Random, words: int, lang: str = "north") -> str:

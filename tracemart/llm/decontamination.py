@@ -13,8 +13,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.llm.tables import Stored, attach, keep_listed, store, texts_of
-from tracemart.llm.word_pairs import with_strided_windows, with_windows, with_word_pairs
+from tracemart.llm.tables import Stored, attach, keep_listed, probe, store, texts_of
+from tracemart.llm.word_pairs import stretch, with_fitting_size, with_strided_windows, with_windows, with_word_pairs
 from tracemart.operators.joins import skew_join
 
 # Window sizes in word pairs, with their strides. The sizes are odd, so that no bit of a fingerprint is a tie.
@@ -70,26 +70,25 @@ def _weighted_items(benchmark: DataFrame) -> Stored:
     weights = shingles.groupBy("shingle").agg(F.log1p(items.row_count / F.count("*")).alias("weight"))
     weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted")
     listed = skew_join(shingles, weights, "shingle").groupBy("item").agg(weighted)
-    fitting = (F.when(F.size("pairs") >= size + stride - 1, size) for size, stride in STRIDES.items())
-    rows = items.rows.join(listed, "item").withColumn("size", F.greatest(*fitting))
-    return store(rows, sizes=F.collect_set("size"))
+    return store(with_fitting_size(items.rows.join(listed, "item"), STRIDES), sizes=F.collect_set("size"))
 
 
 def _candidates(texts: DataFrame, items: Stored, radius: int, blocks: int) -> DataFrame:
     """Each ``doc_id`` and ``item`` with windows within the radius: where it would ``start``, at what ``distance``."""
     sizes = F.explode(F.array_distinct(F.array("size", F.least("size", F.lit(_SHORT_WINDOW))))).alias("size")
-    item_windows = with_windows(items.rows.select("item", "pairs", sizes, F.lit(1).alias("stride")))
-    prints = store(with_simhash(item_windows, "item", "size", "start").withColumnRenamed("start", "offset"))
+    item_windows = with_windows(items.rows.select("item", "length", "pairs", sizes, F.lit(1).alias("stride")))
+    prints = store(with_simhash(item_windows, "item", "length", "size", "start").withColumnRenamed("start", "offset"))
     distinct = prints.rows.select("size", "simhash").distinct()
     index = distinct.select(F.explode(block_keys(blocks, radius // blocks)).alias("key"), F.col("simhash").alias("near"))
 
     used = sorted({smaller for size in items.measures["sizes"] for smaller in (size, min(size, _SHORT_WINDOW))})
     windows = with_strided_windows(with_word_pairs(texts), {size: STRIDES[size] for size in used})
     probes = with_simhash(windows, "doc_id", "size", "start").select("*", F.explode(block_keys(blocks)).alias("key"))
-    met = attach(probes, store(index), "key", "inner")
+    met = probe(probes, store(index), "key")
     hits = met.selectExpr("doc_id", "size", "start", "bit_count(simhash ^ near) AS distance", "near AS simhash")
     placed = attach(hits.where(F.col("distance") <= radius), prints, ["size", "simhash"], "inner")
-    return placed.groupBy("doc_id", "item", F.expr("start - offset AS start")).agg(F.min("distance").alias("distance"))
+    places = placed.groupBy("doc_id", "item", "length", F.expr("start - offset AS start"))
+    return places.agg(F.min("distance").alias("distance"))
 
 
 def _total_weight(weighted: Column) -> Column:
@@ -106,18 +105,19 @@ def find_items(
 
     An item with fewer than two words has no pair and is found nowhere. Repeated items count once. An item without
     an id is reported with a null ``item_id``.
+
+    The defaults give an item of forty words about 2,500 index rows. A radius below ``blocks`` needs a seventeenth
+    of them, which keeps the index of a very large benchmark small enough to broadcast.
     """
     if not (2 <= blocks <= 64 and 0 <= radius < 3 * blocks):
         raise ValueError("use 2 to 64 blocks, and a radius below three times their number")
     texts, items = texts_of(docs), _weighted_items(benchmark)
-    places = F.collect_list(F.struct("item", "start", "distance")).alias("places")
+    places = F.collect_list(F.struct("item", "start", "length", "distance")).alias("places")
     suspects = store(_candidates(texts, items, radius, blocks).groupBy("doc_id").agg(places))
 
-    candidates = with_word_pairs(attach(texts, suspects, "doc_id", "inner"))
-    candidates = candidates.select("doc_id", F.col("pairs").alias("document"), F.inline("places"))
-    first = F.greatest(F.col("start") - _SLACK, F.lit(0))
-    stretch = F.slice("document", first + 1, F.col("start") + F.size("pairs") + _SLACK - first)
-    compared = attach(candidates, items, "item", "inner").withColumn("stretch", F.explode(F.array(stretch)))
+    candidates = with_word_pairs(attach(texts, suspects, "doc_id", "inner")).select("*", F.inline("places"))
+    stretches = candidates.withColumn("stretch", F.explode(F.array(stretch(F.lit(_SLACK))))).drop("pairs", "places")
+    compared = attach(stretches, items.select("item", "item_id", "weighted"), "item", "inner")
     present = F.filter("weighted", lambda shingle: F.array_contains("stretch", shingle["shingle"]))
     similarity = (_total_weight(present) / _total_weight(F.col("weighted"))).alias("similarity")
     best = F.max(F.struct(similarity, -F.col("distance"), (-F.greatest("start", F.lit(0))).alias("earliness")))

@@ -10,6 +10,7 @@ The random orders share one sort: k-mers are hashed onto a ring, and each order
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracemart.functions.text import column
 from tracemart.llm.tables import texts_of
 
 # A k-mer is one number: a hash in the high bits, and in these its place. No string has as many words as they count.
@@ -34,7 +35,7 @@ def with_signature(
     """
     if min(k, tuple_size, tuples) < 1:
         raise ValueError("k, tuple_size and tuples must be positive")
-    others = [F.col(f"`{name}`") for name in rows.drop(text, "signature").columns]
+    others = list(map(column, rows.drop(text, "signature").columns))
     following = "".join(f", get(words, place + {shift})" for shift in range(1, k))
     is_repeat = f"get(kmers, rank - 1) & {_HASH}L = kmer & {_HASH}L"
     occurrence = f"if({is_repeat}, rank - {_count_below('kmers', f'kmer & {_HASH}L')}, 0)"

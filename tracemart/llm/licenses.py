@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemart.llm.license_templates import COPYLEFT, PERMISSIVE, RESTRICTED, TEMPLATES, Template
-from tracemart.llm.tables import Stored, attach, store, texts_of
-from tracemart.llm.word_pairs import with_strided_windows, with_windows, with_word_pairs
+from tracemart.llm.tables import Stored, attach, probe, store, texts_of
+from tracemart.llm.word_pairs import stretch, with_fitting_size, with_strided_windows, with_windows, with_word_pairs
 
 # Window sizes in word pairs, with their strides. A template uses the largest of which each copy holds a whole one.
 STRIDES = {1: 1, 2: 1, 5: 2}
@@ -48,9 +48,19 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> Store
     fields = "array<struct<license: string, category: string, text: string>>"
     listed = F.array(*(F.struct(*map(F.lit, template)) for template in dict.fromkeys(templates))).cast(fields)
     numbered = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "fields"))
-    fitting = (F.when(F.size("pairs") >= size + stride - 1, size) for size, stride in STRIDES.items())
-    paired = with_word_pairs(numbered.select("template", "fields.*")).withColumn("size", F.greatest(*fitting))
-    return store(paired, sizes=F.collect_set("size"))
+    paired = with_word_pairs(numbered.select("template", "fields.*")).withColumn("wanted", F.array_distinct("pairs"))
+    return store(with_fitting_size(paired, STRIDES), sizes=F.collect_set("size"))
+
+
+def _candidates(paired: DataFrame, templates: Stored, bands: dict[int, int]) -> DataFrame:
+    """The documents with their pairs, once for each ``template`` that may lie at a ``start`` for a ``length``."""
+    template_windows = with_windows(templates.rows.withColumn("stride", F.lit(1))).withColumnRenamed("start", "offset")
+    index = store(_with_band_keys(template_windows, bands, "template", "length", "offset"))
+    windows = with_strided_windows(paired, {size: STRIDES[size] for size in sorted(templates.measures["sizes"])})
+    hits = probe(_with_band_keys(windows, bands, "doc_id", "pairs", "start"), index, "key")
+    placed = hits.selectExpr("doc_id", "pairs", "template", "length", "start - offset AS start")
+    # Past a broadcast, a document's pairs go along for nothing. Through a shuffle, each band would take a copy.
+    return placed if index.is_small_index else paired.join(placed.drop("pairs").distinct(), "doc_id")
 
 
 def _best_per_place(matches: DataFrame) -> DataFrame:
@@ -77,24 +87,15 @@ def find_licenses(
         raise ValueError("the containment and the collision probability must lie between 0 and 1")
     table = _template_table(docs.sparkSession, templates)
     bands = {size: bands_needed(size, min_containment, collision_probability) for size in STRIDES}
-    index = _with_band_keys(with_windows(table.rows.withColumn("stride", F.lit(1))), bands, "template", "start")
-    index = store(index.withColumnRenamed("start", "offset"))
-    wanted = table.rows.selectExpr(
-        "template", "license", "category", "array_distinct(pairs) AS wanted", "size(pairs) AS length"
-    )
+    candidates = _candidates(with_word_pairs(texts_of(docs)), table, bands)
 
-    strides = {size: STRIDES[size] for size in sorted(table.measures["sizes"])}
-    windows = with_strided_windows(with_word_pairs(texts_of(docs)), strides)
-    hits = attach(_with_band_keys(windows, bands, "doc_id", "pairs", "start"), index, "key", "inner")
-    placed = attach(hits, table._replace(rows=wanted), "template", "inner").withColumns(
-        {"start": F.expr("greatest(start - offset, 0)"), "end": F.expr("least(start - offset + length, size(pairs))")}
-    )
     # Words that were inserted or left out shift the rest of the notice, by no more than may be missing.
     slack = F.ceil(F.col("length") * (1 - min_containment)).cast("int")
-    first = F.greatest(F.col("start") - slack, F.lit(0))
-    stretch = F.slice("pairs", first + 1, F.col("end") + slack - first)
-    containment = (F.size(F.array_intersect("wanted", stretch)) / F.size("wanted")).alias("containment")
-    matches = placed.select(containment, "license", "category", "doc_id", "start", "end")
+    edges = map(F.expr, ("greatest(start, 0) AS start", "least(start + length, size(pairs)) AS end"))
+    stretches = candidates.select("doc_id", "template", stretch(slack).alias("stretch"), *edges)
+    compared = attach(stretches, table.select("template", "license", "category", "wanted"), "template", "inner")
+    containment = (F.size(F.array_intersect("wanted", "stretch")) / F.size("wanted")).alias("containment")
+    matches = compared.select(containment, "license", "category", "doc_id", "start", "end")
     return _best_per_place(matches.where(F.col("containment") >= min_containment).distinct()).selectExpr(
         "doc_id", "license", "category", "containment", "bigint(start) AS first_word", "bigint(end) AS last_word"
     )

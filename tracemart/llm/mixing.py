@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemart.functions.text import quoted
 from tracemart.llm.tables import attach, key_with_null, store, texts_of
 from tracemart.operators.reshaping import stack
 from tracemart.operators.sequences import with_position
@@ -176,5 +177,5 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
         docs["source"].cast("string").eqNullSafe(table["source"]),
         F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit(""))) == table["text_hash"],
     ]
-    kept = [docs[f"`{name}`"] for name in docs.columns if name.lower() != "copy"]
+    kept = [docs[quoted(name)] for name in docs.columns if name.lower() != "copy"]
     return docs.join(table, same_row).select(*kept, F.explode(F.sequence(F.lit(1), table["copies"])).alias("copy"))

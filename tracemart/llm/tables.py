@@ -1,19 +1,23 @@
 """Reading, storing and joining tables of documents."""
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemart.functions.text import column
 from tracemart.operators.joins import skew_join
-from tracemart.sources.scratch import materialize_measured
+from tracemart.sources.scratch import materialize_measured, materialize_outcome
 
 # A stored table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = 32 * 2**20
 
+# An index that every word of a corpus probes may be so many times larger, as the alternative is to shuffle the probes.
+_INDEX_ALLOWANCE = 16
+
 # An input of fewer bytes per core is dealt out, because Spark would scan it with too few tasks.
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 
@@ -36,6 +40,17 @@ class Stored(NamedTuple):
         """Whether the table is known to be small enough to broadcast."""
         return (self.measures["byte_count"] or 0) <= BROADCAST_BYTES
 
+    @property
+    def is_small_index(self) -> bool:
+        return (self.measures["byte_count"] or 0) <= BROADCAST_BYTES * _INDEX_ALLOWANCE
+
+    def select(self, *names: str) -> "Stored":
+        """Some of the columns. Here and in :meth:`where`, the measures become upper bounds."""
+        return Stored(self.rows.select(*names), self.measures)
+
+    def where(self, condition: str) -> "Stored":
+        return Stored(self.rows.where(condition), self.measures)
+
 
 def read_table(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``labels`` and ``benchmark`` from a data folder."""
@@ -81,9 +96,9 @@ def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(16 + 8 * len(rows.columns)).cast("long")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
+            size += F.coalesce(F.octet_length(column(name)), F.lit(0))
         elif kind.startswith("array"):
-            size += F.coalesce(F.array_size(name), F.lit(0)).cast("long") * (8 + 16 * kind.count(":"))
+            size += F.coalesce(F.array_size(column(name)), F.lit(0)).cast("long") * (8 + 16 * kind.count(":"))
     return size
 
 
@@ -93,6 +108,12 @@ def store(rows: DataFrame, **measures: Column) -> Stored:
         return Stored(*materialize_measured(rows, byte_count=F.sum(_row_bytes(rows)), **measures))
 
 
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the computed rows, and free the tables and shuffle files that were made on the way."""
+    with _freeing_shuffles(spark):
+        return materialize_outcome(spark, compute)
+
+
 def attach(rows: DataFrame, table: Stored, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join a stored table to the rows: by broadcast if it is small, and else by a shuffle that can split hot keys."""
     if table.is_small:
@@ -100,6 +121,11 @@ def attach(rows: DataFrame, table: Stored, on: str | Sequence[str], how: str = "
     return skew_join(rows, table.rows, on, how)
 
 
+def probe(rows: DataFrame, index: Stored, on: str) -> DataFrame:
+    """Like an inner :func:`attach`, for very many rows of which few find anything in the index."""
+    return rows.join(F.broadcast(index.rows), on) if index.is_small_index else skew_join(rows, index.rows, on, "inner")
+
+
 def keep_listed(docs: DataFrame, ids: Stored, listed: bool = True) -> DataFrame:
     """The documents whose ``doc_id`` is, or is not, in the stored table. Their columns stay exactly as they are."""
     table = (F.broadcast(ids.rows) if ids.is_small else ids.rows).select("doc_id")

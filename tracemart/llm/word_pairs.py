@@ -5,7 +5,7 @@ Spark does not share subexpressions with lambda functions, so each array here is
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
@@ -15,7 +15,8 @@ def with_word_pairs(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by ``pairs``: the hashes of all adjacent words, in order. Case and punctuation do not count."""
     others = texts.drop("text").columns
     words = texts.select(*others, F.array_remove(F.split(F.lower("text"), _BETWEEN_WORDS), "").alias("words"))
-    return words.selectExpr(*others, "transform(slice(words, 2, size(words)), (w, i) -> xxhash64(words[i], w)) AS pairs")
+    pairs = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
+    return words.selectExpr(*others, f"{pairs} AS pairs")
 
 
 def with_windows(paired: DataFrame) -> DataFrame:
@@ -27,4 +28,17 @@ def with_windows(paired: DataFrame) -> DataFrame:
 def with_strided_windows(paired: DataFrame, strides: Mapping[int, int]) -> DataFrame:
     """Like :func:`with_windows`, for each of the given sizes with its stride."""
     shapes = ", ".join(f"named_struct('size', {size}, 'stride', {stride})" for size, stride in strides.items())
-    return with_windows(paired.selectExpr("*", f"inline(CAST(array({shapes}) AS array<struct<size: int, stride: int>>))"))
+    listed = F.expr(f"array({shapes})").cast("array<struct<size: int, stride: int>>")
+    return with_windows(paired.select("*", F.inline(listed)))
+
+
+def with_fitting_size(paired: DataFrame, strides: Mapping[int, int]) -> DataFrame:
+    """Add a sought text's ``length`` in pairs, and the largest window ``size`` that fits in every copy of it."""
+    fitting = (F.when(F.size("pairs") >= size + stride - 1, size) for size, stride in strides.items())
+    return paired.withColumns({"length": F.size("pairs"), "size": F.greatest(*fitting)})
+
+
+def stretch(slack: Column) -> Column:
+    """The ``length`` of ``pairs`` from ``start`` on and so many more on either side, as far as there are any."""
+    first = F.greatest(F.col("start") - slack, F.lit(0))
+    return F.slice("pairs", first + 1, F.col("start") + F.col("length") + slack - first)
