@@ -27,6 +27,7 @@ from tracemart.llm import parcels
 from tracemart.llm.string_sort import common_prefixes, multikey_quicksort
 from tracemart.llm.tables import attach, store, texts_of
 from tracemart.llm.text_arrays import BLOCK_BYTES, GOLDEN, TextBlock, mix, octets, offsets_of, runs, slices, text_blocks
+from tracemart.operators.sequences import with_position
 
 _SAMPLES_PER_BUCKET = 32
 
@@ -178,8 +179,7 @@ def _splitters(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> np.nda
 
     sampled = store(sample.mapInArrow(leads, "lead binary"))
     every = max(_SAMPLES_PER_BUCKET, -(-sampled.row_count // _MAX_SPLITTERS))
-    ranked = sampled.rows.orderBy("lead").select("lead", (F.monotonically_increasing_id() % every).alias("turn"))
-    chosen = ranked.where(F.col("turn") == every - 1).select("lead").toArrow()
+    chosen = with_position(sampled.rows, ["lead"]).where(F.col("position") % every == 0).select("lead").toArrow()
     return np.unique(np.array(chosen["lead"].to_pylist(), f"S{windows.lead}"))
 
 
