@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
 from tracemart.llm.string_sort import common_prefixes, multikey_quicksort
-from tracemart.llm.tables import attach, store, texts_of
+from tracemart.llm.tables import store, texts_of
 from tracemart.llm.text_arrays import BLOCK_BYTES, GOLDEN, TextBlock, mix, octets, offsets_of, runs, slices, text_blocks
+from tracemart.operators.joins import skew_join
 from tracemart.operators.sequences import with_position
 
 _SAMPLES_PER_BUCKET = 32
@@ -272,6 +273,6 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, bucket_bytes: int =
     if not 0 < length <= 4096:
         raise ValueError("length must be from 1 to 4096 bytes")
     texts = texts_of(docs)
-    found = store(_repeated_spans(texts, _Windows(length), bucket_bytes))
+    found = store(_repeated_spans(texts, _Windows(length), bucket_bytes)).rows
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return attach(texts, found, "doc_id").mapInArrow(_cut, schema)
+    return skew_join(texts, found, "doc_id").mapInArrow(_cut, schema)
