@@ -189,7 +189,13 @@ def _rarest_blocks(ids: np.ndarray, blocks: _Blocks, common: pd.DataFrame) -> pa
     return keys, ids[blocks.text[sketch[chosen]]], is_common
 
 
-def _meet(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:
+def _distinct_members(circles: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    order = np.lexsort([ids, circles])
+    distinct = order[run_starts(circles[order], ids[order])]
+    return [circles[distinct], ids[distinct]]
+
+
+def _members(received: Iterable[parcels.Columns]) -> list[np.ndarray]:
     """Name the circle of each shared block after its lowest holder, so that blocks with the same holders make one."""
     keys, ids, is_common = parcels.joined(received)
     order = np.flatnonzero(~is_common)[np.argsort(keys[~is_common])]
@@ -197,8 +203,7 @@ def _meet(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatc
     keys[order] = np.repeat(np.minimum.reduceat(ids[order], starts), sizes)
     is_shared = is_common.copy()
     is_shared[order] = np.repeat(sizes > 1, sizes)
-    members = pd.DataFrame({"circle": keys[is_shared], "doc_id": ids[is_shared]}).drop_duplicates()
-    yield pa.RecordBatch.from_pandas(members, preserve_index=False)
+    return _distinct_members(keys[is_shared], ids[is_shared])
 
 
 def _circles(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
@@ -206,14 +211,25 @@ def _circles(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFra
     common = texts.sparkSession.sparkContext.broadcast(_common_blocks(texts, similarity, shingles))
     shards = 2 * shingles * (101 - similarity.percent) // similarity.percent // _BLOCKS_PER_SHARD + 1
 
+    def by_hash(values: np.ndarray, columns: parcels.Columns) -> pa.RecordBatch:
+        return parcels.parcel_batch(parcels.addressed(mix(values.view(np.uint64)) % np.uint64(shards), columns))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketched = ((ids, similarity.blocks(similarity.sets(block))) for ids, block in text_blocks(batches))
         rarest = (_rarest_blocks(ids, blocks, common.value) for ids, blocks in sketched)
         for keys, ids, is_common in parcels.gathered(rarest, _BLOCKS_PER_SHARD):
-            shard = mix(np.where(is_common, ids, keys).view(np.uint64)) % np.uint64(shards)
-            yield parcels.parcel_batch(parcels.addressed(shard, [keys, ids, is_common]))
+            yield by_hash(np.where(is_common, ids, keys), [keys, ids, is_common])
+
+    def meet(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:
+        circles, ids = _members(received)
+        yield by_hash(ids, [circles, ids])
+
+    # Near copies share hundreds of blocks, and so enter the same circle in many shards.
+    def list_once(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(_distinct_members(*parcels.joined(received)), ["circle", "doc_id"])
 
-    return parcels.by_shard(texts.mapInArrow(send, parcels.PARCELS), _meet, "circle long, doc_id long").distinct()
+    met = parcels.by_shard(texts.mapInArrow(send, parcels.PARCELS), meet, parcels.PARCELS)
+    return parcels.by_shard(met, list_once, "circle long, doc_id long")
 
 
 def _search_tiles(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Stored:
