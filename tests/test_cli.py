@@ -39,11 +39,12 @@ def test_the_steps_of_a_load_run_one_by_one(spark, run, tmp_path):
 
 def test_time_formats_and_line_breaks_can_be_declared(run, tmp_path):
     (tmp_path / "visits.csv").write_text("day\n31.01.2024\n")
+    folders, file = (tmp_path, tmp_path / "warehouse"), ("--file", "visits", "visits.csv")
     declared = ("--time-column", "visits", "day", "--time-format", "%d.%m.%Y", "--no-line-breaks", "visits")
-    run("ingest", tmp_path, tmp_path / "warehouse", "--file", "visits", "visits.csv", *declared)
+    run("ingest", *folders, *file, *declared)
     assert "|2024-01-3100:00:00|" in run("preview", tmp_path / "warehouse", "raw_visits")
     (tmp_path / "visits.csv").write_text("day\n31.01.2024\n01.02.2024\n")
-    refreshed = run("refresh", tmp_path, tmp_path / "warehouse", "visits.csv", "--file", "visits", "visits.csv", *declared)
+    refreshed = run("refresh", *folders, "visits.csv", *file, *declared)
     assert "|raw_visits|true|1|2|1|0|" in refreshed
 
 

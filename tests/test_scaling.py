@@ -30,12 +30,14 @@ def plan_of(capsys, configure):
 
 
 def measures_of_hot_orders(spark, data_folder):
-    staged = (stage(spark, data_folder) for stage in (models.stg_orders, models.stg_order_items, models.stg_order_payments))
-    return fact.with_measures(*staged, together=False)
+    stages = (models.stg_orders, models.stg_order_items, models.stg_order_payments)
+    return fact.with_measures(*(stage(spark, data_folder) for stage in stages), together=False)
 
 
 @pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize(("query", "exchanges"), [(models.item_rollup, 1), (models.fact_orders, 6), (models.monthly_kpis, 7)])
+@pytest.mark.parametrize(
+    ("query", "exchanges"), [(models.item_rollup, 1), (models.fact_orders, 6), (models.monthly_kpis, 7)]
+)
 def test_the_lines_of_ordinary_orders_are_shuffled_once(spark, sample_data, plan_of, query, exchanges):
     plan = plan_of(query(spark, sample_data))
     assert (plan.count("Exchange"), plan.count("src_order_items")) == (exchanges, 1)
@@ -43,7 +45,7 @@ def test_the_lines_of_ordinary_orders_are_shuffled_once(spark, sample_data, plan
 
 
 @pytest.mark.parametrize("query", [models.item_rollup, models.fact_orders])
-def test_a_hot_order_is_combined_in_steps_with_the_same_result(spark, sample_data, plan_of, monkeypatch, tmp_path, query):
+def test_a_hot_order_is_combined_in_steps_to_the_same_rows(spark, sample_data, plan_of, monkeypatch, tmp_path, query):
     monkeypatch.setattr(partitioning, "HOT_ROWS", 1000)
     for table in ("orders", "customers", "order_items", "order_payments"):
         rows = read_source(spark, sample_data, table)

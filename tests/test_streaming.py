@@ -28,7 +28,6 @@ STATEMENTS = {
     "monthly-kpis": "monthly_kpis",
 }
 TABLES = awkward_data.tables()
-CUSTOMERS = {"customers": TABLES["customers"]}
 
 
 def deliver_third(folder, tables, part):
@@ -104,7 +103,8 @@ def test_a_late_row_for_the_oldest_order_costs_no_more_as_the_stream_ages(spark,
     job, opened = open_job(spark, "monthly-kpis", data, str(tmp_path / "job"), batch_bytes=1), []
     find = job.rollups.folders
     job.rollups.folders = lambda known: opened.append(find(known)) or opened[-1]
-    assert_matches_sql(job.catch_up(), statement("monthly_kpis"), awkward_data.write_folder(tmp_path / "data", CUSTOMERS))
+    awkward_data.write_folder(tmp_path / "data", {"customers": TABLES["customers"]})
+    assert_matches_sql(job.catch_up(), statement("monthly_kpis"), data)
     rows_read = [spark.read.parquet(*folders).count() for folders in opened]
     assert len(rows_read) == 4
     assert max(rows_read) < 50

@@ -186,6 +186,7 @@ def _landing() -> argparse.ArgumentParser:
     landing = _shared()
     landing.add_argument("landing", help="folder with the CSV files")
     landing.add_argument("--pattern", default=FILE_PATTERN, help="how the files are named; %(default)s by default")
+    declarations = landing.add_argument_group("about the files", "each of these may be repeated")
     repeatable = {
         "--file": (("TABLE", "FILE"), "load TABLE from FILE instead of TABLE.csv, or add a table"),
         "--time-column": (("TABLE", "COLUMN"), "parse the named columns of TABLE as times, and no others"),
@@ -194,7 +195,7 @@ def _landing() -> argparse.ArgumentParser:
     }
     for flag, (names, purpose) in repeatable.items():
         count = None if isinstance(names, str) else len(names)
-        landing.add_argument(flag, nargs=count, action="append", default=[], metavar=names, help=f"{purpose}; repeatable")
+        declarations.add_argument(flag, nargs=count, action="append", default=[], metavar=names, help=purpose)
     return landing
 
 

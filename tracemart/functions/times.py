@@ -28,7 +28,8 @@ def _parse_as(text: Column, time_format: str) -> Column:
         raise ValueError(f"a time format has %Y, %m and %d, and may have %H, %M, %S and %f, once each: {time_format!r}")
     pieces[::2], pieces[1::2] = map(re.escape, pieces[::2]), (f"(?<{name}>{_DIRECTIVES[name]})" for name in used)
     pattern = rf"\A{''.join(pieces)}\z"
-    iso = "{Y}-{m}-{d} {H}:{M}:{S}.{f}".format_map({name: f"${{{name}}}" if name in used else "0" for name in _DIRECTIVES})
+    groups = {name: f"${{{name}}}" if name in used else "0" for name in _DIRECTIVES}
+    iso = "{Y}-{m}-{d} {H}:{M}:{S}.{f}".format_map(groups)
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso).try_cast("timestamp_ntz"))
 
 

@@ -9,4 +9,5 @@ SELECT reader.event_id, reader.job_name, source, array_to_string(reader.targets,
     if(len(writer.targets) = 1, writer.row_count, NULL) AS rows_in, reader.row_count AS rows_out,
     if(len(reader.sources) = 1 AND len(reader.targets) = 1, rows_in - rows_out, NULL) AS rows_lost
 FROM (SELECT *, unnest(sources) AS source FROM runs) reader
-ASOF LEFT JOIN (SELECT *, unnest(targets) AS written FROM runs) writer ON written = source AND writer.place < reader.place
+ASOF LEFT JOIN (SELECT *, unnest(targets) AS written FROM runs) writer
+    ON written = source AND writer.place < reader.place

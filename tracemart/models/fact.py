@@ -3,7 +3,7 @@
 The parts can be combined one by one, so that a report reads only the tables it needs.
 
 There are two plans with the same result. The rows of an ordinary order are shuffled once, to one task, where they
-are deduplicated, rolled up and joined. The rows of a hot order are combined step by step, so that no task gets them all.
+are deduplicated, rolled up and joined. Those of a hot order are combined step by step, so that no task gets them all.
 """
 
 from collections.abc import Callable, Mapping

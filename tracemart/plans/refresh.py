@@ -25,7 +25,7 @@ REPORT_SCHEMA = """table_name string, rebuilt boolean, rows_before bigint, rows_
 def affected_tables(warehouse: Warehouse, file_names: Collection[str]) -> set[str]:
     """The warehouse's tables to which its event log leads from the landed files."""
     tables = {warehouse.dataset(table): table for table in warehouse.tables()}
-    origins = local_table(warehouse.spark, ({"dataset": landing_dataset(name)} for name in file_names), "dataset string")
+    origins = local_table(warehouse.spark, ({"file": landing_dataset(name)} for name in file_names), "file string")
     with scratch_scope(warehouse.spark):
         reached = downstream_of(warehouse.events.read(), origins).where(F.col("dataset").isin(list(tables)))
         return {tables[row.dataset] for row in reached.collect()}
@@ -60,8 +60,8 @@ def refresh_warehouse(
     spark, versions = warehouse.spark, {table: warehouse.version(table) for table in warehouse.tables()}
 
     changed = {f"raw_{file.table}": file for file in manifest if file.name in changed_files}
-    ingested = ingest_files(warehouse, landing, list(changed.values())).collect()
-    problems = {row.table_name: f"{changed[row.table_name].name} {row.status}" for row in ingested if row.status != "loaded"}
+    unloaded = ingest_files(warehouse, landing, list(changed.values())).where("status != 'loaded'").collect()
+    problems = {row.table_name: f"{changed[row.table_name].name} {row.status}" for row in unloaded}
     affected = affected_tables(warehouse, [file.name for table, file in changed.items() if table not in problems])
 
     if rechecked := [file.table for file in manifest if f"validated_{file.table}" in affected]:
@@ -75,6 +75,7 @@ def refresh_warehouse(
         if not warehouse.has(table):
             return {"table_name": table, "rebuilt": False, "problem": problems[table]}
         change = _change(warehouse, table, versions.get(table, 0))
-        return change | {"problem": problems.get(table, "stale" if table in affected and not change["rebuilt"] else None)}
+        is_stale = table in affected and not change["rebuilt"]
+        return change | {"problem": problems.get(table, "stale" if is_stale else None)}
 
     return local_table(spark, side_by_side(spark, report, sorted({*warehouse.tables(), *problems})), REPORT_SCHEMA)

@@ -4,8 +4,8 @@ LF or CRLF outside quotes ends a row. Quoted text is never changed. Blank lines
 opens quoted text only at the start of a field.
 
 Spark cuts a file into *splits* at line ends. Most files have one row per line, and need no more than that. For the
-others, a survey notes how each split would end if it began outside or inside quotes. Chaining these notes tells how
-each split does begin, and then all splits can join up their lines at once.
+others, a first pass notes how each split would end if it began outside or inside quotes. Chaining these notes tells
+how each split does begin, and then all splits can join up their lines at once.
 """
 
 from collections.abc import Iterator, Sequence
@@ -54,7 +54,8 @@ def read_header(spark: SparkSession, path: str) -> str:
     """The first filled line of one of the files."""
     line = F.col("line")
     start = F.left(_without_return(line), F.lit(_LONGEST_HEADER))
-    found = _lines(spark, path).where((F.col("split") == 0) & _is_filled(line)).select(start, _ends_in_quotes(line)).first()
+    opening = _lines(spark, path).where((F.col("split") == 0) & _is_filled(line))
+    found = opening.select(start, _ends_in_quotes(line)).first()
     if found is None or found[1] or "\r" in found[0] or len(found[0]) == _LONGEST_HEADER:
         raise ValueError(f"{path} has no header on a line of its own that ends in LF or CRLF")
     return found[0]
@@ -66,7 +67,7 @@ def _with_effects(lines: DataFrame) -> DataFrame:
     return lines.withColumns(dict(zip(("from_outside", "from_inside"), effects), place=F.monotonically_increasing_id()))
 
 
-def _survey(lines: DataFrame, header: str) -> list[Row]:
+def _notes_on_splits(lines: DataFrame, header: str) -> list[Row]:
     """One note per split, in order. They are as many as the splits that Spark itself keeps track of."""
     line = _without_return(F.col("line"))
     is_awkward = F.greatest(F.col("from_outside") == 1, *map(line.contains, _AWKWARD_CHARACTERS))
@@ -97,7 +98,8 @@ def _beginnings(notes: Sequence[Row]) -> Iterator[dict[str, Any]]:
 def _joined_lines(lines: DataFrame, beginnings: DataFrame) -> DataFrame:
     """The rows of files in which a row may span lines, and even splits."""
     in_split = Window.partitionBy("file", "split").orderBy("place")
-    so_far, whole_split = (in_split.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     begins_inside = F.coalesce("begins_inside", F.raise_error("the files were split anew while they were being read"))
 
     # A line keeps the state, flips it, or sets it. So the state is what was last set, plus the flips since.
@@ -114,17 +116,18 @@ def _joined_lines(lines: DataFrame, beginnings: DataFrame) -> DataFrame:
     last_end = F.max(F.when(F.col("ends_row"), F.col("place"))).over(whole_split)
     is_uncut = F.bool_or("starts_row").over(so_far) & (F.col("place") <= last_end)
     is_header = F.col("has_header") & (F.count_if(_is_filled(F.col("line"))).over(so_far) <= 1)
-    parted = stated.withColumns({"part": F.when(is_uncut, F.col("split")), "is_header": is_header}).where("NOT is_header")
+    parted = stated.withColumns({"part": F.when(is_uncut, F.col("split")), "is_header": is_header})
     number = F.count_if("starts_row").over(Window.partitionBy("file", "part").orderBy("split", "place"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
-    rows = parted.withColumn("number", number).groupBy("file", "part", "number").agg(text.alias("row"))
+    numbered = parted.where("NOT is_header").withColumn("number", number)
+    rows = numbered.groupBy("file", "part", "number").agg(text.alias("row"))
     return rows.select(_without_return(F.col("row")).alias("row")).where(_is_filled(F.col("row")))
 
 
 def read_rows(spark: SparkSession, path: str, header: str, line_breaks: bool = True) -> DataFrame:
     """The text of each ``row`` after the header. Reading fails on a file whose header differs.
 
-    A caller who knows that no field has ``line_breaks`` saves the survey. If that is untrue, reading fails.
+    A caller who knows that no field has ``line_breaks`` saves the first pass. If that is untrue, reading fails.
     """
     options = {"sep": _UNUSED_SEPARATOR, "quote": "", "header": True, "enforceSchema": False, "mode": "FAILFAST"}
     one_per_line = spark.read.csv(path, StructType().add(header, StringType()), **options)
@@ -134,7 +137,7 @@ def read_rows(spark: SparkSession, path: str, header: str, line_breaks: bool = T
         return one_per_line.toDF("row").select(checked.alias("row"))
 
     lines = _lines(spark, path)
-    by_file = {file: list(notes) for file, notes in groupby(_survey(lines, header), lambda note: note.file)}
+    by_file = {file: list(notes) for file, notes in groupby(_notes_on_splits(lines, header), lambda note: note.file)}
     awkward = [file for file, notes in by_file.items() if any(note.is_awkward for note in notes)]
     if not awkward:
         return one_per_line.toDF("row")

@@ -32,7 +32,8 @@ def matching(spark: SparkSession, parent: str, pattern: str, step: int = 0) -> l
     """The sorted names that a glob pattern under the parent, such as ``*/x``, leads through at one of its steps."""
     file_system, wanted = resolve(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/" + pattern)
     depth = pattern.count("/") + 1
-    return sorted({found.getPath().toString().split("/")[step - depth] for found in file_system.globStatus(wanted) or []})
+    paths = (found.getPath().toString() for found in file_system.globStatus(wanted) or [])
+    return sorted({path.split("/")[step - depth] for path in paths})
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

@@ -20,7 +20,7 @@ _BUYERS = "buyers"
 
 
 def _rollups(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Per order: a row for each ``month`` in which it has delivered rows, and one without for its lines and payments."""
+    """Per order: a row for each ``month`` with delivered rows, and one without a month for its lines and payments."""
     orders, items, payments = (STAGES[table](new.where(F.col("_table") == table)) for table in _TABLES)
     freight, main_payment = F.col("freight"), F.struct(payment_precedence().alias("precedence"), "payment_type")
     parts = [
