@@ -5,19 +5,20 @@ opens quoted text only at the start of a field.
 
 Spark cuts a file into *splits* at line ends. Most files have one row per line, and need no more than that. For the
 others, a first pass notes how each split would end if it began outside or inside quotes. Chaining these notes tells
-how each split does begin, and then all splits can join up their lines at once.
+how each split does begin, and then all splits can join up their lines at once. Only the few rows that
+a cut divides are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tracemart.sources.local_rows import local_table
-
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
@@ -28,8 +29,13 @@ _UNUSED_SEPARATOR = "\x1f"
 # That source would misread a line with one of these.
 _AWKWARD_CHARACTERS = ("\r", "\0", _UNUSED_SEPARATOR)
 
+_VISIBLE = r"[^\x00-\x20]"
 _LONGEST_HEADER = 2**20
 
+# By file and split: whether the split begins in quotes, and whether it holds the header.
+_Beginnings = Mapping[tuple[str, int], tuple[bool, bool]]
+_Batches = Iterator[pa.RecordBatch]
+
 
 def _ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
     resumed = F.concat(F.lit('"'), line) if starts_in_quotes else line
@@ -41,7 +47,7 @@ def _without_return(line: Column) -> Column:
 
 
 def _is_filled(line: Column) -> Column:
-    return line.rlike(r"[^\x00-\x20]")
+    return (F.ascii(line) > ord(" ")) | line.rlike(_VISIBLE)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,65 +68,113 @@ def read_header(spark: SparkSession, path: str) -> str:
 
 
 def _with_effects(lines: DataFrame) -> DataFrame:
-    """Add each line's ``place``, and as 0 or 1 whether it ends in quotes ``from_outside`` and ``from_inside``."""
-    effects = (_ends_in_quotes(F.col("line"), inside).cast("int") for inside in (False, True))
-    return lines.withColumns(dict(zip(("from_outside", "from_inside"), effects), place=F.monotonically_increasing_id()))
+    """Add whether each line ends in quotes if it is entered ``from_outside`` of them, and if ``from_inside``."""
+    line = F.col("line")
+    return lines.withColumns({"from_outside": _ends_in_quotes(line), "from_inside": _ends_in_quotes(line, True)})
 
 
 def _notes_on_splits(lines: DataFrame, header: str) -> list[Row]:
     """One note per split, in order. They are as many as the splits that Spark itself keeps track of."""
     line = _without_return(F.col("line"))
-    is_awkward = F.greatest(F.col("from_outside") == 1, *map(line.contains, _AWKWARD_CHARACTERS))
-    notes = _with_effects(lines).groupBy("file", "split").agg(
+    is_awkward = F.greatest("from_outside", *map(line.contains, _AWKWARD_CHARACTERS))
+    is_header = (F.octet_length(line) == len(header.encode())) & (F.lower(line) == F.lower(F.lit(header)))
+    effect = F.when(F.col("from_outside") | ~F.col("from_inside"), F.struct("place", "from_outside", "from_inside"))
+
+    def follow(inside: Column, line: Column) -> Column:
+        return F.when(inside, line["from_inside"]).otherwise(line["from_outside"])
+
+    endings = (F.aggregate(F.sort_array(F.collect_list(effect)), F.lit(inside), follow) for inside in (False, True))
+    splits = _with_effects(lines).withColumn("place", F.monotonically_increasing_id()).groupBy("file", "split")
+    notes = splits.agg(
         F.bool_or(is_awkward).alias("is_awkward"),
-        F.min_by(F.lower(line) == header.lower(), F.when(_is_filled(line), F.col("place"))).alias("opens_with_header"),
-        F.expr("collect_list(struct(place, from_outside, from_inside)) FILTER (WHERE from_outside >= from_inside)"),
+        F.min_by(is_header, F.when(_is_filled(line), F.col("place"))).alias("opens_with_header"),
+        F.array(*endings).alias("ends_in_quotes"),
     )
-    ending = "aggregate(sort_array(effects), {}, (inside, next) -> if(inside = 1, next.from_inside, next.from_outside))"
-    named = notes.toDF(*notes.columns[:-1], "effects")
-    endings = f"array({ending.format(0)}, {ending.format(1)}) AS ends_in_quotes"
-    return sorted(named.selectExpr(*notes.columns[:-1], endings).collect())
+    return sorted(notes.collect())
 
 
-def _beginnings(notes: Sequence[Row]) -> Iterator[dict[str, Any]]:
-    """For each split of one file: whether it begins in quotes, and whether it holds the header."""
-    inside, awaits_header = 0, True
+def _beginnings(notes: Sequence[Row]) -> _Beginnings:
+    """Chain the notes on the splits of one file."""
+    beginnings, inside, awaits_header = {}, False, True
     for note in notes:
         has_header = awaits_header and note.opens_with_header is not None
         if has_header and not note.opens_with_header:
             raise ValueError(f"{note.file} has another header than the files beside it")
-        yield {"file": note.file, "split": note.split, "begins_inside": inside, "has_header": has_header}
+        beginnings[note.file, note.split] = inside, has_header
         inside, awaits_header = note.ends_in_quotes[inside], awaits_header and not has_header
     if inside:
         raise ValueError(f"{notes[0].file} ends within quotes")
+    return beginnings
 
 
-def _joined_lines(lines: DataFrame, beginnings: DataFrame) -> DataFrame:
+def _line_joiner(beginnings: _Beginnings) -> Callable[[_Batches], _Batches]:
+    """The task that joins the lines of each split into rows, with a mere piece of a row where a cut divides one.
+
+    Window functions could do this only by shuffling and sorting whole files. The functions are nested so that
+    they are shipped by value.
+    """
+
+    def runs_of_one_split(batches: _Batches) -> _Batches:
+        for batch in batches:
+            changes = (pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split"))
+            cuts = np.flatnonzero(pc.or_(*changes)) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+    def end_in_quotes(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
+        """A line keeps the state, flips it, or sets it. So the state is what was last set, plus the flips since."""
+        from_outside, from_inside = np.asarray(lines["from_outside"]), np.asarray(lines["from_inside"])
+        flips = np.cumsum(from_outside & ~from_inside)
+        last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+        return (np.where(last_set < 0, inside, (from_outside + flips)[last_set]) + flips) % 2 == 1
+
+    def join_split(file: str, split: int, runs: _Batches) -> _Batches:
+        def rows(lines: pa.Array, ends: Sequence[int], ends_row: bool) -> pa.RecordBatch:
+            texts = pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), lines), "\n")
+            starts_row = np.arange(len(ends)) >= continues_row
+            fixed = (pa.repeat(value, len(ends)) for value in (file, split, ends_row))
+            return pa.record_batch([*fixed, starts_row, texts], ["file", "split", "ends_row", "starts_row", "row"])
+
+        if (file, split) not in beginnings:
+            raise RuntimeError(f"{file} was split anew while it was being read")
+        inside, has_header = beginnings[file, split]
+        continues_row, held = inside, pa.array([], pa.string())
+        for run in runs:
+            if has_header:
+                header = pc.index(pc.match_substring_regex(run["line"], _VISIBLE), True).as_py()
+                has_header, run = header < 0, run[header + 1 :]
+            if not len(run):
+                continue
+            states = end_in_quotes(run, inside)
+            ends, inside = len(held) + np.flatnonzero(~states) + 1, states[-1]
+            held = pa.concat_arrays([held, run["line"].cast(pa.string())])
+            if len(ends):
+                yield rows(held, ends, True)
+                continues_row, held = False, held[ends[-1] :]
+        if len(held):
+            yield rows(held, [len(held)], False)
+
+    def join(batches: _Batches) -> _Batches:
+        for place, runs in groupby(runs_of_one_split(batches), lambda run: (run["file"][0], run["split"][0])):
+            yield from join_split(*(value.as_py() for value in place), runs)
+
+    return join
+
+
+def _joined_lines(lines: DataFrame, beginnings: _Beginnings) -> DataFrame:
     """The rows of files in which a row may span lines, and even splits."""
-    in_split = Window.partitionBy("file", "split").orderBy("place")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_split = in_split.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    begins_inside = F.coalesce("begins_inside", F.raise_error("the files were split anew while they were being read"))
-
-    # A line keeps the state, flips it, or sets it. So the state is what was last set, plus the flips since.
-    last_set = F.last(F.expr("if(from_outside = from_inside, from_outside + flips, NULL)"), True).over(so_far)
-    stated = (
-        _with_effects(lines)
-        .join(beginnings, ["file", "split"], "left")
-        .withColumn("flips", F.count_if(F.expr("from_outside > from_inside")).over(so_far))
-        .withColumn("ends_row", (F.coalesce(last_set, begins_inside) + F.col("flips")) % 2 == 0)
-        .withColumn("starts_row", F.coalesce(F.lag("ends_row").over(in_split), begins_inside == 0))
-    )
 
-    # Only the rows that cross a cut leave their split. Those of a file meet in a part of their own.
-    last_end = F.max(F.when(F.col("ends_row"), F.col("place"))).over(whole_split)
-    is_uncut = F.bool_or("starts_row").over(so_far) & (F.col("place") <= last_end)
-    is_header = F.col("has_header") & (F.count_if(_is_filled(F.col("line"))).over(so_far) <= 1)
-    parted = stated.withColumns({"part": F.when(is_uncut, F.col("split")), "is_header": is_header})
-    number = F.count_if("starts_row").over(Window.partitionBy("file", "part").orderBy("split", "place"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"], "\n")
-    numbered = parted.where("NOT is_header").withColumn("number", number)
-    rows = numbered.groupBy("file", "part", "number").agg(text.alias("row"))
+    def pieces(chosen: DataFrame) -> DataFrame:
+        schema = "file string, split long, ends_row boolean, starts_row boolean, row string"
+        return _with_effects(chosen).mapInArrow(_line_joiner(beginnings), schema)
+
+    rows = pieces(lines).where("starts_row AND ends_row").select("row")
+    if beside_cuts := {split for pair in pairwise(beginnings) if beginnings[pair[1]][0] for _, split in pair}:
+        # Splits of other files that start at the same offsets come along, but have only whole rows.
+        divided = pieces(lines.where(F.col("split").isin(beside_cuts))).where("NOT (starts_row AND ends_row)")
+        number = F.count_if("starts_row").over(Window.partitionBy("file").orderBy("split", "starts_row"))
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "row")))["row"], "\n")
+        mended = divided.withColumn("number", number).groupBy("file", "number").agg(text.alias("row"))
+        rows = rows.union(mended.select("row"))
     return rows.select(_without_return(F.col("row")).alias("row")).where(_is_filled(F.col("row")))
 
 
@@ -141,10 +195,11 @@ def read_rows(spark: SparkSession, path: str, header: str, line_breaks: bool = T
     awkward = [file for file, notes in by_file.items() if any(note.is_awkward for note in notes)]
     if not awkward:
         return one_per_line.toDF("row")
-    beginnings = (beginning for file in awkward for beginning in _beginnings(by_file[file]))
-    known = local_table(spark, beginnings, "file string, split long, begins_inside int, has_header boolean")
+    beginnings = {place: how for file in awkward for place, how in _beginnings(by_file[file]).items()}
+    if len(awkward) == len(by_file):
+        return _joined_lines(lines, beginnings)
     others = one_per_line.where(~F.col("_metadata.file_path").isin(awkward))
-    return _joined_lines(lines.where(F.col("file").isin(awkward)), known).union(others)
+    return _joined_lines(lines.where(F.col("file").isin(awkward)), beginnings).union(others)
 
 
 def split_fields(row: Column) -> Column:
