@@ -99,8 +99,8 @@ def discounts(low_counts: Sequence[int]) -> np.ndarray:
     return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-def _shard_of(pairs: np.ndarray, shard_count: int) -> np.ndarray:
-    return (mix(pairs.view(np.uint64)) % np.uint64(shard_count)).view(np.int64)
+def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % np.uint64(shard_count)).view(np.int64)
 
 
 def _by_last_two(trigrams: np.ndarray) -> np.ndarray:
@@ -108,13 +108,20 @@ def _by_last_two(trigrams: np.ndarray) -> np.ndarray:
     return (trigrams & (2 ** (2 * _ID_BITS) - 1)) << _ID_BITS | trigrams >> 2 * _ID_BITS
 
 
-def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> list[np.ndarray]:
-    """The distinct keys in order, and how often each occurs or the sum of its counts."""
-    if counts is None:
-        return list(np.unique(keys, return_counts=True))
-    order = np.argsort(keys, kind="stable")
-    starts, _ = runs(keys[order])
-    return [keys[order[starts]], np.add.reduceat(counts[order], starts)]
+def _tally(keys: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in order, and how often each occurs."""
+    return list(np.unique(keys, return_counts=True))
+
+
+def _summed_by_key(received: Iterable[parcels.Columns]) -> list[np.ndarray]:
+    """The distinct values of the first column in order, with the sums of the others. Repeats are merged as they come."""
+    totals = []
+    for arrived in parcels.gathered(received, _WORDS_PER_SENDING):
+        keys, *amounts = parcels.joined([totals, arrived]) if totals else arrived
+        order = np.argsort(keys, kind="stable")
+        starts, _ = runs(keys[order])
+        totals = [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in amounts)]
+    return totals
 
 
 def _learn_vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, int]:
@@ -142,9 +149,7 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int)
             yield parcels.parcel_batch(parcels.addressed(_shard_of(counted[0] >> _ID_BITS, shard_count), counted))
 
     def add_up(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
-        total = [np.empty(0, np.int64)] * 2
-        for arrived in parcels.gathered(received, _WORDS_PER_SENDING):
-            total = _tally(*parcels.joined([total, arrived]))
+        total = _summed_by_key(received)
         low_counts = [[int((total[1] == count).sum()) for count in (1, 2, 3, 4)]]
         yield parcels.parcel_batch([(shard, total)]).append_column("low_counts", pa.array(low_counts))
 
@@ -173,7 +178,7 @@ def _estimate_trigrams(counted: Stored, shard_count: int) -> DataFrame:
         order = np.argsort(trigrams)
         yield parcels.parcel_batch([(shard, [trigrams[order], boosts[order], *contexts])])
 
-    return store(parcels.by_shard(counted.rows.mapInArrow(send, parcels.PARCELS), assemble, parcels.PARCELS)).rows
+    return parcels.by_shard(counted.rows.mapInArrow(send, parcels.PARCELS), assemble, parcels.PARCELS)
 
 
 def _estimate_lower_orders(shards: DataFrame, vocabulary: Vocabulary) -> _WordTables:
@@ -221,7 +226,7 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
     texts, spark = texts_of(trusted), trusted.sparkSession
     vocabulary, running_words = _learn_vocabulary(texts, max_words)
     shard_count = running_words // words_per_shard + 1
-    shards = _estimate_trigrams(_count_trigrams(texts, vocabulary, shard_count), shard_count)
+    shards = store(_estimate_trigrams(_count_trigrams(texts, vocabulary, shard_count), shard_count)).rows
     word_tables = spark.sparkContext.broadcast(tuple(_estimate_lower_orders(shards, vocabulary)))
     return TrigramModel(shards, shard_count, vocabulary, word_tables)
 
@@ -259,8 +264,9 @@ def _copies_of_shards(texts: DataFrame, model: TrigramModel, words_per_task: int
 
 
 def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies: Stored) -> DataFrame:
-    """Per ``doc_id``: the ``log_units`` and the ``n_words`` of its trigrams that belong to the given shards."""
+    """Stored parcels, addressed by document, of the sums over its trigrams in each of the given shards."""
     vocabulary, word_tables, shard_count = model.vocabulary, model.word_tables, model.shard_count
+    sum_shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def wanted(ids: np.ndarray, block: TextBlock) -> parcels.Columns:
         trigrams, counts = vocabulary.trigrams(block)
@@ -282,7 +288,9 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
         _, shard = next(parcels.opened(stored.to_batches()), (None, nothing * 2))
         asked = (columns for _, columns in parcels.opened(requests.to_batches()))
         answers = _answer(shard, asked, _WordTables(*word_tables.value), vocabulary.left_out)
-        return pa.table(parcels.joined([nothing[:1] * 3, *answers]), ["doc_id", "log_units", "n_words"])
+        sums = parcels.gathered(answers, _WORDS_PER_SENDING)
+        sent = (parcel for part in sums for parcel in parcels.addressed(_shard_of(part[0], sum_shards), part))
+        return pa.Table.from_batches([parcels.parcel_batch(sent)])
 
     count = F.coalesce("copies", F.lit(1))
     requests = attach(texts.mapInArrow(send, parcels.PARCELS), copies, "shard")
@@ -290,11 +298,11 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
     stored = attach(model.shards.where(F.col("shard").between(shards.start, shards.stop - 1)), copies, "shard")
     stored = stored.select("shard", F.explode(F.sequence(F.lit(0), count - 1)).alias("copy"), "columns")
     both = requests.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
-    return store(_summed(both.applyInArrow(answer, "doc_id long, log_units long, n_words long"))).rows
+    return store(both.applyInArrow(answer, parcels.PARCELS)).rows
 
 
-def _summed(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ("log_units", "n_words")))
+def _add_up_answers(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch(_summed_by_key(received), ["doc_id", "log_units", "n_words"])
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3, words_per_task: int = 2**24) -> DataFrame:
@@ -307,7 +315,8 @@ def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3, words_pe
     texts = texts_of(docs)
     copies, step = _copies_of_shards(texts, model, words_per_task), -(-model.shard_count // passes)
     ranges = [range(first, first + step) for first in range(0, model.shard_count, step)]
-    sums = _summed(stack(_score_against(texts, model, shards, copies) for shards in ranges))
+    answers = stack(_score_against(texts, model, shards, copies) for shards in ranges)
+    sums = parcels.by_shard(answers, _add_up_answers, "doc_id long, log_units long, n_words long")
     rows = texts_of(docs, "lang").groupBy("doc_id").agg(F.min("lang").alias("lang"), F.count("*").alias("rows"))
     return rows.join(sums, "doc_id", "left").select(
         *("doc_id", "lang", F.coalesce(F.expr("n_words div rows"), F.lit(0)).alias("n_words")),
