@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
-from tracemart.llm.tables import Stored, attach, key_with_null, store, texts_of
+from tracemart.llm.tables import Stored, attach, key_with_null, store, store_outcome, texts_of
 from tracemart.llm.text_arrays import TextBlock, look_up, mix, owners_of, runs, spaced, text_blocks, words_of
 from tracemart.operators.distributions import frequencies, quantiles
 from tracemart.operators.reshaping import stack
+from tracemart.sources.scratch import scratch_scope
 
 # A trigram is one number of three word ids. The first three ids are markers.
 _ID_BITS = 21
@@ -224,10 +225,12 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
     if not 0 < max_words <= 2**_ID_BITS - _FIRST_WORD:
         raise ValueError(f"max_words must be from 1 to {2**_ID_BITS - _FIRST_WORD}")
     texts, spark = texts_of(trusted), trusted.sparkSession
-    vocabulary, running_words = _learn_vocabulary(texts, max_words)
+    with scratch_scope(spark):
+        vocabulary, running_words = _learn_vocabulary(texts, max_words)
     shard_count = running_words // words_per_shard + 1
-    shards = store(_estimate_trigrams(_count_trigrams(texts, vocabulary, shard_count), shard_count)).rows
-    word_tables = spark.sparkContext.broadcast(tuple(_estimate_lower_orders(shards, vocabulary)))
+    shards = store_outcome(spark, lambda: _estimate_trigrams(_count_trigrams(texts, vocabulary, shard_count), shard_count))
+    with scratch_scope(spark):
+        word_tables = spark.sparkContext.broadcast(tuple(_estimate_lower_orders(shards, vocabulary)))
     return TrigramModel(shards, shard_count, vocabulary, word_tables)
 
 
