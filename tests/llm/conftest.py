@@ -6,12 +6,13 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
-from tracemart.llm import tables
+from tracemart.llm import parcels, tables
 
 
 @pytest.fixture
-def without_broadcasts(monkeypatch: pytest.MonkeyPatch, configure) -> None:
-    """Treat every stored table as too large to broadcast."""
+def as_if_large(monkeypatch: pytest.MonkeyPatch, configure) -> None:
+    """Treat every stored table as too large to broadcast, and a handful of shards as too many for one hop."""
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     monkeypatch.setattr(tables, "BROADCAST_BYTES", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 

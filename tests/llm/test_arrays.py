@@ -12,6 +12,7 @@ from tracemart.llm.string_sort import common_prefixes, multikey_quicksort
 from tracemart.llm.text_arrays import TextBlock, slices, words_of
 
 examples = settings(deadline=None, database=None, derandomize=True)
+alike_strings = st.tuples(*[st.sampled_from([b"\0" * 5, b"aaaaa", b"aaaa\xff"])] * 4).map(b"".join)
 
 
 @examples
@@ -31,9 +32,8 @@ def test_slices_cover_all_texts_and_divide_none():
 
 
 @examples
-@given(st.lists(st.lists(st.tuples(*[st.sampled_from([b"\0" * 5, b"aaaaa", b"aaaa\xff"])] * 4), min_size=1), min_size=1))
+@given(st.lists(st.lists(alike_strings, min_size=1), min_size=1))
 def test_multikey_quicksort_sorts_each_group(groups):
-    groups = [[b"".join(parts) for parts in group] for group in groups]
     strings = np.frombuffer(b"".join(sum(groups, [])), np.uint8).reshape(-1, 20)
     order = multikey_quicksort(strings, np.array(list(map(len, groups))))
     expected = sum(map(sorted, groups), [])
@@ -43,10 +43,10 @@ def test_multikey_quicksort_sorts_each_group(groups):
 
 
 def test_parcels_give_back_what_was_addressed():
-    columns = [np.array([-(2**63), 7, 2**63 - 1]), np.array([0.5, np.inf, 2], np.float32), np.array([True, False, True])]
-    batch = parcels.parcel_batch([*parcels.addressed(np.array([300, 0, 300]), columns), (-1, [np.empty(0, np.uint8)])])
-    assert [(shard, [values.tolist() for values in found]) for shard, found in parcels.opened([batch])] == [
-        (0, [[7], [np.inf], [False]]),
-        (300, [[-(2**63), 2**63 - 1], [0.5, 2], [True, True]]),
-        (-1, [[]]),
+    columns = [np.array([-(2**63), 7, 2**63 - 1]), np.array([0.5, np.inf, 2], np.float32), np.eye(3, 2, dtype=bool)]
+    batches = [parcels.addressed(np.array([300, 0, 300]), columns, 301), parcels.parcel_batch([(1, [np.empty(0)])])]
+    assert [(shard, [values.tolist() for values in found]) for shard, found in parcels.opened(batches)] == [
+        (0, [[7], [np.inf], [[False, True]]]),
+        (300, [[-(2**63), 2**63 - 1], [0.5, 2], [[True, False], [False, False]]]),
+        (1, [[]]),
     ]

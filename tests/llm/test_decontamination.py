@@ -55,7 +55,7 @@ def test_items_of_every_length_are_found_at_every_offset_without_python(spark, p
     assert python_steps(found) == []
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_edited_and_cut_copies_get_their_exact_weighted_similarity(spark):
     draw = random.Random(4)
     template = prose(draw, 16, "east")

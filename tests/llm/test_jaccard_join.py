@@ -44,8 +44,9 @@ def test_no_link_is_lost_and_none_invented(spark, similarity):
     assert rows_of(near_duplicate_groups(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
-def test_a_hot_family_and_common_boilerplate_are_searched_in_tiles(spark):
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_family_and_common_boilerplate_are_searched_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr("tracemart.llm.jaccard_join._BLOCKS_PER_SHARD", 5000)
     draw = random.Random(3)
     original, boilerplate = prose(draw, 150), prose(draw, 60, "south")
     texts = [edited(draw, original, draw.randrange(7)) for _ in range(400)]

@@ -25,7 +25,7 @@ def network(spark):
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     start = language_id.LanguageNetwork.untrained("abc", draw)
-    network = replace(start, **{name: value.astype(float) for name, value in vars(start).items() if name != "languages"})
+    network = replace(start, **{name: vars(start)[name].astype(float) for name in vars(start).keys() - {"languages"}})
     windows, labels = draw.integers(257, size=(language_id.WINDOW_BYTES + 3, 5)), draw.integers(3, size=5)
     for weight, gradient in zip(network.weights, network.gradients(windows, labels)[1]):
         nudge = 1e-7 * draw.normal(size=weight.shape) * ((weight != 0) | (weight.ndim == 1))

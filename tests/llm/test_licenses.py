@@ -23,7 +23,7 @@ def test_every_template_is_found_as_itself_at_any_offset_without_python(spark, p
     assert python_steps(found) == []
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_edited_notices_are_found_exactly_where_enough_of_them_is_left(spark):
     draw = random.Random(2)
     notice = " ".join(f"term{number}" for number in range(41))

@@ -59,7 +59,7 @@ def test_every_source_lands_on_its_target_in_words_and_documents(spark, block_si
         assert sum(row.copies for row in own) == pytest.approx(rate * len(own), abs=mixing.LANDING_SIZE / 2)
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_reruns_agree_whatever_the_partitioning(spark):
     docs, weigh = documents(spark, corpus()), mixing.named_weights({"Web": 1, None: 2})
     one, other = (rows_of(mixing.plan_mix(docs.repartition(count), weigh, share=0.25)) for count in (1, 7))

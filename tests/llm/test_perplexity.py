@@ -48,7 +48,8 @@ class PlainModel:
         return (count - discount[min(count, 3)] + reserved[context] * lower) / totals[context]
 
     def perplexity(self, text):
-        shares = [self.probability(g) / (max(self.left_out, 1) if g[2] == "unknown" else 1) for g in self.trigrams(text)]
+        members = {"unknown": max(self.left_out, 1)}
+        shares = [self.probability(gram) / members.get(gram[2], 1) for gram in self.trigrams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares)) if shares else None
 
 
@@ -81,7 +82,7 @@ def test_sharded_scores_equal_the_plain_model_also_on_odd_rows(spark, model):
     assert_agrees(perplexity.perplexities(documents(spark, rows), model), rows, PlainModel(TRUSTED))
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_copying_the_shard_of_a_hot_word_pair_changes_no_score(spark, model):
     draw = random.Random(7)
     rows = [(doc_id, "sk " * 20 + prose(draw, 10)) for doc_id in range(1000)]
@@ -100,7 +101,7 @@ def test_each_language_has_its_own_threshold_and_junk_falls_beyond_it(spark, mod
     draw = random.Random(8)
     # The junk is made up: ordinary prose with symbols stuck to every word.
     rows = [(doc_id, prose(draw, 200, lang), lang) for doc_id, lang in enumerate(("north", "south") * 45)]
-    rows += [(100 + n, prose(draw, 200, lang).replace(" ", "$$ "), lang) for n, lang in enumerate(("north", "south") * 5)]
+    rows += [(100 + n, prose(draw, 200, lang).replace(" ", "$$ "), lang) for n, _, lang in rows[:10]]
     rows += [(200, prose(draw, 50, "east"), None), (201, None, "north")]
     judged = perplexity.apply_thresholds(perplexity.perplexities(documents(spark, rows), model, passes=1)).collect()
     assert {row.doc_id for row in judged if not row.keep} == {*range(100, 110), 201}

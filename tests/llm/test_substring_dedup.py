@@ -46,7 +46,7 @@ def test_every_repeated_window_goes_wherever_the_splitters_fall(spark, length, b
     assert removed(spark, rows, length=length, bucket_bytes=bucket_bytes) == ordered(brute_force(rows, length))
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_odd_rows(spark):
     rows = odd_rows()
     longest = max((text for _, text in identified_texts(rows)), key=len)

@@ -18,8 +18,9 @@ DATE = "2024-01-01T00:00:00Z"
 
 
 def record(number, block):
-    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\nWARC-Target-URI:\r\n urn:{number}\r\n"
-    return f"{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    header = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\n"
+    header += f"WARC-Target-URI:\r\n urn:{number}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return header.encode() + block + b"\r\n\r\n"
 
 
 BLOCKS = [b"", b"plain", record(9, b"a record within a record"), b"\r\n\r\n", random.Random(1).randbytes(2_500_000)]
@@ -86,7 +87,7 @@ PAGES += [(-1, None, None), (100, "a\r\nWARC-Type: x", ""), (101, "ü", WHOLE[:4
 PAGES += [(102, "", "long " * 400_000), *[(103, "twice", "<p>twice</p>")] * 2, (104, "again", "<p>twice</p>")]
 
 
-@pytest.mark.parametrize(("pages", "min_revisit_bytes"), [(PAGES, 0), (PAGES, 11), ([], 0)], ids=["all", "large", "none"])
+@pytest.mark.parametrize(("pages", "min_revisit_bytes"), [(PAGES, 0), (PAGES, 11), ([], 0)])
 def test_pages_come_back_from_their_archives(spark, tmp_path, pages, min_revisit_bytes):
     named = (dict(zip(("page_id", "url", "html"), page)) for page in pages)
     table = local_table(spark, named, "page_id long, url string, html string").withColumn("digest", F.lit("extra"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
 from tracemart.llm.components import components
-from tracemart.llm.tables import Stored, attach, keep_listed, store, texts_of
+from tracemart.llm.tables import Stored, attach, in_fixed_order, keep_listed, store, texts_of
 from tracemart.llm.text_arrays import (
     GOLDEN,
     TextBlock,
@@ -44,6 +44,7 @@ from tracemart.llm.text_arrays import (
     text_blocks,
     words_of,
 )
+from tracemart.operators.reshaping import stack
 
 # The largest set size of each band. Each is half as large again as the one before.
 _BAND_TOPS = np.ceil(4 * 1.5 ** np.arange(52)).astype(np.int64)
@@ -69,7 +70,11 @@ class ShingleSets(NamedTuple):
 
 
 class _Blocks(NamedTuple):
-    """Blocks of parity sketches: for each sketch its text, blocks and needed blocks; for each block its key and load."""
+    """Parity sketches whose blocks are wide enough to XOR whole shingle hashes into.
+
+    Per sketch: its ``text``, the ``counts`` of its blocks, and how many are ``needed`` to meet every partner.
+    Per block: ``keys``, which are equal where band, place and content are, and ``loads``, its number of shingles.
+    """
 
     text: np.ndarray
     counts: np.ndarray
@@ -161,7 +166,7 @@ def _distinct_sets(texts: DataFrame, similarity: Similarity) -> Stored:
 
 
 def _common_blocks(texts: DataFrame, similarity: Similarity, shingles: int) -> pd.DataFrame:
-    """By key, for the blocks that recur in a sample: their ``count`` there, and a holder's id to name their ``circle``."""
+    """By key, the blocks that recur in a sample: their ``count`` there, and a holder's id as their ``circle``."""
 
     def all_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, block in text_blocks(batches):
@@ -176,7 +181,7 @@ def _common_blocks(texts: DataFrame, similarity: Similarity, shingles: int) -> p
 
 
 def _rarest_blocks(ids: np.ndarray, blocks: _Blocks, common: pd.DataFrame) -> parcels.Columns:
-    """The needed blocks of each sketch: their key, or their circle if they are common; their document; whether common."""
+    """The needed blocks of each sketch: their key or if common their circle, their document, and whether common."""
     listed = common.index.get_indexer(blocks.keys)
     is_common = listed >= 0
     commonness = np.zeros(len(listed), np.int64)
@@ -212,7 +217,7 @@ def _circles(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFra
     shards = 2 * shingles * (101 - similarity.percent) // similarity.percent // _BLOCKS_PER_SHARD + 1
 
     def by_hash(values: np.ndarray, columns: parcels.Columns) -> pa.RecordBatch:
-        return parcels.parcel_batch(parcels.addressed(mix(values.view(np.uint64)) % np.uint64(shards), columns))
+        return parcels.addressed(parcels.shard_of(values, shards), columns, shards)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketched = ((ids, similarity.blocks(similarity.sets(block))) for ids, block in text_blocks(batches))
@@ -228,8 +233,8 @@ def _circles(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFra
     def list_once(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_distinct_members(*parcels.joined(received)), ["circle", "doc_id"])
 
-    met = parcels.by_shard(texts.mapInArrow(send, parcels.PARCELS), meet, parcels.PARCELS)
-    return parcels.by_shard(met, list_once, "circle long, doc_id long")
+    met = parcels.by_shard(in_fixed_order(texts).mapInArrow(send, parcels.PARCELS), shards, meet, parcels.PARCELS)
+    return parcels.by_shard(met, shards, list_once, "circle long, doc_id long")
 
 
 def _search_tiles(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Stored:
@@ -302,7 +307,8 @@ def _spanning_links(texts: DataFrame, sets: Stored, similarity: Similarity, tile
     if (circles.measures["most_parts"] or 0) <= 1:
         return [links]
     labels = store(components(links.rows, links.row_count))
-    return [links, _search_tiles(texts, _remaining_seats(members.where("parts > 1"), labels, tile_shingles), similarity)]
+    seats = _remaining_seats(members.where("parts > 1"), labels, tile_shingles)
+    return [links, _search_tiles(texts, seats, similarity)]
 
 
 def near_duplicate_groups(
@@ -316,7 +322,7 @@ def near_duplicate_groups(
     texts = texts_of(docs)
     sets = _distinct_sets(texts, similarity)
     found = _spanning_links(texts, sets, similarity, tile_shingles)
-    links = found[0].rows if len(found) == 1 else found[0].rows.union(found[1].rows)
+    links = stack(part.rows for part in found)
     groups = store(components(links, sum(part.row_count for part in found)).toDF("original", "lowest"))
     component_id = F.coalesce("lowest", "original").alias("component_id")
     return attach(sets.rows, groups, "original").select("doc_id", "n_shingles", component_id)
@@ -325,10 +331,10 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The document with the lowest id of each group, unchanged. Of several rows with that id, the first by text."""
     leaders = store(groups.where("doc_id = component_id").groupBy("doc_id").count(), most_rows=F.max("count"))
-    single = keep_listed(docs, leaders._replace(rows=leaders.rows.where("count = 1")))
+    single = keep_listed(docs, leaders.where("count = 1"))
     if (leaders.measures["most_rows"] or 0) <= 1:
         return single
-    repeated = keep_listed(docs, leaders._replace(rows=leaders.rows.where("count > 1")))
+    repeated = keep_listed(docs, leaders.where("count > 1"))
     turn = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.text", F.to_json("row")))
     numbered = repeated.select(F.struct("*").alias("row")).withColumn("turn", turn)
     return single.union(numbered.where("turn = 1").select("row.*"))

@@ -2,9 +2,14 @@
 
 A Spark row costs tens of bytes and about a microsecond, which is more than an n-gram or a suffix is worth.
 Spark still partitions, moves and recovers the parcels like any other rows.
+
+With very many shards, a task would have next to nothing for each. So it never addresses more than ``FAN_OUT`` ranges
+of shards, and *relays* divide these further. Each relay costs one more shuffle.
 """
 
+import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -12,21 +17,26 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tracemart.llm.text_arrays import runs
+from tracemart.llm.text_arrays import mix, runs
 
 PARCELS = "shard long, columns array<binary>"
 
 Columns = Sequence[np.ndarray]
 
-_TYPE_NAME_BYTES = 3
+FAN_OUT = 1024
+
+# A packed column starts with the name of its type and, if it has two dimensions, its width.
+_COLUMN_HEADER = "<3sI"
 
 
 def pack(columns: Columns) -> list[bytes]:
-    """Compress flat arrays. The first bytes of all values go together, then the second, as like bytes pack better."""
+    """Compress the arrays. The first bytes of all values go together, then the second, as like bytes pack better."""
     packed, compressor = [], zstandard.ZstdCompressor(level=1)
     for values in columns:
-        stream, parts = compressor.compressobj(values.nbytes), [values.dtype.str.encode()]
+        stream = compressor.compressobj(values.nbytes)
+        parts = [struct.pack(_COLUMN_HEADER, values.dtype.str.encode(), values.shape[1] if values.ndim > 1 else 0)]
         for plane in np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T:
             parts += [stream.compress(np.ascontiguousarray(plane)), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
         packed.append(b"".join([*parts, stream.flush()]))
@@ -34,12 +44,14 @@ def pack(columns: Columns) -> list[bytes]:
 
 
 def unpack(packed: Iterable[bytes]) -> list[np.ndarray]:
-    """The arrays that were packed, flat."""
+    """The arrays that were packed."""
     columns, decompressor = [], zstandard.ZstdDecompressor()
     for data in packed:
-        kind = np.dtype(data[:_TYPE_NAME_BYTES].decode())
-        planes = np.frombuffer(decompressor.decompress(data[_TYPE_NAME_BYTES:]), np.uint8)
-        columns.append(np.ascontiguousarray(planes.reshape(kind.itemsize, -1).T).reshape(-1).view(kind))
+        name, width = struct.unpack_from(_COLUMN_HEADER, data)
+        kind = np.dtype(name.decode())
+        planes = np.frombuffer(decompressor.decompress(data[struct.calcsize(_COLUMN_HEADER) :]), np.uint8)
+        values = np.ascontiguousarray(planes.reshape(kind.itemsize, -1).T).reshape(-1).view(kind)
+        columns.append(values.reshape(-1, width) if width else values)
     return columns
 
 
@@ -50,14 +62,6 @@ def parcel_batch(parcels: Iterable[tuple[int, Columns]]) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards, "columns": pa.array(packed, pa.list_(pa.binary()))})
 
 
-def addressed(shards: np.ndarray, columns: Columns) -> Iterator[tuple[int, Columns]]:
-    """Sort records into their shards. Within a shard they keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, size in zip(*runs(shards[order])):
-        chosen = order[start : start + size]
-        yield int(shards[chosen[0]]), [column.take(chosen, axis=0) for column in columns]
-
-
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:
     """The shard and the columns of each parcel, one parcel at a time."""
     for batch in batches:
@@ -83,13 +87,55 @@ def gathered(pieces: Iterable[Columns], records: int) -> Iterator[list[np.ndarra
         yield joined(held)
 
 
+def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """Spread 64-bit keys evenly over the shards."""
+    return (mix(keys.view(np.uint64)) % np.uint64(shard_count)).view(np.int64)
+
+
+def _range_width(shard_count: int) -> int:
+    """How many consecutive shards share a parcel when it is first sent."""
+    return 1 if shard_count <= FAN_OUT else FAN_OUT * _range_width(-(-shard_count // FAN_OUT))
+
+
+def _by_range(shards: np.ndarray, columns: Columns, width: int) -> Iterator[tuple[int, Columns]]:
+    ranges, columns = shards // width, [shards, *columns] if width > 1 else columns
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    for start, size in zip(*runs(ranges[order])):
+        chosen = order[start : start + size]
+        yield int(ranges[chosen[0]]), [column.take(chosen, axis=0) for column in columns]
+
+
+def addressed(shards: np.ndarray, columns: Columns, shard_count: int) -> pa.RecordBatch:
+    """Parcels that take each record to its shard, once they are :func:`delivered`. Records keep their order."""
+    return parcel_batch(_by_range(shards, columns, _range_width(shard_count)))
+
+
+def _relay(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for shards, *columns in gathered(map(itemgetter(1), opened(batches)), 256 * FAN_OUT):
+        yield parcel_batch(_by_range(shards, columns, width))
+
+
+def delivered(sent: DataFrame, shard_count: int) -> DataFrame:
+    """What was :func:`addressed`, in parcels for one shard each. A range has as many relays as shards.
+
+    A parcel's content chooses its relay, so a sender that is run again must make the same parcels.
+    """
+    width = _range_width(shard_count)
+    while width > 1:
+        relays = sent.repartition("shard", F.pmod(F.xxhash64("columns"), F.lit(width)))
+        width //= FAN_OUT
+        sent = relays.sortWithinPartitions("shard", "columns").mapInArrow(partial(_relay, width=width), PARCELS)
+    return sent
+
+
 def by_shard(
-    parcels: DataFrame, work: Callable[[int, Iterator[list[np.ndarray]]], Iterable[pa.RecordBatch]], schema: str
+    sent: DataFrame, shard_count: int, work: Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Bring each shard's parcels to one task, and pass them to ``work`` as a stream."""
+    """Bring each shard's parcels to one task, and pass them to ``work`` as a stream, in the same order every time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, group in groupby(opened(batches), itemgetter(0)):
             yield from work(shard, map(itemgetter(1), group))
 
-    return parcels.repartition("shard").sortWithinPartitions("shard").mapInArrow(run, schema)
+    together = delivered(sent, shard_count).repartition("shard")
+    return together.sortWithinPartitions("shard", "columns").mapInArrow(run, schema)

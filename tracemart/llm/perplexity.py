@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
-from tracemart.llm.tables import Stored, attach, key_with_null, store, store_outcome, texts_of
-from tracemart.llm.text_arrays import TextBlock, look_up, mix, owners_of, runs, spaced, text_blocks, words_of
+from tracemart.llm.tables import Stored, attach, in_fixed_order, key_with_null, store, store_outcome, texts_of
+from tracemart.llm.text_arrays import TextBlock, look_up, owners_of, runs, spaced, text_blocks, words_of
 from tracemart.operators.distributions import frequencies, quantiles
 from tracemart.operators.reshaping import stack
 from tracemart.sources.scratch import scratch_scope
@@ -100,8 +100,9 @@ def discounts(low_counts: Sequence[int]) -> np.ndarray:
     return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-def _shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
-    return (mix(keys.view(np.uint64)) % np.uint64(shard_count)).view(np.int64)
+def _shard_of(trigrams: np.ndarray, shard_count: int) -> np.ndarray:
+    """The shard of the two words that the number starts with."""
+    return parcels.shard_of(trigrams >> _ID_BITS, shard_count)
 
 
 def _by_last_two(trigrams: np.ndarray) -> np.ndarray:
@@ -115,11 +116,11 @@ def _tally(keys: np.ndarray) -> list[np.ndarray]:
 
 
 def _summed_by_key(received: Iterable[parcels.Columns]) -> list[np.ndarray]:
-    """The distinct values of the first column in order, with the sums of the others. Repeats are merged as they come."""
+    """The distinct values of the first column in order, with the sums of the others, merged as they come."""
     totals = []
     for arrived in parcels.gathered(received, _WORDS_PER_SENDING):
         keys, *amounts = parcels.joined([totals, arrived]) if totals else arrived
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         starts, _ = runs(keys[order])
         totals = [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in amounts)]
     return totals
@@ -147,39 +148,41 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int)
         pieces = (vocabulary.trigrams(block)[:1] for _, block in text_blocks(batches))
         for (trigrams,) in parcels.gathered(pieces, _WORDS_PER_SENDING):
             counted = _tally(trigrams[trigrams & _ID_MASK != _START])
-            yield parcels.parcel_batch(parcels.addressed(_shard_of(counted[0] >> _ID_BITS, shard_count), counted))
+            yield parcels.addressed(_shard_of(counted[0], shard_count), counted, shard_count)
 
     def add_up(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
         total = _summed_by_key(received)
         low_counts = [[int((total[1] == count).sum()) for count in (1, 2, 3, 4)]]
         yield parcels.parcel_batch([(shard, total)]).append_column("low_counts", pa.array(low_counts))
 
-    sent = texts.mapInArrow(send, parcels.PARCELS)
-    counted = parcels.by_shard(sent, add_up, f"{parcels.PARCELS}, low_counts array<long>")
+    sent = in_fixed_order(texts).mapInArrow(send, parcels.PARCELS)
+    counted = parcels.by_shard(sent, shard_count, add_up, f"{parcels.PARCELS}, low_counts array<long>")
     return store(counted, **{name: F.sum(F.col("low_counts")[place]) for place, name in enumerate(_LOW_COUNTS)})
 
 
-def _estimate_trigrams(counted: Stored, shard_count: int) -> DataFrame:
+def _estimate_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int) -> DataFrame:
     """Discount the counts where their contexts are, and move the trigrams on to the shards of their last two words."""
+    counted = _count_trigrams(texts, vocabulary, shard_count)
     discount = discounts([counted.measures[name] for name in _LOW_COUNTS])
-    nothing = [np.empty(0, np.int64), np.empty(0, np.float32)]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (trigrams, counts) in parcels.opened(batches):
+        for _, (trigrams, counts) in parcels.opened(batches):
             (starts, sizes), taken = runs(trigrams >> _ID_BITS), discount[np.minimum(counts, 3)]
             set_aside = np.add.reduceat(taken, starts)
-            log_backoffs = np.log(set_aside / np.add.reduceat(counts, starts)).astype(np.float32)
-            boosts, moved = ((counts - taken) / np.repeat(set_aside, sizes)).astype(np.float32), _by_last_two(trigrams)
-            onward = parcels.addressed(_shard_of(moved >> _ID_BITS, shard_count), [moved, boosts])
-            yield parcels.parcel_batch((to, [*columns, *nothing]) for to, columns in onward)
-            yield parcels.parcel_batch([(shard, [*nothing, trigrams[starts] >> _ID_BITS, log_backoffs])])
+            boosts = _by_last_two(trigrams), (counts - taken) / np.repeat(set_aside, sizes), False
+            log_backoffs = trigrams[starts], np.log(set_aside / np.add.reduceat(counts, starts)), True
+            for keys, values, is_context in (boosts, log_backoffs):
+                columns = [keys, values.astype(np.float32), np.full(len(keys), is_context)]
+                yield parcels.addressed(_shard_of(keys, shard_count), columns, shard_count)
 
     def assemble(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
-        trigrams, boosts, *contexts = parcels.joined(received)
-        order = np.argsort(trigrams)
-        yield parcels.parcel_batch([(shard, [trigrams[order], boosts[order], *contexts])])
+        keys, values, is_context = parcels.joined(received)
+        order = np.argsort(keys)
+        trigrams, contexts = order[~is_context[order]], order[is_context[order]]
+        columns = [keys[trigrams], values[trigrams], keys[contexts] >> _ID_BITS, values[contexts]]
+        yield parcels.parcel_batch([(shard, columns)])
 
-    return parcels.by_shard(counted.rows.mapInArrow(send, parcels.PARCELS), assemble, parcels.PARCELS)
+    return parcels.by_shard(counted.rows.mapInArrow(send, parcels.PARCELS), shard_count, assemble, parcels.PARCELS)
 
 
 def _estimate_lower_orders(shards: DataFrame, vocabulary: Vocabulary) -> _WordTables:
@@ -228,7 +231,7 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
     with scratch_scope(spark):
         vocabulary, running_words = _learn_vocabulary(texts, max_words)
     shard_count = running_words // words_per_shard + 1
-    shards = store_outcome(spark, lambda: _estimate_trigrams(_count_trigrams(texts, vocabulary, shard_count), shard_count))
+    shards = store_outcome(spark, lambda: _estimate_trigrams(texts, vocabulary, shard_count))
     with scratch_scope(spark):
         word_tables = spark.sparkContext.broadcast(tuple(_estimate_lower_orders(shards, vocabulary)))
     return TrigramModel(shards, shard_count, vocabulary, word_tables)
@@ -237,19 +240,18 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
 def _answer(
     shard: parcels.Columns, requests: Iterable[parcels.Columns], tables: _WordTables, left_out: int
 ) -> Iterator[parcels.Columns]:
-    """For each parcel of trigrams: its rows, and each row's log probability in units and number of words."""
+    """For each trigram that is asked about: its document, its log probability in units, and 1 if it is a word."""
     known, boosts, contexts, log_backoffs = shard
     starts, continuations = runs(known >> _ID_BITS)
     bigrams, discounted = known[starts] >> _ID_BITS, continuations - tables.bigram_discounts[continuations.clip(0, 3)]
-    for trigrams, asker, rows in requests:
+    for trigrams, ids in requests:
         pairs = trigrams >> _ID_BITS
         previous, word = pairs >> _ID_BITS, pairs & _ID_MASK
         bigram_boost = look_up(bigrams, discounted, pairs, 0) / tables.set_aside[previous]
         lower = tables.backoff[previous] * (tables.unigram[word] + bigram_boost)
         logs = np.log(lower + look_up(known, boosts, trigrams, 0)) * (word != _START)
         logs += look_up(contexts, log_backoffs, pairs, 0) - math.log(max(left_out, 1)) * (word == _UNKNOWN)
-        sums = (np.bincount(asker, amounts, len(rows)) for amounts in (np.rint(logs / _LOG_UNIT), word > _END))
-        yield rows, *(column.astype(np.int64) for column in sums)
+        yield ids, np.rint(logs / _LOG_UNIT).astype(np.int64), (word > _END).astype(np.int64)
 
 
 def _copies_of_shards(texts: DataFrame, model: TrigramModel, words_per_task: int) -> Stored:
@@ -258,46 +260,42 @@ def _copies_of_shards(texts: DataFrame, model: TrigramModel, words_per_task: int
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
-            pairs = _by_last_two(vocabulary.trigrams(block)[0]) >> _ID_BITS
-            yield pa.record_batch(_tally(_shard_of(pairs, shard_count)), ["shard", "words"])
+            trigrams = _by_last_two(vocabulary.trigrams(block)[0])
+            yield pa.record_batch(_tally(_shard_of(trigrams, shard_count)), ["shard", "words"])
 
     sampled = texts.sample(fraction=_LOAD_SAMPLE, seed=0).mapInArrow(loads, "shard long, words long")
     copies = F.ceil(F.sum("words") / _LOAD_SAMPLE / words_per_task).alias("copies")
     return store(sampled.groupBy("shard").agg(copies).where("copies > 1"))
 
 
-def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies: Stored) -> DataFrame:
+def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies: Stored, sum_shards: int) -> DataFrame:
     """Stored parcels, addressed by document, of the sums over its trigrams in each of the given shards."""
     vocabulary, word_tables, shard_count = model.vocabulary, model.word_tables, model.shard_count
-    sum_shards = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def wanted(ids: np.ndarray, block: TextBlock) -> parcels.Columns:
         trigrams, counts = vocabulary.trigrams(block)
         trigrams = _by_last_two(trigrams)
-        shard = _shard_of(trigrams >> _ID_BITS, shard_count)
+        shard = _shard_of(trigrams, shard_count)
         chosen = np.flatnonzero((shards.start <= shard) & (shard < shards.stop))
         return shard[chosen], trigrams[chosen], ids[owners_of(counts)[chosen]]
 
-    def request(trigrams: np.ndarray, ids: np.ndarray) -> parcels.Columns:
-        order, (starts, sizes) = np.argsort(trigrams), runs(ids)
-        return trigrams[order], owners_of(sizes).astype(np.uint32)[order], ids[starts]
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, *columns in parcels.gathered((wanted(*pair) for pair in text_blocks(batches)), _WORDS_PER_SENDING):
-            yield parcels.parcel_batch((to, request(*part)) for to, part in parcels.addressed(shard, columns))
+            order = np.argsort(columns[0])
+            yield parcels.addressed(shard[order], [column[order] for column in columns], shard_count)
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
         nothing = [np.empty(0, np.int64), np.empty(0, np.float32)]
         _, shard = next(parcels.opened(stored.to_batches()), (None, nothing * 2))
         asked = (columns for _, columns in parcels.opened(requests.to_batches()))
         answers = _answer(shard, asked, _WordTables(*word_tables.value), vocabulary.left_out)
-        sums = parcels.gathered(answers, _WORDS_PER_SENDING)
-        sent = (parcel for part in sums for parcel in parcels.addressed(_shard_of(part[0], sum_shards), part))
-        return pa.Table.from_batches([parcels.parcel_batch(sent)])
+        sums = _summed_by_key(answers) or nothing[:1] * 3
+        return pa.Table.from_batches([parcels.addressed(parcels.shard_of(sums[0], sum_shards), sums, sum_shards)])
 
     count = F.coalesce("copies", F.lit(1))
-    requests = attach(texts.mapInArrow(send, parcels.PARCELS), copies, "shard")
-    requests = requests.select("shard", F.pmod(F.xxhash64(F.col("columns")[2]), count).alias("copy"), "columns")
+    sent = in_fixed_order(texts).mapInArrow(send, parcels.PARCELS)
+    requests = attach(parcels.delivered(sent, shard_count), copies, "shard")
+    requests = requests.select("shard", F.pmod(F.xxhash64("columns"), count).alias("copy"), "columns")
     stored = attach(model.shards.where(F.col("shard").between(shards.start, shards.stop - 1)), copies, "shard")
     stored = stored.select("shard", F.explode(F.sequence(F.lit(0), count - 1)).alias("copy"), "columns")
     both = requests.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
@@ -311,15 +309,18 @@ def _add_up_answers(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3, words_per_task: int = 2**24) -> DataFrame:
     """One row per ``doc_id``: ``lang``, ``n_words``, and the ``perplexity`` of its words and its end.
 
-    The perplexity of a text without words is null. Rows that share an id are judged together, so repeats change
-    nothing. The shards are joined in several ``passes`` over the corpus, which divides the shuffle space needed.
+    The perplexity of a text without words is null. That of a text which the model was trained on is very low.
+    Rows that share an id are judged together, so repeats change nothing.
+
+    The shards are joined in several ``passes`` over the corpus, which divides the shuffle space needed.
     A shard that would get more than ``words_per_task`` is copied, so that frequent word pairs are split over tasks.
     """
     texts = texts_of(docs)
     copies, step = _copies_of_shards(texts, model, words_per_task), -(-model.shard_count // passes)
     ranges = [range(first, first + step) for first in range(0, model.shard_count, step)]
-    answers = stack(_score_against(texts, model, shards, copies) for shards in ranges)
-    sums = parcels.by_shard(answers, _add_up_answers, "doc_id long, log_units long, n_words long")
+    sum_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    answers = stack(_score_against(texts, model, shards, copies, sum_shards) for shards in ranges)
+    sums = parcels.by_shard(answers, sum_shards, _add_up_answers, "doc_id long, log_units long, n_words long")
     rows = texts_of(docs, "lang").groupBy("doc_id").agg(F.min("lang").alias("lang"), F.count("*").alias("rows"))
     return rows.join(sums, "doc_id", "left").select(
         *("doc_id", "lang", F.coalesce(F.expr("n_words div rows"), F.lit(0)).alias("n_words")),

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
 from tracemart.llm.string_sort import common_prefixes, multikey_quicksort
-from tracemart.llm.tables import store, texts_of
-from tracemart.llm.text_arrays import BLOCK_BYTES, GOLDEN, TextBlock, mix, octets, offsets_of, runs, slices, text_blocks
+from tracemart.llm.tables import in_fixed_order, store, texts_of
+from tracemart.llm.text_arrays import BLOCK_BYTES, GOLDEN, TextBlock, octets, offsets_of, runs, slices, text_blocks
 from tracemart.operators.joins import skew_join
 from tracemart.operators.sequences import with_position
 
@@ -144,24 +144,30 @@ class _Windows:
                 found[order[holders], distance] = doc_id[holders] > earliest
         return found
 
-    def settle(self, suffixes: Suffixes) -> tuple[list[np.ndarray], np.ndarray]:
-        """The documents and spans of the repeated windows, and by suffix and distance the windows still in doubt.
+    def settle(self, suffixes: Suffixes) -> tuple[Suffixes, np.ndarray]:
+        """The suffixes that have repeated windows, narrowed to those; and by suffix and distance, the others.
 
-        The windows of one suffix overlap, so those that are repeated make one span.
+        The windows of one suffix overlap, so the outermost two that are repeated cover all between them.
         """
         found, distances = self.repeated(suffixes), np.arange(self.reach + 1, dtype=np.uint8)
         hit = found.any(axis=1)
         nearest, farthest = found[hit].argmax(axis=1), self.reach - found[hit, ::-1].argmax(axis=1)
-        spans = (suffixes.anchor[hit] - farthest) << _LENGTH_BITS | (self.length + farthest - nearest)
+        narrowed = suffixes.pick(hit)._replace(nearest=nearest.astype(np.uint8), farthest=farthest.astype(np.uint8))
         held = (suffixes.nearest[:, None] <= distances) & (distances <= suffixes.farthest[:, None])
-        return [suffixes.doc_id[hit], spans], held & ~found
+        return narrowed, held & ~found
+
+    def spans(self, suffixes: Suffixes) -> np.ndarray:
+        """What the windows of each suffix cover."""
+        farthest = suffixes.farthest.astype(np.int64)
+        return (suffixes.anchor - farthest) << _LENGTH_BITS | (self.length + farthest - suffixes.nearest)
 
     def one_by_one(self, suffixes: Suffixes, wanted: np.ndarray) -> Suffixes:
         """Each wanted window as a suffix of its own, anchored at its first byte."""
         row, distance = np.nonzero(wanted)
         context, zeros = np.zeros((len(row), self.reach + self.length), np.uint8), np.zeros(len(row), np.uint8)
         context[:, self.reach :] = sliding_window_view(suffixes.context, self.length, 1)[row, self.reach - distance]
-        return Suffixes(suffixes.doc_id[row], (suffixes.anchor[row] - distance).astype(np.uint32), zeros, zeros, context)
+        starts = (suffixes.anchor[row] - distance).astype(np.uint32)
+        return Suffixes(suffixes.doc_id[row], starts, zeros, zeros, context)
 
 
 def _splitters(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> np.ndarray:
@@ -184,32 +190,31 @@ def _splitters(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> np.nda
     return np.unique(np.array(chosen["lead"].to_pylist(), f"S{windows.lead}"))
 
 
-def _deal(suffixes: Suffixes, windows: _Windows, splitters: np.ndarray) -> Iterator[tuple[int, parcels.Columns]]:
-    """Address the suffixes to buckets. Spans that are found on the way go to shards with negative numbers."""
+def _deal(suffixes: Suffixes, windows: _Windows, splitters: np.ndarray) -> Iterator[tuple[np.ndarray, Suffixes]]:
+    """The suffixes with their shards: the buckets, then as many again for what is found repeated on the way."""
     leads, buckets = windows.leads(suffixes), len(splitters) + 1
     order = np.argsort(leads)
     leads = leads[order]
     bucket = np.searchsorted(splitters, leads, "left")
     tied = bucket < np.searchsorted(splitters, leads, "right")
-    yield from parcels.addressed(bucket[~tied], suffixes.pick(order[~tied]))
+    yield bucket[~tied], suffixes.pick(order[~tied])
 
     on_boundary = suffixes.pick(order[tied])
-    (doc_id, spans), in_doubt = windows.settle(on_boundary)
-    yield from ((-1 - shard, found) for shard, found in parcels.addressed(doc_id % buckets, [doc_id, spans]))
+    found, in_doubt = windows.settle(on_boundary)
+    yield buckets + parcels.shard_of(found.doc_id, buckets), found._replace(context=np.zeros_like(found.context))
     for first in range(0, len(in_doubt), step := _SUFFIXES_PER_SENDING // (windows.reach + 1)):
         part = np.s_[first : first + step]
         single = windows.one_by_one(on_boundary.pick(part), in_doubt[part])
         hashes = np.zeros(len(single.doc_id), np.uint64)
         for column in single.context.T[windows.reach :]:
             hashes = hashes * GOLDEN + column
-        yield from parcels.addressed(mix(hashes) % np.uint64(buckets), single)
+        yield parcels.shard_of(hashes, buckets), single
 
 
-def _search(windows: _Windows, received: Iterable[parcels.Columns]) -> Iterator[parcels.Columns]:
-    """The spans that a bucket finds. If it is large, it is sorted in steps and keeps only what is still in doubt."""
-    shaped = ((*columns[:-1], columns[-1].reshape(len(columns[0]), -1)) for columns in received)
+def _search(windows: _Windows, received: Iterable[parcels.Columns]) -> Iterator[Suffixes]:
+    """What a bucket finds repeated. If it is large, it is sorted in steps and keeps only what is still in doubt."""
     held = []
-    for arrived in parcels.gathered(shaped, _SUFFIXES_PER_SORT):
+    for arrived in parcels.gathered(received, _SUFFIXES_PER_SORT):
         suffixes = Suffixes(*(parcels.joined([*held, arrived]) if held else arrived))
         found, in_doubt = windows.settle(suffixes)
         yield found
@@ -219,20 +224,24 @@ def _search(windows: _Windows, received: Iterable[parcels.Columns]) -> Iterator[
 def _repeated_spans(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> DataFrame:
     """Per ``doc_id`` with a repeated window: ``found``, spans that cover them all, unsorted and overlapping."""
     splitters = texts.sparkSession.sparkContext.broadcast(_splitters(texts, windows, bucket_bytes))
+    buckets = len(splitters.value) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = (suffixes for ids, block in text_blocks(batches) for suffixes in windows.suffixes(ids, block))
         for columns in parcels.gathered(stretches, _SUFFIXES_PER_SENDING):
-            yield parcels.parcel_batch(_deal(Suffixes(*columns), windows, splitters.value))
+            for shards, dealt in _deal(Suffixes(*columns), windows, splitters.value):
+                yield parcels.addressed(shards, dealt, 2 * buckets)
 
     def receive(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
-        for doc_id, spans in received if shard < 0 else _search(windows, received):
+        for repeated in _search(windows, received) if shard < buckets else map(Suffixes._make, received):
+            doc_id, spans = repeated.doc_id, windows.spans(repeated)
             order = np.lexsort([spans, doc_id])
             starts, sizes = runs(doc_id[order])
             found = pa.ListArray.from_arrays(offsets_of(sizes), spans[order])
             yield pa.record_batch({"doc_id": doc_id[order][starts], "found": found})
 
-    found = parcels.by_shard(texts.mapInArrow(send, parcels.PARCELS), receive, "doc_id long, found array<long>")
+    sent = in_fixed_order(texts).mapInArrow(send, parcels.PARCELS)
+    found = parcels.by_shard(sent, 2 * buckets, receive, "doc_id long, found array<long>")
     return found.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
 
 

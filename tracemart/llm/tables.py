@@ -74,6 +74,14 @@ def texts_of(docs: DataFrame, *further: str) -> DataFrame:
     )
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """The texts sorted within their partitions, for a task whose routing of records depends on what it reads together.
+
+    If such a task is lost after some of its output was fetched, its second attempt must send exactly the same.
+    """
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def key_with_null(name: str) -> Column:
     """A join key for a text column in which null is a value like any other."""
     return F.coalesce(F.concat(F.lit("+"), name), F.lit(""))
