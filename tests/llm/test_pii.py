@@ -49,7 +49,7 @@ def found_values(docs, findings):
     return set(rows_of(values.selectExpr("kind", "substring(text, int(start) + 1, int(end - start))")))
 
 
-@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.usefixtures("as_if_large")
 def test_patterns_discover_identifiers_and_those_discover_more(spark):
     draw = random.Random(2)
     handles, badges = [f"KX-{n}7731" for n in range(8)], ["ZZ/40017", "ZZ/40018"]
@@ -65,8 +65,8 @@ def test_patterns_discover_identifiers_and_those_discover_more(spark):
     assert confidence.keys() == {"me at _", "badge _", "member badge _"}
     assert 1 > confidence["me at _"] > confidence["badge _"]
 
-    after_one_round = found_values(docs, pii.find_personal_data(docs, max_rounds=1))
-    assert {value for kind, value in after_one_round if kind == "identifier"} == set(handles)
+    after_one_step = found_values(docs, pii.find_personal_data(docs, max_iterations=1))
+    assert {value for kind, value in after_one_step if kind == "identifier"} == set(handles)
 
 
 def test_odd_rows_code_points_and_overlaps(spark):
@@ -82,7 +82,8 @@ def test_odd_rows_code_points_and_overlaps(spark):
 
     listed = pii.spans_by_document(docs, spans).collect()
     assert len(listed) == len(rows) - 1
-    assert [[(s.kind, s.start, s.end) for s in row.spans] for row in listed].count([("email", 3, 9), ("ip", 12, 20)]) == 2
+    places = [[(span.kind, span.start, span.end) for span in row.spans] for row in listed]
+    assert places.count([("email", 3, 9), ("ip", 12, 20)]) == 2
 
     redacted = pii.redact(docs, spans)
     expected = documents(spark, [(row[0], texts.get(row[1], row[1]), *row[2:]) for row in rows if row[0] is not None])

@@ -53,7 +53,8 @@ def with_simhash(windows: DataFrame, *kept: str) -> DataFrame:
 def block_keys(blocks: int, flips: int = 0) -> Column:
     """The keys of the blocks of ``simhash`` in a window of ``size``, and of their variants with up to so many flips."""
     bits = 64 // blocks
-    masks = [sum(1 << bit for bit in chosen) for count in range(flips + 1) for chosen in combinations(range(bits), count)]
+    single_flips = [1 << bit for bit in range(bits)]
+    masks = [sum(chosen) for count in range(flips + 1) for chosen in combinations(single_flips, count)]
     values = [f"(shiftrightunsigned(simhash, {block * bits}) & {2**bits - 1}L)" for block in range(blocks)]
     keys = [f"shiftleft(bigint(size * {blocks} + {block}), 32) | {value}" for block, value in enumerate(values)]
     if not flips:
@@ -63,7 +64,7 @@ def block_keys(blocks: int, flips: int = 0) -> Column:
 
 
 def _weighted_items(benchmark: DataFrame) -> Stored:
-    """Per distinct item: its ``pairs``, and its distinct ``shingles`` with ``weights`` that fall as more items have them."""
+    """Per distinct item: its ``pairs``, and the distinct ones ``weighted`` the less, the more items have them."""
     texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     items = store(with_word_pairs(texts.withColumn("item", F.xxhash64("item_id", "text"))))
     shingles = items.rows.select("item", F.explode(F.array_distinct("pairs")).alias("shingle"))
@@ -78,8 +79,8 @@ def _candidates(texts: DataFrame, items: Stored, radius: int, blocks: int) -> Da
     sizes = F.explode(F.array_distinct(F.array("size", F.least("size", F.lit(_SHORT_WINDOW))))).alias("size")
     item_windows = with_windows(items.rows.select("item", "length", "pairs", sizes, F.lit(1).alias("stride")))
     prints = store(with_simhash(item_windows, "item", "length", "size", "start").withColumnRenamed("start", "offset"))
-    distinct = prints.rows.select("size", "simhash").distinct()
-    index = distinct.select(F.explode(block_keys(blocks, radius // blocks)).alias("key"), F.col("simhash").alias("near"))
+    variants = F.explode(block_keys(blocks, radius // blocks)).alias("key")
+    index = prints.rows.select("size", "simhash").distinct().select(variants, F.col("simhash").alias("near"))
 
     used = sorted({smaller for size in items.measures["sizes"] for smaller in (size, min(size, _SHORT_WINDOW))})
     windows = with_strided_windows(with_word_pairs(texts), {size: STRIDES[size] for size in used})
@@ -98,7 +99,7 @@ def _total_weight(weighted: Column) -> Column:
 def find_items(
     docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.6, radius: int = 7, blocks: int = 4
 ) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` where the document holds the item, with its best ``similarity`` and ``first_word``.
+    """Each ``doc_id`` and ``item_id`` of an item in a document, with its best ``similarity`` and ``first_word``.
 
     The similarity is the share of the item's word pairs that a stretch of the item's length has. Pairs that many
     items have weigh less. Case and punctuation are ignored, and words are counted from 0.
@@ -130,7 +131,7 @@ def find_items(
 
 
 def contamination_report(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, whether it is ``contaminated``, with ``n_items``, and the highest ``similarity`` or 0."""
+    """Per document: ``doc_id``, whether ``contaminated``, by ``n_items``, and the highest ``similarity`` or 0."""
     totals = store(found.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity")))
     rows = attach(texts_of(docs).select("doc_id"), totals, "doc_id").fillna(0)
     return rows.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")

@@ -42,7 +42,8 @@ def with_signature(
     numbered = f"xxhash64({seed}, kmer & {_HASH}L, {occurrence}) & {_HASH}L | kmer & {_PLACE}"
     selected = f"transform(sequence(first, first + {tuple_size - 1}), rank -> ring[rank % size(ring)])"
     place_first = f"kmer -> struct(kmer & {_PLACE} AS place, kmer & {_HASH}L AS hash)"
-    entries = f"transform(sequence(1, {tuples}), entry -> {_count_below('ring', f'xxhash64({seed}, entry) & {_HASH}L')})"
+    first_after_point = _count_below("ring", f"xxhash64({seed}, entry) & {_HASH}L")
+    entries = f"transform(sequence(1, {tuples}), entry -> {first_after_point})"
     signature = f"transform({entries}, first -> hash(sort_array(transform({selected}, {place_first})).hash))"
 
     # Spark does not share subexpressions with lambda functions, so each array is made in a projection of its own.

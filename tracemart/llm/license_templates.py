@@ -45,7 +45,9 @@ _NOTICES = [
     ),
     Template("Unlicense", PERMISSIVE, "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", PERMISSIVE, "CC0 1.0 Universal"),
-    Template("MPL-2.0", COPYLEFT, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    Template(
+        "MPL-2.0", COPYLEFT, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
 ]
 
 # The GNU licenses with their versions, and the Creative Commons licenses with their full names.
@@ -56,7 +58,8 @@ _GNU = {
 }
 _GNU_WORDINGS = (
     "licensed under the {name}, version {version}",
-    "under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License",
+    "under the terms of the {name} as published by the Free Software Foundation, "
+    "either version {version} of the License",
 )
 _CREATIVE_COMMONS = {
     "BY": ("Attribution", PERMISSIVE),

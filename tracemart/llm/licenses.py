@@ -34,7 +34,8 @@ def bands_needed(size: int, min_containment: float, collision_probability: float
 def _with_band_keys(windows: DataFrame, bands: dict[int, int], *kept: str) -> DataFrame:
     """The kept columns, once for the ``key`` of each band of ``window``. A short window repeats its first pair."""
     places = range(max(STRIDES))
-    pairs = windows.selectExpr(*kept, "size", *(f"coalesce(get(window, {p}), window[0], 0) AS pair_{p}" for p in places))
+    filled = (f"coalesce(get(window, {place}), window[0], 0) AS pair_{place}" for place in places)
+    pairs = windows.selectExpr(*kept, "size", *filled)
     of_size = " ".join(f"WHEN {size} THEN sequence(0L, {count - 1})" for size, count in bands.items())
     banded = pairs.selectExpr("*", f"explode(CASE size {of_size} END) AS band")
     minima = [
@@ -65,7 +66,7 @@ def _candidates(paired: DataFrame, templates: Stored, bands: dict[int, int]) ->
 
 def _best_per_place(matches: DataFrame) -> DataFrame:
     """Drop each match whose middle lies within a better one, as a notice of version 3 also resembles version 2."""
-    merit = F.struct("containment", (F.col("end") - F.col("start")).alias("length"), *matches.drop("containment").columns)
+    merit = F.struct("containment", F.expr("end - start AS length"), *matches.drop("containment").columns)
     covered = matches.select("doc_id", merit.alias("match"), F.expr("explode(sequence(start, end - 1))").alias("place"))
     best = covered.groupBy("doc_id", "place").agg(F.max("match").alias("match"))
     return best.where("place = (match.start + match.end - 1) div 2").select("match.*")

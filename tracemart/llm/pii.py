@@ -4,8 +4,8 @@
    *candidates*. The words around each mention of either make its lexical *patterns*, such as ``reach me _``.
 2. For the patterns that several different values have, every occurrence in the corpus is counted. A pattern such as
    ``the _`` is then known to hold ordinary words nearly always, however many seeds it has.
-3. Patterns and values form a graph, which is scored in rounds. A pattern is as confident as what fills it is known.
-   A confident pattern makes its candidates known, and they support further patterns in the next round.
+3. Patterns and values form a graph, which is scored iteratively. A pattern is as confident as its values are known.
+   A confident pattern makes its candidates known, and they support further patterns in the next iteration.
 """
 
 import re
@@ -153,10 +153,9 @@ def _occurrences(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def _graph(texts: DataFrame, mentions: DataFrame, min_support: int) -> DataFrame:
-    """Edges of ``pattern`` and ``value`` with their ``mentions``, and the pattern's ``wording`` and ``ordinary`` words."""
-    around = mentions.select("value", F.inline(F.arrays_zip("patterns", "wordings"))).toDF("value", "pattern", "wording")
-    edges = around.groupBy("pattern", "wording", "value").agg(F.count("*").alias("mentions"))
-    edges = store(edges).rows
+    """Edges of ``pattern`` and ``value`` with ``mentions``, and the pattern's ``wording`` and ``ordinary`` words."""
+    around = mentions.select("value", F.inline(F.arrays_zip("patterns", "wordings")).alias("pattern", "wording"))
+    edges = store(around.groupBy("pattern", "wording", "value").agg(F.count("*").alias("mentions"))).rows
     induced = edges.groupBy("pattern").agg(F.count("*").alias("values"), F.sum("mentions").alias("filled"))
     induced = store(induced.where(F.col("values") >= min_support))
     slots = attach(_occurrences(texts, induced.rows), induced, "pattern", "inner")
@@ -178,19 +177,19 @@ def _confident_patterns(graph: DataFrame, known: Stored, min_support: int, min_c
 
 
 def find_personal_data(
-    docs: DataFrame, min_support: int = 3, min_confidence: float = 0.6, max_rounds: int = 5
+    docs: DataFrame, min_support: int = 3, min_confidence: float = 0.6, max_iterations: int = 5
 ) -> Findings:
     """All seeds, with confidence 1, and every mention of the values discovered, as kind ``identifier``.
 
     A pattern is trusted with ``min_support`` different known values and ``min_confidence``. A value is as confident
-    as its best pattern, so confidence fades along a chain of discoveries. The rounds end when one discovers nothing.
+    as its best pattern, so confidence fades along a chain of discoveries. Scoring ends when it discovers nothing.
     Repeated rows give their spans once. Rows that share an id but differ are told apart by ``text_hash``.
     """
     texts = texts_of(docs)
     mentions = store(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_mentions, _MENTIONS)).rows
     graph = _graph(texts, mentions, min_support)
     known = store(mentions.where("kind IS NOT NULL").select("value", F.lit(1.0).alias("confidence")).distinct())
-    for _ in range(max(max_rounds, 1)):
+    for _ in range(max(max_iterations, 1)):
         patterns = store(_confident_patterns(graph, known, min_support, min_confidence))
         if not patterns.row_count:
             break

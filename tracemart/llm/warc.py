@@ -149,7 +149,8 @@ def _rewrite(source: str, target: str, level: int) -> dict[str, Any]:
                 chunks = chain([header], warc_format.read_block(stream, fields), [warc_format.RECORD_END])
                 warc_format.write_member(archive, chunks, level)
                 entry = {"archive": posixpath.basename(target), "offset": offset, "length": archive.tell() - offset}
-                index.write(json.dumps(entry | {name: fields.get(key) for name, key in _INDEXED.items()}).encode() + b"\n")
+                entry |= {name: fields.get(field) for name, field in _INDEXED.items()}
+                index.write(f"{json.dumps(entry)}\n".encode())
                 outcome["records"] += 1
         except (warc_format.DamagedArchive, gzip.BadGzipFile, zlib.error, EOFError) as error:
             outcome["damage"] = str(error)
@@ -182,7 +183,8 @@ def normalize(archives: DataFrame, folder: str, level: int = 4) -> DataFrame:
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """Per record of a normalised folder: ``path``, ``offset``, ``length``, ``record_id``, ``record_type``, ``url``."""
     entries = spark.read.schema(_INDEX).json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}", mode="FAILFAST")
-    return entries.select(F.concat(F.lit(f"{_qualified(spark, folder)}/"), "archive").alias("path"), "*").drop("archive")
+    path = F.concat(F.lit(f"{_qualified(spark, folder)}/"), "archive")
+    return entries.select(path.alias("path"), "*").drop("archive")
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,12 +230,13 @@ def page_captures(records: DataFrame) -> DataFrame:
 
     A revisit has the size and digest of the response that it refers to, and that response's ``page_id``.
     """
+    response = F.coalesce(_field("warc-refers-to"), _field("warc-record-id"))
     captures = records.select(
         _field("warc-page-id").cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         "payload_digest",
         _field("warc-type").alias("record_type"),
-        F.concat(F.coalesce(_field("warc-refers-to"), _field("warc-record-id")), _field("warc-payload-digest")).alias("key"),
+        F.concat(response, _field("warc-payload-digest")).alias("key"),
     )
     captures = store(captures).rows
     responses, revisits = (captures.where(F.col("record_type") == kind) for kind in ("response", "revisit"))

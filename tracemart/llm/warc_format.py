@@ -51,11 +51,13 @@ def read_block(stream: BinaryIO, fields: dict[str, str]) -> Iterator[bytes]:
 
 
 def write_member(target: BinaryIO, chunks: Iterable[bytes], level: int) -> None:
-    """Write the chunks as one gzip member."""
+    """Write the chunks as one gzip member. It is closed even if they break off, so that the file stays valid gzip."""
     deflater = zlib.compressobj(level, wbits=_GZIP)
-    for chunk in chunks:
-        target.write(deflater.compress(chunk))
-    target.write(deflater.flush())
+    try:
+        for chunk in chunks:
+            target.write(deflater.compress(chunk))
+    finally:
+        target.write(deflater.flush())
 
 
 def inflate_member(member: bytes) -> bytes:
