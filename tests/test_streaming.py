@@ -121,7 +121,7 @@ def test_the_collector_stores_every_accepted_event_whole(spark, tmp_path):
     assert sorted(repr(json.loads(text)) for text in stored) == sorted(repr(json.loads(text)) for text in posted)
     assert read_events(spark, str(tmp_path / "job" / "events")).count() == len(accepted)
     rejected = [(post["post_id"], post["body"]) for post in TABLES["lineage_posts"].to_pylist()]
-    assert rows_of(job.rejected.read()) == ordered(post for post in rejected if post[0] not in accepted)
+    assert rows_of(job.rejected()) == ordered(post for post in rejected if post[0] not in accepted)
 
 
 def test_a_job_that_keeps_running_takes_up_files_as_they_arrive(spark, awkward, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, Stri
 
 from tracemart.functions.text import column, quoted
 from tracemart.operators.cleaning import normalize_name
-from tracemart.sources.csv_rows import read_header, read_rows, split_fields
+from tracemart.sources.csv_rows import read_rows
 
 # Besides the empty field, the texts that spreadsheets and statistics tools write for a missing value.
 MISSING_MARKERS = (
@@ -51,17 +51,13 @@ def read_fields(spark: SparkSession, path: str, line_breaks: bool = True) -> Dat
     A short row is padded with nulls. Reading fails on a row with too many fields and on a file whose header differs.
     Declaring that no field has ``line_breaks`` saves one pass over the files.
     """
-    header = read_header(spark, path)
+    header, rows = read_rows(spark, path, line_breaks)
     names = next(csv.reader([header]))
     complaint = f"raise_error('a row has more than {len(names)} fields: ' || left(array_join(fields, ','), 200))"
     markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
     values = (f"if(get(fields, {place}) IN ({markers}), NULL, get(fields, {place}))" for place in range(len(names)))
-    return (
-        read_rows(spark, path, header, line_breaks)
-        .select(split_fields(F.col("row")).alias("fields"))
-        .selectExpr(f"if(size(fields) > {len(names)}, {complaint}, fields) AS fields")
-        .selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(values, names)))
-    )
+    checked = rows.selectExpr(f"if(size(fields) > {len(names)}, {complaint}, fields) AS fields")
+    return checked.selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(values, names)))
 
 
 def _widest_type(text: Column) -> Column:

@@ -9,19 +9,21 @@ how each split does begin, and then all splits can join up their lines at once.
 a cut divides are shuffled.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_UNFINISHED_ROW = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
+_ENDS_IN_QUOTES = rf"\A{_UNFINISHED_ROW}\z"
 
 # Told that this control character is the separator, Spark's CSV source yields whole lines and checks the header.
 _UNUSED_SEPARATOR = "\x1f"
@@ -32,22 +34,15 @@ _AWKWARD_CHARACTERS = ("\r", "\0", _UNUSED_SEPARATOR)
 _VISIBLE = r"[^\x00-\x20]"
 _LONGEST_HEADER = 2**20
 
-# By file and split: whether the split begins in quotes, and whether it holds the header.
-_Beginnings = Mapping[tuple[str, int], tuple[bool, bool]]
+# By file and split: whether the split begins in quotes.
+_Beginnings = Mapping[tuple[str, int], bool]
 _Batches = Iterator[pa.RecordBatch]
 
-
-def _ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
-    resumed = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), resumed.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
-
-
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _is_filled(line: Column) -> Column:
-    return (F.ascii(line) > ord(" ")) | line.rlike(_VISIBLE)
+# SQL about a ``line``. The last two say whether it ends in quotes if entered from outside of them, or from inside.
+_IS_FILLED = f"(ascii(line) > 32 OR line RLIKE r'{_VISIBLE}')"
+_WITHOUT_RETURN = "if(endswith(line, chr(13)), left(line, length(line) - 1), line)"
+_FROM_OUTSIDE = f"""(contains(line, '"') AND line RLIKE r'{_ENDS_IN_QUOTES}')"""
+_FROM_INSIDE = f"""(NOT contains(line, '"') OR '"' || line RLIKE r'{_ENDS_IN_QUOTES}')"""
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -56,55 +51,46 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_header(spark: SparkSession, path: str) -> str:
-    """The first filled line of one of the files."""
-    line = F.col("line")
-    start = F.left(_without_return(line), F.lit(_LONGEST_HEADER))
-    opening = _lines(spark, path).where((F.col("split") == 0) & _is_filled(line))
-    found = opening.select(start, _ends_in_quotes(line)).first()
-    if found is None or found[1] or "\r" in found[0] or len(found[0]) == _LONGEST_HEADER:
-        raise ValueError(f"{path} has no header on a line of its own that ends in LF or CRLF")
-    return found[0]
+def _with_effects(lines: DataFrame, *further: str) -> DataFrame:
+    return lines.selectExpr("*", f"{_FROM_OUTSIDE} AS from_outside", f"{_FROM_INSIDE} AS from_inside", *further)
 
 
-def _with_effects(lines: DataFrame) -> DataFrame:
-    """Add whether each line ends in quotes if it is entered ``from_outside`` of them, and if ``from_inside``."""
-    line = F.col("line")
-    return lines.withColumns({"from_outside": _ends_in_quotes(line), "from_inside": _ends_in_quotes(line, True)})
+def _checked_header(line: str | None, path: str) -> str:
+    if line is None or "\r" in line or len(line) == _LONGEST_HEADER or re.fullmatch(_UNFINISHED_ROW, line):
+        raise ValueError(f"{path} has no header on a line of its own that ends in LF or CRLF")
+    return line
 
 
-def _notes_on_splits(lines: DataFrame, header: str) -> list[Row]:
+def _notes_on_splits(lines: DataFrame) -> list[Row]:
     """One note per split, in order. They are as many as the splits that Spark itself keeps track of."""
-    line = _without_return(F.col("line"))
-    is_awkward = F.greatest("from_outside", *map(line.contains, _AWKWARD_CHARACTERS))
-    is_header = (F.octet_length(line) == len(header.encode())) & (F.lower(line) == F.lower(F.lit(header)))
-    effect = F.when(F.col("from_outside") | ~F.col("from_inside"), F.struct("place", "from_outside", "from_inside"))
-
-    def follow(inside: Column, line: Column) -> Column:
-        return F.when(inside, line["from_inside"]).otherwise(line["from_outside"])
-
-    endings = (F.aggregate(F.sort_array(F.collect_list(effect)), F.lit(inside), follow) for inside in (False, True))
-    splits = _with_effects(lines).withColumn("place", F.monotonically_increasing_id()).groupBy("file", "split")
-    notes = splits.agg(
-        F.bool_or(is_awkward).alias("is_awkward"),
-        F.min_by(is_header, F.when(_is_filled(line), F.col("place"))).alias("opens_with_header"),
-        F.array(*endings).alias("ends_in_quotes"),
-    )
-    return sorted(notes.collect())
+    awkward = " OR ".join(f"contains(bare, chr({ord(character)}))" for character in _AWKWARD_CHARACTERS)
+    effects = "collect_list(if(from_outside OR NOT from_inside, struct(place, from_outside, from_inside), NULL))"
+    ending = f"aggregate(sort_array({effects}), start, (open, next) -> if(open, next.from_inside, next.from_outside))"
+    notes = {
+        "is_awkward": f"bool_or(from_outside OR {awkward})",
+        "opening": f"min_by(if(split = 0, left(bare, {_LONGEST_HEADER}), ''), if({_IS_FILLED}, place, NULL))",
+        "ends_in_quotes": f"transform(array(false, true), start -> {ending})",
+    }
+    placed = _with_effects(lines, f"{_WITHOUT_RETURN} AS bare", "monotonically_increasing_id() AS place")
+    return sorted(placed.groupBy("file", "split").agg(*(F.expr(f"{sql} AS {n}") for n, sql in notes.items())).collect())
+
+
+def _common_header(by_file: Mapping[str, Sequence[Row]], path: str) -> str:
+    """The header that all files have, apart from case. A file with nothing but blank lines needs none."""
+    filled = [notes[0] for notes in by_file.values() if any(note.opening is not None for note in notes)]
+    header = _checked_header(filled[0].opening if filled else None, path)
+    for note in filled:
+        if _checked_header(note.opening, note.file).lower() != header.lower():
+            raise ValueError(f"{note.file} has another header than the files beside it")
+    return header
 
 
 def _beginnings(notes: Sequence[Row]) -> _Beginnings:
     """Chain the notes on the splits of one file."""
-    beginnings, inside, awaits_header = {}, False, True
-    for note in notes:
-        has_header = awaits_header and note.opens_with_header is not None
-        if has_header and not note.opens_with_header:
-            raise ValueError(f"{note.file} has another header than the files beside it")
-        beginnings[note.file, note.split] = inside, has_header
-        inside, awaits_header = note.ends_in_quotes[inside], awaits_header and not has_header
-    if inside:
+    *beginnings, ending = accumulate(notes, lambda inside, note: note.ends_in_quotes[inside], initial=False)
+    if ending:
         raise ValueError(f"{notes[0].file} ends within quotes")
-    return beginnings
+    return {(note.file, note.split): inside for note, inside in zip(notes, beginnings)}
 
 
 def _line_joiner(beginnings: _Beginnings) -> Callable[[_Batches], _Batches]:
@@ -136,7 +122,7 @@ def _line_joiner(beginnings: _Beginnings) -> Callable[[_Batches], _Batches]:
 
         if (file, split) not in beginnings:
             raise RuntimeError(f"{file} was split anew while it was being read")
-        inside, has_header = beginnings[file, split]
+        inside, has_header = beginnings[file, split], split == 0
         continues_row, held = inside, pa.array([], pa.string())
         for run in runs:
             if has_header:
@@ -168,46 +154,48 @@ def _joined_lines(lines: DataFrame, beginnings: _Beginnings) -> DataFrame:
         return _with_effects(chosen).mapInArrow(_line_joiner(beginnings), schema)
 
     rows = pieces(lines).where("starts_row AND ends_row").select("row")
-    if beside_cuts := {split for pair in pairwise(beginnings) if beginnings[pair[1]][0] for _, split in pair}:
+    if beside_cuts := {split for pair in pairwise(beginnings) if beginnings[pair[1]] for _, split in pair}:
         # Splits of other files that start at the same offsets come along, but have only whole rows.
         divided = pieces(lines.where(F.col("split").isin(beside_cuts))).where("NOT (starts_row AND ends_row)")
         number = F.count_if("starts_row").over(Window.partitionBy("file").orderBy("split", "starts_row"))
         text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "row")))["row"], "\n")
         mended = divided.withColumn("number", number).groupBy("file", "number").agg(text.alias("row"))
         rows = rows.union(mended.select("row"))
-    return rows.select(_without_return(F.col("row")).alias("row")).where(_is_filled(F.col("row")))
+    return rows.toDF("line").where(_IS_FILLED).selectExpr(f"{_WITHOUT_RETURN} AS line")
+
 
+def _one_row_per_line(spark: SparkSession, path: str, header: str) -> DataFrame:
+    options = {"sep": _UNUSED_SEPARATOR, "quote": "", "header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.csv(path, StructType().add(header, StringType()), **options)
 
-def read_rows(spark: SparkSession, path: str, header: str, line_breaks: bool = True) -> DataFrame:
-    """The text of each ``row`` after the header. Reading fails on a file whose header differs.
+
+def _in_fields(rows: DataFrame) -> DataFrame:
+    inner, rest = (rf"""regexp_extract(field, r'(?s)\A"({_QUOTED_TEXT})"(.*)', {group})""" for group in (1, 2))
+    unquoted = f"""if(startswith(field, '"'), replace({inner}, '""', '"') || {rest}, field)"""
+    with_quotes = rf"transform(regexp_extract_all(line || ',', r'\G({_FIELD}),', 1), field -> {unquoted})"
+    return rows.toDF("line").selectExpr(f"""if(contains(line, '"'), {with_quotes}, split(line, ',')) AS fields""")
+
+
+def read_rows(spark: SparkSession, path: str, line_breaks: bool = True) -> tuple[str, DataFrame]:
+    """The header, and the unquoted ``fields`` of each row after it. Reading fails on a file whose header differs.
 
     A caller who knows that no field has ``line_breaks`` saves the first pass. If that is untrue, reading fails.
     """
-    options = {"sep": _UNUSED_SEPARATOR, "quote": "", "header": True, "enforceSchema": False, "mode": "FAILFAST"}
-    one_per_line = spark.read.csv(path, StructType().add(header, StringType()), **options)
-    if not line_breaks:
-        complaint = F.raise_error(f"{path} has a line break within quotes, but was declared to have none")
-        checked = F.when(_ends_in_quotes(F.col("row")), complaint).otherwise(F.col("row"))
-        return one_per_line.toDF("row").select(checked.alias("row"))
-
     lines = _lines(spark, path)
-    by_file = {file: list(notes) for file, notes in groupby(_notes_on_splits(lines, header), lambda note: note.file)}
+    if not line_breaks:
+        first = lines.where(f"split = 0 AND {_IS_FILLED}").selectExpr(f"left({_WITHOUT_RETURN}, {_LONGEST_HEADER})")
+        header = _checked_header((first.first() or [None])[0], path)
+        complaint = "raise_error('a field has a line break, but its file was declared to have none')"
+        rows = _one_row_per_line(spark, path, header).toDF("line")
+        return header, _in_fields(rows.selectExpr(f"if({_FROM_OUTSIDE}, {complaint}, line)"))
+
+    by_file = {file: list(notes) for file, notes in groupby(_notes_on_splits(lines), lambda note: note.file)}
+    header = _common_header(by_file, path)
     awkward = [file for file, notes in by_file.items() if any(note.is_awkward for note in notes)]
     if not awkward:
-        return one_per_line.toDF("row")
-    beginnings = {place: how for file in awkward for place, how in _beginnings(by_file[file]).items()}
+        return header, _in_fields(_one_row_per_line(spark, path, header))
+    beginnings = {place: inside for file in awkward for place, inside in _beginnings(by_file[file]).items()}
     if len(awkward) == len(by_file):
-        return _joined_lines(lines, beginnings)
-    others = one_per_line.where(~F.col("_metadata.file_path").isin(awkward))
-    return _joined_lines(lines.where(F.col("file").isin(awkward)), beginnings).union(others)
-
-
-def split_fields(row: Column) -> Column:
-    """The row's fields as an array, without their quoting."""
-
-    def unquoted(field: Column) -> Column:
-        inner, rest = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"(.*)', group) for group in (1, 2))
-        return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(row.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(row, ","))
+        return header, _in_fields(_joined_lines(lines, beginnings))
+    others = _one_row_per_line(spark, path, header).where(~F.col("_metadata.file_path").isin(awkward))
+    return header, _in_fields(_joined_lines(lines.where(F.col("file").isin(awkward)), beginnings).union(others))

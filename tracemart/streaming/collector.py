@@ -24,7 +24,7 @@ def _receipts(posts: DataFrame) -> DataFrame:
         "output_count": entry_count("outputs"),
     }
     receipts = _parsed(posts).select(
-        *("post_id", "body", "accepted"),
+        *("post_id", "body", "accepted", F.when(~F.col("accepted"), F.col("body")).alias("rejected_body")),
         *(F.when(F.col("accepted"), value).alias(name) for name, value in details.items()),
     )
     return receipts.withColumn("incomplete", has_type(COMPLETE) & (F.least("input_count", "output_count") == 0))
@@ -34,30 +34,31 @@ class EventCollector(StreamJob):
     """Appends each body that is exactly one JSON object, whole, to the log in ``<location>/events``.
 
     The result has one receipt per post: whether it was ``accepted``, and if so its job, type, numbers of
-    inputs and outputs, and whether it is a completion that lacks either. Rejected bodies are kept apart,
-    in ``<location>/rejected``.
+    inputs and outputs, and whether it is a completion that lacks either. A rejected body is kept with its receipt.
     """
 
     _RECEIPT_SCHEMA = """post_id bigint, accepted boolean, job_name string, event_type string, input_count bigint,
-        output_count bigint, incomplete boolean"""
+        output_count bigint, incomplete boolean, rejected_body string"""
 
     def __init__(self, posts: DataFrame, location: str) -> None:
         super().__init__(posts.select("post_id", "body"), location)
         self.log = BatchFolders(self.spark, f"{location}/events", "value string", "text")
-        self.rejected = BatchFolders(self.spark, f"{location}/rejected", "post_id bigint, body string")
         self.receipts = BatchFolders(self.spark, f"{location}/receipts", self._RECEIPT_SCHEMA)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         receipts = _receipts(batch).persist()
         try:
             self.log.write(batch_id, receipts.where("accepted").select(on_one_line(F.col("body"))))
-            self.rejected.write(batch_id, receipts.where("NOT accepted").select("post_id", "body"))
             self.receipts.write(batch_id, receipts.drop("body"))
         finally:
             receipts.unpersist()
 
     def result(self) -> DataFrame:
-        return self.receipts.read()
+        return self.receipts.read().drop("rejected_body")
+
+    def rejected(self) -> DataFrame:
+        """The ``post_id`` and ``body`` of every post that was kept out of the log."""
+        return self.receipts.read().where("NOT accepted").selectExpr("post_id", "rejected_body AS body")
 
 
 class PostCounter(StreamJob):
