@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tracemart.llm import warc_format
 from tracemart.llm.tables import attach, store
 from tracemart.llm.text_arrays import slices
+from tracemart.operators.joins import skew_join
 from tracemart.sources import storage
 
 INDEX_SUFFIX = ".index.jsonl"
@@ -241,5 +242,5 @@ def page_captures(records: DataFrame) -> DataFrame:
     captures = store(captures).rows
     responses, revisits = (captures.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
     originals = responses.selectExpr("key", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
-    resolved = attach(revisits.select("page_id", "record_type", "key"), store(originals), "key")
+    resolved = skew_join(revisits.select("page_id", "record_type", "key"), originals, "key")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("key")
