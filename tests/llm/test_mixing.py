@@ -78,6 +78,24 @@ def test_odd_rows_and_the_mix_itself(spark):
     assert rows_of(mix, "doc_id", "copy") == sorted(copies)
 
 
+@pytest.mark.parametrize("repeats_per_run", [4096, 50])
+def test_a_row_that_fills_a_third_of_the_table_flies_once_and_is_taken_as_planned(spark, monkeypatch, repeats_per_run):
+    monkeypatch.setattr(mixing, "REPEATS_PER_RUN", repeats_per_run)
+    decide, flown = mixing._decide, []
+    monkeypatch.setattr(mixing, "_decide", lambda units, *rest: flown.append(units.count()) or decide(units, *rest))
+    rows = [(0, "a b c", ("north", "south")[n % 2], "hot") for n in range(301)]
+    rows += [(n, "w " * (1 + n % 7), "north", ("hot", "other")[n % 2]) for n in range(1, 601)]
+    docs = documents(spark, rows)
+    plan = mixing.plan_mix(docs, mixing.named_weights({"hot": 4, "other": 1}))
+    hot = [row for row in plan.collect() if row.source == "hot"]
+    assert flown == [601]
+    assert sorted({row.copies for row in hot if row.doc_id == 0}) == [1, 2] and len(hot) == 601
+    assert sum(row.taken for row in hot) == pytest.approx(hot[0].target, abs=3)
+    copies = [(doc_id, copy + 1) for doc_id, count in rows_of(plan, "doc_id", "copies") for copy in range(count)]
+    mix = mixing.apply_mix(docs, plan)
+    assert rows_of(mix, "doc_id", "copy", "lang") == [(*copy, "north") for copy in sorted(copies)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, "a")]])
 def test_a_table_without_words(spark, rows):
     plan = mixing.plan_mix(documents(spark, rows), mixing.repeating_weights(CYCLE))

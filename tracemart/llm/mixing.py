@@ -8,6 +8,9 @@ The *landing* rounds those few together.
 Flights run on blocks of a source's documents, then on what the blocks left undecided, and so on, so that no task
 holds more than a block, however large the source. Blocks and random draws come from hashes of the ids. Reruns
 therefore agree, whatever the partitioning.
+
+Rows that repeat one another fly as one. Five of them at a rate of 1.3 owe 6.5 copies together: six for certain, and
+one more with probability 0.5.
 """
 
 import math
@@ -18,7 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemart.functions.text import quoted
 from tracemart.llm.tables import attach, key_with_null, store, texts_of
 from tracemart.operators.reshaping import stack
 from tracemart.operators.sequences import with_position
@@ -33,6 +35,12 @@ _WORD_TOLERANCE = 0.02
 
 _DECIDED_WITHIN = 1e-9
 
+# Rows that agree in these columns are repeats of one another.
+_IDENTITY = ("doc_id", "source_key", "text_hash")
+
+# A group of more repeats than this is turned back into rows by several tasks.
+REPEATS_PER_RUN = 4096
+
 # Adds a ``weight`` to a table that has one row for each ``source``.
 Weighing = Callable[[DataFrame], DataFrame]
 
@@ -132,6 +140,17 @@ def _decide(units: DataFrame, most_blocks: int, block_size: int) -> DataFrame:
         units, most_blocks = flown.where(undecided).withColumns(redrawn), math.ceil(most_blocks / fan_in)
 
 
+def _as_rows(groups: DataFrame, most_repeats: int) -> DataFrame:
+    """Each group once for each of its ``repeats``, which share its ``total`` as evenly as whole ``copies`` allow."""
+    repeats, first = F.col("repeats"), F.col("first")
+    runs = groups.withColumn("first", F.explode(F.sequence(F.lit(0), repeats - 1, F.lit(REPEATS_PER_RUN))))
+    if most_repeats > REPEATS_PER_RUN:
+        is_large, tasks = repeats > REPEATS_PER_RUN, groups.sparkSession.sparkContext.defaultParallelism
+        runs = stack([runs.where(~is_large), runs.where(is_large).repartition(tasks, "doc_id", "first")])
+    rows = runs.withColumn("repeat", F.explode(F.sequence(first, F.least(first + REPEATS_PER_RUN, repeats) - 1)))
+    return rows.withColumn("copies", F.expr("(total + repeat) div repeats"))
+
+
 def plan_mix(
     docs: DataFrame, weigh: Weighing, share: float = 1.0, max_repeats: int = 3, seed: int = 0, block_size: int = 512
 ) -> DataFrame:
@@ -142,40 +161,48 @@ def plan_mix(
     the number of ``copies``, ``source`` and ``text_hash``.
 
     Null is a source like any other. A source without words or weight has a target of 0, and gives nothing.
-    Repeated rows count and are drawn one by one.
+    Repeated rows count one by one, and their copies differ by at most one.
     """
     source_key = key_with_null("source").alias("source_key")
     size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
-    sized = store(texts_of(docs, "source").select("doc_id", "source", size, F.xxhash64("text").alias("text_hash"))).rows
+    sized = texts_of(docs, "source").select("doc_id", "source", size, F.xxhash64("text").alias("text_hash"))
+    groups = store(sized.groupBy(sized.columns).agg(F.count("*").alias("repeats")), most_repeats=F.max("repeats"))
 
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    source_size = F.sum(F.col("size") * F.col("repeats")).alias("source_size")
+    totals = groups.rows.groupBy("source").agg(source_size, F.count("*").alias("documents"))
     targets = _with_targets(weigh(totals), share, max_repeats)
     blocks = F.ceil(F.col("documents") / block_size).alias("blocks")
     sources = store(targets.select(source_key, "source_size", "target", blocks), most_blocks=F.max("blocks"))
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    units = attach(sized.select("*", source_key), sources, "source_key").withColumns(
-        {"whole": F.floor(rate), "chance": rate - F.floor(rate), "draw": F.xxhash64(F.lit(seed), "doc_id", "text_hash")}
+    owed = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("repeats")
+    units = attach(groups.rows.select("*", source_key), sources, "source_key").withColumns(
+        {"whole": F.floor(owed), "chance": owed - F.floor(owed), "draw": F.xxhash64(F.lit(seed), "doc_id", "text_hash")}
     )
-    copies = F.col("whole") + F.col("chance").cast("long")
-    return _decide(units, sources.measures["most_blocks"] or 1, block_size).select(
-        *("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken")),
-        *(copies.alias("copies"), "source", "text_hash"),
+    decided = _decide(units, sources.measures["most_blocks"] or 1, block_size)
+    totalled = decided.withColumn("total", F.col("whole") + F.col("chance").cast("long"))
+    return _as_rows(totalled, groups.measures["most_repeats"] or 1).selectExpr(
+        "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source", "text_hash"
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as the plan takes it, numbered from 1 in a new column ``copy``.
+    """The mix itself: each document exactly as often as the plan takes it, numbered from 1 in a new column ``copy``.
 
-    Rows that agree in id, source and text cannot be told apart. Each is given their mean number of copies, rounded up.
+    Rows that agree in id, source and text are repeats. If they differ in further columns, one stands for them all,
+    the same on every run.
     """
-    wanted = plan.groupBy("doc_id", "source", "text_hash").agg(F.ceil(F.avg("copies")).alias("copies"))
-    taken = store(wanted.where("copies > 0"))
-    table = F.broadcast(taken.rows) if taken.is_small else taken.rows
-    same_row = [
-        docs["doc_id"] == table["doc_id"],
-        docs["source"].cast("string").eqNullSafe(table["source"]),
-        F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit(""))) == table["text_hash"],
-    ]
-    kept = [docs[quoted(name)] for name in docs.columns if name.lower() != "copy"]
-    return docs.join(table, same_row).select(*kept, F.explode(F.sequence(F.lit(1), table["copies"])).alias("copy"))
+    source_key, row = key_with_null("source").alias("source_key"), F.col("row")
+    planned = plan.select("*", source_key).groupBy(*_IDENTITY)
+    planned = planned.agg(F.count("*").alias("repeats"), F.sum("copies").alias("total"))
+    taken = store(planned.where("total > 0"), most_repeats=F.max("repeats"))
+    most_repeats = taken.measures["most_repeats"] or 1
+
+    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")
+    keyed = docs.select(F.col("doc_id").cast("long"), source_key, text_hash, F.struct("*").alias("row"))
+    groups = attach(keyed, taken.where("repeats = 1"), _IDENTITY, "inner")
+    if most_repeats > 1:
+        repeated = attach(keyed, store(taken.rows.where("repeats > 1")), _IDENTITY, "inner")
+        merged = repeated.groupBy(taken.rows.columns).agg(F.min_by(row, row.cast("string")).alias("row"))
+        groups = stack([groups, merged])
+    kept = [row[name].alias(name) for name in docs.columns if name.lower() != "copy"]
+    return _as_rows(groups, most_repeats).select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
