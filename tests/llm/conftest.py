@@ -17,6 +17,20 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def stored_sizes(monkeypatch: pytest.MonkeyPatch) -> dict[tuple[str, ...], dict]:
+    """By their columns, what was measured of the tables that were stored last."""
+    materialize, sizes = tables.materialize_measured, {}
+
+    def store_and_note(rows: DataFrame, **measures):
+        stored, measured = materialize(rows, **measures)
+        sizes[tuple(rows.columns)] = measured
+        return stored, measured
+
+    monkeypatch.setattr(tables, "materialize_measured", store_and_note)
+    return sizes
+
+
 @pytest.fixture
 def python_steps(monkeypatch: pytest.MonkeyPatch, capsys) -> Callable[[DataFrame], list[str]]:
     """A function that lists the Python steps in the plan of a result, and in those of all tables stored on the way."""

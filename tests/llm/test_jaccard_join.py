@@ -68,6 +68,15 @@ def test_odd_rows(spark):
     assert rows_of(kept, "doc_id") == sorted({(group,) for *_, group in brute_force(rows)})
 
 
+def test_a_row_takes_its_seats_once_however_often_it_is_repeated(spark, stored_sizes):
+    draw = random.Random(4)
+    text = prose(draw, 100)
+    others = [(0, edited(draw, text, 1)), *((doc_id, prose(draw, 100)) for doc_id in range(2, 50))]
+    groups = near_duplicate_groups(documents(spark, [*others, *[(1, text)] * 3000]))
+    assert rows_of(groups) == ordered([*brute_force(others), *[(1, 96, 0)] * 3000])
+    assert stored_sizes["circle", "tile", "doc_id", "label"]["row_count"] <= 4
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
 from tracemart.llm.components import components
-from tracemart.llm.tables import Stored, attach, in_fixed_order, keep_listed, store, texts_of
+from tracemart.llm.tables import Stored, attach, in_fixed_order, keep_listed, store, texts_of, variants_of
 from tracemart.llm.text_arrays import (
     GOLDEN,
     TextBlock,
@@ -296,8 +296,8 @@ def _remaining_seats(members: DataFrame, labels: Stored, tile_shingles: int) ->
 
 
 def _spanning_links(texts: DataFrame, sets: Stored, similarity: Similarity, tile_shingles: int) -> list[Stored]:
-    weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    originals = sets.rows.where("doc_id = original").select("doc_id", weight)
+    weight = (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    originals = sets.rows.where("doc_id = original").groupBy("doc_id").agg(weight)
     members = store(_circles(texts, similarity, sets.measures["shingles"] or 0).join(originals, "doc_id")).rows
     sizes = members.groupBy("circle").agg(_parts(tile_shingles).alias("parts"), F.count("*").alias("size"))
     circles = store(sizes.where("size > 1").drop("size"), most_parts=F.max("parts"))
@@ -316,12 +316,12 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per document: ``doc_id``, its set size ``n_shingles``, and the lowest id that links lead to as ``component_id``.
 
-    A text without words has an empty set and links with nothing. Rows that share an id share their links.
-    A task holds the sets of about ``tile_shingles`` shingles at a time.
+    A text without words has an empty set and links with nothing. Rows that share an id share their links, and a
+    repeated row is searched once. A task holds the sets of about ``tile_shingles`` shingles at a time.
     """
     texts = texts_of(docs)
     sets = _distinct_sets(texts, similarity)
-    found = _spanning_links(texts, sets, similarity, tile_shingles)
+    found = _spanning_links(variants_of(texts).distinct.drop("variant"), sets, similarity, tile_shingles)
     links = stack(part.rows for part in found)
     groups = store(components(links, sum(part.row_count for part in found)).toDF("original", "lowest"))
     component_id = F.coalesce("lowest", "original").alias("component_id")

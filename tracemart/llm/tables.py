@@ -52,6 +52,13 @@ class Stored(NamedTuple):
         return Stored(self.rows.where(condition), self.measures)
 
 
+class Variants(NamedTuple):
+    """Texts with a ``variant`` that tells different texts of one id apart: all ``rows``, and the ``distinct`` ones."""
+
+    rows: DataFrame
+    distinct: DataFrame
+
+
 def read_table(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
     """One of ``documents``, ``pages``, ``labels`` and ``benchmark`` from a data folder."""
     return spark.read.parquet(f"{data_folder}/{table}.parquet")
@@ -129,6 +136,17 @@ def attach(rows: DataFrame, table: Stored, on: str | Sequence[str], how: str = "
     return skew_join(rows, table.rows, on, how)
 
 
+def variants_of(texts: DataFrame) -> Variants:
+    """Find the repeats among the texts. Only those whose id recurs are hashed and shuffled; the rest are variant 0."""
+    recurring = store(texts.groupBy("doc_id").count().where("count > 1"))
+    if not recurring.row_count:
+        rows = texts.withColumn("variant", F.lit(0).cast("long"))
+        return Variants(rows, rows)
+    variant = F.when(F.isnull("count"), 0).otherwise(F.xxhash64("text")).alias("variant")
+    rows = attach(texts, recurring, "doc_id").select(*texts.columns, variant)
+    return Variants(rows, rows.where("variant = 0").union(store(rows.where("variant != 0").distinct()).rows))
+
+
 def probe(rows: DataFrame, index: Stored, on: str) -> DataFrame:
     """Like an inner :func:`attach`, for very many rows of which few find anything in the index."""
     return rows.join(F.broadcast(index.rows), on) if index.is_small_index else skew_join(rows, index.rows, on, "inner")
