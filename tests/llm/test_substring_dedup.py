@@ -60,9 +60,23 @@ def test_matches_neither_cross_documents_nor_count_within_one(spark):
     assert [row[2] for row in removed(spark, rows)] == [[], [], [], [(1, 51)]]
 
 
-def test_rows_that_share_an_id_lose_the_same_spans(spark):
+def test_rows_that_share_an_id_lose_only_their_own_spans(spark):
     rows = [(1, "abcdef"), (2, "--abcdef"), (2, "xyz")]
-    assert [row[3] for row in removed(spark, rows, length=6)] == [b"abcdef", b"xy", b"--"]
+    assert [row[3] for row in removed(spark, rows, length=6)] == [b"abcdef", b"xyz", b"--"]
+
+
+def test_an_id_that_holds_a_third_of_the_texts(spark):
+    rows = [(doc_id if doc_id % 3 else 100, text) for doc_id, text in patchwork(300)]
+    assert removed(spark, rows * 2, bucket_bytes=5000) == ordered(brute_force(rows * 2, 50))
+
+
+def test_the_spans_of_a_row_are_gathered_once_however_often_it_is_repeated(spark, stored_sizes):
+    text, gathered = prose(random.Random(2), 100), []
+    for repeats in (2, 500):
+        rows = [(1, text), *[(2, f"{text}.")] * repeats]
+        assert removed(spark, rows) == ordered(brute_force(rows, 50))
+        gathered.append(stored_sizes["doc_id", "variant", "found"])
+    assert gathered[0] == gathered[1]
 
 
 def test_an_empty_table(spark):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tracemart.llm import parcels
 from tracemart.llm.pii_seeds import BASE_KINDS, SECRET, find_seeds
 from tracemart.llm.tables import Stored, attach, identified, store, texts_of
-from tracemart.llm.text_arrays import GOLDEN, WHITESPACE, TextBlock, Words, slices, spaced, text_blocks, words_of
+from tracemart.llm.text_arrays import GOLDEN, WHITESPACE, TextBlock, Words, row_groups, spaced, text_blocks, words_of
 from tracemart.operators.joins import skew_join
 
 IDENTIFIER = "identifier"
@@ -109,7 +109,7 @@ def _wordings(block: TextBlock, words: Words, text: int, first: int, last: int)
 
 
 def _mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for rows in row_groups(batches):
         block = TextBlock.of(rows["text"])
         words = words_of(block, _SEPARATORS)
         if not (found := _located(block, words)):

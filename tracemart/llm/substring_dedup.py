@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
 from tracemart.llm.string_sort import common_prefixes, multikey_quicksort
-from tracemart.llm.tables import in_fixed_order, store, texts_of
-from tracemart.llm.text_arrays import BLOCK_BYTES, GOLDEN, TextBlock, octets, offsets_of, runs, slices, text_blocks
+from tracemart.llm.tables import in_fixed_order, store, texts_of, variants_of
+from tracemart.llm.text_arrays import BLOCK_BYTES, GOLDEN, TextBlock, octets, offsets_of, row_groups, runs
 from tracemart.operators.joins import skew_join
 from tracemart.operators.sequences import with_position
 
@@ -46,6 +46,7 @@ class Suffixes(NamedTuple):
     """Anchored suffixes, as columns. Each stands for the windows that start ``nearest`` to ``farthest`` before it."""
 
     doc_id: np.ndarray
+    variant: np.ndarray
     anchor: np.ndarray
     nearest: np.ndarray
     farthest: np.ndarray
@@ -86,8 +87,9 @@ class _Windows:
     def leads(self, suffixes: Suffixes) -> np.ndarray:
         return np.ascontiguousarray(suffixes.context[:, self.reach : self.length]).view(f"S{self.lead}").ravel()
 
-    def suffixes(self, ids: np.ndarray, block: TextBlock) -> Iterator[Suffixes]:
-        """The anchored suffixes of the block, in stretches of bounded size. Bytes outside their windows are zero."""
+    def suffixes(self, rows: pa.RecordBatch) -> Iterator[Suffixes]:
+        """The anchored suffixes of the texts, in stretches of bounded size. Bytes outside their windows are zero."""
+        block, ids, variants = TextBlock.of(rows["text"]), rows["doc_id"].to_numpy(), rows["variant"].to_numpy()
         reach, width = self.reach, self.reach + self.length
         distances, columns = np.arange(reach + 1)[:, None], np.arange(width)
         from_start, to_end = columns >= reach - distances, columns < width - distances
@@ -109,7 +111,8 @@ class _Windows:
             padded = np.frombuffer(bytes(reach) + data + bytes(reach), np.uint8)
             context = sliding_window_view(padded, width)[anchor]
             context *= (from_start.take(farthest, axis=0) & to_end.take(nearest, axis=0)).view(np.uint8)
-            yield Suffixes(ids[text[fits]], (anchor - start[fits]).astype(np.uint32), nearest, farthest, context)
+            text, anchor = text[fits], (anchor - start[fits]).astype(np.uint32)
+            yield Suffixes(ids[text], variants[text], anchor, nearest, farthest, context)
 
     def repeated(self, suffixes: Suffixes) -> np.ndarray:
         """By suffix and distance from the anchor: whether a suffix of a lower ``doc_id`` has the same window."""
@@ -167,7 +170,7 @@ class _Windows:
         context, zeros = np.zeros((len(row), self.reach + self.length), np.uint8), np.zeros(len(row), np.uint8)
         context[:, self.reach :] = sliding_window_view(suffixes.context, self.length, 1)[row, self.reach - distance]
         starts = (suffixes.anchor[row] - distance).astype(np.uint32)
-        return Suffixes(suffixes.doc_id[row], starts, zeros, zeros, context)
+        return Suffixes(suffixes.doc_id[row], suffixes.variant[row], starts, zeros, zeros, context)
 
 
 def _splitters(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> np.ndarray:
@@ -175,13 +178,13 @@ def _splitters(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> np.nda
     step, last = max(bucket_bytes // _SAMPLES_PER_BUCKET, 1), F.octet_length("text") - windows.length
     first = F.pmod(F.xxhash64("doc_id"), F.lit(step)).cast("int")
     starts = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step)))).alias("start")
-    sample = texts.select("doc_id", F.col("text").cast("binary"), starts).select(
-        "doc_id", F.substring("text", F.col("start") + 1, windows.length).alias("text")
+    sample = texts.select("doc_id", "variant", F.col("text").cast("binary"), starts).select(
+        "doc_id", "variant", F.substring("text", F.col("start") + 1, windows.length).alias("text")
     )
 
     def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, block in text_blocks(batches):
-            for suffixes in windows.suffixes(ids, block):
+        for rows in row_groups(batches):
+            for suffixes in windows.suffixes(rows):
                 yield pa.record_batch({"lead": pa.array(windows.leads(suffixes).tolist(), pa.binary())})
 
     sampled = store(sample.mapInArrow(leads, "lead binary"))
@@ -222,46 +225,46 @@ def _search(windows: _Windows, received: Iterable[parcels.Columns]) -> Iterator[
 
 
 def _repeated_spans(texts: DataFrame, windows: _Windows, bucket_bytes: int) -> DataFrame:
-    """Per ``doc_id`` with a repeated window: ``found``, spans that cover them all, unsorted and overlapping."""
+    """Per ``doc_id`` and ``variant`` with repeated windows: ``found``, unsorted, overlapping spans that cover them."""
     splitters = texts.sparkSession.sparkContext.broadcast(_splitters(texts, windows, bucket_bytes))
     buckets = len(splitters.value) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = (suffixes for ids, block in text_blocks(batches) for suffixes in windows.suffixes(ids, block))
+        stretches = (suffixes for rows in row_groups(batches) for suffixes in windows.suffixes(rows))
         for columns in parcels.gathered(stretches, _SUFFIXES_PER_SENDING):
             for shards, dealt in _deal(Suffixes(*columns), windows, splitters.value):
                 yield parcels.addressed(shards, dealt, 2 * buckets)
 
     def receive(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
         for repeated in _search(windows, received) if shard < buckets else map(Suffixes._make, received):
-            doc_id, spans = repeated.doc_id, windows.spans(repeated)
-            order = np.lexsort([spans, doc_id])
-            starts, sizes = runs(doc_id[order])
+            spans = windows.spans(repeated)
+            order = np.lexsort([spans, repeated.variant, repeated.doc_id])
+            doc_id, variant = repeated.doc_id[order], repeated.variant[order]
+            starts, sizes = runs(doc_id, variant)
             found = pa.ListArray.from_arrays(offsets_of(sizes), spans[order])
-            yield pa.record_batch({"doc_id": doc_id[order][starts], "found": found})
+            yield pa.record_batch({"doc_id": doc_id[starts], "variant": variant[starts], "found": found})
 
     sent = in_fixed_order(texts).mapInArrow(send, parcels.PARCELS)
-    found = parcels.by_shard(sent, 2 * buckets, receive, "doc_id long, found array<long>")
-    return found.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+    found = parcels.by_shard(sent, 2 * buckets, receive, "doc_id long, variant long, found array<long>")
+    by_text = found.repartition("doc_id", "variant").groupBy("doc_id", "variant")
+    return by_text.agg(F.flatten(F.collect_list("found")).alias("found"))
 
 
-def _merged(found: np.ndarray, size: int) -> tuple[list[int], list[int]]:
-    """The starts and the ends of the maximal runs that the spans cover in a text of the given size."""
-    found = np.sort(found[found >> _LENGTH_BITS < size])
-    if not len(found):
-        return [], []
+def _merged(found: np.ndarray) -> tuple[list[int], list[int]]:
+    """The starts and the ends of the maximal runs that one or more spans cover."""
+    found = np.sort(found)
     starts = found >> _LENGTH_BITS
-    ends = np.minimum(np.maximum.accumulate(starts + (found & (2**_LENGTH_BITS - 1))), size)
+    ends = np.maximum.accumulate(starts + (found & (2**_LENGTH_BITS - 1)))
     gaps = np.flatnonzero(starts[1:] > ends[:-1])
     return [starts[0].item(), *starts[gaps + 1].tolist()], [*ends[gaps].tolist(), ends[-1].item()]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_list = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+    for rows in row_groups(batches):
         sizes, removed, kept = [], [], []
         for text, found in zip(rows["text"].cast(pa.large_binary()).to_pylist(), rows["found"]):
-            starts, ends = _merged(found.values.to_numpy(), len(text)) if found.is_valid else ([], [])
+            starts, ends = _merged(found.values.to_numpy()) if found.is_valid else ([], [])
             sizes.append(len(text))
             removed.append(list(zip(starts, ends)))
             kept.append(b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)])))
@@ -275,13 +278,13 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, bucket_bytes: int =
     Per document: ``doc_id``, ``n_bytes`` in UTF-8, the maximal runs ``removed`` (``start``, exclusive ``end``) and
     the remaining bytes as ``kept``. A cut can fall inside a character, which is why ``kept`` is binary.
 
-    Strings never cross documents, and are judged on the input. Repeats within one document stay, and so do rows
-    that only repeat a row with the same id. If such rows differ, what is found in one is cut from each.
+    Strings never cross documents, and are judged on the input. Repeats within one document stay. Rows that share
+    an id are each judged on their own text, and none of them is earlier than another.
     A task sorts the suffixes of about ``bucket_bytes`` of text at a time.
     """
     if not 0 < length <= 4096:
         raise ValueError("length must be from 1 to 4096 bytes")
-    texts = texts_of(docs)
-    found = store(_repeated_spans(texts, _Windows(length), bucket_bytes)).rows
+    texts = variants_of(texts_of(docs))
+    found = store(_repeated_spans(texts.distinct, _Windows(length), bucket_bytes)).rows
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return skew_join(texts, found, "doc_id").mapInArrow(_cut, schema)
+    return skew_join(texts.rows, found, ["doc_id", "variant"]).mapInArrow(_cut, schema)

@@ -53,6 +53,11 @@ def slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     return map(slice, bounds, bounds[1:])
 
 
+def row_groups(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches with all their columns, cut into the :func:`slices` of one of them."""
+    return (batch[part] for batch in batches for part in slices(batch[text]))
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[np.ndarray, TextBlock]]:
