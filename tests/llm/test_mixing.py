@@ -10,6 +10,7 @@ import pytest
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, identified_texts, odd_rows
 from tracemart.llm import mixing
+from tracemart.llm.tables import store
 
 CYCLE = (5, 2, 1)
 
@@ -72,7 +73,7 @@ def test_odd_rows_and_the_mix_itself(spark):
     plan = mixing.plan_mix(docs, mixing.repeating_weights(CYCLE))
     sizes = sorted((doc_id, len(text.encode().split())) for doc_id, text in identified_texts(odd_rows()))
     assert rows_of(plan, "doc_id", "size") == sizes
-    mix = mixing.apply_mix(docs, plan)
+    mix = store(mixing.apply_mix(docs, plan)).rows
     assert mix.columns == [*docs.drop("copy").columns, "copy"]
     copies = [(doc_id, copy + 1) for doc_id, count in rows_of(plan, "doc_id", "copies") for copy in range(count)]
     assert rows_of(mix, "doc_id", "copy") == sorted(copies)
@@ -92,10 +93,16 @@ def test_a_row_that_fills_a_third_of_the_table_flies_once_and_is_taken_as_planne
     assert sorted({row.copies for row in hot if row.doc_id == 0}) == [1, 2] and len(hot) == 601
     assert sum(row.taken for row in hot) == pytest.approx(hot[0].target, abs=3)
     copies = [(doc_id, copy + 1) for doc_id, count in rows_of(plan, "doc_id", "copies") for copy in range(count)]
-    mix = mixing.apply_mix(docs, plan)
+    mix = store(mixing.apply_mix(docs, plan)).rows
     assert rows_of(mix, "doc_id", "copy", "lang") == [(*copy, "north") for copy in sorted(copies)]
 
 
+def test_repeats_that_the_plan_leaves_out_are_not_in_the_mix(spark):
+    docs = documents(spark, [(1, "a b c", None, "web")] * 10)
+    plan = mixing.plan_mix(docs, mixing.named_weights({"web": 1}), share=0.3)
+    assert rows_of(mixing.apply_mix(docs, plan), "doc_id", "copy") == [(1, 1)] * 3
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, "a")]])
 def test_a_table_without_words(spark, rows):
     plan = mixing.plan_mix(documents(spark, rows), mixing.repeating_weights(CYCLE))

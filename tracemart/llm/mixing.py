@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemart.functions.text import column
 from tracemart.llm.tables import attach, key_with_null, store, texts_of
 from tracemart.operators.reshaping import stack
 from tracemart.operators.sequences import with_position
@@ -191,18 +192,22 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows that agree in id, source and text are repeats. If they differ in further columns, one stands for them all,
     the same on every run.
     """
-    source_key, row = key_with_null("source").alias("source_key"), F.col("row")
+    source_key = key_with_null("source").alias("source_key")
     planned = plan.select("*", source_key).groupBy(*_IDENTITY)
     planned = planned.agg(F.count("*").alias("repeats"), F.sum("copies").alias("total"))
     taken = store(planned.where("total > 0"), most_repeats=F.max("repeats"))
     most_repeats = taken.measures["most_repeats"] or 1
 
+    # The caller's columns travel under numbered names, which cannot clash with those used here.
+    kept = [name for name in docs.columns if name.lower() != "copy"]
+    slots = [f"column_{place}" for place in range(len(kept))]
     text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text_hash")
-    keyed = docs.select(F.col("doc_id").cast("long"), source_key, text_hash, F.struct("*").alias("row"))
+    keyed = docs.select(F.col("doc_id").cast("long"), source_key, text_hash, *map(column, kept))
+    keyed = keyed.toDF(*_IDENTITY, *slots)
     groups = attach(keyed, taken.where("repeats = 1"), _IDENTITY, "inner")
     if most_repeats > 1:
-        repeated = attach(keyed, store(taken.rows.where("repeats > 1")), _IDENTITY, "inner")
+        repeated, row = attach(keyed, store(taken.rows.where("repeats > 1")), _IDENTITY, "inner"), F.struct(*slots)
         merged = repeated.groupBy(taken.rows.columns).agg(F.min_by(row, row.cast("string")).alias("row"))
-        groups = stack([groups, merged])
-    kept = [row[name].alias(name) for name in docs.columns if name.lower() != "copy"]
-    return _as_rows(groups, most_repeats).select(*kept, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        groups = stack([groups, merged.select(*taken.rows.columns, "row.*")])
+    rows = _as_rows(groups, most_repeats).where("copies > 0")
+    return rows.select(*slots, F.explode(F.sequence(F.lit(1), "copies"))).toDF(*kept, "copy")
