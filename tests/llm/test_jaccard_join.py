@@ -77,6 +77,22 @@ def test_a_row_takes_its_seats_once_however_often_it_is_repeated(spark, stored_s
     assert stored_sizes["circle", "tile", "doc_id", "label"]["row_count"] <= 4
 
 
+def test_the_texts_of_a_hot_id_are_seated_one_by_one(spark, stored_sizes):
+    draw = random.Random(5)
+    texts = [prose(draw, 100) for _ in range(200)]
+    rows = [(500, text) for text in texts] + [(doc_id, edited(draw, text, 1)) for doc_id, text in enumerate(texts[:9])]
+    rows += [(500, edited(draw, text, 1)) for text in texts[100:]]
+    assert rows_of(near_duplicate_groups(documents(spark, rows))) == brute_force(rows)
+    assert stored_sizes["circle", "tile", "doc_id", "label"]["row_count"] == 2 * (9 + 100)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_id_whose_texts_all_copy_earlier_ones_joins_their_groups(spark):
+    rows = [(1, "first text"), (2, "second text"), (3, "third text"), (9, "FIRST text"), (9, "SECOND text")]
+    rows += [(8, "third text"), (8, None)]
+    assert rows_of(near_duplicate_groups(documents(spark, rows))) == brute_force(rows)
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 

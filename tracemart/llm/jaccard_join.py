@@ -296,8 +296,8 @@ def _remaining_seats(members: DataFrame, labels: Stored, tile_shingles: int) ->
 
 
 def _spanning_links(texts: DataFrame, sets: Stored, similarity: Similarity, tile_shingles: int) -> list[Stored]:
-    weight = (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
-    originals = sets.rows.where("doc_id = original").groupBy("doc_id").agg(weight)
+    weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight")
+    originals = sets.rows.where("doc_id = original").select("doc_id", weight)
     members = store(_circles(texts, similarity, sets.measures["shingles"] or 0).join(originals, "doc_id")).rows
     sizes = members.groupBy("circle").agg(_parts(tile_shingles).alias("parts"), F.count("*").alias("size"))
     circles = store(sizes.where("size > 1").drop("size"), most_parts=F.max("parts"))
@@ -311,6 +311,25 @@ def _spanning_links(texts: DataFrame, sets: Stored, similarity: Similarity, tile
     return [links, _search_tiles(texts, seats, similarity)]
 
 
+def _groups(texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """:func:`near_duplicate_groups` for texts that each have an id of their own."""
+    sets = _distinct_sets(texts, similarity)
+    found = _spanning_links(texts, sets, similarity, tile_shingles)
+    links = stack(part.rows for part in found)
+    groups = store(components(links, sum(part.row_count for part in found)).toDF("original", "lowest"))
+    component_id = F.coalesce("lowest", "original").alias("component_id")
+    return attach(sets.rows, groups, "original").select("doc_id", "n_shingles", component_id)
+
+
+def _joined_by_ids(rows: DataFrame) -> DataFrame:
+    """Merge each ``group`` of rows with those that have a ``doc_id`` in common with it, under their lowest id."""
+    leaders = store(rows.groupBy("group").agg(F.min("doc_id").alias("target")))
+    led = attach(rows, leaders, "group").selectExpr("doc_id AS source", "target")
+    links = store(led.where("source != target").distinct())
+    merged = attach(rows, store(components(links.rows, links.row_count)), "doc_id")
+    return merged.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = 1_000_000
 ) -> DataFrame:
@@ -319,13 +338,16 @@ def near_duplicate_groups(
     A text without words has an empty set and links with nothing. Rows that share an id share their links, and a
     repeated row is searched once. A task holds the sets of about ``tile_shingles`` shingles at a time.
     """
-    texts = texts_of(docs)
-    sets = _distinct_sets(texts, similarity)
-    found = _spanning_links(variants_of(texts).distinct.drop("variant"), sets, similarity, tile_shingles)
-    links = stack(part.rows for part in found)
-    groups = store(components(links, sum(part.row_count for part in found)).toDF("original", "lowest"))
-    component_id = F.coalesce("lowest", "original").alias("component_id")
-    return attach(sets.rows, groups, "original").select("doc_id", "n_shingles", component_id)
+    texts = variants_of(texts_of(docs))
+    if not texts.ids_recur:
+        return _groups(texts.rows.drop("variant"), similarity, tile_shingles)
+
+    # Each text of a shared id is searched under a stand-in id, so that it takes none of the others into its tiles.
+    stand_in = F.expr("doc_id ^ variant")
+    groups = _groups(texts.distinct.select(stand_in.alias("doc_id"), "text"), similarity, tile_shingles)
+    groups = store(groups.toDF("stand_in", "n_shingles", "group"))
+    rows = attach(texts.rows.select("doc_id", stand_in.alias("stand_in")), groups, "stand_in")
+    return _joined_by_ids(store(rows).rows)
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:

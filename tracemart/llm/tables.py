@@ -57,6 +57,7 @@ class Variants(NamedTuple):
 
     rows: DataFrame
     distinct: DataFrame
+    ids_recur: bool
 
 
 def read_table(spark: SparkSession, data_folder: str, table: str) -> DataFrame:
@@ -141,10 +142,11 @@ def variants_of(texts: DataFrame) -> Variants:
     recurring = store(texts.groupBy("doc_id").count().where("count > 1"))
     if not recurring.row_count:
         rows = texts.withColumn("variant", F.lit(0).cast("long"))
-        return Variants(rows, rows)
+        return Variants(rows, rows, ids_recur=False)
     variant = F.when(F.isnull("count"), 0).otherwise(F.xxhash64("text")).alias("variant")
     rows = attach(texts, recurring, "doc_id").select(*texts.columns, variant)
-    return Variants(rows, rows.where("variant = 0").union(store(rows.where("variant != 0").distinct()).rows))
+    distinct = rows.where("variant = 0").union(store(rows.where("variant != 0").distinct()).rows)
+    return Variants(rows, distinct, ids_recur=True)
 
 
 def probe(rows: DataFrame, index: Stored, on: str) -> DataFrame:
