@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, edited, identified_texts, odd_rows, prose
-from tracemart.llm import decontamination
+from tracemart.llm import decontamination, tables
 
 
 def benchmark(spark, items):
@@ -77,6 +77,27 @@ def test_edited_and_cut_copies_get_their_exact_weighted_similarity(spark):
     assert all(abs(row.first_word - 30) <= 2 for row in found)
 
 
+def test_an_index_too_large_with_its_variants_is_broadcast_without_them(spark, monkeypatch, stored_sizes):
+    draw = random.Random(5)
+    items = [prose(draw, 40, "south") for _ in range(30)]
+    docs = documents(spark, enumerate(f"{prose(draw, 30)} {edited(draw, item, 5)}" for item in items * 4))
+    sought = benchmark(spark, enumerate(items))
+    expected = rows_of(decontamination.find_items(docs, sought))
+    with_variants = stored_sizes["key", "near"]
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", with_variants["byte_count"] // 32)
+    assert rows_of(decontamination.find_items(docs, sought)) == expected != []
+    assert stored_sizes["key", "near"]["row_count"] * 17 == with_variants["row_count"]
+
+
+def test_the_texts_of_a_hot_id_each_keep_their_own_candidates(spark, stored_sizes):
+    draw = random.Random(6)
+    item = prose(draw, 20, "south")
+    rows = [(1, f"{prose(draw, 3 + words)} {item}") for words in range(300)]
+    found = decontamination.find_items(documents(spark, [*rows, (2, rows[5][1])]), benchmark(spark, [(7, item)]))
+    assert rows_of(found) == [(1, 7, 1.0, 3), (2, 7, 1.0, 8)]
+    assert stored_sizes["text_hash", "places"]["row_count"] == len(rows)
+
+
 def test_odd_rows_and_odd_items(spark):
     rows = odd_rows()
     texts = dict(identified_texts(rows))

@@ -4,7 +4,7 @@
    Documents are fingerprinted in windows of the same sizes, at a stride short enough that every copy of an item holds
    one whole. Long items are indexed in short windows too, which survive in copies that were edited or cut.
 2. Fingerprints are cut into blocks. Two that are within ``radius`` bits have a block within ``radius // blocks``
-   bits (Norouzi, Punjani and Fleet, 2012). The index lists all such variants, so equality joins miss no pair.
+   bits (Norouzi, Punjani and Fleet, 2012). One side lists all such variants, so equality joins miss no pair.
 3. A hit says where in the document the item would lie. The item is verified against that stretch, shingle by shingle.
 """
 
@@ -74,21 +74,38 @@ def _weighted_items(benchmark: DataFrame) -> Stored:
     return store(with_fitting_size(items.rows.join(listed, "item"), STRIDES), sizes=F.collect_set("size"))
 
 
+def _hamming_search(probes: DataFrame, prints: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """The probes with each ``simhash`` among the prints that is within the radius of their own, and its ``distance``.
+
+    The variants of the blocks are listed in the index, which keeps look-ups few. If they alone make it too large to
+    broadcast, the probes try them instead. That finds the same pairs, and still shuffles nothing of the corpus.
+    """
+
+    def with_keys(fingerprints: DataFrame, flips: int) -> DataFrame:
+        return fingerprints.select("*", F.explode(block_keys(blocks, flips)).alias("key"))
+
+    def indexed(flips: int) -> Stored:
+        return store(with_keys(prints.select("size", "simhash").distinct(), flips).selectExpr("key", "simhash AS near"))
+
+    index, probe_flips = indexed(radius // blocks), 0
+    if radius >= blocks and not index.is_small_index and (plain := indexed(0)).is_small_index:
+        index, probe_flips = plain, radius // blocks
+    met = probe(with_keys(probes, probe_flips), index, "key")
+    hits = met.select(*probes.drop("simhash").columns, "near", F.expr("bit_count(simhash ^ near) AS distance"))
+    return hits.where(F.col("distance") <= radius).withColumnRenamed("near", "simhash")
+
+
 def _candidates(texts: DataFrame, items: Stored, radius: int, blocks: int) -> DataFrame:
-    """Each ``doc_id`` and ``item`` with windows within the radius: where it would ``start``, at what ``distance``."""
+    """Per ``text_hash`` and ``item`` with windows within the radius: where it would ``start``, at what ``distance``."""
     sizes = F.explode(F.array_distinct(F.array("size", F.least("size", F.lit(_SHORT_WINDOW))))).alias("size")
     item_windows = with_windows(items.rows.select("item", "length", "pairs", sizes, F.lit(1).alias("stride")))
     prints = store(with_simhash(item_windows, "item", "length", "size", "start").withColumnRenamed("start", "offset"))
-    variants = F.explode(block_keys(blocks, radius // blocks)).alias("key")
-    index = prints.rows.select("size", "simhash").distinct().select(variants, F.col("simhash").alias("near"))
 
     used = sorted({smaller for size in items.measures["sizes"] for smaller in (size, min(size, _SHORT_WINDOW))})
     windows = with_strided_windows(with_word_pairs(texts), {size: STRIDES[size] for size in used})
-    probes = with_simhash(windows, "doc_id", "size", "start").select("*", F.explode(block_keys(blocks)).alias("key"))
-    met = probe(probes, store(index), "key")
-    hits = met.selectExpr("doc_id", "size", "start", "bit_count(simhash ^ near) AS distance", "near AS simhash")
-    placed = attach(hits.where(F.col("distance") <= radius), prints, ["size", "simhash"], "inner")
-    places = placed.groupBy("doc_id", "item", "length", F.expr("start - offset AS start"))
+    hits = _hamming_search(with_simhash(windows, "text_hash", "size", "start"), prints.rows, radius, blocks)
+    placed = attach(hits, prints, ["size", "simhash"], "inner")
+    places = placed.groupBy("text_hash", "item", "length", F.expr("start - offset AS start"))
     return places.agg(F.min("distance").alias("distance"))
 
 
@@ -105,18 +122,18 @@ def find_items(
     items have weigh less. Case and punctuation are ignored, and words are counted from 0.
 
     An item with fewer than two words has no pair and is found nowhere. Repeated items count once. An item without
-    an id is reported with a null ``item_id``.
+    an id is reported with a null ``item_id``. Texts that share an id are each searched, and the best match counts.
 
-    The defaults give an item of forty words about 2,500 index rows. A radius below ``blocks`` needs a seventeenth
-    of them, which keeps the index of a very large benchmark small enough to broadcast.
+    With the defaults, a window is compared with about a thousandth of the items' windows of its size. A radius below
+    ``blocks`` needs a seventeenth of these comparisons, which suits a very large benchmark.
     """
     if not (2 <= blocks <= 64 and 0 <= radius < 3 * blocks):
         raise ValueError("use 2 to 64 blocks, and a radius below three times their number")
-    texts, items = texts_of(docs), _weighted_items(benchmark)
+    texts, items = texts_of(docs).withColumn("text_hash", F.xxhash64("text")), _weighted_items(benchmark)
     places = F.collect_list(F.struct("item", "start", "length", "distance")).alias("places")
-    suspects = store(_candidates(texts, items, radius, blocks).groupBy("doc_id").agg(places))
+    suspects = store(_candidates(texts, items, radius, blocks).groupBy("text_hash").agg(places))
 
-    candidates = with_word_pairs(attach(texts, suspects, "doc_id", "inner")).select("*", F.inline("places"))
+    candidates = with_word_pairs(attach(texts, suspects, "text_hash", "inner")).select("*", F.inline("places"))
     stretches = candidates.withColumn("stretch", F.explode(F.array(stretch(F.lit(_SLACK))))).drop("pairs", "places")
     compared = attach(stretches, items.select("item", "item_id", "weighted"), "item", "inner")
     present = F.filter("weighted", lambda shingle: F.array_contains("stretch", shingle["shingle"]))
