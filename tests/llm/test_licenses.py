@@ -53,6 +53,14 @@ def test_the_report_on_odd_rows_and_on_several_notices(spark):
     ]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_that_share_an_id_do_not_hide_one_another_s_notices(spark):
+    permissive = "Released under the MIT License."
+    texts = [permissive, f"{permissive} Enjoy!", "Copyright me. All rights reserved."]
+    found = licenses.find_licenses(documents(spark, [(1, text) for text in texts]))
+    assert rows_of(found, "doc_id", "license") == [(1, "LicenseRef-all-rights-reserved"), (1, "MIT")]
+
+
 @pytest.mark.parametrize(("rows", "templates"), [([], TEMPLATES), ([(1, "free")], [Template("a", "b", "free")])])
 def test_nothing_to_scan_or_nothing_to_find(spark, rows, templates):
     assert licenses.find_licenses(documents(spark, rows), templates).isEmpty()

@@ -17,12 +17,16 @@ from pyspark.sql import functions as F
 from tracemart.llm.license_templates import COPYLEFT, PERMISSIVE, RESTRICTED, TEMPLATES, Template
 from tracemart.llm.tables import Stored, attach, probe, store, texts_of
 from tracemart.llm.word_pairs import stretch, with_fitting_size, with_strided_windows, with_windows, with_word_pairs
+from tracemart.operators.joins import skew_join
 
 # Window sizes in word pairs, with their strides. A template uses the largest of which each copy holds a whole one.
 STRIDES = {1: 1, 2: 1, 5: 2}
 
 ROWS_PER_BAND = 2
 
+# Rows that agree in these columns are repeats of one text.
+_TEXT = ("doc_id", "text_hash")
+
 
 def bands_needed(size: int, min_containment: float, collision_probability: float) -> int:
     """The fewest bands with which two windows that share the required part of their pairs collide so surely."""
@@ -58,17 +62,17 @@ def _candidates(paired: DataFrame, templates: Stored, bands: dict[int, int]) ->
     template_windows = with_windows(templates.rows.withColumn("stride", F.lit(1))).withColumnRenamed("start", "offset")
     index = store(_with_band_keys(template_windows, bands, "template", "length", "offset"))
     windows = with_strided_windows(paired, {size: STRIDES[size] for size in sorted(templates.measures["sizes"])})
-    hits = probe(_with_band_keys(windows, bands, "doc_id", "pairs", "start"), index, "key")
-    placed = hits.selectExpr("doc_id", "pairs", "template", "length", "start - offset AS start")
+    hits = probe(_with_band_keys(windows, bands, *_TEXT, "pairs", "start"), index, "key")
+    placed = hits.selectExpr(*_TEXT, "pairs", "template", "length", "start - offset AS start")
     # Past a broadcast, a document's pairs go along for nothing. Through a shuffle, each band would take a copy.
-    return placed if index.is_small_index else paired.join(placed.drop("pairs").distinct(), "doc_id")
+    return placed if index.is_small_index else skew_join(paired, placed.drop("pairs").distinct(), _TEXT, "inner")
 
 
 def _best_per_place(matches: DataFrame) -> DataFrame:
     """Drop each match whose middle lies within a better one, as a notice of version 3 also resembles version 2."""
     merit = F.struct("containment", F.expr("end - start AS length"), *matches.drop("containment").columns)
-    covered = matches.select("doc_id", merit.alias("match"), F.expr("explode(sequence(start, end - 1))").alias("place"))
-    best = covered.groupBy("doc_id", "place").agg(F.max("match").alias("match"))
+    covered = matches.select(*_TEXT, merit.alias("match"), F.expr("explode(sequence(start, end - 1))").alias("place"))
+    best = covered.groupBy(*_TEXT, "place").agg(F.max("match").alias("match"))
     return best.where("place = (match.start + match.end - 1) div 2").select("match.*")
 
 
@@ -82,24 +86,25 @@ def find_licenses(
 
     Case and punctuation are ignored, and words are counted from 0. Where templates match at the same place, the
     highest containment wins, then the longer template, then the later name. Repeated rows give their notices once.
-    A template with fewer than two words is found nowhere.
+    Texts that share an id are each scanned on their own. A template with fewer than two words is found nowhere.
     """
     if not (0 < min_containment <= 1 and 0 < collision_probability < 1):
         raise ValueError("the containment and the collision probability must lie between 0 and 1")
     table = _template_table(docs.sparkSession, templates)
     bands = {size: bands_needed(size, min_containment, collision_probability) for size in STRIDES}
-    candidates = _candidates(with_word_pairs(texts_of(docs)), table, bands)
+    candidates = _candidates(with_word_pairs(texts_of(docs).withColumn("text_hash", F.xxhash64("text"))), table, bands)
 
     # Words that were inserted or left out shift the rest of the notice, by no more than may be missing.
     slack = F.ceil(F.col("length") * (1 - min_containment)).cast("int")
     edges = map(F.expr, ("greatest(start, 0) AS start", "least(start + length, size(pairs)) AS end"))
-    stretches = candidates.select("doc_id", "template", stretch(slack).alias("stretch"), *edges)
+    stretches = candidates.select(*_TEXT, "template", stretch(slack).alias("stretch"), *edges)
     compared = attach(stretches, table.select("template", "license", "category", "wanted"), "template", "inner")
     containment = (F.size(F.array_intersect("wanted", "stretch")) / F.size("wanted")).alias("containment")
-    matches = compared.select(containment, "license", "category", "doc_id", "start", "end")
-    return _best_per_place(matches.where(F.col("containment") >= min_containment).distinct()).selectExpr(
+    matches = compared.select(containment, "license", "category", *_TEXT, "start", "end")
+    notices = _best_per_place(matches.where(F.col("containment") >= min_containment).distinct()).selectExpr(
         "doc_id", "license", "category", "containment", "bigint(start) AS first_word", "bigint(end) AS last_word"
     )
+    return notices.distinct()
 
 
 def license_report(docs: DataFrame, notices: DataFrame) -> DataFrame:
