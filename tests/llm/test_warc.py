@@ -101,3 +101,12 @@ def test_pages_come_back_from_their_archives(spark, tmp_path, pages, min_revisit
         outcome = ("revisit", first) if first < page_id and len(payload) >= min_revisit_bytes else ("response", None)
         expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *outcome))
     assert rows_of(captures) == ordered(expected)
+
+
+@pytest.mark.parametrize("html", ["'one and the same'", "string(id)"])
+def test_the_rows_of_a_hot_id_are_spread_over_the_archives(spark, tmp_path, html):
+    pages = spark.range(2000, numPartitions=40).selectExpr("1L AS page_id", "'urn:hot' AS url", f"{html} AS html")
+    written = warc.archive_pages(pages, str(tmp_path / "whole"), DATE, archive_bytes=150_000)
+    sizes = [outcome.records for outcome in warc.normalize(written, str(tmp_path / "split")).collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 700

@@ -100,7 +100,8 @@ def archive_pages(
 
     Of the pages with equal HTML of at least ``min_revisit_bytes``, the lowest ``page_id`` is a response and the others
     revisit it. Null HTML is empty, a null ``url`` becomes ``urn:page:<id>``, and a row without an id is left out.
-    A repeated row is written again. A file holds about ``archive_bytes`` before compression.
+    A file holds about ``archive_bytes`` before compression. A repeated row is written again, and its repeats are
+    dealt to the files by the partition that they come from, so that no file gets them all.
     """
     folder = _qualified(pages.sparkSession, folder)
     storage.make_folder(pages.sparkSession, folder)
@@ -113,7 +114,8 @@ def archive_pages(
         F.min("page_id").alias("original"), F.count("*").alias("pages")
     )
     payloads = store(payloads, stored_bytes=F.sum(F.col("size") + 512 * F.col("pages")))
-    repeated = payloads.rows.where((F.col("pages") > 1) & (F.col("size") >= min_revisit_bytes))
+    original = F.when(F.col("size") >= min_revisit_bytes, F.col("original")).alias("original")
+    repeated = store(payloads.rows.where("pages > 1").select("digest", "pages", original))
     files = (payloads.measures["stored_bytes"] or 0) // archive_bytes + 1
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +125,9 @@ def archive_pages(
                 warc_format.write_member(target, (_page_record(page, date) for page in group), level)
             yield pa.record_batch({"path": [path]})
 
-    records = attach(pages, store(repeated.select("digest", "original")), "digest").drop("digest")
-    dealt = records.withColumn("file", F.pmod(F.xxhash64("page_id"), F.lit(files))).repartition("file")
+    records = attach(pages.withColumn("origin", F.spark_partition_id()), repeated, "digest")
+    file = F.pmod(F.xxhash64("page_id", "digest", F.when(F.col("pages") > 1, F.col("origin"))), F.lit(files))
+    dealt = records.select(file.alias("file"), "page_id", "url", "html", "original").repartition("file")
     return store(dealt.sortWithinPartitions("file", "page_id", "url", "html").mapInArrow(write, "path string")).rows
 
 
