@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,55 @@ def test_edited_and_cut_copies_get_their_exact_weighted_similarity(spark):
     assert all(abs(row.first_word - 30) <= 2 for row in found)
 
 
+def edited_copies(draw, lengths):
+    """Made-up items, and texts with copies of them in which words were replaced, dropped, added or moved."""
+    items, texts = [prose(draw, length, "south") for length in lengths], []
+    for item in items:
+        words = item.split()
+        middle = len(words) // 2
+        copies = [
+            [*words[:middle], "qq", *words[middle + 1 :]],
+            ["qq" if place % 6 == 5 else word for place, word in enumerate(words)],
+            [word for place, word in enumerate(words) if place % 7 != 4],
+            [f"qq {word}" if place % 4 == 3 else word for place, word in enumerate(words)],
+            [*words[middle:], *words[:middle]],
+            edited(draw, item, draw.randint(1, len(words) // 4 + 1)).split(),
+        ]
+        texts += [" ".join([prose(draw, draw.randrange(20)), *copy, prose(draw, draw.randrange(9))]) for copy in copies]
+    return items, texts
+
+
+def brute_force(texts, items, min_similarity):
+    """By text and item, the best similarity of all stretches with four pairs of slack on either side."""
+    text_pairs, item_pairs = ([list(pairwise(text.split())) for text in group] for group in (texts, items))
+    holders, found = Counter(pair for pairs in item_pairs for pair in set(pairs)), {}
+    for item_id, sought in enumerate(item_pairs):
+        weights = {pair: math.log1p(len(items) / holders[pair]) for pair in sought}
+        for doc_id, pairs in enumerate(text_pairs):
+            stretches = (weights.keys() & pairs[first : first + len(sought) + 8] for first in range(len(pairs)))
+            best = max((sum(map(weights.get, held)) for held in stretches), default=0) / sum(weights.values())
+            if best >= min_similarity:
+                found[doc_id, item_id] = best
+    return found
+
+
+@pytest.mark.parametrize("min_similarity", [0.6, 0.35])
+def test_edited_items_of_every_length_are_found_as_by_brute_force(spark, min_similarity):
+    items, texts = edited_copies(random.Random(7), [*range(2, 61), 150])
+    docs, sought = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    found = decontamination.find_items(docs, sought, min_similarity).collect()
+    expected = brute_force(texts, items, min_similarity)
+    assert len(expected) > 300
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == pytest.approx(expected)
+
+
+def test_a_copy_without_any_whole_window_is_placed_at_its_first_word(spark):
+    words = [f"w{place}" for place in range(16)]
+    text = " ".join(["one", "two", "three", *words[:5], "qq", *words[6:10], "qq", *words[11:]])
+    found = decontamination.find_items(documents(spark, [(1, text)]), benchmark(spark, [(2, " ".join(words))]))
+    assert list(map(tuple, found.collect())) == [(1, 2, pytest.approx(11 / 15), 3)]
+
+
 def test_an_index_too_large_with_its_variants_is_broadcast_without_them(spark, monkeypatch, stored_sizes):
     draw = random.Random(5)
     items = [prose(draw, 40, "south") for _ in range(30)]

@@ -5,12 +5,14 @@
    one whole. Long items are indexed in short windows too, which survive in copies that were edited or cut.
 2. Fingerprints are cut into blocks. Two that are within ``radius`` bits have a block within ``radius // blocks``
    bits (Norouzi, Punjani and Fleet, 2012). One side lists all such variants, so equality joins miss no pair.
-3. A hit says where in the document the item would lie. The item is verified against that stretch, shingle by shingle.
+3. Edits can move every window out of the radius. So each item's rarest word pairs are sought too, at every place, and
+   so many of them that no stretch is similar enough without. Where they occur, a sweep finds the text's best stretch.
+4. A hit says where in the document the item would lie. The item is verified against that stretch, shingle by shingle.
 """
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracemart.llm.tables import Stored, attach, keep_listed, probe, store, texts_of
@@ -25,6 +27,18 @@ _SHORT_WINDOW, _LONGEST_WINDOW = 11, max(STRIDES)
 # A copy may be shifted against the item by so many inserted or deleted words.
 _SLACK = 4
 
+# How rare a word pair is, is judged from this share of the documents. It decides the cost, and no result.
+_RARITY_SAMPLE = 0.02
+
+# An item's commonest pairs are not sought as long as they make up less than this part of the similarity needed.
+_COMMON_PART = 0.75
+
+# The sweep adds shares of an item's weight as multiples of this, so that equally good stretches tie exactly.
+_SHARE_UNIT = 2.0**-52
+
+# Bounds on a similarity allow so much for rounding.
+_TOLERANCE = 1e-9
+
 
 def with_simhash(windows: DataFrame, *kept: str) -> DataFrame:
     """The kept columns and the ``simhash`` of ``window``: each bit as most of the window's hashes have it.
@@ -113,13 +127,69 @@ def _total_weight(weighted: Column) -> Column:
     return F.aggregate(weighted, F.lit(0.0), lambda total, shingle: total + shingle["weight"])
 
 
+def _shingle_shares(items: Stored) -> Stored:
+    """Per ``item`` and distinct ``shingle``: its ``share`` of the item's weight, and its first ``offset`` in it."""
+    totals = items.rows.withColumn("total", _total_weight(F.col("weighted")))
+    shingles = totals.select("item", "length", "pairs", "total", F.inline("weighted"))
+    offset = "int(array_position(pairs, shingle)) - 1 AS offset"
+    return store(shingles.selectExpr("item", "length", "shingle", "weight / total AS share", offset))
+
+
+def _possible_holders(texts: DataFrame, shingles: Stored, min_similarity: float) -> Stored:
+    """Each ``text_hash`` and ``item`` whose rare pairs in the text reach the similarity, given all the common ones."""
+    sampled = with_word_pairs(texts.sample(fraction=_RARITY_SAMPLE, seed=0))
+    # From a plain explode, Spark would infer a filter that splits the text anew for each of its words.
+    sampled = sampled.select(F.explode_outer("pairs").alias("shingle"))
+    seen = probe(sampled, store(shingles.rows.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    per_item = Window.partitionBy("item")
+    commonest_first = per_item.orderBy(F.desc_nulls_last("count"), "share", "shingle")
+    is_common = F.sum("share").over(commonest_first) < min_similarity * _COMMON_PART
+    ranked = skew_join(shingles.rows, seen, "shingle").withColumn("is_common", is_common)
+    ranked = ranked.withColumn("common", F.sum(F.expr("if(is_common, share, 0)")).over(per_item))
+    rare = store(ranked.where("NOT is_common").select("shingle", "item", "share", "common"))
+
+    pairs = with_word_pairs(texts).select("text_hash", F.explode(F.array_distinct("pairs")).alias("shingle"))
+    held = probe(pairs, rare, "shingle").distinct().groupBy("text_hash", "item", "common")
+    bounds = held.agg((F.col("common") + F.sum("share")).alias("bound"))
+    return store(bounds.where(F.col("bound") >= min_similarity - _TOLERANCE).select("text_hash", "item"))
+
+
+def _best_stretches(texts: DataFrame, items: Stored, min_similarity: float) -> DataFrame:
+    """Per ``text_hash`` and ``item`` that may reach the similarity: the ``start`` of the best of all stretches.
+
+    As the stretch slides along, a pair adds its share when it enters and takes it away when it leaves. A repeat enters
+    only once the pair before has left. Among equally good starts, the one wins at which most pairs are in their place.
+    """
+    shingles = _shingle_shares(items)
+    holders = _possible_holders(texts, shingles, min_similarity)
+    suspected = attach(texts, store(holders.rows.select("text_hash").distinct()), "text_hash", "inner")
+    paired = with_word_pairs(suspected.select("text_hash", "text").distinct())
+    pairs = paired.select("text_hash", F.posexplode_outer("pairs").alias("place", "shingle"))
+    shared = attach(pairs, store(attach(holders.rows, shingles, "item", "inner")), ["text_hash", "shingle"], "inner")
+
+    match = ["text_hash", "item", "length"]
+    shared = shared.withColumns(
+        {
+            "before": F.lag("place").over(Window.partitionBy(*match, "shingle").orderBy("place")),
+            "units": F.ceil(F.col("share") / _SHARE_UNIT),
+        }
+    )
+    enters, leaves = f"greatest(place - length - {_SLACK}, before + {_SLACK}) + 1", f"place + {_SLACK} + 1"
+    events = f"stack(3, {enters}, units, 0, {leaves}, -units, 0, place - offset, 0L, 1) AS (start, change, in_place)"
+    steps = shared.selectExpr(*match, events).groupBy(*match, "start")
+    steps = steps.agg(F.sum("change").alias("change"), F.sum("in_place").alias("in_place"))
+    swept = steps.withColumn("held", F.sum("change").over(Window.partitionBy(*match).orderBy("start")))
+    return swept.groupBy(*match).agg(F.max_by("start", F.struct("held", "in_place", -F.col("start"))).alias("start"))
+
+
 def find_items(
     docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.6, radius: int = 7, blocks: int = 4
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` of an item in a document, with its best ``similarity`` and ``first_word``.
 
     The similarity is the share of the item's word pairs that a stretch of the item's length has. Pairs that many
-    items have weigh less. Case and punctuation are ignored, and words are counted from 0.
+    items have weigh less. Case and punctuation are ignored, and words are counted from 0. No item that reaches
+    ``min_similarity`` is missed, however it was edited and whatever the ``radius``.
 
     An item with fewer than two words has no pair and is found nowhere. Repeated items count once. An item without
     an id is reported with a null ``item_id``. Texts that share an id are each searched, and the best match counts.
@@ -131,7 +201,8 @@ def find_items(
         raise ValueError("use 2 to 64 blocks, and a radius below three times their number")
     texts, items = texts_of(docs).withColumn("text_hash", F.xxhash64("text")), _weighted_items(benchmark)
     places = F.collect_list(F.struct("item", "start", "length", "distance")).alias("places")
-    suspects = store(_candidates(texts, items, radius, blocks).groupBy("text_hash").agg(places))
+    swept = _best_stretches(texts, items, min_similarity).withColumn("distance", F.lit(radius + 1))
+    suspects = store(_candidates(texts, items, radius, blocks).unionByName(swept).groupBy("text_hash").agg(places))
 
     candidates = with_word_pairs(attach(texts, suspects, "text_hash", "inner")).select("*", F.inline("places"))
     stretches = candidates.withColumn("stretch", F.explode(F.array(stretch(F.lit(_SLACK))))).drop("pairs", "places")
