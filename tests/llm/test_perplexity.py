@@ -15,10 +15,8 @@ from tracemart.llm import perplexity
 class PlainModel:
     """Interpolated modified Kneser-Ney smoothing, as Chen and Goodman state it."""
 
-    def __init__(self, texts, vocabulary=None):
-        seen = {word for text in texts for word in text.encode().lower().split()}
-        self.words = seen if vocabulary is None else vocabulary
-        self.left_out = len(seen - self.words)
+    def __init__(self, texts):
+        self.words = {word for text in texts for word in text.encode().lower().split()}
         counts, self.orders = Counter(gram for text in texts for gram in self.trigrams(text)), []
         for _ in range(3):
             n = Counter(counts.values())
@@ -48,8 +46,7 @@ class PlainModel:
         return (count - discount[min(count, 3)] + reserved[context] * lower) / totals[context]
 
     def perplexity(self, text):
-        members = {"unknown": max(self.left_out, 1)}
-        shares = [self.probability(gram) / members.get(gram[2], 1) for gram in self.trigrams(text)]
+        shares = [self.probability(gram) for gram in self.trigrams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares)) if shares else None
 
 
@@ -90,11 +87,19 @@ def test_copying_the_shard_of_a_hot_word_pair_changes_no_score(spark, model):
     assert_agrees(scored, rows, PlainModel(TRUSTED))
 
 
-@pytest.mark.parametrize(("trusted", "vocabulary"), [(["a b a b c a", "b a d"], {b"a", b"b"}), ([], set())])
-def test_scarce_text_and_words_beyond_the_vocabulary(spark, trusted, vocabulary):
+@pytest.mark.parametrize("trusted", [["a b a b c a", "b a d"], []])
+def test_scarce_text_and_words_beyond_the_broadcast(spark, trusted):
     rows = [(1, "a b c"), (2, "e e a")]
     model = perplexity.train(documents(spark, enumerate(trusted)), max_words=2)
-    assert_agrees(perplexity.perplexities(documents(spark, rows), model), rows, PlainModel(trusted, vocabulary))
+    assert_agrees(perplexity.perplexities(documents(spark, rows), model), rows, PlainModel(trusted))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rare_words_keep_their_own_counts_across_shards(spark):
+    draw = random.Random(9)
+    rows = [*enumerate(TRUSTED[:20] + [prose(draw, 80, lang) for lang in ("north", "south", "east") * 9]), *odd_rows()]
+    model = perplexity.train(documents(spark, enumerate(TRUSTED)), max_words=30, words_per_shard=6000)
+    assert_agrees(perplexity.perplexities(documents(spark, rows), model, passes=2), rows, PlainModel(TRUSTED))
 
 
 def test_each_language_has_its_own_threshold_and_junk_falls_beyond_it(spark, model):

@@ -8,7 +8,9 @@ The model is a word trigram model with interpolated modified Kneser-Ney smoothin
 count over what was set aside. Trigrams are stored in shards by their last two words, and contexts by their two words.
 One shard can so answer for a word after any context, and add the backoff that the *next* word owes. Scoring is
 therefore a single join: each word of the corpus goes to one shard, and the shards return partial sums per document.
-Only what is known per word is broadcast, and the vocabulary bounds that.
+
+Every trusted word is kept. What is known of the frequent ones is broadcast. The *rare* ones go by their hashes, and
+what is known of them lies in the shards: in those of their bigrams, and in a home shard that answers for one alone.
 """
 
 import math
@@ -19,22 +21,26 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
 from tracemart.llm.tables import Stored, attach, in_fixed_order, key_with_null, store, store_outcome, texts_of
-from tracemart.llm.text_arrays import TextBlock, look_up, owners_of, runs, spaced, text_blocks, words_of
+from tracemart.llm.text_arrays import GOLDEN, TextBlock, look_up, mix, owners_of, runs, spaced, text_blocks, words_of
 from tracemart.operators.distributions import frequencies, quantiles
+from tracemart.operators.joins import skew_join
 from tracemart.operators.reshaping import stack
 from tracemart.sources.scratch import scratch_scope
 
-# A trigram is one number of three word ids. The first three ids are markers.
+# Three ids of frequent words fit into one number. The first three ids are markers.
 _ID_BITS = 21
-_ID_MASK = 2**_ID_BITS - 1
 _START, _END, _UNKNOWN, _FIRST_WORD = range(4)
 
+# A rare word, or an n-gram with one, goes by its hash with the sign bit set.
+_HASHED = np.int64(-(2**63))
+
 _WORDS_PER_SENDING = 2**20
 
 # Log probabilities are added as multiples of this, so that the order of addition cannot part equal texts.
@@ -45,34 +51,45 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _LOW_COUNTS = ("ones", "twos", "threes", "fours")
 
+_WORD_FACTS = ("unigram", "backoff", "set_aside")
+
 # The load of the shards is judged from this share of the documents. It decides their number of copies, and no score.
 _LOAD_SAMPLE = 0.01
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A broadcast index of the known words' hashes, the number of ids, and how many trusted words were left out."""
+    """A broadcast index of the frequent words' hashes, the number of ids, and how many trusted words are rare."""
 
     index: Broadcast
     size: int
-    left_out: int
+    rare: int
 
-    def trigrams(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
-        """The trigrams of the texts that have words, and how many each has.
+    def trigrams(self, block: TextBlock) -> tuple[list[np.ndarray], np.ndarray]:
+        """The first, second and third words of the trigrams of the texts that have words, and how many each has.
 
         Besides one per word there is one for the end, and one of three start markers that predicts nothing.
         """
         words = words_of(block)
-        offsets, lengths = np.unique(words.offsets), np.diff(words.offsets)
-        ids, places = spaced(self.index.value.get_indexer(words.hashes.view(np.int64)) + _FIRST_WORD, offsets, 4)
+        offsets, lengths, hashes = np.unique(words.offsets), np.diff(words.offsets), words.hashes.view(np.int64)
+        ids = self.index.value.get_indexer(hashes) + _FIRST_WORD
+        ids = np.where(ids == _UNKNOWN, hashes | _HASHED, ids) if self.rare else ids.astype(np.int32)
+        ids, places = spaced(ids, offsets, 4)
         ids[places[offsets[1:] - 1] + 1] = _END
         first, second, third = ids[1:-5], ids[2:-4], ids[3:-3]
         within_text = (first != _END) & (second != _END)
-        return (first << 2 * _ID_BITS | second << _ID_BITS | third)[within_text], (lengths + 2) * (lengths > 0)
+        return [column[within_text] for column in (first, second, third)], (lengths + 2) * (lengths > 0)
+
+    def questions(self, block: TextBlock) -> list[np.ndarray]:
+        """The trigrams to score and the number of each one's text. After two end markers, a rare word stands alone."""
+        trigrams, counts = self.trigrams(block)
+        owners, rare = owners_of(counts), np.flatnonzero(trigrams[2] < 0)
+        ends = np.full(len(rare), _END, trigrams[2].dtype)
+        return parcels.joined([[*trigrams, owners], [ends, ends, trigrams[2][rare], owners[rare]]])
 
 
 class _WordTables(NamedTuple):
-    """By word id: its unigram probability and, as a bigram's context, its backoff and what it set aside."""
+    """By frequent word: its unigram probability and, as a bigram's context, its backoff and what it set aside."""
 
     unigram: np.ndarray
     backoff: np.ndarray
@@ -82,7 +99,10 @@ class _WordTables(NamedTuple):
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """One stored parcel per shard (trigrams, boosts, contexts, log backoffs), and the broadcast tables by word."""
+    """The stored parcels of the shards, and the broadcast tables of the frequent words.
+
+    A shard has a parcel of trigrams, boosts, contexts and log backoffs, and may have one ``of_words`` that are rare.
+    """
 
     shards: DataFrame
     shard_count: int
@@ -100,14 +120,20 @@ def discounts(low_counts: Sequence[int]) -> np.ndarray:
     return np.array([0, *_FALLBACK_DISCOUNTS])
 
 
-def _shard_of(trigrams: np.ndarray, shard_count: int) -> np.ndarray:
-    """The shard of the two words that the number starts with."""
-    return parcels.shard_of(trigrams >> _ID_BITS, shard_count)
+def _key(first: np.ndarray, *further: np.ndarray) -> np.ndarray:
+    """One number per n-gram: its ids side by side or, if it has a rare word, a hash."""
+    keys = first.astype(np.int64, copy=False)
+    for words in further:
+        hashed = np.flatnonzero((keys < 0) | (words < 0))
+        before, last = (column[hashed].astype(np.int64).view(np.uint64) for column in (keys, words))
+        keys = keys << _ID_BITS | words
+        keys[hashed] = mix(mix(before) * GOLDEN + last).view(np.int64) | _HASHED
+    return keys
 
 
-def _by_last_two(trigrams: np.ndarray) -> np.ndarray:
-    """Move the first word to the end, so that the trigrams sort by their last two words."""
-    return (trigrams & (2 ** (2 * _ID_BITS) - 1)) << _ID_BITS | trigrams >> 2 * _ID_BITS
+def _shard_of(previous: np.ndarray, word: np.ndarray, shard_count: int) -> np.ndarray:
+    """The shard of each pair of words."""
+    return parcels.shard_of(_key(previous, word), shard_count)
 
 
 def _tally(keys: np.ndarray) -> list[np.ndarray]:
@@ -115,14 +141,16 @@ def _tally(keys: np.ndarray) -> list[np.ndarray]:
     return list(np.unique(keys, return_counts=True))
 
 
-def _summed_by_key(received: Iterable[parcels.Columns]) -> list[np.ndarray]:
-    """The distinct values of the first column in order, with the sums of the others, merged as they come."""
+def _summed_by_key(received: Iterable[parcels.Columns], width: int = 1) -> list[np.ndarray]:
+    """The distinct rows of the first ``width`` columns by key, with the sums of the others, merged as they come."""
     totals = []
     for arrived in parcels.gathered(received, _WORDS_PER_SENDING):
-        keys, *amounts = parcels.joined([totals, arrived]) if totals else arrived
+        columns = parcels.joined([totals, arrived]) if totals else arrived
+        keys = _key(*columns[:width])
         order = np.argsort(keys)
         starts, _ = runs(keys[order])
-        totals = [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in amounts)]
+        totals = [column[order[starts]] for column in columns[:width]]
+        totals += [np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns[width:]]
     return totals
 
 
@@ -145,14 +173,17 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int)
     """One parcel of trigrams and counts per shard of contexts, with the numbers of low counts as measures."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (vocabulary.trigrams(block)[:1] for _, block in text_blocks(batches))
-        for (trigrams,) in parcels.gathered(pieces, _WORDS_PER_SENDING):
-            counted = _tally(trigrams[trigrams & _ID_MASK != _START])
-            yield parcels.addressed(_shard_of(counted[0], shard_count), counted, shard_count)
+        pieces = (vocabulary.trigrams(block)[0] for _, block in text_blocks(batches))
+        for trigrams in parcels.gathered(pieces, _WORDS_PER_SENDING):
+            trigrams = [column[trigrams[2] != _START] for column in trigrams]
+            counted = _summed_by_key([[*trigrams, np.ones(len(trigrams[0]), np.int8)]], 3)
+            yield parcels.addressed(_shard_of(*counted[:2], shard_count), counted, shard_count)
 
     def add_up(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
-        total = _summed_by_key(received)
-        low_counts = [[int((total[1] == count).sum()) for count in (1, 2, 3, 4)]]
+        total = _summed_by_key(received, 3)
+        order = np.argsort(_key(*total[:2]), kind="stable")
+        total = [column[order] for column in total]
+        low_counts = [[int((total[3] == count).sum()) for count in (1, 2, 3, 4)]]
         yield parcels.parcel_batch([(shard, total)]).append_column("low_counts", pa.array(low_counts))
 
     sent = in_fixed_order(texts).mapInArrow(send, parcels.PARCELS)
@@ -166,64 +197,105 @@ def _estimate_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: in
     discount = discounts([counted.measures[name] for name in _LOW_COUNTS])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (trigrams, counts) in parcels.opened(batches):
-            (starts, sizes), taken = runs(trigrams >> _ID_BITS), discount[np.minimum(counts, 3)]
+        for _, (first, second, third, counts) in parcels.opened(batches):
+            (starts, sizes), taken = runs(first, second), discount[np.minimum(counts, 3)]
             set_aside = np.add.reduceat(taken, starts)
-            boosts = _by_last_two(trigrams), (counts - taken) / np.repeat(set_aside, sizes), False
-            log_backoffs = trigrams[starts], np.log(set_aside / np.add.reduceat(counts, starts)), True
-            for keys, values, is_context in (boosts, log_backoffs):
-                columns = [keys, values.astype(np.float32), np.full(len(keys), is_context)]
-                yield parcels.addressed(_shard_of(keys, shard_count), columns, shard_count)
+            boosts = first, second, third, (counts - taken) / np.repeat(set_aside, sizes)
+            # A context travels behind an end marker, which no trigram starts with.
+            ends = np.full(len(starts), _END, first.dtype)
+            log_backoffs = ends, first[starts], second[starts], np.log(set_aside / np.add.reduceat(counts, starts))
+            for *words, values in (boosts, log_backoffs):
+                columns = [*words, values.astype(np.float32)]
+                yield parcels.addressed(_shard_of(*words[1:], shard_count), columns, shard_count)
 
     def assemble(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
-        keys, values, is_context = parcels.joined(received)
-        order = np.argsort(keys)
-        trigrams, contexts = order[~is_context[order]], order[is_context[order]]
-        columns = [keys[trigrams], values[trigrams], keys[contexts] >> _ID_BITS, values[contexts]]
+        first, second, third, values = parcels.joined(received)
+        order = np.argsort(_key(second, third, first))
+        trigrams, contexts = order[first[order] != _END], order[first[order] == _END]
+        context_keys, places = np.unique(_key(second[contexts], third[contexts]), return_index=True)
+        columns = [column[trigrams] for column in (first, second, third, values)]
+        columns += [context_keys, values[contexts[places]]]
         yield parcels.parcel_batch([(shard, columns)])
 
     return parcels.by_shard(counted.rows.mapInArrow(send, parcels.PARCELS), shard_count, assemble, parcels.PARCELS)
 
 
-def _estimate_lower_orders(shards: DataFrame, vocabulary: Vocabulary) -> _WordTables:
-    """Lower orders count continuations: how many different words precede a bigram, or a word."""
-    names = [*_LOW_COUNTS, "followers", "total", "predecessors"]
+def _continuations(shards: DataFrame) -> DataFrame:
+    """Per ``shard`` and ``word`` of its bigrams: the counts of those that it starts, and of those that it ends."""
+    names = ["shard", "word", *_LOW_COUNTS, "followers", "total", "predecessors"]
 
     def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), size), np.int64)
-        for _, (trigrams, *_) in parcels.opened(batches):
-            starts, counts = runs(trigrams >> _ID_BITS)
-            first, second = trigrams[starts] >> 2 * _ID_BITS, trigrams[starts] >> _ID_BITS & _ID_MASK
-            for row, amounts in zip(sums, [*(counts == count for count in (1, 2, 3, 4)), counts > 0, counts]):
-                np.add.at(row, first, amounts.astype(np.int64))
-            np.add.at(sums[-1], second, 1)
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield from pa.table([seen, *sums[:, seen]], ["word", *names]).to_batches(2**16)
-
-    size = vocabulary.size
-    partial = shards.mapInArrow(by_word, ", ".join(f"{name} long" for name in ["word", *names]))
-    summed = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
-    words = store(summed, **{name: F.sum(name) for name in _LOW_COUNTS})
+        for shard, (_, second, third, *_) in parcels.opened(batches):
+            _, starts, counts = np.unique(_key(second, third), return_index=True, return_counts=True)
+            words, places = np.unique(np.concatenate([second[starts], third[starts]]), return_inverse=True)
+            (leading, trailing), sums = np.split(places, 2), np.zeros((len(names), len(words)), np.int64)
+            sums[0], sums[1] = shard, words
+            for row, amounts in zip(sums[2:], [*(counts == count for count in (1, 2, 3, 4)), counts > 0, counts]):
+                np.add.at(row, leading, amounts.astype(np.int64))
+            np.add.at(sums[-1], trailing, 1)
+            yield from pa.table(list(sums), names).to_batches(2**16)
+
+    return shards.mapInArrow(by_word, ", ".join(f"{name} long" for name in names))
+
+
+def _estimate_lower_orders(shards: DataFrame, vocabulary: Vocabulary) -> tuple[_WordTables, DataFrame]:
+    """The tables of the frequent words, and a row with the same facts for each rare ``word``.
+
+    Lower orders count continuations: how many different words precede a bigram, or a word.
+    """
+    partial, predecessors = _continuations(shards).drop("shard"), F.col("predecessors")
+    words = store(
+        partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in partial.columns[1:])),
+        **{name: F.sum(name) for name in (*_LOW_COUNTS, "predecessors")},
+        **{f"word_{name}": F.count_if(predecessors == count) for count, name in enumerate(_LOW_COUNTS, 1)},
+        word_rest=F.count_if(predecessors > 2),
+    )
     discount = discounts([words.measures[name] for name in _LOW_COUNTS])
     taken = F.col("ones") * discount[1] + F.col("twos") * discount[2] + F.expr("followers - ones - twos") * discount[3]
-    found = words.rows.select("word", taken.alias("set_aside"), "total", "predecessors").toArrow()
-    set_aside, total, predecessors = np.zeros((3, size))
-    for table, name in ((set_aside, "set_aside"), (total, "total"), (predecessors, "predecessors")):
-        table[found["word"].to_numpy()] = found[name].to_numpy()
 
-    low_counts = [int((predecessors == count).sum()) for count in (1, 2, 3, 4)]
-    taken = discounts(low_counts)[np.minimum(predecessors, 3).astype(int)]
-    uniform = np.full(size, 1 / (size - 1))
-    unigram = (predecessors - taken + taken.sum() * uniform) / predecessors.sum() if predecessors.any() else uniform
-    set_aside[total == 0] = total[total == 0] = 1
-    return _WordTables(*(table.astype(np.float32) for table in (unigram, set_aside / total, set_aside)), discount)
+    low_counts, bigrams = [words.measures[f"word_{name}"] for name in _LOW_COUNTS], words.measures["predecessors"]
+    word_discount = discounts(low_counts)
+    spread = word_discount[1:] @ [*low_counts[:2], words.measures["word_rest"]] / bigrams if bigrams else 1
+    unseen = float(spread / (vocabulary.size + vocabulary.rare - 1))
+    kept = predecessors - F.lit(word_discount.tolist())[F.least(predecessors, F.lit(3))]
+    facts = words.rows.select(
+        "word",
+        (kept / (bigrams or 1) + unseen).cast("float").alias("unigram"),
+        F.when(F.col("total") > 0, taken / F.col("total")).otherwise(1).cast("float").alias("backoff"),
+        F.when(F.col("total") > 0, taken).otherwise(1).cast("float").alias("set_aside"),
+    )
+
+    frequent = facts.where("word >= 0").toArrow()
+    tables = [np.full(vocabulary.size, default, np.float32) for default in (unseen, 1, 1)]
+    for table, name in zip(tables, _WORD_FACTS):
+        table[frequent["word"].to_numpy()] = frequent[name].to_numpy()
+    return _WordTables(*tables, discount), facts.where("word < 0")
+
+
+def _shard_rare_words(shards: DataFrame, facts: DataFrame, shard_count: int) -> DataFrame:
+    """One parcel per shard of the rare words that are at home there or in its bigrams, in order, with their facts."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = ([batch[name].to_numpy() for name in ("shard", "word", *_WORD_FACTS)] for batch in batches)
+        for shard, words, *values in parcels.gathered(pieces, _WORDS_PER_SENDING):
+            home = _shard_of(np.full(len(words), _END), words, shard_count)
+            yield parcels.addressed(np.where(shard < 0, home, shard), [words, *values], shard_count)
+
+    def assemble(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
+        columns = parcels.joined(received)
+        _, places = np.unique(columns[0], return_index=True)
+        yield parcels.parcel_batch([(shard, [column[places] for column in columns])])
+
+    in_bigrams = skew_join(_continuations(shards).where("word < 0").select("shard", "word"), facts, "word", "inner")
+    rows = in_bigrams.unionByName(facts.withColumn("shard", F.lit(-1))).sortWithinPartitions("word", "shard")
+    return parcels.by_shard(rows.mapInArrow(send, parcels.PARCELS), shard_count, assemble, parcels.PARCELS)
 
 
 def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**20) -> TrigramModel:
-    """Estimate a model from all the trusted documents. No n-gram is pruned.
+    """Estimate a model from all the trusted documents. No word and no n-gram is pruned.
 
-    Words are split at ASCII white space, with A to Z in lower case, and a document is one sequence. Beyond the
-    ``max_words`` most frequent, words form one class and share its probability equally. Repeated rows count again.
+    Words are split at ASCII white space, with A to Z in lower case, and a document is one sequence. Repeated rows
+    count again. The ``max_words`` most frequent words are broadcast and the rest are joined, to the same effect.
     """
     if not 0 < max_words <= 2**_ID_BITS - _FIRST_WORD:
         raise ValueError(f"max_words must be from 1 to {2**_ID_BITS - _FIRST_WORD}")
@@ -231,27 +303,44 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
     with scratch_scope(spark):
         vocabulary, running_words = _learn_vocabulary(texts, max_words)
     shard_count = running_words // words_per_shard + 1
-    shards = store_outcome(spark, lambda: _estimate_trigrams(texts, vocabulary, shard_count))
-    with scratch_scope(spark):
-        word_tables = spark.sparkContext.broadcast(tuple(_estimate_lower_orders(shards, vocabulary)))
-    return TrigramModel(shards, shard_count, vocabulary, word_tables)
+    trigrams = store_outcome(spark, lambda: _estimate_trigrams(texts, vocabulary, shard_count))
+    word_tables, rare_facts = _estimate_lower_orders(trigrams, vocabulary)
+    shards = trigrams.withColumn("of_words", F.lit(False))
+    if vocabulary.rare:
+        rare_words = store(_shard_rare_words(trigrams, rare_facts, shard_count)).rows
+        shards = shards.union(rare_words.withColumn("of_words", F.lit(True)))
+    return TrigramModel(shards, shard_count, vocabulary, spark.sparkContext.broadcast(tuple(word_tables)))
 
 
 def _answer(
-    shard: parcels.Columns, requests: Iterable[parcels.Columns], tables: _WordTables, left_out: int
+    shard: parcels.Columns, rare_words: parcels.Columns, requests: Iterable[parcels.Columns], tables: _WordTables
 ) -> Iterator[parcels.Columns]:
-    """For each trigram that is asked about: its document, its log probability in units, and 1 if it is a word."""
-    known, boosts, contexts, log_backoffs = shard
-    starts, continuations = runs(known >> _ID_BITS)
-    bigrams, discounted = known[starts] >> _ID_BITS, continuations - tables.bigram_discounts[continuations.clip(0, 3)]
-    for trigrams, ids in requests:
-        pairs = trigrams >> _ID_BITS
-        previous, word = pairs >> _ID_BITS, pairs & _ID_MASK
-        bigram_boost = look_up(bigrams, discounted, pairs, 0) / tables.set_aside[previous]
-        lower = tables.backoff[previous] * (tables.unigram[word] + bigram_boost)
-        logs = np.log(lower + look_up(known, boosts, trigrams, 0)) * (word != _START)
-        logs += look_up(contexts, log_backoffs, pairs, 0) - math.log(max(left_out, 1)) * (word == _UNKNOWN)
-        yield ids, np.rint(logs / _LOG_UNIT).astype(np.int64), (word > _END).astype(np.int64)
+    """For each trigram that is asked about: its document, its log probability in units, and 1 if it is a word.
+
+    A rare word's unigram probability and backoff are divided out here, and owed by its home shard. They cancel in an
+    unseen bigram, so a shard need not know the words of any bigrams but its own.
+    """
+
+    def fact(name: str, words: np.ndarray) -> np.ndarray:
+        table, rare = getattr(tables, name), words < 0
+        values = table[np.maximum(words, 0)].astype(np.float64)
+        values[rare] = look_up(rare_words[0], rare_facts[name], words[rare], table[_UNKNOWN])
+        return values
+
+    *trigrams, boosts, contexts, log_backoffs = shard
+    known, rare_facts = _key(*trigrams[1:], trigrams[0]), dict(zip(_WORD_FACTS, rare_words[1:]))
+    bigrams, continuations = _tally(_key(*trigrams[1:]))
+    discounted = continuations - tables.bigram_discounts[continuations.clip(0, 3)]
+    for first, previous, word, ids in requests:
+        pairs, unigram, backoff = _key(previous, word), fact("unigram", word), fact("backoff", previous)
+        lower = backoff * (unigram + look_up(bigrams, discounted, pairs, 0) / fact("set_aside", previous))
+        owed = np.where(word < 0, unigram, 1) * np.where(previous < 0, backoff, 1)
+        logs = np.log((lower + look_up(known, boosts, _key(pairs, first), 0)) / owed) * (word != _START)
+        logs += look_up(contexts, log_backoffs, pairs, 0)
+        alone = previous == _END
+        logs[alone] = np.log(unigram[alone] * fact("backoff", word[alone]))
+        is_word = (word != _START) & (word != _END) & ~alone
+        yield ids, np.rint(logs / _LOG_UNIT).astype(np.int64), is_word.astype(np.int64)
 
 
 def _copies_of_shards(texts: DataFrame, model: TrigramModel, words_per_task: int) -> Stored:
@@ -260,8 +349,8 @@ def _copies_of_shards(texts: DataFrame, model: TrigramModel, words_per_task: int
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in text_blocks(batches):
-            trigrams = _by_last_two(vocabulary.trigrams(block)[0])
-            yield pa.record_batch(_tally(_shard_of(trigrams, shard_count)), ["shard", "words"])
+            _, previous, word, _ = vocabulary.questions(block)
+            yield pa.record_batch(_tally(_shard_of(previous, word, shard_count)), ["shard", "words"])
 
     sampled = texts.sample(fraction=_LOAD_SAMPLE, seed=0).mapInArrow(loads, "shard long, words long")
     copies = F.ceil(F.sum("words") / _LOAD_SAMPLE / words_per_task).alias("copies")
@@ -273,23 +362,26 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
     vocabulary, word_tables, shard_count = model.vocabulary, model.word_tables, model.shard_count
 
     def wanted(ids: np.ndarray, block: TextBlock) -> parcels.Columns:
-        trigrams, counts = vocabulary.trigrams(block)
-        trigrams = _by_last_two(trigrams)
-        shard = _shard_of(trigrams, shard_count)
+        *trigrams, owners = vocabulary.questions(block)
+        shard = _shard_of(*trigrams[1:], shard_count)
         chosen = np.flatnonzero((shards.start <= shard) & (shard < shards.stop))
-        return shard[chosen], trigrams[chosen], ids[owners_of(counts)[chosen]]
+        return shard[chosen], *(column[chosen] for column in trigrams), ids[owners[chosen]]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, *columns in parcels.gathered((wanted(*pair) for pair in text_blocks(batches)), _WORDS_PER_SENDING):
-            order = np.argsort(columns[0])
+            order = np.argsort(_key(*columns[1:3], columns[0]))
             yield parcels.addressed(shard[order], [column[order] for column in columns], shard_count)
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
-        nothing = [np.empty(0, np.int64), np.empty(0, np.float32)]
-        _, shard = next(parcels.opened(stored.to_batches()), (None, nothing * 2))
+        def held(of_words: bool, otherwise: parcels.Columns) -> parcels.Columns:
+            rows = stored.filter(pc.equal(stored["of_words"], of_words))
+            return next(parcels.opened(rows.to_batches()), (None, otherwise))[1]
+
+        no_keys, no_values = np.empty(0, np.int64), np.empty(0, np.float32)
+        shard = held(False, [no_keys] * 3 + [no_values, no_keys, no_values])
+        rare_words = held(True, [no_keys] + [no_values] * 3)
         asked = (columns for _, columns in parcels.opened(requests.to_batches()))
-        answers = _answer(shard, asked, _WordTables(*word_tables.value), vocabulary.left_out)
-        sums = _summed_by_key(answers) or nothing[:1] * 3
+        sums = _summed_by_key(_answer(shard, rare_words, asked, _WordTables(*word_tables.value))) or [no_keys] * 3
         return pa.Table.from_batches([parcels.addressed(parcels.shard_of(sums[0], sum_shards), sums, sum_shards)])
 
     count = F.coalesce("copies", F.lit(1))
@@ -297,7 +389,7 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
     requests = attach(parcels.delivered(sent, shard_count), copies, "shard")
     requests = requests.select("shard", F.pmod(F.xxhash64("columns"), count).alias("copy"), "columns")
     stored = attach(model.shards.where(F.col("shard").between(shards.start, shards.stop - 1)), copies, "shard")
-    stored = stored.select("shard", F.explode(F.sequence(F.lit(0), count - 1)).alias("copy"), "columns")
+    stored = stored.select("shard", F.explode(F.sequence(F.lit(0), count - 1)).alias("copy"), "columns", "of_words")
     both = requests.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
     return store(both.applyInArrow(answer, parcels.PARCELS)).rows
 
