@@ -69,6 +69,16 @@ def test_patterns_discover_identifiers_and_those_discover_more(spark):
     assert {value for kind, value in after_one_step if kind == "identifier"} == set(handles)
 
 
+def test_a_long_chain_of_discoveries_is_followed_to_its_end(spark):
+    groups = [[f"user{n}@example.org" for n in range(3)]]
+    groups += [[f"KX-{step}77{n}" for n in range(3)] for step in range(7)]
+    links = zip("abcdefg", groups, groups[1:])
+    texts = [f"{word} {value} after{word}" for word, known, new in links for value in [*known * 30, *new]]
+    docs = documents(spark, enumerate(texts))
+    found = {value for kind, value in found_values(docs, pii.find_personal_data(docs)) if kind == "identifier"}
+    assert found == {value for group in groups[1:] for value in group}
+
+
 def test_odd_rows_code_points_and_overlaps(spark):
     texts = {
         "\N{ROCKET}é a@b.cd ü 10.0.0.1.": "\N{ROCKET}é [EMAIL] ü [IP].",

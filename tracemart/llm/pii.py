@@ -8,6 +8,7 @@
    A confident pattern makes its candidates known, and they support further patterns in the next iteration.
 """
 
+import itertools
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -177,19 +178,20 @@ def _confident_patterns(graph: DataFrame, known: Stored, min_support: int, min_c
 
 
 def find_personal_data(
-    docs: DataFrame, min_support: int = 3, min_confidence: float = 0.6, max_iterations: int = 5
+    docs: DataFrame, min_support: int = 3, min_confidence: float = 0.6, max_iterations: int | None = None
 ) -> Findings:
     """All seeds, with confidence 1, and every mention of the values discovered, as kind ``identifier``.
 
     A pattern is trusted with ``min_support`` different known values and ``min_confidence``. A value is as confident
-    as its best pattern, so confidence fades along a chain of discoveries. Scoring ends when it discovers nothing.
+    as its best pattern, so confidence fades along a chain of discoveries. Scoring ends when it discovers nothing,
+    which it must, as the values are finite and none is forgotten. It ends earlier only if ``max_iterations`` is given.
     Repeated rows give their spans once. Rows that share an id but differ are told apart by ``text_hash``.
     """
     texts = texts_of(docs)
     mentions = store(texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(_mentions, _MENTIONS)).rows
     graph = _graph(texts, mentions, min_support)
     known = store(mentions.where("kind IS NOT NULL").select("value", F.lit(1.0).alias("confidence")).distinct())
-    for _ in range(max(max_iterations, 1)):
+    for _ in itertools.count() if max_iterations is None else range(max(max_iterations, 1)):
         patterns = store(_confident_patterns(graph, known, min_support, min_confidence))
         if not patterns.row_count:
             break
