@@ -12,6 +12,9 @@ from tracemart.functions.times import parse_time
 # A column holds times if its name contains one of these.
 TIME_NAME_MARKERS = ("date", "timestamp")
 
+# The 64-bit slots of the Bloom filter of repeated rows. This bounds its broadcast, whatever the size of the table.
+_FILTER_SLOTS = 2**19
+
 
 def normalize_name(name: str) -> str:
     """A header as a column name: ``' ORDER ID '`` becomes ``'order_id'``."""
@@ -46,6 +49,26 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return nan_to_null(rows).groupBy(*map(column, rows.columns)).agg(F.count("*").alias(name))
 
 
+def count_copies_in_place(rows: DataFrame, name: str) -> DataFrame:
+    """:func:`count_copies` that shuffles only the rows that may repeat. It reads three times, and must get equal rows.
+
+    The hashes that recur are put into a Bloom filter. A row that is not in it has no copy and stays where it is.
+    The others are compared in every column, so a collision or a full filter costs space, and never a row.
+    """
+    rows = nan_to_null(rows)
+    # Equal maps, and texts that are equal by a collation, need not have equal hashes.
+    hashable = [column(field) for field, kind in rows.dtypes if "map<" not in kind and "collate" not in kind]
+    hashed = rows.withColumn("_row_hash", F.xxhash64(F.lit(0), *hashable))
+    slot = F.expr(f"_row_hash & {_FILTER_SLOTS - 1}").alias("_filter_slot")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_row_hash, {shift}) & 63))" for shift in (40, 46, 52)))
+    recurring = hashed.groupBy("_row_hash").count().where("count > 1")
+    bloom_filter = recurring.groupBy(slot).agg(F.bit_or(bits).alias("_filter_bits"))
+    probed = hashed.select("*", slot).join(F.broadcast(bloom_filter), "_filter_slot", "left")
+    may_repeat, own = F.coalesce("_filter_bits", F.lit(0)).bitwiseAND(bits) == bits, list(map(column, rows.columns))
+    single = probed.where(~may_repeat).select(*own, F.lit(1).cast("bigint").alias(name))
+    return single.union(count_copies(probed.where(may_repeat).select(*own), name))
+
+
 def unparsed_time_columns(rows: DataFrame, names: Iterable[str] | None = None) -> list[str]:
     """Those of the named columns that are still text. By default, the columns whose name marks them as times."""
     kinds = dict(rows.dtypes)

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.text import column
-from tracemart.operators.cleaning import count_copies, normalize_columns, parse_time_columns, unparsed_time_columns
+from tracemart.operators.cleaning import (
+    count_copies_in_place,
+    normalize_columns,
+    parse_time_columns,
+    unparsed_time_columns,
+)
 from tracemart.plans.concurrency import side_by_side
 from tracemart.sources import storage
 from tracemart.sources.csv_files import read_csv
@@ -60,13 +65,13 @@ def store_raw(
     time_columns: Sequence[str] | None = None,
     time_formats: Sequence[str] = (),
 ) -> Metrics:
-    """Replace ``raw_<table>`` by the distinct rows, with tidy names and parsed times, in a single pass.
+    """Replace ``raw_<table>`` by the distinct rows, with tidy names and parsed times, shuffling few of them.
 
     Repeats are counted per distinct row as it is written. A count taken before the shuffle would be too
     high whenever Spark has to redo that stage. If there are time columns, ``unparsed_times`` says for each
     how many stored rows had a value that is no time.
     """
-    counted = count_copies(normalize_columns(rows), "_copies")
+    counted = count_copies_in_place(normalize_columns(rows), "_copies")
     times = unparsed_time_columns(counted, time_columns)
     marks = {name: f"_had_time_{place}" for place, name in enumerate(times)}
     marked = counted.withColumns({mark: column(name).isNotNull() for name, mark in marks.items()})

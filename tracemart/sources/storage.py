@@ -63,10 +63,12 @@ def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     return rows.observe(observation, *aggregates), observation
 
 
-def replace_table(rows: DataFrame, folder: str, file_format: str = "parquet", *partition_by: str) -> None:
+def replace_table(
+    rows: DataFrame, folder: str, file_format: str = "parquet", *partition_by: str, **options: str
+) -> None:
     """Store the rows in place of the table in the folder, and mark it finished, whatever the cluster's defaults.
 
     This is only for folders that the library lays out within a location, never for the location itself.
     """
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    options |= {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     rows.write.partitionBy(*partition_by).save(folder, file_format, "overwrite", **options)

@@ -17,6 +17,9 @@ DEFAULT_NAME = "wh"
 # An empty file of this name and a number publishes the rows beside it as that version of their table.
 _VERSION = "_VERSION-"
 
+# Spark's default codec only finds repeats, and so leaves columns of distinct ids at their full size.
+_COMPRESSION = "zstd"
+
 
 class MissingTableError(LookupError):
     """The warehouse has no finished table of the requested name."""
@@ -87,7 +90,7 @@ class Warehouse:
         """Store the rows as the table, in place of any before, and return how many there are."""
         observed, observation = storage.measured(rows)
         version = self.version(table) + 1
-        storage.replace_table(observed, self._slot(table, version), "parquet", *partition_by)
+        storage.replace_table(observed, self._slot(table, version), "parquet", *partition_by, compression=_COMPRESSION)
         storage.write_text(self.spark, self._slot(table, version), f"{_VERSION}{version}", "")
         return observation.get["row_count"]
 
