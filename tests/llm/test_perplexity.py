@@ -5,11 +5,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, identified_texts, odd_rows, prose
 from tracemart.llm import perplexity
+from tracemart.llm.text_arrays import TextBlock, text_blocks
 
 
 class PlainModel:
@@ -102,6 +104,28 @@ def test_rare_words_keep_their_own_counts_across_shards(spark):
     assert_agrees(perplexity.perplexities(documents(spark, rows), model, passes=2), rows, PlainModel(TRUSTED))
 
 
+def test_only_trusted_words_travel_as_hashes(spark):
+    vocabulary = perplexity.train(documents(spark, [(1, "a a a b b c d")]), max_words=2).vocabulary
+    (*_, words), _ = vocabulary.trigrams(TextBlock.of(pa.array(["a c never d seen"])))
+    assert (words[1:-1] < 0).tolist() == [False, True, False, True, False]
+
+
+def test_tasks_get_their_texts_a_few_megabytes_at_a_time(spark, monkeypatch):
+    def small_blocks(batches):
+        for batch in batches:
+            if batch.nbytes > 2**22:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from text_blocks([batch])
+
+    monkeypatch.setattr(perplexity, "text_blocks", small_blocks)
+    monkeypatch.setattr("tracemart.llm.tables._SMALL_BYTES_PER_CORE", 0)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    text = "repeat(repeat('w', 500) || id || ' ', 100) AS text"
+    docs = spark.range(0, 200, numPartitions=1).selectExpr("id AS doc_id", text, "'north' AS lang")
+    assert rows_of(perplexity.perplexities(docs, perplexity.train(docs)), "n_words") == [(100,)] * 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_each_language_has_its_own_threshold_and_junk_falls_beyond_it(spark, model):
     draw = random.Random(8)
     # The junk is made up: ordinary prose with symbols stuck to every word.

@@ -11,11 +11,13 @@ therefore a single join: each word of the corpus goes to one shard, and the shar
 
 Every trusted word is kept. What is known of the frequent ones is broadcast. The *rare* ones go by their hashes, and
 what is known of them lies in the shards: in those of their bigrams, and in a home shard that answers for one alone.
+A bitmap of fixed size tells most words that no trusted text has from the rare ones, so that these travel as one id.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.llm import parcels
-from tracemart.llm.tables import Stored, attach, in_fixed_order, key_with_null, store, store_outcome, texts_of
+from tracemart.llm.tables import (
+    Stored,
+    attach,
+    in_fixed_order,
+    key_with_null,
+    small_batches,
+    store,
+    store_outcome,
+    texts_of,
+)
 from tracemart.llm.text_arrays import GOLDEN, TextBlock, look_up, mix, owners_of, runs, spaced, text_blocks, words_of
 from tracemart.operators.distributions import frequencies, quantiles
 from tracemart.operators.joins import skew_join
@@ -41,7 +52,11 @@ _START, _END, _UNKNOWN, _FIRST_WORD = range(4)
 # A rare word, or an n-gram with one, goes by its hash with the sign bit set.
 _HASHED = np.int64(-(2**63))
 
+# The size of the bitmap of rare words. As it fills, more unseen words go by their hashes, and still score as unseen.
+_RARE_BITS = 2**26
+
 _WORDS_PER_SENDING = 2**20
+_SUMS_PER_PARCEL = 2**16
 
 # Log probabilities are added as multiples of this, so that the order of addition cannot part equal texts.
 _LOG_UNIT = 2.0**-24
@@ -59,11 +74,27 @@ _LOAD_SAMPLE = 0.01
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A broadcast index of the frequent words' hashes, the number of ids, and how many trusted words are rare."""
+    """A broadcast index of the frequent words' hashes, the number of ids, and the rare words' number and bitmap."""
 
     index: Broadcast
     size: int
     rare: int
+    rare_bitmap: Broadcast
+
+    @cached_property
+    def _bitmap(self) -> np.ndarray:
+        """Every executor keeps a broadcast on its disk, so the sparse bitmap is sent packed."""
+        return parcels.unpack(self.rare_bitmap.value)[0]
+
+    def _ids(self, hashes: np.ndarray) -> np.ndarray:
+        ids = self.index.value.get_indexer(hashes) + _FIRST_WORD
+        if not self.rare:
+            return ids.astype(np.int32)
+        others = np.flatnonzero(ids == _UNKNOWN)
+        slots, bits = np.divmod(hashes[others] % _RARE_BITS, 64)
+        maybe_rare = others[self._bitmap[slots] >> bits & 1 == 1]
+        ids[maybe_rare] = hashes[maybe_rare] | _HASHED
+        return ids
 
     def trigrams(self, block: TextBlock) -> tuple[list[np.ndarray], np.ndarray]:
         """The first, second and third words of the trigrams of the texts that have words, and how many each has.
@@ -72,9 +103,7 @@ class Vocabulary:
         """
         words = words_of(block)
         offsets, lengths, hashes = np.unique(words.offsets), np.diff(words.offsets), words.hashes.view(np.int64)
-        ids = self.index.value.get_indexer(hashes) + _FIRST_WORD
-        ids = np.where(ids == _UNKNOWN, hashes | _HASHED, ids) if self.rare else ids.astype(np.int32)
-        ids, places = spaced(ids, offsets, 4)
+        ids, places = spaced(self._ids(hashes), offsets, 4)
         ids[places[offsets[1:] - 1] + 1] = _END
         first, second, third = ids[1:-5], ids[2:-4], ids[3:-3]
         within_text = (first != _END) & (second != _END)
@@ -99,7 +128,7 @@ class _WordTables(NamedTuple):
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The stored parcels of the shards, and the broadcast tables of the frequent words.
+    """The stored parcels of the shards, and the packed broadcast tables of the frequent words.
 
     A shard has a parcel of trigrams, boosts, contexts and log backoffs, and may have one ``of_words`` that are rare.
     """
@@ -154,6 +183,14 @@ def _summed_by_key(received: Iterable[parcels.Columns], width: int = 1) -> list[
     return totals
 
 
+def _bitmap_of(words: DataFrame) -> np.ndarray:
+    """64-bit slots in which the bit of each ``word`` is set."""
+    bits = words.selectExpr(f"pmod(word, {_RARE_BITS}) div 64 AS slot", "shiftleft(1L, int(pmod(word, 64))) AS bit")
+    filled, bitmap = bits.groupBy("slot").agg(F.bit_or("bit")).toArrow(), np.zeros(_RARE_BITS // 64, np.int64)
+    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
+    return bitmap
+
+
 def _learn_vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, int]:
     """The vocabulary, and the number of running words."""
 
@@ -164,9 +201,13 @@ def _learn_vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, int
 
     counted = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     words = store(counted, running=F.sum("count"))
-    known = words.rows.orderBy(F.desc("count"), "word").limit(min(max_words, words.row_count)).select("word").toArrow()
-    index = texts.sparkSession.sparkContext.broadcast(pd.Index(known["word"].to_numpy()))
-    return Vocabulary(index, _FIRST_WORD + len(known), words.row_count - len(known)), words.measures["running"] or 0
+    known = words.rows.orderBy(F.desc("count"), "word").limit(min(max_words, words.row_count)).toArrow()
+    broadcast, bitmap = texts.sparkSession.sparkContext.broadcast, np.empty(0, np.int64)
+    if rare := words.row_count - len(known):
+        word, least = known["word"][-1].as_py(), known["count"][-1].as_py()
+        bitmap = _bitmap_of(words.rows.where(f"count < {least} OR count = {least} AND word > {word}"))
+    index, packed = broadcast(pd.Index(known["word"].to_numpy())), broadcast(parcels.pack([bitmap]))
+    return Vocabulary(index, _FIRST_WORD + len(known), rare, packed), words.measures["running"] or 0
 
 
 def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int) -> Stored:
@@ -300,16 +341,17 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
     if not 0 < max_words <= 2**_ID_BITS - _FIRST_WORD:
         raise ValueError(f"max_words must be from 1 to {2**_ID_BITS - _FIRST_WORD}")
     texts, spark = texts_of(trusted), trusted.sparkSession
-    with scratch_scope(spark):
-        vocabulary, running_words = _learn_vocabulary(texts, max_words)
-    shard_count = running_words // words_per_shard + 1
-    trigrams = store_outcome(spark, lambda: _estimate_trigrams(texts, vocabulary, shard_count))
-    word_tables, rare_facts = _estimate_lower_orders(trigrams, vocabulary)
-    shards = trigrams.withColumn("of_words", F.lit(False))
-    if vocabulary.rare:
-        rare_words = store(_shard_rare_words(trigrams, rare_facts, shard_count)).rows
-        shards = shards.union(rare_words.withColumn("of_words", F.lit(True)))
-    return TrigramModel(shards, shard_count, vocabulary, spark.sparkContext.broadcast(tuple(word_tables)))
+    with small_batches(spark):
+        with scratch_scope(spark):
+            vocabulary, running_words = _learn_vocabulary(texts, max_words)
+        shard_count = running_words // words_per_shard + 1
+        trigrams = store_outcome(spark, lambda: _estimate_trigrams(texts, vocabulary, shard_count))
+        word_tables, rare_facts = _estimate_lower_orders(trigrams, vocabulary)
+        shards = trigrams.withColumn("of_words", F.lit(False))
+        if vocabulary.rare:
+            rare_words = store(_shard_rare_words(trigrams, rare_facts, shard_count)).rows
+            shards = shards.union(rare_words.withColumn("of_words", F.lit(True)))
+    return TrigramModel(shards, shard_count, vocabulary, spark.sparkContext.broadcast(parcels.pack(word_tables)))
 
 
 def _answer(
@@ -357,8 +399,8 @@ def _copies_of_shards(texts: DataFrame, model: TrigramModel, words_per_task: int
     return store(sampled.groupBy("shard").agg(copies).where("copies > 1"))
 
 
-def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies: Stored, sum_shards: int) -> DataFrame:
-    """Stored parcels, addressed by document, of the sums over its trigrams in each of the given shards."""
+def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies: Stored) -> DataFrame:
+    """Stored parcels, not yet addressed, of each document's sums over its trigrams in each of the given shards."""
     vocabulary, word_tables, shard_count = model.vocabulary, model.word_tables, model.shard_count
 
     def wanted(ids: np.ndarray, block: TextBlock) -> parcels.Columns:
@@ -381,8 +423,10 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
         shard = held(False, [no_keys] * 3 + [no_values, no_keys, no_values])
         rare_words = held(True, [no_keys] + [no_values] * 3)
         asked = (columns for _, columns in parcels.opened(requests.to_batches()))
-        sums = _summed_by_key(_answer(shard, rare_words, asked, _WordTables(*word_tables.value))) or [no_keys] * 3
-        return pa.Table.from_batches([parcels.addressed(parcels.shard_of(sums[0], sum_shards), sums, sum_shards)])
+        tables = _WordTables(*parcels.unpack(word_tables.value))
+        sums = _summed_by_key(_answer(shard, rare_words, asked, tables)) or [no_keys] * 3
+        pieces = zip(*(np.array_split(column, len(column) // _SUMS_PER_PARCEL + 1) for column in sums))
+        return pa.Table.from_batches([parcels.parcel_batch(enumerate(pieces))])
 
     count = F.coalesce("copies", F.lit(1))
     sent = in_fixed_order(texts).mapInArrow(send, parcels.PARCELS)
@@ -394,8 +438,20 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
     return store(both.applyInArrow(answer, parcels.PARCELS)).rows
 
 
-def _add_up_answers(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch(_summed_by_key(received), ["doc_id", "log_units", "n_words"])
+def _sums_by_document(answers: DataFrame) -> DataFrame:
+    """Add up the answers. A document has one from nearly every shard, so each task merges its own before sending."""
+    sum_shards = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for arrived in parcels.gathered((columns for _, columns in parcels.opened(batches)), _WORDS_PER_SENDING):
+            sums = _summed_by_key([arrived])
+            yield parcels.addressed(parcels.shard_of(sums[0], sum_shards), sums, sum_shards)
+
+    def add_up(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(_summed_by_key(received), ["doc_id", "log_units", "n_words"])
+
+    sent = answers.mapInArrow(send, parcels.PARCELS)
+    return parcels.by_shard(sent, sum_shards, add_up, "doc_id long, log_units long, n_words long")
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3, words_per_task: int = 2**24) -> DataFrame:
@@ -407,12 +463,11 @@ def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 3, words_pe
     The shards are joined in several ``passes`` over the corpus, which divides the shuffle space needed.
     A shard that would get more than ``words_per_task`` is copied, so that frequent word pairs are split over tasks.
     """
-    texts = texts_of(docs)
-    copies, step = _copies_of_shards(texts, model, words_per_task), -(-model.shard_count // passes)
+    texts, step = texts_of(docs), -(-model.shard_count // passes)
     ranges = [range(first, first + step) for first in range(0, model.shard_count, step)]
-    sum_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    answers = stack(_score_against(texts, model, shards, copies, sum_shards) for shards in ranges)
-    sums = parcels.by_shard(answers, sum_shards, _add_up_answers, "doc_id long, log_units long, n_words long")
+    with small_batches(docs.sparkSession):
+        copies = _copies_of_shards(texts, model, words_per_task)
+        sums = _sums_by_document(stack(_score_against(texts, model, shards, copies) for shards in ranges))
     rows = texts_of(docs, "lang").groupBy("doc_id").agg(F.min("lang").alias("lang"), F.count("*").alias("rows"))
     return rows.join(sums, "doc_id", "left").select(
         *("doc_id", "lang", F.coalesce(F.expr("n_words div rows"), F.lit(0)).alias("n_words")),

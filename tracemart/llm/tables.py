@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +21,10 @@ _INDEX_ALLOWANCE = 16
 # An input of fewer bytes per core is dealt out, because Spark would scan it with too few tasks.
 _SMALL_BYTES_PER_CORE = 4 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.RLock()
+# A batch on its way to a Python task is held several times over, and all of that outside the executor's heap.
+_BATCH_BYTES = 2**21
+
+_settings_lock = threading.RLock()
 
 
 class Stored(NamedTuple):
@@ -96,15 +98,24 @@ def key_with_null(name: str) -> Column:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of the enclosed queries when they end, not at some later garbage collection."""
-    with _cleanup_lock:
-        before = spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _settings_lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
         try:
             yield
         finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+            spark.conf.set(name, before)
+
+
+def _freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop the shuffle files of the enclosed queries when they end, not at some later garbage collection."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Feed the Python tasks that run in the enclosed block a few megabytes at a time. No row is divided."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 def _row_bytes(rows: DataFrame) -> Column:
