@@ -2,10 +2,12 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import rows_of
@@ -126,6 +128,29 @@ def test_tasks_get_their_texts_a_few_megabytes_at_a_time(spark, monkeypatch):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
 
 
+def test_large_shards_are_stored_apart_and_not_compressed_again(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    text = "array_join(transform(sequence(1, 1000), place -> string(hash(id, place) % 30000)), ' ') AS text"
+    model = perplexity.train(spark.range(600).selectExpr("id AS doc_id", text), words_per_shard=2**18)
+    (file,) = model.shards.inputFiles()
+    layout = pq.read_metadata(file)
+    groups = list(map(layout.row_group, range(layout.num_row_groups)))
+    assert [(group.num_rows, group.column(1).compression) for group in groups] == [(1, "UNCOMPRESSED")] * 3
+
+
+def test_counts_are_merged_in_little_more_than_twice_their_size():
+    draw = np.random.default_rng(1)
+    pieces = (list(draw.integers(1, 2**20, (4, 2**15))) for _ in range(40))
+    tracemalloc.start()
+    try:
+        totals = perplexity._summed_by_key(pieces, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(totals[0]) == 40 * 2**15
+    assert peak < 2.25 * sum(column.nbytes for column in totals)
+
+
 def test_each_language_has_its_own_threshold_and_junk_falls_beyond_it(spark, model):
     draw = random.Random(8)
     # The junk is made up: ordinary prose with symbols stuck to every word.

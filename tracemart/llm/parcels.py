@@ -27,6 +27,18 @@ Columns = Sequence[np.ndarray]
 
 FAN_OUT = 1024
 
+# The Parquet options for large parcels. By default a hundred rows share a page, whatever their size, and the codec
+# keeps buffers of that size outside the heap for as long as the executor lives. Parcels are compressed already.
+# A reader holds a whole row group, so these are closed as soon as they have a megabyte.
+STORAGE = {
+    "compression": "none",
+    "parquet.block.size": str(2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled#columns.list.element": "false",
+}
+
 # A packed column starts with the name of its type and, if it has two dimensions, its width.
 _COLUMN_HEADER = "<3sI"
 
@@ -59,7 +71,9 @@ def parcel_batch(parcels: Iterable[tuple[int, Columns]]) -> pa.RecordBatch:
     """The rows of the given shards and columns."""
     rows = [(shard, pack(columns)) for shard, columns in parcels]
     shards, packed = pa.array(map(itemgetter(0), rows), pa.int64()), list(map(itemgetter(1), rows))
-    return pa.record_batch({"shard": shards, "columns": pa.array(packed, pa.list_(pa.binary()))})
+    # Arrow's own pool would hold on to freed memory, where numpy cannot reuse it.
+    values = pa.array(packed, pa.list_(pa.binary()), memory_pool=pa.system_memory_pool())
+    return pa.record_batch({"shard": shards, "columns": values})
 
 
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[np.ndarray]]]:

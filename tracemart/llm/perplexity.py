@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,18 @@ from tracemart.llm.tables import (
     store_outcome,
     texts_of,
 )
-from tracemart.llm.text_arrays import GOLDEN, TextBlock, look_up, mix, owners_of, runs, spaced, text_blocks, words_of
+from tracemart.llm.text_arrays import (
+    GOLDEN,
+    TextBlock,
+    look_up,
+    mix,
+    owners_of,
+    run_starts,
+    runs,
+    spaced,
+    text_blocks,
+    words_of,
+)
 from tracemart.operators.distributions import frequencies, quantiles
 from tracemart.operators.joins import skew_join
 from tracemart.operators.reshaping import stack
@@ -170,16 +182,29 @@ def _tally(keys: np.ndarray) -> list[np.ndarray]:
     return list(np.unique(keys, return_counts=True))
 
 
+def _reorder(columns: list[np.ndarray], order: np.ndarray) -> None:
+    """Replace the columns by rearranged ones, so that only one at a time is held twice."""
+    for place, column in enumerate(columns):
+        columns[place] = column[order]
+
+
+def _merge_equal(columns: list[np.ndarray], width: int = 1) -> list[np.ndarray]:
+    """:func:`_summed_by_key` of one piece, whose columns are replaced one by one."""
+    columns.append(_key(*columns[:width]))
+    _reorder(columns, np.argsort(columns[-1]))
+    starts = run_starts(columns.pop())
+    for place, column in enumerate(columns):
+        columns[place] = column[starts] if place < width else np.add.reduceat(column, starts, dtype=np.int64)
+    return columns
+
+
 def _summed_by_key(received: Iterable[parcels.Columns], width: int = 1) -> list[np.ndarray]:
     """The distinct rows of the first ``width`` columns by key, with the sums of the others, merged as they come."""
     totals = []
     for arrived in parcels.gathered(received, _WORDS_PER_SENDING):
-        columns = parcels.joined([totals, arrived]) if totals else arrived
-        keys = _key(*columns[:width])
-        order = np.argsort(keys)
-        starts, _ = runs(keys[order])
-        totals = [column[order[starts]] for column in columns[:width]]
-        totals += [np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns[width:]]
+        for place in range(len(totals)):
+            arrived[place] = np.concatenate([totals.pop(0), arrived[place]])
+        totals = _merge_equal(arrived, width)
     return totals
 
 
@@ -213,23 +238,27 @@ def _learn_vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, int
 def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int) -> Stored:
     """One parcel of trigrams and counts per shard of contexts, with the numbers of low counts as measures."""
 
+    def occurrences(block: TextBlock) -> parcels.Columns:
+        trigrams, _ = vocabulary.trigrams(block)
+        predicting = np.flatnonzero(trigrams[2] != _START)
+        return [*(column[predicting] for column in trigrams), np.ones(len(predicting), np.int8)]
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (vocabulary.trigrams(block)[0] for _, block in text_blocks(batches))
-        for trigrams in parcels.gathered(pieces, _WORDS_PER_SENDING):
-            trigrams = [column[trigrams[2] != _START] for column in trigrams]
-            counted = _summed_by_key([[*trigrams, np.ones(len(trigrams[0]), np.int8)]], 3)
+        for trigrams in parcels.gathered((occurrences(block) for _, block in text_blocks(batches)), _WORDS_PER_SENDING):
+            counted = _merge_equal(trigrams, 3)
             yield parcels.addressed(_shard_of(*counted[:2], shard_count), counted, shard_count)
+            counted.clear()
 
     def add_up(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
         total = _summed_by_key(received, 3)
-        order = np.argsort(_key(*total[:2]), kind="stable")
-        total = [column[order] for column in total]
+        _reorder(total, np.argsort(_key(*total[:2]), kind="stable"))
         low_counts = [[int((total[3] == count).sum()) for count in (1, 2, 3, 4)]]
         yield parcels.parcel_batch([(shard, total)]).append_column("low_counts", pa.array(low_counts))
 
     sent = in_fixed_order(texts).mapInArrow(send, parcels.PARCELS)
     counted = parcels.by_shard(sent, shard_count, add_up, f"{parcels.PARCELS}, low_counts array<long>")
-    return store(counted, **{name: F.sum(F.col("low_counts")[place]) for place, name in enumerate(_LOW_COUNTS)})
+    measures = {name: F.sum(F.col("low_counts")[place]) for place, name in enumerate(_LOW_COUNTS)}
+    return store(counted, parcels.STORAGE, **measures)
 
 
 def _estimate_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: int) -> DataFrame:
@@ -237,26 +266,37 @@ def _estimate_trigrams(texts: DataFrame, vocabulary: Vocabulary, shard_count: in
     counted = _count_trigrams(texts, vocabulary, shard_count)
     discount = discounts([counted.measures[name] for name in _LOW_COUNTS])
 
+    def weights(counts: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> parcels.Columns:
+        taken = discount[np.minimum(counts, 3)]
+        set_aside = np.add.reduceat(taken, starts)
+        boosts = ((counts - taken) / np.repeat(set_aside, sizes)).astype(np.float32)
+        return boosts, np.log(set_aside / np.add.reduceat(counts, starts)).astype(np.float32)
+
+    def addressed(*columns: np.ndarray) -> pa.RecordBatch:
+        return parcels.addressed(_shard_of(*columns[1:3], shard_count), columns, shard_count)
+
+    def discounted(_: int, columns: parcels.Columns) -> Iterator[pa.RecordBatch]:
+        first, second, third, counts = columns
+        starts, sizes = runs(first, second)
+        boosts, log_backoffs = weights(counts, starts, sizes)
+        yield addressed(first, second, third, boosts)
+        # A context travels behind an end marker, which no trigram starts with.
+        yield addressed(np.full(len(starts), _END, first.dtype), first[starts], second[starts], log_backoffs)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (first, second, third, counts) in parcels.opened(batches):
-            (starts, sizes), taken = runs(first, second), discount[np.minimum(counts, 3)]
-            set_aside = np.add.reduceat(taken, starts)
-            boosts = first, second, third, (counts - taken) / np.repeat(set_aside, sizes)
-            # A context travels behind an end marker, which no trigram starts with.
-            ends = np.full(len(starts), _END, first.dtype)
-            log_backoffs = ends, first[starts], second[starts], np.log(set_aside / np.add.reduceat(counts, starts))
-            for *words, values in (boosts, log_backoffs):
-                columns = [*words, values.astype(np.float32)]
-                yield parcels.addressed(_shard_of(*words[1:], shard_count), columns, shard_count)
+        return chain.from_iterable(starmap(discounted, parcels.opened(batches)))
+
+    def parted(columns: parcels.Columns) -> parcels.Columns:
+        is_context = columns[0] == _END
+        *context, log_backoffs = (column[is_context] for column in columns[1:])
+        return [*(column[~is_context] for column in columns), _key(*context), log_backoffs]
 
     def assemble(shard: int, received: Iterator[parcels.Columns]) -> Iterator[pa.RecordBatch]:
-        first, second, third, values = parcels.joined(received)
-        order = np.argsort(_key(second, third, first))
-        trigrams, contexts = order[first[order] != _END], order[first[order] == _END]
-        context_keys, places = np.unique(_key(second[contexts], third[contexts]), return_index=True)
-        columns = [column[trigrams] for column in (first, second, third, values)]
-        columns += [context_keys, values[contexts[places]]]
-        yield parcels.parcel_batch([(shard, columns)])
+        trigrams = parcels.joined(map(parted, received))
+        trigrams, contexts = trigrams[:4], trigrams[4:]
+        _reorder(trigrams, np.argsort(_key(*trigrams[1:3], trigrams[0])))
+        _reorder(contexts, np.argsort(contexts[0]))
+        yield parcels.parcel_batch([(shard, trigrams + contexts)])
 
     return parcels.by_shard(counted.rows.mapInArrow(send, parcels.PARCELS), shard_count, assemble, parcels.PARCELS)
 
@@ -265,18 +305,22 @@ def _continuations(shards: DataFrame) -> DataFrame:
     """Per ``shard`` and ``word`` of its bigrams: the counts of those that it starts, and of those that it ends."""
     names = ["shard", "word", *_LOW_COUNTS, "followers", "total", "predecessors"]
 
+    def of_shard(shard: int, pairs: list[np.ndarray]) -> list[pa.RecordBatch]:
+        pairs.append(np.ones(len(pairs[0]), np.int8))
+        *bigrams, counts = _merge_equal(pairs, 2)
+        places, words = pd.factorize(np.concatenate(bigrams), sort=True, size_hint=1)
+        (leading, trailing), sums = np.split(places, 2), np.zeros((len(names), len(words)), np.int64)
+        sums[0], sums[1] = shard, words
+        for row, amounts in zip(sums[2:], [*(counts == count for count in (1, 2, 3, 4)), counts > 0, counts]):
+            np.add.at(row, leading, amounts.astype(np.int64))
+        np.add.at(sums[-1], trailing, 1)
+        return pa.table(list(sums), names).to_batches(2**16)
+
     def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (_, second, third, *_) in parcels.opened(batches):
-            _, starts, counts = np.unique(_key(second, third), return_index=True, return_counts=True)
-            words, places = np.unique(np.concatenate([second[starts], third[starts]]), return_inverse=True)
-            (leading, trailing), sums = np.split(places, 2), np.zeros((len(names), len(words)), np.int64)
-            sums[0], sums[1] = shard, words
-            for row, amounts in zip(sums[2:], [*(counts == count for count in (1, 2, 3, 4)), counts > 0, counts]):
-                np.add.at(row, leading, amounts.astype(np.int64))
-            np.add.at(sums[-1], trailing, 1)
-            yield from pa.table(list(sums), names).to_batches(2**16)
+        return chain.from_iterable(starmap(of_shard, parcels.opened(batches)))
 
-    return shards.mapInArrow(by_word, ", ".join(f"{name} long" for name in names))
+    last_two_words = shards.withColumn("columns", F.slice("columns", 2, 2))
+    return last_two_words.mapInArrow(by_word, ", ".join(f"{name} long" for name in names))
 
 
 def _estimate_lower_orders(shards: DataFrame, vocabulary: Vocabulary) -> tuple[_WordTables, DataFrame]:
@@ -345,11 +389,11 @@ def train(trusted: DataFrame, max_words: int = 2**20, words_per_shard: int = 2**
         with scratch_scope(spark):
             vocabulary, running_words = _learn_vocabulary(texts, max_words)
         shard_count = running_words // words_per_shard + 1
-        trigrams = store_outcome(spark, lambda: _estimate_trigrams(texts, vocabulary, shard_count))
+        trigrams = store_outcome(spark, lambda: _estimate_trigrams(texts, vocabulary, shard_count), **parcels.STORAGE)
         word_tables, rare_facts = _estimate_lower_orders(trigrams, vocabulary)
         shards = trigrams.withColumn("of_words", F.lit(False))
         if vocabulary.rare:
-            rare_words = store(_shard_rare_words(trigrams, rare_facts, shard_count)).rows
+            rare_words = store(_shard_rare_words(trigrams, rare_facts, shard_count), parcels.STORAGE).rows
             shards = shards.union(rare_words.withColumn("of_words", F.lit(True)))
     return TrigramModel(shards, shard_count, vocabulary, spark.sparkContext.broadcast(parcels.pack(word_tables)))
 
@@ -410,9 +454,10 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
         return shard[chosen], *(column[chosen] for column in trigrams), ids[owners[chosen]]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, *columns in parcels.gathered((wanted(*pair) for pair in text_blocks(batches)), _WORDS_PER_SENDING):
-            order = np.argsort(_key(*columns[1:3], columns[0]))
-            yield parcels.addressed(shard[order], [column[order] for column in columns], shard_count)
+        for columns in parcels.gathered(starmap(wanted, text_blocks(batches)), _WORDS_PER_SENDING):
+            _reorder(columns, np.argsort(_key(*columns[2:4], columns[1])))
+            yield parcels.addressed(columns[0], columns[1:], shard_count)
+            columns.clear()
 
     def answer(requests: pa.Table, stored: pa.Table) -> pa.Table:
         def held(of_words: bool, otherwise: parcels.Columns) -> parcels.Columns:
@@ -424,7 +469,8 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
         rare_words = held(True, [no_keys] + [no_values] * 3)
         asked = (columns for _, columns in parcels.opened(requests.to_batches()))
         tables = _WordTables(*parcels.unpack(word_tables.value))
-        sums = _summed_by_key(_answer(shard, rare_words, asked, tables)) or [no_keys] * 3
+        answers = (_merge_equal(list(columns)) for columns in _answer(shard, rare_words, asked, tables))
+        sums = _summed_by_key(answers) or [no_keys] * 3
         pieces = zip(*(np.array_split(column, len(column) // _SUMS_PER_PARCEL + 1) for column in sums))
         return pa.Table.from_batches([parcels.parcel_batch(enumerate(pieces))])
 
@@ -435,7 +481,7 @@ def _score_against(texts: DataFrame, model: TrigramModel, shards: range, copies:
     stored = attach(model.shards.where(F.col("shard").between(shards.start, shards.stop - 1)), copies, "shard")
     stored = stored.select("shard", F.explode(F.sequence(F.lit(0), count - 1)).alias("copy"), "columns", "of_words")
     both = requests.groupBy("shard", "copy").cogroup(stored.groupBy("shard", "copy"))
-    return store(both.applyInArrow(answer, parcels.PARCELS)).rows
+    return store(both.applyInArrow(answer, parcels.PARCELS), parcels.STORAGE).rows
 
 
 def _sums_by_document(answers: DataFrame) -> DataFrame:
@@ -444,7 +490,7 @@ def _sums_by_document(answers: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for arrived in parcels.gathered((columns for _, columns in parcels.opened(batches)), _WORDS_PER_SENDING):
-            sums = _summed_by_key([arrived])
+            sums = _merge_equal(arrived)
             yield parcels.addressed(parcels.shard_of(sums[0], sum_shards), sums, sum_shards)
 
     def add_up(_: int, received: Iterable[parcels.Columns]) -> Iterator[pa.RecordBatch]:

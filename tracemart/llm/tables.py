@@ -1,7 +1,7 @@
 """Reading, storing and joining tables of documents."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
 
@@ -129,16 +129,16 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
-def store(rows: DataFrame, **measures: Column) -> Stored:
+def store(rows: DataFrame, options: Mapping[str, str] | None = None, **measures: Column) -> Stored:
     """Write the rows to the cluster's shared folder, so that later steps survive the loss of any executor."""
     with _freeing_shuffles(rows.sparkSession):
-        return Stored(*materialize_measured(rows, byte_count=F.sum(_row_bytes(rows)), **measures))
+        return Stored(*materialize_measured(rows, options=options, byte_count=F.sum(_row_bytes(rows)), **measures))
 
 
-def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def store_outcome(spark: SparkSession, compute: Callable[[], DataFrame], **options: str) -> DataFrame:
     """Store the computed rows, and free the tables and shuffle files that were made on the way."""
     with _freeing_shuffles(spark):
-        return materialize_outcome(spark, compute)
+        return materialize_outcome(spark, compute, **options)
 
 
 def attach(rows: DataFrame, table: Stored, on: str | Sequence[str], how: str = "left") -> DataFrame:

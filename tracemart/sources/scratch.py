@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -53,27 +53,29 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, store them and return a scan of what was stored.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute the rows once, store them with the given Parquet options and return a scan of what was stored.
 
     Unlike a checkpoint, a stored table has a known size, so later joins broadcast it only if it is small.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame], **options: str) -> DataFrame:
     """Like :func:`materialize`, and remove all the tables that were stored on the way to the rows."""
     folder = scratch_folder(spark)
     with scratch_scope(spark):
         rows = compute()
-        rows.write.mode("append").parquet(folder)
+        rows.write.mode("append").options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, options: Mapping[str, str] | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return ``row_count`` and the given aggregates."""
     observed, observation = storage.measured(rows, **measures)
-    return materialize(observed), observation.get
+    return materialize(observed, **(options or {})), observation.get
