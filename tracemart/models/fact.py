@@ -6,7 +6,7 @@ There are two plans with the same result. The rows of an ordinary order are shuf
 are deduplicated, rolled up and joined. Those of a hot order are combined step by step, so that no task gets them all.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +17,16 @@ from tracemart.functions.ordering import nulls_last_key
 from tracemart.models.staging import STAGES
 from tracemart.operators.cleaning import distinct_rows
 from tracemart.operators.joins import skew_join
+from tracemart.operators.packing import pack_texts, packable, unpack_texts
 from tracemart.operators.partitioning import hot_keys
 from tracemart.operators.reshaping import stack
 
 # Measures that are 0 for an order without lines or payments. The other payment measures stay null.
 ZERO_WHEN_ABSENT = ("item_count", "product_count", "seller_count", "subtotal", "total_freight", "total_paid")
 
+# Most of the bytes that are shuffled for the fact are these.
+_IDS = ("order_id", "customer_id", "product_id", "seller_id")
+
 
 def roll_up_items(items: DataFrame, together: bool = False) -> DataFrame:
     """Per order: its units, distinct products and sellers, goods value, freight and sum of line totals.
@@ -87,14 +91,17 @@ def with_measures(
     return measured.fillna(0, [name for rollup in rollups for name in rollup.columns if name in ZERO_WHEN_ABSENT])
 
 
-def by_order(build: Callable[..., DataFrame], tables: Mapping[str, DataFrame], staged: bool = True) -> DataFrame:
+def by_order(
+    build: Callable[..., DataFrame], tables: Mapping[str, DataFrame], staged: bool = True, packed: Sequence[str] = ()
+) -> DataFrame:
     """Apply ``build`` to the tables by the plan that suits each order. It is told which by ``together``.
 
     Tables that are not ``staged`` yet are the extracts of these names, and are staged on the way.
+    The ``packed`` columns reach ``build`` in the form that :func:`pack_texts` gives them.
     """
 
     def plan(chosen: Column, together: bool) -> DataFrame:
-        parts = {name: rows.where(chosen) for name, rows in tables.items()}
+        parts = {name: pack_texts(rows.where(chosen), packed) for name, rows in tables.items()}
         parts = {name: rows.repartition("order_id") if together else rows for name, rows in parts.items()}
         ready = (rows if staged else STAGES[name](distinct_rows(rows)) for name, rows in parts.items())
         return build(*ready, together=together)
@@ -119,8 +126,11 @@ def order_fact(
     """
     stamp = processed_at or datetime.now(UTC)
     stamp = stamp.astimezone(UTC).replace(tzinfo=None) if stamp.tzinfo else stamp
-    measured = by_order(with_measures, {"orders": orders, "order_items": items, "order_payments": payments}, staged)
+    tables = {"orders": orders, "order_items": items, "order_payments": payments}
+    ids = packable(_IDS, customers, *tables.values())
+    measured = by_order(with_measures, tables, staged, ids)
     first_measure = measured.columns.index("on_time")
     own, added = measured.columns[:first_measure], measured.columns[first_measure:]
-    fact = with_customer_place(measured, customers).select(*own, "customer_city", "customer_state", *added)
+    placed = with_customer_place(measured, pack_texts(customers, ids))
+    fact = unpack_texts(placed, ids).select(*own, "customer_city", "customer_state", *added)
     return fact.withColumn("processed_at", F.lit(stamp.isoformat()).cast("timestamp_ntz"))

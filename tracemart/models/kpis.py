@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracemart.functions.money import rounded_ratio, sum_cents
 from tracemart.functions.times import month_label, month_start
+from tracemart.operators.packing import pack_texts, packable
 
 MART_SCHEMA = """month timestamp_ntz, year_month string, order_count bigint, customer_count bigint,
     revenue double, avg_ticket double, total_freight double, total_items bigint, avg_items double,
@@ -62,7 +63,7 @@ def kpis_of_totals(totals: DataFrame, keys: Sequence[str] = ("month",)) -> DataF
 
 def _totals(fact: DataFrame, *keys: str) -> DataFrame:
     """Distinct ids are counted apart from the sums, so that only narrow rows are shuffled for them."""
-    groups = delivered(fact).groupBy(*keys)
+    groups = pack_texts(delivered(fact), packable(["order_id", "customer_id"], fact)).groupBy(*keys)
     sums = groups.agg(
         *delivery_totals(),
         sum_cents(F.col("total_paid")).alias("paid_cents"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemart.functions.text import column
+from tracemart.operators.packing import pack_texts, packable
 
 
 def stack(tables: Iterable[DataFrame], pad: bool = False) -> DataFrame:
@@ -26,6 +27,7 @@ def count_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     Rows compare in every column, null equal to null, and repeated rows match copy for copy.
     """
     both = stack([before.withColumn("_is_new", F.lit(False)), after.withColumn("_is_new", F.lit(True))], pad=True)
+    both = pack_texts(both, packable(both.columns, both))
     copies = both.groupBy(*map(column, both.drop("_is_new").columns)).agg(
         F.count_if(~F.col("_is_new")).alias("_old"), F.count_if("_is_new").alias("_new")
     )
